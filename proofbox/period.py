@@ -1,0 +1,10 @@
+"""The reporting period that the ready-made queries describe unless told otherwise.
+
+Pinning it makes a report repeatable. Scheduled jobs take their own date and default to today.
+"""
+
+from datetime import UTC, date, datetime
+
+PERIOD_START = date(2023, 1, 1)
+PERIOD_END = date(2024, 6, 30)
+PERIOD_END_NOON = datetime(2024, 6, 30, 12, tzinfo=UTC)

@@ -1,0 +1,13 @@
+"""Every model equals its SQL statement."""
+
+import pytest
+
+from proofbox.models import queries, sql
+from proofbox.models.lineage import MODELS
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_model_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)
