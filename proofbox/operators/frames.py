@@ -33,8 +33,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+def from_records(
+    spark: SparkSession, records: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few records, such as the lines of a build report, as a DataFrame that needs no task."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = [dict(zip(fields.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)

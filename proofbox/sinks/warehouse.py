@@ -91,6 +91,15 @@ class Warehouse:
         )
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def publish_partition(
+        self, rows: DataFrame, name: str, layer: str | None, partition: str
+    ) -> None:
+        """Replace one partition of a table, given as ``column=value``, and touch no other."""
+        rows.write.mode("overwrite").parquet(f"{self.table_folder(name, layer)}/{partition}")
+        table = self.table_name(name, layer)
+        if self.spark.catalog.tableExists(table):
+            self.spark.catalog.recoverPartitions(table)
+
     def table(self, name: str, layer: str | None = None) -> DataFrame:
         """Read a stored table, also one that another session published."""
         return self.spark.read.parquet(self.table_folder(name, layer))

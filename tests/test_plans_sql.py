@@ -1,0 +1,23 @@
+"""Every build's report equals its SQL statement."""
+
+import pytest
+
+from proofbox.plans import queries, sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_daily_gated",
+        "build_silver_layer",
+        "build_gold_layer",
+        "build_scratch_full",
+        "build_scratch_downstream",
+        "build_with_quarantine",
+        "candidate_build_diff",
+    ],
+)
+def test_build_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)

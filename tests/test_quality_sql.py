@@ -1,0 +1,27 @@
+"""Every check and audit equals its SQL statement."""
+
+import pytest
+
+from proofbox.quality import queries, sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "check_unique",
+        "check_not_null",
+        "check_accepted_values",
+        "check_relationships",
+        "quality_report",
+        "dedupe_transactions",
+        "rejected_transactions",
+        "layer_reconciliation",
+        "price_mismatch_audit",
+        "customer_record_conflicts",
+        "doubtful_ratings",
+    ],
+)
+def test_query_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)
