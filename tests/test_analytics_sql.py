@@ -1,0 +1,26 @@
+"""Every exact business report equals its SQL statement."""
+
+import pytest
+
+from proofbox.analytics import queries, sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_cube",
+        "supplier_exposure",
+        "franchise_month_movement",
+        "reputation_and_revenue",
+        "customer_top_product",
+        "customer_status_migration",
+        "purchase_cadence",
+        "cohort_retention",
+        "customer_identity_groups",
+        "approx_heavy_keys",
+    ],
+)
+def test_query_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)

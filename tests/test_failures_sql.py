@@ -1,0 +1,29 @@
+"""Every failure job and report equals its SQL statement."""
+
+import pytest
+
+from proofbox.failures import queries, sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "encode_failure_events",
+        "parse_failure_events",
+        "admit_first_per_day",
+        "claim_ledger",
+        "breaker_daily_report",
+        "tail_logs",
+        "attach_logs",
+        "log_signatures",
+        "classify_failures",
+        "triage_failures",
+        "lost_failure_events",
+        "task_reliability",
+        "time_to_recovery",
+    ],
+)
+def test_query_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)

@@ -1,0 +1,26 @@
+"""Every repair report equals its SQL statement."""
+
+import pytest
+
+from proofbox.repairs import queries, sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "change_stats",
+        "score_change_risk",
+        "risk_gate_tuning",
+        "incident_audit",
+        "outcomes_by_workflow",
+        "repair_funnel",
+        "refix_chains",
+        "schema_context",
+        "schema_drift",
+        "rename_candidates",
+    ],
+)
+def test_query_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)
