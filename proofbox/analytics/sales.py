@@ -4,10 +4,12 @@ Each report first totals the sale lines per shop and month, or per cell of the c
 one shop's months are then bounded by the calendar, however many sales the shop has.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proofbox.functions.dates import month_of, utc_date
+from proofbox.functions.dates import month_of, months_apart, utc_date
 from proofbox.functions.money import sum_or_zero
 from proofbox.functions.ratings import mean_rating, rating_tenths, reputation_tier
 from proofbox.operators.cubes import cube_with_distinct_counts
@@ -72,11 +74,14 @@ def supplier_exposure(
     )
 
 
-def with_silent_months(monthly: DataFrame) -> DataFrame:
-    """Add a row of zero revenue for each month that a shop skipped between two selling months."""
+def with_silent_months(monthly: DataFrame, until: date | None = None) -> DataFrame:
+    """Add a row of zero revenue for each month that a shop skipped after its first sale.
+
+    They end with the shop's last selling month, or just before the later month ``until``.
+    """
     month = F.col("sales_month")
     next_selling = F.lead(month).over(Window.partitionBy("franchise_id").orderBy(month))
-    span = F.coalesce(F.months_between(next_selling, month).cast("int"), F.lit(1))
+    span = F.coalesce(months_apart(month, F.coalesce(next_selling, F.lit(until))), F.lit(1))
     return (
         monthly.withColumn("span", span)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
