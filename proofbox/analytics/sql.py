@@ -77,7 +77,7 @@ GROUP BY customer_id
 CUSTOMER_STATUS_MIGRATION_SQL = f"""{_WITH_DATED_SALES},
 month_ends AS (
     SELECT last_day(generate_series) AS month_end
-    FROM generate_series(DATE '2023-01-01', DATE '2024-06-01', INTERVAL 1 MONTH)
+    FROM generate_series(DATE '2022-12-01', DATE '2024-06-01', INTERVAL 1 MONTH)
 ),
 standings AS (
     SELECT customer_id, month_end, {status("month_end - max(transaction_date)")} AS to_status
@@ -88,7 +88,8 @@ moves AS (
         AS from_status
     FROM standings
 )
-SELECT month_end, from_status, to_status, count(*) AS customer_count FROM moves GROUP BY ALL
+SELECT month_end, from_status, to_status, count(*) AS customer_count
+FROM moves WHERE month_end >= DATE '2023-01-31' GROUP BY ALL
 """
 
 PURCHASE_CADENCE_SQL = f"""{_WITH_DATED_SALES},

@@ -37,32 +37,36 @@ def _nearest(point: Column, centres: Sequence[Point]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _fit_centres(customers: DataFrame, point: Column, segments: int) -> list[Point]:
-    """The centres that hold customers, by rising mean lifetime value.
+def _by_rising_value(points: DataFrame, centres: Sequence[Point]) -> list[Point]:
+    """The centres that hold customers, by their customers' mean lifetime value."""
+    worth = points.groupBy(_nearest(F.col("point"), centres).alias("number")).agg(
+        (F.sum("spend") / F.sum("customers")).alias("mean_value")
+    )
+    ranked = sorted(worth.collect(), key=lambda centre: (centre.mean_value, centre.number))
+    return [centres[centre.number - 1] for centre in ranked]
 
-    Many customers share a point, so k-means runs on the distinct points, weighted.
-    """
+
+def _fit_centres(customers: DataFrame, point: Column, segments: int) -> list[Point]:
+    """The segments' centres. Many customers share a point, so k-means sees each once, weighted."""
     points = materialize(
         customers.groupBy(point.alias("point")).agg(
             F.count("*").alias("customers"), F.sum("lifetime_value").alias("spend")
         )
     )
+    some_points = [row.point for row in points.take(segments + 1)]
+    if len(some_points) <= segments:
+        return _by_rising_value(points, sorted(some_points))
+
     training = points.withColumn("features", array_to_vector(F.col("point")))
-    wanted = min(segments, points.count())
-    used: list[Point] = []
     for seed, start in enumerate(STARTS):
-        if len(used) == wanted:
-            break
         learner = KMeans(
             k=segments, weightCol="customers", initMode=start, seed=seed, maxIter=100, tol=0.01
         )
-        centres = [centre.tolist() for centre in learner.fit(training).clusterCenters()]
-        worth = points.groupBy(_nearest(F.col("point"), centres).alias("number")).agg(
-            (F.sum("spend") / F.sum("customers")).alias("mean_value")
-        )
-        by_value = sorted(worth.collect(), key=lambda centre: (centre.mean_value, centre.number))
-        used = max(used, [centres[centre.number - 1] for centre in by_value], key=len)
-    return used
+        found = [centre.tolist() for centre in learner.fit(training).clusterCenters()]
+        centres = _by_rising_value(points, found)
+        if len(centres) == segments:
+            break
+    return centres
 
 
 def place_customers(customer_ltv: DataFrame, folder: str) -> DataFrame:

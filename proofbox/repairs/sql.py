@@ -5,8 +5,9 @@ from proofbox.functions.sql import seconds, utc
 
 CHANGE_STATS_SQL = """
 SELECT incident_id, count(*) AS files_changed,
-       sum(if(added ~ '[0-9]{1,9}', added, '0')::BIGINT
-           + if(removed ~ '[0-9]{1,9}', removed, '0')::BIGINT)::BIGINT AS lines_changed,
+       sum(if(regexp_full_match(added, '[0-9]{1,9}'), added, '0')::BIGINT
+           + if(regexp_full_match(removed, '[0-9]{1,9}'), removed, '0')::BIGINT)::BIGINT
+           AS lines_changed,
        list(path ORDER BY path) AS paths
 FROM file_changes GROUP BY incident_id
 """

@@ -52,7 +52,7 @@ def _declared_column(name: str, declared_type: str, stored_type: str | None) ->
         return utc_midnight(name)
     if (stored_type, declared_type) == ("timestamp_ntz", "timestamp"):
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(name)))
+        return F.timestamp_seconds((F.col(name) - epoch).cast("decimal(20,6)"))
     if stored_type in NARROW_INTEGERS and declared_type == "bigint":
         return F.col(name).cast(declared_type)
     return F.col(name)

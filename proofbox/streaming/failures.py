@@ -45,7 +45,7 @@ def stream_first_per_day(
         .withColumn("claimed_at", F.current_timestamp() if clock is None else clock)
         .withWatermark("claimed_at", f"{ttl_hours} hours")
         .dropDuplicatesWithinWatermark(list(DAILY_SLOT))
-        .drop("claimed_at")
+        .drop("claimed_at", "copies")
     )
 
     def store_batch(new_claims: DataFrame, batch: int) -> None:

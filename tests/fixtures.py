@@ -5,6 +5,7 @@ import pytest
 from proofbox.session import get_session
 from proofbox.sinks.warehouse import Warehouse
 from tests.support import LARGE_DATA_SETTINGS, data_folder, settings, write_tables
+from tests.untidy import untidy_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Queries on tiny tables end before the JVM's optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,9 +53,19 @@ def empty_location(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "empty"])
+@pytest.fixture(scope="session")
+def untidy_location(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("untidy"), untidy_tables())
+
+
+@pytest.fixture(params=["sample", "untidy", "empty"])
 def location(request, spark):
+    """Three sets of raw tables. The untidy one runs as large data, far from UTC."""
     if request.param == "sample":
         yield data_folder("sf0.01")
-    else:
+    elif request.param == "empty":
         yield request.getfixturevalue("empty_location")
+    else:
+        far_away = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+        with settings(spark, LARGE_DATA_SETTINGS | far_away):
+            yield request.getfixturevalue("untidy_location")

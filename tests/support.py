@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -62,14 +63,35 @@ def write_tables(folder: os.PathLike, tables: Mapping[str, Iterable[Mapping]]) -
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for whatever kills a job halfway."""
+
+
+@contextmanager
+def stopping_at(table_class: type, method: str, folder_ending: str) -> Iterator[None]:
+    """Within the block, a job stops just before it calls ``method`` on one of its tables."""
+    original = getattr(table_class, method)
+
+    def stop_or_go_on(table, *args, **kwargs):
+        if table.folder.endswith(folder_ending):
+            raise Stopped
+        return original(table, *args, **kwargs)
+
+    with mock.patch.object(table_class, method, stop_or_go_on):
+        yield
 
 
 def _plain(value):

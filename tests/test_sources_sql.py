@@ -1,0 +1,12 @@
+"""Every exact look at the raw tables equals its SQL statement."""
+
+import pytest
+
+from proofbox.sources import queries, sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", ["raw_customers", "profile_tables", "sample_rows"])
+def test_query_matches_sql(spark, location, name):
+    result = getattr(queries, name)(spark, location)
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), location)

@@ -1,0 +1,14 @@
+"""Every short report equals its SQL statement."""
+
+import pytest
+
+from proofbox.analytics import summaries
+from tests.support import assert_matches_sql
+
+NAMES = [name.removesuffix("_SQL").lower() for name in vars(summaries) if name.endswith("_SQL")]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_report_matches_sql(spark, location, name):
+    result = getattr(summaries, name)(spark, location)
+    assert_matches_sql(result, getattr(summaries, f"{name.upper()}_SQL"), location)
