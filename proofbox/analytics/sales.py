@@ -124,7 +124,8 @@ def reputation_and_revenue(transactions: DataFrame, reviews: DataFrame) -> DataF
         )
     )
     # Within a month the sales row has no ratings and sorts first, so it sees earlier months only.
-    earlier = Window.partitionBy("franchise_id").orderBy("sales_month", F.asc_nulls_first("ratings"))
+    timeline = ["sales_month", F.asc_nulls_first("ratings")]
+    earlier = Window.partitionBy("franchise_id").orderBy(*timeline)
     prior_ratings = F.zeroifnull(F.sum("ratings").over(earlier))
     return (
         union_all([sales, ratings])

@@ -1,9 +1,10 @@
 """Task logs: reassembling the archive, finding a try's log, and spotting recurring messages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofbox.functions.log_text import count_line_ends, last_lines, message_signature
+from proofbox.operators.dedupe import limit_per_key
 from proofbox.operators.frames import reusable
 from proofbox.operators.joins import lookup_join
 
@@ -16,30 +17,37 @@ NO_LOG_TEXT = "(no log found)"
 # How the archive names a try's stream. Each ":" of the run id is written as "_".
 STREAM_NAME_FORMAT = "dag_id=%s/run_id=%s/task_id=%s/attempt=%d.log"
 
+# A passage spans 2**4 line numbers.
+PASSAGE_BITS = 4
+
 
 def _stream_name() -> Column:
     run = F.translate("run_id", ":", "_")
     return F.format_string(STREAM_NAME_FORMAT, "dag_id", run, "task_id", "try_number")
 
 
-def _distinct_messages(lines: DataFrame) -> DataFrame:
-    return lines.select("stream_name", "line_no", "message").distinct()
+def _passages(lines: DataFrame) -> DataFrame:
+    """Each stream's messages, without repeats, joined into passages of a few line numbers each.
+
+    A long stream's passages spread over all tasks, and later steps sort far fewer rows.
+    """
+    messages = F.sort_array(F.collect_set(F.struct("line_no", "message")))["message"]
+    return lines.groupBy("stream_name", F.shiftright("line_no", PASSAGE_BITS).alias("place")).agg(
+        F.array_join(messages, "\n").alias("passage")
+    )
 
 
 def log_tails(lines: DataFrame, n: int = TAIL_LINES) -> DataFrame:
     """Each archived stream's last ``n`` lines, as ``log_text``.
 
-    Every message but the last holds at least one line, so ``n + 1`` messages always suffice.
-    Spark applies that limit before the shuffle, and no task sees a long stream whole.
+    Every passage but the last holds at least one line, so the last ``n + 1`` always suffice, and
+    no task sees a long stream whole.
     """
-    from_end = F.row_number().over(Window.partitionBy("stream_name").orderBy(F.desc("line_no")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "message")))
+    passages = F.sort_array(F.collect_list(F.struct("place", "passage")))["passage"]
     return (
-        _distinct_messages(lines)
-        .withColumn("from_end", from_end)
-        .where(F.col("from_end") <= n + 1)
+        limit_per_key(_passages(lines), ["stream_name"], [F.desc("place")], n + 1)
         .groupBy("stream_name")
-        .agg(last_lines(F.array_join(in_order["message"], "\n"), n).alias("log_text"))
+        .agg(last_lines(F.array_join(passages, "\n"), n).alias("log_text"))
     )
 
 
@@ -48,12 +56,11 @@ def tail_logs(lines: DataFrame, n: int = TAIL_LINES) -> DataFrame:
 
     A log is its messages in order with line feeds between. Repeated rows count once.
     """
-    messages = _distinct_messages(lines)
-    message = F.col("message")
-    # Counting a line feed after every message is one too many if the last line is already closed.
-    line_ends = F.sum(count_line_ends(F.concat(message, F.lit("\n"))))
-    surplus = F.max_by(((message == "") | message.endswith("\n")).cast("int"), "line_no")
-    totals = messages.groupBy("stream_name").agg((line_ends - surplus).alias("total_lines"))
+    passage = F.col("passage")
+    # Counting a line feed after every passage is one too many if the last line is already closed.
+    line_ends = F.sum(count_line_ends(F.concat(passage, F.lit("\n"))))
+    surplus = F.max_by(((passage == "") | passage.endswith("\n")).cast("int"), "place")
+    totals = _passages(lines).groupBy("stream_name").agg((line_ends - surplus).alias("total_lines"))
     return totals.join(log_tails(lines, n), "stream_name")
 
 
@@ -66,18 +73,15 @@ def attach_logs(
     are reassembled from the archive.
     """
     key = list(TRY_KEY)
-    copies = (
-        primary.where(F.col("content") != "")
-        .select(*key, last_lines("content", n).alias("log_text"))
-        .dropDuplicates(key)
-    )
-    tries = reusable(failures.select(*key).distinct()).join(copies, key, "left")
-    from_primary = tries.where(F.isnotnull("log_text")).select(
-        *key, F.lit("primary").alias("log_source"), "log_text"
+    tries = reusable(failures.select(*key).distinct())
+    usable = primary.where(F.col("content") != "")
+    tails = usable.select(
+        *key, F.lit("primary").alias("log_source"), last_lines("content", n).alias("log_text")
     )
+    from_primary = tails.dropDuplicates(key).join(tries, key)
 
-    wanted = tries.where(F.isnull("log_text")).select(*key, _stream_name().alias("stream_name"))
-    wanted = reusable(wanted)
+    remaining = tries.join(usable.select(*key).distinct(), key, "left_anti")
+    wanted = reusable(remaining.withColumn("stream_name", _stream_name()))
     lines = lookup_join(archive, wanted.select("stream_name"), ["stream_name"], "left_semi")
     from_archive = wanted.join(log_tails(lines, n), "stream_name", "left").select(
         *key,

@@ -9,6 +9,7 @@ from proofbox.functions.log_text import message_signature
 from proofbox.operators.dedupe import dedupe_by_key
 from proofbox.operators.frames import reusable
 from proofbox.operators.joins import lookup_join
+from proofbox.sinks.folders import materialize
 
 # A line worth a look: it is not blank, not indented like a stack frame, and not routine.
 NOTABLE_LINE = r"(?md)^(?!(?:\[[^\]\n]*\] *)?(?:INFO|DEBUG)\b)\S.*"
@@ -39,7 +40,7 @@ def cluster_unknown_failures(logs: DataFrame) -> DataFrame:
     set. ``suggested_marker`` is the template's longest fixed text, ready to become a rule.
     """
     notable = F.regexp_extract_all("log_text", F.lit(NOTABLE_LINE), 0)
-    mentions = reusable(
+    mentions = materialize(
         classify_failures(logs)
         .select(
             *TRY_KEY,
@@ -56,7 +57,7 @@ def cluster_unknown_failures(logs: DataFrame) -> DataFrame:
         # The added 2 makes a template seen often outrank an equally pure one seen once.
         (unexplained / (everywhere + 2)).alias("strength"),
     )
-    candidates = lookup_join(mentions.where("unexplained"), templates, ["cause"])
+    candidates = lookup_join(mentions.where("unexplained"), reusable(templates), ["cause"])
     best = dedupe_by_key(candidates, TRY_KEY, [F.desc("is_telling"), F.desc("strength"), "cause"])
     cause = F.when(F.col("is_telling"), F.col("cause")).otherwise(NO_TELLING_LINE)
     members = reusable(best.withColumn("cause", cause))
@@ -66,6 +67,6 @@ def cluster_unknown_failures(logs: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.when(has_marker, _longest_fixed_part("cause")).alias("suggested_marker"),
     )
-    return lookup_join(members, clusters, ["cause"]).select(
+    return lookup_join(members, reusable(clusters), ["cause"]).select(
         *TRY_KEY, "cluster_id", "cluster_size", "cause", "suggested_marker", "evidence"
     )

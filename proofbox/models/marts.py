@@ -22,7 +22,7 @@ from proofbox.models.star import (
 )
 from proofbox.operators.dedupe import top_per_group
 from proofbox.operators.frames import reusable
-from proofbox.operators.joins import lookup_join
+from proofbox.operators.joins import lookup_join, null_safe_join
 from proofbox.operators.ranking import rank_within, share_of_total
 
 SENTIMENT_COUNTS = {f"{sentiment.lower()}_reviews": sentiment for sentiment in SENTIMENTS}
@@ -32,18 +32,15 @@ def _with_sales_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("sales_month", utc_midnight(month_of("transaction_date")))
 
 
-def franchise_month_totals(fact: DataFrame) -> DataFrame:
-    """Revenue, units, orders and customers per shop and month."""
+def franchise_month_takings(fact: DataFrame) -> DataFrame:
+    """Revenue and units per month and listing of a shop."""
     return (
         _with_sales_month(fact)
         .groupBy(*FRANCHISE_COLUMNS, "sales_month")
         .agg(
             F.sum("total_price").alias("total_revenue"),
             F.sum("quantity").alias("total_units_sold"),
-            F.count_distinct("transaction_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("unique_customers"),
         )
-        .withColumn("avg_order_value", rounded_ratio("total_revenue", "total_orders"))
     )
 
 
@@ -52,15 +49,28 @@ def gold_franchise_performance(fact: DataFrame) -> DataFrame:
 
     Undated sales form a month of their own, which has no top product.
     """
-    shop_month = ["franchise_id", "sales_month"]
-    takings = (
-        _with_sales_month(fact)
-        .groupBy(*shop_month, F.col("product").alias("top_product"))
-        .agg(F.sum("total_price").alias("takings"))
+    sales, shop_month = _with_sales_month(fact), ["franchise_id", "sales_month"]
+    # Counting orders shuffles a row per sale, so there a hash stands in for the shop's three texts.
+    listing = F.xxhash64(*FRANCHISE_COLUMNS).alias("listing")
+    counts = sales.groupBy(*shop_month, listing).agg(
+        F.count_distinct("transaction_id").alias("total_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    by_product = sales.groupBy(*shop_month, "product").agg(F.sum("total_price").alias("revenue"))
+    best_sellers = top_per_group(by_product, shop_month, "revenue", "product")
+
+    takings = franchise_month_takings(fact)
+    scorecard = (
+        null_safe_join(takings.select("*", listing), counts, [*shop_month, "listing"])
+        .join(best_sellers, shop_month, "left")
+        .select(
+            *takings.columns,
+            "total_orders",
+            "unique_customers",
+            rounded_ratio("total_revenue", "total_orders").alias("avg_order_value"),
+            F.col("product").alias("top_product"),
+        )
     )
-    best_sellers = top_per_group(takings, shop_month, "takings", "top_product")
-    totals = franchise_month_totals(fact)
-    scorecard = totals.join(best_sellers, shop_month, "left").select(*totals.columns, "top_product")
     return rank_within(
         reusable(scorecard), ["sales_month"], "total_revenue", "revenue_rank_in_month"
     )

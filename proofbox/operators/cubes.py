@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.functions.money import sum_or_zero
@@ -67,17 +67,18 @@ def cube_with_distinct_counts(
             *[_first_sightings(rows, dimensions, column) for column in distinct_counts.values()],
         ]
     )
-    level_ids = range(2 ** len(dimensions))
     level = F.grouping_id().cast("int")
+
+    def sightings_at_level(column: str) -> Column:
+        totals = [sum_or_zero(f"{column}_{each}") for each in range(2 ** len(dimensions))]
+        return F.get(F.array(*totals), level)
+
     return (
         cells.cube(*dimensions)
         .agg(
             level.alias("rolled_up"),
             *[sum_or_zero(name).alias(name) for name in sums],
-            *[
-                F.get(F.array(*[sum_or_zero(f"{column}_{n}") for n in level_ids]), level).alias(name)
-                for name, column in distinct_counts.items()
-            ],
+            *[sightings_at_level(column).alias(name) for name, column in distinct_counts.items()],
         )
         .select("rolled_up", *dimensions, *sums, *distinct_counts)
     )

@@ -1,17 +1,28 @@
-"""Choosing one row per key."""
+"""Choosing the first row, or the first few, of each key."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.functions.columns import ColumnOrName
+from proofbox.operators.frames import shuffle_partitions
+
+MAX_SENDERS = 400
 
 
 def _by_other_columns(rows: DataFrame, keys: Sequence[str]) -> list[ColumnOrName]:
     return [F.asc_nulls_last(name) for name in rows.columns if name not in keys] or list(keys)
 
 
+def _first_rows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], n: int
+) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
 def dedupe_by_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName] | None = None
 ) -> DataFrame:
@@ -21,8 +32,27 @@ def dedupe_by_key(
     not depend on input order. Spark applies the limit before the shuffle as well as after it: a
     hot key sends on one row per input partition.
     """
-    in_key = Window.partitionBy(*keys).orderBy(*(order_by or _by_other_columns(rows, keys)))
-    return rows.withColumn("_place", F.row_number().over(in_key)).where("_place = 1").drop("_place")
+    return _first_rows(rows, keys, order_by or _by_other_columns(rows, keys), 1)
+
+
+def limit_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    n: int,
+    max_senders: int = MAX_SENDERS,
+) -> DataFrame:
+    """Keep each key's first ``n`` rows, out of rows that come from a shuffle.
+
+    Each partition sends on at most ``n`` rows of a key, provided that ``n`` is within
+    ``spark.sql.optimizer.windowGroupLimitThreshold``. With more than ``max_senders`` partitions
+    even those could swamp a hot key's task, so they are first thinned out by relay tasks.
+    """
+    senders = shuffle_partitions(rows.sparkSession)
+    if senders > max_senders:
+        relayed = rows.withColumn("_relay", F.spark_partition_id() % math.isqrt(senders))
+        rows = _first_rows(relayed, [*keys, "_relay"], order_by, n).drop("_relay")
+    return _first_rows(rows, keys, order_by, n)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], measure: str, tie_break: str) -> DataFrame:

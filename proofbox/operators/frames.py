@@ -11,20 +11,39 @@ from pyspark.sql.types import StructType
 from proofbox.sinks.folders import materialize
 
 
-def is_small(rows: DataFrame) -> bool:
+def _within_broadcast_limit(spark: SparkSession, plans: Iterable) -> bool:
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    It runs no job. The estimate starts from the input files' sizes and expects nothing from
-    filters or grouping, so it errs towards "large". Operators use it to skip their guards
-    against hot keys; a threshold of -1 keeps every guard on.
+    It runs no job. The estimate starts from the input files' sizes, expects nothing from filters
+    or grouping and the worst from joins, so it errs towards "too large".
+    """
+    return _within_broadcast_limit(rows.sparkSession, [rows._jdf.queryExecution().optimizedPlan()])
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows``, or all that they are computed from, would fit in a broadcast.
+
+    Operators then skip their guards against hot keys. A threshold of -1 keeps every guard on.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    if fits_broadcast(rows):
+        return True
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return _within_broadcast_limit(rows.sparkSession, map(inputs.apply, range(inputs.size())))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: as they are if small, else stored."""
+    """``rows`` as they are if small, or else stored: cheap to read again, and of a known size."""
     return rows if is_small(rows) else materialize(rows)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofbox.operators.frames import is_small
+from proofbox.operators.frames import fits_broadcast, is_small, shuffle_partitions
 
 HOT_KEY_SHARE = 0.002
 LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -33,14 +33,13 @@ def lookup_join(
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"A lookup join is one of {', '.join(LOOKUP_JOIN_TYPES)}, not {how!r}")
-    if is_small(lookup) or is_small(rows):
+    if fits_broadcast(lookup) or is_small(rows):
         return rows.join(lookup, list(keys), how)
 
     # Equal keys hash alike only if their types agree, so hash both sides as their common type.
     common = rows.select(*keys).union(lookup.select(*keys)).schema
     is_hot = hot_key_test(rows, [F.col(key.name).cast(key.dataType) for key in common])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(is_hot, salts).otherwise(1)
+    salt_count = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -52,7 +52,7 @@ def exact_percentiles(
         .groupBy(F.struct(*keys).alias("_group"), value)
         .agg(F.count("*").alias("_equal"))
     )
-    sizes = counts.groupBy("_group").agg(F.sum("_equal").alias("_size"))
+    sizes = reusable(counts.groupBy("_group").agg(F.sum("_equal").alias("_size")))
     placed = sum_before(counts, ["_group"], [value], "_equal", "_below")
     reached = (F.col("_below") + F.col("_equal")) * 100
     percentiles = [

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from proofbox.functions.dates import in_period, month_of, next_month
 from proofbox.models.lineage import GOLD, resolve

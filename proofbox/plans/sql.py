@@ -54,7 +54,8 @@ def _trial_build(selected: Collection[str]) -> str:
             WHERE ancestor IN (SELECT model FROM results WHERE status = 'fail'))
     ),
     verdicts AS (
-        SELECT model, count(*) FILTER (status = 'fail') AS failed, bool_or(status = 'warn') AS warns,
+        SELECT model, count(*) FILTER (status = 'fail') AS failed,
+               bool_or(status = 'warn') AS warns,
                model IN (
                    SELECT model FROM upstream
                    WHERE ancestor IN (SELECT model FROM runnable WHERE status = 'fail')) AS skipped
@@ -62,7 +63,8 @@ def _trial_build(selected: Collection[str]) -> str:
     )
     SELECT model, 'agent_ci_' || split_part(model, '_', 1) AS schema_name,
            if(skipped, 'skipped', if(failed > 0, 'fail', if(warns, 'warn', 'pass'))) AS status,
-           if(skipped, NULL, row_count) AS row_count, if(skipped, NULL, failed)::INT AS failed_checks
+           if(skipped, NULL, row_count) AS row_count,
+           if(skipped, NULL, failed)::INT AS failed_checks
     FROM verdicts JOIN ({model_totals(selected)}) USING (model)
     """
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofbox.functions.columns import ColumnOrName, is_true, labels_that_apply, nulls_last_key
+from proofbox.functions.columns import ColumnOrName, is_true, labels_that_apply
 from proofbox.functions.dates import month_of, utc_date
 from proofbox.functions.money import sum_or_zero
 from proofbox.functions.ratings import RATING_PATTERN
 from proofbox.models.silver import customer_records, is_sale, sale_requirements
-from proofbox.operators.dedupe import flag_first
-from proofbox.operators.frames import union_all
+from proofbox.operators.dedupe import dedupe_by_key, flag_first
+from proofbox.operators.frames import reusable, union_all
 from proofbox.operators.joins import lookup_join
 from proofbox.quality.violations import check_unique
 
@@ -36,14 +36,11 @@ def dedupe_transactions(transactions: DataFrame) -> DataFrame:
 
     Undated rows lose to dated ones, and rows of one time sort by their other columns.
     """
-    details = transactions.drop("transaction_id", "copies").columns
-    latest_first = nulls_last_key(-F.unix_micros("transaction_ts"), *details)
-    chosen = transactions.groupBy("transaction_id").agg(
-        F.min(latest_first).alias("key"), F.count("*").alias("copies")
-    )
-    # The sort key holds every column, so the row is read back out of it.
-    row = [F.col(f"key.value_{place}").alias(name) for place, name in enumerate(details, start=1)]
-    return chosen.select("transaction_id", *row, "copies")
+    sales = transactions.drop("copies")
+    latest_first = [F.desc_nulls_last("transaction_ts"), *map(F.asc_nulls_last, sales.columns)]
+    copies = sales.groupBy("transaction_id").agg(F.count("*").alias("copies"))
+    latest = dedupe_by_key(sales, ["transaction_id"], latest_first)
+    return latest.join(copies, "transaction_id", "left")
 
 
 def layer_reconciliation(
@@ -99,7 +96,7 @@ def customer_record_conflicts(raw: DataFrame) -> DataFrame:
 
     Null counts as a value. Only the few ids that repeat are cleaned and compared.
     """
-    repeated_ids = check_unique(raw, "customerid").select("customerid")
+    repeated_ids = reusable(check_unique(raw, "customerid").select("customerid"))
     records = customer_records(lookup_join(raw, repeated_ids, ["customerid"], "left_semi"))
     compared = records.drop("customer_id", "full_name", "customer_loyalty_score").columns
     fields = flag_first(records, ["customer_id"], "is_kept").unpivot(

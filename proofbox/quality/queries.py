@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofbox.models.lineage import MODELS, read_model, resolve, sources_of
-from proofbox.models.marts import franchise_month_totals
+from proofbox.models.marts import franchise_month_takings
 from proofbox.models.star import with_franchise
-from proofbox.operators.frames import reusable, union_all
+from proofbox.operators.frames import union_all
 from proofbox.period import PERIOD_END
 from proofbox.quality import audits, report, violations
 from proofbox.quality.suite import ALL_CHECKS, RELATIONSHIPS, SILVER_CHECKS, UNIQUE
 from proofbox.session import in_parallel
+from proofbox.sinks.folders import materialize
 from proofbox.sources.readers import read_source, read_sources
 
 # Sale columns that may be null, at the price of a hole in some mart.
@@ -91,7 +92,7 @@ def check_relationships(spark: SparkSession, location: str) -> DataFrame:
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Preview all 36 checks on the current raw data, without publishing or blocking anything."""
     tables = read_sources(spark, location)
-    tables["gold_fact_sales"] = reusable(resolve("gold_fact_sales", tables))
+    tables["gold_fact_sales"] = materialize(resolve("gold_fact_sales", tables))
     models = in_parallel(spark, lambda name: resolve(name, tables, PERIOD_END), MODELS)
     return report.quality_report(dict(zip(MODELS, models, strict=True)), ALL_CHECKS)
 
@@ -112,7 +113,7 @@ def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     sales = resolve("silver_transactions", sources)
     fact = with_franchise(sales, resolve("silver_franchises", sources))
     return audits.layer_reconciliation(
-        sources["sales_transactions"], sales, fact, franchise_month_totals(fact)
+        sources["sales_transactions"], sales, fact, franchise_month_takings(fact)
     )
 
 

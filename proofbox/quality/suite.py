@@ -10,6 +10,7 @@ UNIQUE = "unique"
 NOT_NULL = "not_null"
 ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
+KINDS = (UNIQUE, NOT_NULL, ACCEPTED_VALUES, RELATIONSHIPS)
 
 # Severities: a violated "error" check blocks a build, and a "warn" check never does.
 ERROR = "error"
@@ -31,6 +32,10 @@ class Check:
     parent: str | None = None
     severity: str = ERROR
 
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"Unknown kind of check {self.kind!r}; choose from {', '.join(KINDS)}")
+
     @property
     def name(self) -> str:
         """The name that logs give the check."""

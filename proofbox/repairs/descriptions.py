@@ -77,7 +77,10 @@ def schema_drift(described: DataFrame, incidents: DataFrame) -> DataFrame:
     return (
         sightings.withColumn("column_name", F.lower("col_name"))
         .groupBy(*compared)
-        .agg(first_entry("previous_incident_id").alias("old"), first_entry("incident_id").alias("new"))
+        .agg(
+            first_entry("previous_incident_id").alias("old"),
+            first_entry("incident_id").alias("new"),
+        )
         .select(
             *compared,
             change_kind.alias("change_kind"),

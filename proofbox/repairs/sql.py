@@ -146,7 +146,8 @@ WITH missing AS (
 ),
 candidates AS (
     SELECT *, lower(affected_column) AS lost, lower(col_name) AS found,
-           array_to_string(list_sort(list_distinct(string_split(lost || found, ''))), '') AS letters,
+           array_to_string(list_sort(list_distinct(string_split(lost || found, ''))), '')
+               AS letters,
            array_to_string([chr(code::INT + 1) FOR code IN range(length(letters))], '') AS codes
     FROM missing JOIN described_columns USING (incident_id) WHERE {_IS_COLUMN}
 )

@@ -49,7 +49,9 @@ def stream_first_per_day(
     )
 
     def store_batch(new_claims: DataFrame, batch: int) -> None:
-        with computed_once(new_claims):
+        with computed_once(new_claims) as claim_count:
+            if claim_count == 0 and batch > 0:
+                return
             days = new_claims.agg(F.min("failure_date"), F.max("failure_date")).first()
             table.insert_absent(new_claims, DAILY_SLOT, F.col("failure_date").between(*days), batch)
 

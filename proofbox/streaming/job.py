@@ -37,15 +37,14 @@ class StreamJob:
 
 
 @contextmanager
-def computed_once(micro_batch: DataFrame) -> Iterator[None]:
-    """Compute a stateful micro-batch in full and cache it for the length of a block.
+def computed_once(micro_batch: DataFrame) -> Iterator[int]:
+    """Compute a stateful micro-batch in full, give its row count, and cache it within a block.
 
     Each further use would otherwise load the state again, and a join could skip partitions whose
     state then goes unsaved. Caching also tells Spark the batch's true size.
     """
     micro_batch.persist()
     try:
-        micro_batch.count()
-        yield
+        yield micro_batch.count()
     finally:
         micro_batch.unpersist()

@@ -16,7 +16,7 @@ from proofbox.functions.segments import value_segment
 from proofbox.models.marts import reputation_scorecard, review_totals
 from proofbox.models.silver import is_sale, silver_customer_reviews, silver_transactions
 from proofbox.models.star import gold_fact_sales
-from proofbox.operators.frames import is_small, reusable, union_all
+from proofbox.operators.frames import fits_broadcast, reusable, union_all
 from proofbox.sinks.incremental import AppendTable, UpsertTable
 from proofbox.streaming.dedupe import combine_locally, first_seen
 from proofbox.streaming.job import StreamJob, computed_once
@@ -90,7 +90,7 @@ def stream_review_sentiment(
 def _orphan_counts(sales: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
     known = reusable(parents.select(key).distinct())
     ids = sales.select("transaction_date", key)
-    counted = ids.withColumn("copies", F.lit(1)) if is_small(known) else combine_locally(ids)
+    counted = ids.withColumn("copies", F.lit(1)) if fits_broadcast(known) else combine_locally(ids)
     return counted.join(known, key, "left_anti").select(
         "transaction_date", F.col("copies").cast("bigint").alias(name)
     )

@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Queries on tiny tables end before the JVM's optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
         },
     )
@@ -58,14 +56,15 @@ def untidy_location(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("untidy"), untidy_tables())
 
 
-@pytest.fixture(params=["sample", "untidy", "empty"])
-def location(request, spark):
-    """Three sets of raw tables. The untidy one runs as large data, far from UTC."""
+@pytest.fixture(scope="module", params=["sample", "untidy", "empty"])
+def dataset(request, spark):
+    """A session and the location of raw tables. The untidy ones run as large data, far from UTC."""
     if request.param == "sample":
-        yield data_folder("sf0.01")
-    elif request.param == "empty":
-        yield request.getfixturevalue("empty_location")
-    else:
-        far_away = {"spark.sql.session.timeZone": "Pacific/Auckland"}
-        with settings(spark, LARGE_DATA_SETTINGS | far_away):
-            yield request.getfixturevalue("untidy_location")
+        return spark, data_folder("sf0.01")
+    if request.param == "empty":
+        return spark, request.getfixturevalue("empty_location")
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    for key, value in LARGE_DATA_SETTINGS.items():
+        session.conf.set(key, value)
+    return session, request.getfixturevalue("untidy_location")

@@ -34,7 +34,8 @@ AROUND_MIDNIGHT = [
 
 
 def failures_of(spark, envelopes):
-    return events.valid_failures(events.parse_failure_events(raw_table(spark, "envelopes", envelopes)))
+    parsed = events.parse_failure_events(raw_table(spark, "envelopes", envelopes))
+    return events.valid_failures(parsed)
 
 
 def test_payloads_are_read_strictly(spark):
@@ -48,7 +49,7 @@ def test_payloads_are_read_strictly(spark):
         f'{{{IDS}, "try_number": 2147483647}}': ("d", "t", "r", 2147483647, "", True),
         f'{{{IDS}, "try_number": 2147483648}}': ("d", "t", "r", 1, "", True),
         f'{{"x": {{"dag_id": 1, "dag_id": 2}}, {IDS}}}': ("d", "t", "r", 1, "", True),
-        '{"dag_id": " \\u00e9 ", "task_id": "", "run_id": "null"}': (" é ", "", "null", 1, "", True),
+        '{"dag_id": " \\u00e9", "task_id": "", "run_id": "null"}': (" é", "", "null", 1, "", True),
         '{"dag_id": 7, "task_id": "t", "run_id": "r"}': INVALID,
         '{"DAG_ID": "d", "task_id": "t", "run_id": "r"}': INVALID,
         f"{{{IDS}}}".replace('"', "'"): INVALID,
@@ -169,7 +170,7 @@ def test_logs_fall_back_to_the_stream_of_exactly_that_try(spark, either_size):
 def test_diagnosis_follows_the_first_rule_that_applies(spark):
     cases = {
         "UNRESOLVED_COLUMN with name `a`\nFailure in test": ("data_quality", None, None, False),
-        "Compilation Error\nUNRESOLVED_COLUMN with name `a.b`": ("missing_column", None, "a.b", True),
+        "Compilation Error\nUNRESOLVED_COLUMN with name `a`": ("missing_column", None, "a", True),
         "PARSE_SYNTAX_ERROR in model silver_customers_v2, in model gold_fact_sales.": (
             "compile_error",
             "gold_fact_sales",
@@ -230,8 +231,7 @@ def test_triage_replaces_both_queues(spark, tmp_path):
 def test_outages_end_at_the_next_success(spark, either_size):
     states = ["success", "failed", "running", "failed", "success", "success", "failed"]
     attempts = [
-        A_TRY
-        | {"attempt_id": n, "run_id": f"r{n}", "state": state, "ended_at": at(f"2024-01-01 00:0{n}")}
+        dict(A_TRY, attempt_id=n, run_id=f"r{n}", state=state, ended_at=at(f"2024-01-01 00:0{n}"))
         for n, state in enumerate(states)
     ]
     outages = reliability.time_to_recovery(

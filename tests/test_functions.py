@@ -59,7 +59,14 @@ def evaluate(spark, function, types, inputs):
         (
             segments.recency_status,
             "int",
-            {-1: "Active", 30: "Active", 31: "At Risk", 90: "At Risk", 91: "Churned", None: "Churned"},
+            {
+                -1: "Active",
+                30: "Active",
+                31: "At Risk",
+                90: "At Risk",
+                91: "Churned",
+                None: "Churned",
+            },
         ),
         (
             segments.value_segment,

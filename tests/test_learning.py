@@ -54,12 +54,10 @@ def test_review_sentiment(spark, sample, tmp_path):
     )
 
     is_held_out = (F.col("review_id") % 5 == 0) & F.isnotnull("star_rating")
-    bad_rating = F.when(is_held_out, "0/5 ").otherwise("")
+    bad_text = F.concat(F.when(is_held_out, "0/5 ").otherwise(""), "review_text")
+    bad_bucket = F.when(is_held_out, "Negative").otherwise(F.col("sentiment_bucket"))
     tampered = read_model(spark, sample, "silver_customer_reviews").withColumns(
-        {
-            "sentiment_bucket": F.when(is_held_out, "Negative").otherwise(F.col("sentiment_bucket")),
-            "review_text": F.concat(bad_rating, "review_text"),
-        }
+        {"review_text": bad_text, "sentiment_bucket": bad_bucket}
     )
     again = text.learn_review_sentiment(tampered, str(tmp_path / "again"))
     columns = ("review_id", "predicted_bucket")

@@ -18,7 +18,8 @@ def model(spark):
 
 
 def test_customers_are_cleaned_and_kept_once(model):
-    assert rows_of(model("silver_customers"), "customer_id", "first_name", "full_name", "gender") == [
+    customers = model("silver_customers")
+    assert rows_of(customers, "customer_id", "first_name", "full_name", "gender") == [
         (1, "Ann", "Ann O'neil", "Female"),
         (2, "Jean-luc", None, "Male"),
         (3, "Lee", "Lee Park", "Unknown"),

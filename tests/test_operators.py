@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from proofbox.operators.cubes import cube_with_distinct_counts
-from proofbox.operators.dedupe import dedupe_by_key, flag_first, top_per_group
-from proofbox.operators.frames import from_records, is_small
+from proofbox.operators.dedupe import dedupe_by_key, flag_first, limit_per_key, top_per_group
+from proofbox.operators.frames import fits_broadcast, from_records, is_small
 from proofbox.operators.graphs import climb_to_roots, connected_components
 from proofbox.operators.joins import LOOKUP_JOIN_TYPES, lookup_join
 from proofbox.operators.ranking import exact_percentiles, rank_within, share_of_total
@@ -38,6 +38,8 @@ def busiest_task_share(frame):
 def test_size_check_follows_the_broadcast_threshold(spark, table):
     assert is_small(table)
     assert not is_small(spark.range(10**9))
+    joined = table.join(table.select("id"), "id")
+    assert is_small(joined) and not fits_broadcast(joined)
     with settings(spark, LARGE_DATA_SETTINGS):
         assert not is_small(table)
 
@@ -77,6 +79,12 @@ def test_dedupe_keeps_the_row_that_sorts_first(table):
     assert rows_of(dedupe_by_key(shuffled, ["key"])) == in_order(expected)
 
 
+@pytest.mark.parametrize("max_senders", [1, 400])
+def test_limit_per_key_with_and_without_relays(table, max_senders):
+    kept = limit_per_key(table.repartition(8, "id"), ["key"], [F.desc("id")], 3, max_senders)
+    assert rows_of(kept) == in_order(row for rows in GROUPS.values() for row in rows[-3:])
+
+
 def test_flag_first_marks_one_of_identical_rows(table, either_size):
     copies = table.drop("id")
     flagged = flag_first(copies, ["key"], "first")

@@ -57,7 +57,8 @@ def test_a_clean_build_passes_and_a_blocked_one_leaves_it_alone(spark, warehouse
         blocked.raise_on_failure()
 
     diagnosis = classify_failures(from_records(spark, [(caplog.text,)], "log_text string")).first()
-    assert (diagnosis.error_type, diagnosis.affected_model) == ("data_quality", "silver_transactions")
+    assert diagnosis.error_type == "data_quality"
+    assert diagnosis.affected_model == "silver_transactions"
 
 
 def test_gold_stays_when_its_checks_fail_and_the_next_build_replaces_it(spark, warehouse):

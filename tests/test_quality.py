@@ -5,7 +5,7 @@ import pytest
 from proofbox.models.silver import silver_customer_reviews, silver_transactions
 from proofbox.operators.frames import from_records
 from proofbox.quality import audits, violations
-from proofbox.quality.report import quality_report, run_checks
+from proofbox.quality.report import run_checks
 from proofbox.quality.suite import ALL_CHECKS, GOLD_CHECKS, SILVER_CHECKS, Check
 from tests.examples import REVIEWS, SALES, sale
 from tests.support import at, raw_table, rows_of
@@ -50,9 +50,9 @@ def test_the_report_counts_those_violations(tables):
     assert [result.checked_rows for result in results] == [7] * 6 + [5]
 
 
-def test_an_unknown_kind_of_check_is_refused(tables):
+def test_an_unknown_kind_of_check_is_refused():
     with pytest.raises(ValueError, match="positive"):
-        quality_report(tables, [Check("child", "id", "positive")])
+        Check("child", "id", "positive")
 
 
 def test_rejected_and_kept_lines_add_up(spark):

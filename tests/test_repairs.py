@@ -52,6 +52,7 @@ def test_risk_limits_are_inclusive(spark):
 
 
 def test_every_way_that_a_repair_can_end(spark):
+    unvalidated = {"error_type": "compile_error"}
     cases = [
         (FIXED, "low_risk", "fixed_and_verified", 0),
         (FIXED, "needs_review", "pr_open_needs_review", 0),
@@ -63,8 +64,8 @@ def test_every_way_that_a_repair_can_end(spark):
             1,
         ),
         (FIXED | {"error_type": "Missing_Column"}, None, "escalated_unfixable", 1),
-        ({"error_type": "compile_error", "retry_count": 2}, None, None, 1),
-        ({"error_type": "compile_error", "retry_count": 3}, None, "escalated_validation_exhausted", 1),
+        (unvalidated | {"retry_count": 2}, None, None, 1),
+        (unvalidated | {"retry_count": 3}, None, "escalated_validation_exhausted", 1),
     ]
     incidents = numbered(spark, [case[0] for case in cases])
     audit = outcomes.audit_incidents(incidents, changed(spark, (1, "1", "1", "macros/a")))
@@ -105,7 +106,7 @@ def test_a_parent_is_strictly_earlier_and_has_the_lowest_id(spark, either_size):
 
 
 def test_listings_leave_out_headings(spark):
-    entries = [("a", 2, "id", None), ("a", 1, "id", "int"), ("a", 3, "# Part", ""), ("b", 1, "", "")]
+    entries = [("a", 2, "id", None), ("a", 1, "id", "int"), ("a", 3, "# Key", ""), ("b", 1, "", "")]
     names = ("table_name", "row_no", "col_name", "data_type")
     rows = [dict(zip(names, entry, strict=True), incident_id=1) for entry in entries]
     assert rows_of(descriptions.schema_context(raw_table(spark, "described_columns", rows))) == [

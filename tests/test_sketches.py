@@ -14,14 +14,16 @@ GROUP BY CUBE (franchise_id, sales_month) HAVING count(*) > 0
 """
 
 
-def test_reach_is_close_at_every_level(spark, location):
+def test_reach_is_close_at_every_level(dataset):
+    spark, location = dataset
     estimates = rows_of(queries.approx_customer_reach(spark, location))
     for found, exact in zip(estimates, sql_rows(EXACT_REACH_SQL, location), strict=True):
         assert found[:3] == exact[:3]
         assert found[3] == pytest.approx(exact[3], rel=0.05, abs=2)
 
 
-def test_spend_quantiles_are_within_one_point_of_their_rank(spark, location):
+def test_spend_quantiles_are_within_one_point_of_their_rank(dataset):
+    spark, location = dataset
     spends: dict[str, list[int]] = {}
     statement = f"SELECT customer_country, lifetime_value FROM ({GOLD_CUSTOMER_LTV_SQL})"
     for country, spend in sql_rows(f"{statement} WHERE lifetime_value IS NOT NULL", location):

@@ -56,7 +56,8 @@ def test_times_without_a_zone_are_read_as_utc(spark, kind, stored, instant):
 
 
 def test_decimal_money_keeps_its_cents(sources):
-    in_cents = {name: (F.col(name) / 100).cast("decimal(9,2)") for name in ("unitprice", "totalprice")}
+    prices = ("unitprice", "totalprice")
+    in_cents = {name: (F.col(name) / 100).cast("decimal(9,2)") for name in prices}
     sources["sales_transactions"] = sources["sales_transactions"].withColumns(in_cents)
     mart = resolve("gold_customer_ltv", conform(sources), AS_OF).where("customer_id = 99")
     assert rows_of(mart, "lifetime_value", "avg_order_value") == [(Decimal("2.25"), 1.13)]
@@ -80,7 +81,8 @@ def test_validation_reports_drift(sources):
     ]
 
 
-def test_tables_as_declared_show_no_drift(spark, location):
+def test_tables_as_declared_show_no_drift(dataset):
+    spark, location = dataset
     report = queries.source_drift(spark, location)
     assert rows_of(report, "status", "table_usable") == [("present", True)] * 47
 
@@ -89,7 +91,8 @@ def test_a_sample_needs_no_order(sources):
     assert profiling.sample_rows(sources["sales_transactions"], 3).count() == 3
 
 
-def test_column_profile_is_exact_on_nulls_and_close_on_distinct_values(spark, location):
+def test_column_profile_is_exact_on_nulls_and_close_on_distinct_values(dataset):
+    spark, location = dataset
     profile = rows_of(queries.approx_column_profile(spark, location))
     exact = " UNION ALL ".join(
         f"SELECT '{table}', '{column}', count(*), count(*) - count({column}), "

@@ -80,8 +80,8 @@ def test_takings_ignore_resent_lines_and_take_in_late_ones(landing):
     new = sale(2, 1, 10, "2024-06-01", "Bun", 1, 5, None)
     landing.run(sales.stream_franchise_revenue, landing.stream("sales_transactions", [old, new]))
     late = [old | {"product": " Bun "}, old | {"totalprice": 11}, old | {"datetime": None}]
-    takings = landing.run(sales.stream_franchise_revenue, landing.stream("sales_transactions", late))
-    assert rows_of(takings) == [
+    stream = landing.stream("sales_transactions", late)
+    assert rows_of(landing.run(sales.stream_franchise_revenue, stream)) == [
         (10, date(2020, 1, 1), 2, 4, 21, 1),
         (10, date(2024, 6, 1), 1, 1, 0, 0),
     ]
@@ -136,14 +136,11 @@ def test_claims_expire_without_reopening_their_day(landing):
 
     invalid = envelope(2, "2024-01-01 10:00", dag_id=None)
     assert deliver(envelope(1, "2024-01-01 10:00"), invalid) == (1, [1])
-    assert deliver(envelope(47, "2024-01-01 23:59"), envelope(48, "2024-01-02 00:01")) == (2, [1, 48])
+    around_midnight = envelope(47, "2024-01-01 23:59"), envelope(48, "2024-01-02 00:01")
+    assert deliver(*around_midnight) == (2, [1, 48])
     assert deliver(envelope(500, "2024-01-22 00:00")) == (1, [1, 48, 500])
-    assert deliver(envelope(501, "2024-01-01 11:00"), envelope(502, "2023-01-01"))[1] == [
-        1,
-        48,
-        500,
-        502,
-    ]
+    very_late = envelope(501, "2024-01-01 11:00"), envelope(502, "2023-01-01")
+    assert deliver(*very_late) == (3, [1, 48, 500, 502])
 
 
 def test_each_try_is_diagnosed_once_and_bad_envelopes_are_kept(spark, landing):

@@ -126,7 +126,7 @@ def _sales_tables(rng: random.Random) -> dict[str, list[dict]]:
             customerid=[*range(-1, 40), None],
             first_name=NAMES,
             last_name=NAMES,
-            email_address=[*(f"u{n}@test.example" for n in range(40)), " U1@Test.example", "", None],
+            email_address=[*(f"u{n}@a.example" for n in range(40)), " U1@A.example", "", None],
             phone_number=[*(f"+0 55-{n}" for n in range(90)), "0551", "n/a", "n/a", None],
             address=PLACES,
             city=PLACES,
