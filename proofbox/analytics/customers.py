@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.analytics.sales import dated_sales
-from proofbox.functions.columns import nulls_last_key
+from proofbox.functions.columns import best_by
 from proofbox.functions.dates import in_period, months_apart, next_month
 from proofbox.functions.money import rounded_percent, sum_or_zero
 from proofbox.functions.segments import ACTIVE_DAYS, AT_RISK_DAYS, recency_status
@@ -23,13 +23,12 @@ def customer_top_product(transactions: DataFrame) -> DataFrame:
 
     Ties go to the product that sorts first.
     """
-    highest_spend_first = nulls_last_key(-F.col("spend"), "product")
     return (
         transactions.groupBy("customer_id", "product")
         .agg(F.sum("total_price").alias("spend"))
         .groupBy("customer_id")
         .agg(
-            F.min_by("product", highest_spend_first).alias("top_product"),
+            best_by("product", "spend").alias("top_product"),
             F.max("spend").alias("product_revenue"),
             F.sum("spend").alias("customer_revenue"),
         )

@@ -74,7 +74,8 @@ def approx_customer_reach(
 ) -> DataFrame:
     """Store a customer sketch per shop and month, and estimate every roll-up from those alone."""
     summaries = sketches.customer_reach_sketches(_read_sales(spark, location))
-    return sketches.customer_reach(store(summaries, output or new_folder(spark, "reach")))
+    stored = store(summaries, output or new_folder(spark, "reach"), "customer_sketches")
+    return sketches.customer_reach(stored)
 
 
 def approx_spend_quantiles(spark: SparkSession, location: str) -> DataFrame:

@@ -42,6 +42,7 @@ def sales_cube(fact: DataFrame) -> DataFrame:
         ["franchise_country", "sales_month", "product"],
         sums={"revenue": "total_price", "units": "quantity"},
         distinct_counts={"total_orders": "transaction_id", "unique_customers": "customer_id"},
+        mostly_unique=["transaction_id"],
     )
 
 

@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or a person to run.
 
 The exit code is 0 on success, 1 if a blocking data check failed, and 2 if the arguments are wrong
-or a raw table lacks columns.
+or a raw table lacks columns. A job replaces only its own tables inside the output folder.
 """
 
 import argparse
@@ -153,7 +153,7 @@ def diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
     envelopes, primary, archive = read_sources(spark, args.location, TRIAGE_SOURCES).values()
     admitted = first_per_day(valid_failures(parse_failure_events(envelopes)))
     logs = attach_logs(admitted, primary, archive)
-    store(diagnose_with_language_model(logs, args.completer), args.output)
+    store(diagnose_with_language_model(logs, args.completer), args.output, "diagnoses")
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,7 +165,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table up to date with the files that land in the raw tables' folders."""
     make_job, followed, standing = STREAMS[args.name]
     streams = [read_source_stream(spark, t, f"{args.location}/{t}.parquet") for t in followed]
-    job = make_job(*streams, *read_models(spark, args.location, *standing), args.output)
+    options = {"remember": args.remember} if args.remember else {}
+    job = make_job(*streams, *read_models(spark, args.location, *standing), args.output, **options)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -176,7 +177,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a report, or store all of it."""
     rows = REPORTS[args.name](spark, args.location)
     if args.output:
-        rows.write.mode("overwrite").format(args.format).save(args.output)
+        rows.write.mode("overwrite").format(args.format).save(f"{args.output}/{args.name}")
     else:
         rows.show(SHOWN_ROWS)
 
@@ -218,33 +219,45 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--load-id", required=True, help="a load with a known id is skipped")
     sub.add_argument("--sales-location", help="where the load's sales are, if not at location")
 
-    command(publish_events, "the outbox folder")
+    command(publish_events, "folder to hold the outbox")
     sub = command(dispatch, "folder of the ledger, launches, refusals and rejects")
     sub.add_argument("--start", type=datetime.fromisoformat, help="first arrival time, in UTC")
     sub.add_argument("--end", type=datetime.fromisoformat, help="arrival time to stop before")
-    command(triage, "folder of the two queues")
-    command(diagnose, "folder of the diagnoses").add_argument(
+    command(triage, "folder to hold the two queues")
+    command(diagnose, "folder to hold the diagnoses").add_argument(
         "--completer",
         type=pkgutil.resolve_name,
         required=True,
         help="module:function that answers a list of prompts",
     )
-    command(audit, "folder of the records")
-    command(stream, "folder of the table and the job's progress", list(STREAMS)).add_argument(
+    command(audit, "folder to hold the audit_records")
+    sub = command(stream, "folder of the table and the job's progress", list(STREAMS))
+    sub.add_argument(
         "--every", help='keep running, with a batch this often ("1 minute"); default: catch up once'
     )
+    sub.add_argument("--remember", help='how long to recognise a repeat ("30 days"); default: ever')
 
     purposes = "\n".join(f"  {name}: {query.__doc__}" for name, query in REPORTS.items())
     plain = argparse.RawDescriptionHelpFormatter
     sub = command(report, None, list(REPORTS), epilog=purposes, formatter_class=plain)
-    sub.add_argument("--output", help="folder to replace with the report")
+    sub.add_argument("--output", help="folder in which to store the report under its name")
     sub.add_argument("--format", default="parquet", help="any format that Spark writes")
     return parser
 
 
+def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job is stream and args.remember:
+        make_job, _, _ = STREAMS[args.name]
+        if "remember" not in inspect.signature(make_job).parameters:
+            parser.error(f"stream {args.name} does not take --remember")
+    return args
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in ``spark`` or else a session of its own, and return the exit code."""
-    args = _parser().parse_args(argv)
+    args = _arguments(argv)
     logging.basicConfig(format="[%(asctime)s] %(levelname)s - %(message)s")
     logging.getLogger("proofbox").setLevel(logging.INFO)
     spark = spark or get_session(settings=ROCKSDB_STATE_SETTINGS if args.job is stream else None)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofbox.failures.logs import TRY_KEY, attach_logs
+from proofbox.failures.logs import TAIL_LINES, TRY_KEY, attach_logs, log_tails
 from proofbox.functions.columns import ColumnOrName, as_column, first_match, is_true
 from proofbox.models.lineage import MODELS
 from proofbox.operators.joins import lookup_join
@@ -63,9 +63,41 @@ def classify_failures(
 
 def diagnose_tries(failures: DataFrame, primary: DataFrame, archive: DataFrame) -> DataFrame:
     """Each distinct try among ``failures``, with its log's source and diagnosis."""
-    return classify_failures(attach_logs(failures, primary, archive)).drop("log_text")
+    return attach_logs(
+        failures, primary, archive, digest=lambda logs: classify_failures(logs).drop("log_text")
+    )
 
 
 def with_diagnosis(failures: DataFrame, primary: DataFrame, archive: DataFrame) -> DataFrame:
     """Add each row's log source and diagnosis. A log shared by many rows is read once."""
     return lookup_join(failures, diagnose_tries(failures, primary, archive), TRY_KEY, "inner")
+
+
+def errors_before_tail(lines: DataFrame, n: int = TAIL_LINES) -> DataFrame:
+    """The archived logs that would be diagnosed differently if they were read whole.
+
+    A diagnosis reads only the last ``n`` lines, so a long stack trace can push the cause out of
+    sight. ``first_line_no`` is where the deciding marker first stands. No marker spans two
+    messages, so whole logs are searched without being reassembled.
+    """
+    text = F.col("message")
+    findings = [
+        F.when(text.contains(marker), F.struct(F.lit(rank), "line_no", F.lit(kind).alias("kind")))
+        for rank, (marker, kind) in enumerate(DEFAULT_RULES)
+    ]
+    whole_logs = (
+        lines.groupBy("stream_name")
+        .agg(F.min(F.coalesce(*findings)).alias("finding"))
+        .where(F.isnotnull("finding"))
+    )
+    return (
+        classify_failures(log_tails(lines, n))
+        .join(whole_logs, "stream_name")
+        .select(
+            "stream_name",
+            F.col("error_type").alias("tail_error_type"),
+            F.col("finding.kind").alias("whole_log_error_type"),
+            F.col("finding.line_no").alias("first_line_no"),
+        )
+        .where("tail_error_type != whole_log_error_type")
+    )

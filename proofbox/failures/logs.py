@@ -1,11 +1,13 @@
 """Task logs: reassembling the archive, finding a try's log, and spotting recurring messages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofbox.functions.log_text import count_line_ends, last_lines, message_signature
 from proofbox.operators.dedupe import limit_per_key
-from proofbox.operators.frames import reusable
+from proofbox.operators.frames import fits_broadcast, reusable
 from proofbox.operators.joins import lookup_join
 
 TRY_KEY = ("dag_id", "run_id", "task_id", "try_number")
@@ -65,20 +67,36 @@ def tail_logs(lines: DataFrame, n: int = TAIL_LINES) -> DataFrame:
 
 
 def attach_logs(
-    failures: DataFrame, primary: DataFrame, archive: DataFrame, n: int = TAIL_LINES
+    failures: DataFrame,
+    primary: DataFrame,
+    archive: DataFrame,
+    n: int = TAIL_LINES,
+    digest: Callable[[DataFrame], DataFrame] = lambda logs: logs,
 ) -> DataFrame:
     """Each distinct try among ``failures``, with its ``log_source`` and its last ``n`` lines.
 
     The scheduler's copy is used unless it is missing or empty. Only the remaining tries' streams
     are reassembled from the archive.
+
+    ``digest`` may replace ``log_text``, row by row, with what the caller reads from it. It runs
+    where the scheduler's copies are scanned, so that their text is never shuffled.
     """
     key = list(TRY_KEY)
     tries = reusable(failures.select(*key).distinct())
     usable = primary.where(F.col("content") != "")
-    tails = usable.select(
-        *key, F.lit("primary").alias("log_source"), last_lines("content", n).alias("log_text")
-    )
-    from_primary = tails.dropDuplicates(key).join(tries, key)
+
+    def read_once(copies: DataFrame) -> DataFrame:
+        tails = copies.select(
+            *key, F.lit("primary").alias("log_source"), last_lines("content", n).alias("log_text")
+        )
+        return digest(tails).dropDuplicates(key)
+
+    # A few tries, as in a micro-batch, pick out their logs during the scan. Many need a shuffle,
+    # so there the logs are cut down first.
+    if fits_broadcast(tries):
+        from_primary = read_once(usable.join(tries, key, "left_semi"))
+    else:
+        from_primary = read_once(usable).join(tries, key, "left_semi")
 
     remaining = tries.join(usable.select(*key).distinct(), key, "left_anti")
     wanted = reusable(remaining.withColumn("stream_name", _stream_name()))
@@ -88,7 +106,7 @@ def attach_logs(
         F.when(F.isnull("log_text"), "none").otherwise("archive").alias("log_source"),
         F.coalesce("log_text", F.lit(NO_LOG_TEXT)).alias("log_text"),
     )
-    return from_primary.unionByName(from_archive)
+    return from_primary.unionByName(digest(from_archive))
 
 
 def log_signatures(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Ready-made jobs and reports over the failure tables at a location."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofbox.failures import breaker, diagnosis, events, logs, reliability
-from proofbox.failures.triage import TRIAGE_SOURCES, run_triage
-from proofbox.period import PERIOD_END_NOON
+from proofbox.failures import breaker, diagnosis, events, logs, reliability, triage
+from proofbox.failures.triage import TRIAGE_SOURCES
+from proofbox.period import PERIOD_END, PERIOD_END_NOON
 from proofbox.sinks.folders import new_folder, store
 from proofbox.sources.readers import read_source, read_sources
 
@@ -26,10 +26,11 @@ def encode_failure_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_failure_events(
-    spark: SparkSession, location: str, outbox: str | None = None
+    spark: SparkSession, location: str, output: str | None = None
 ) -> DataFrame:
-    """Replace an outbox folder with the envelopes of all failed tasks, and read them back."""
-    return store(encode_failure_events(spark, location), outbox or new_folder(spark, "outbox"))
+    """Replace the outbox with the envelopes of all failed tasks, and read them back."""
+    envelopes = encode_failure_events(spark, location)
+    return store(envelopes, output or new_folder(spark, "events"), "outbox")
 
 
 def parse_failure_events(spark: SparkSession, location: str) -> DataFrame:
@@ -76,9 +77,20 @@ def classify_failures(spark: SparkSession, location: str) -> DataFrame:
     return diagnosis.classify_failures(tails).drop("log_text")
 
 
+def errors_before_tail(spark: SparkSession, location: str) -> DataFrame:
+    """Find the archived logs that are misdiagnosed because only their last 300 lines are read."""
+    return diagnosis.errors_before_tail(read_source(spark, "log_lines", location))
+
+
 def triage_failures(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Diagnose each admitted failure, and queue it for repair or for a person."""
-    return run_triage(spark, location, output or new_folder(spark, "triage"))
+    return triage.run_triage(spark, location, output or new_folder(spark, "triage"))
+
+
+def failure_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Count, per day and model, the admitted failures in that model or upstream of it."""
+    tables = read_sources(spark, location, TRIAGE_SOURCES)
+    return triage.failure_impact(triage.triage_failures(*tables.values()))
 
 
 def lost_failure_events(spark: SparkSession, location: str) -> DataFrame:
@@ -96,3 +108,8 @@ def time_to_recovery(spark: SparkSession, location: str) -> DataFrame:
     """List each task's outages, how long they lasted and whether a repair ended them."""
     attempts, incidents = read_sources(spark, location, ["task_attempts", "incidents"]).values()
     return reliability.time_to_recovery(attempts, incidents)
+
+
+def workflow_freshness(spark: SparkSession, location: str, until: date = PERIOD_END) -> DataFrame:
+    """Show for every day how long ago each workflow last ran through, and so how stale it is."""
+    return reliability.workflow_freshness(read_source(spark, "task_attempts", location), until)

@@ -1,10 +1,12 @@
 """How well tasks run, from the scheduler's record of every try."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.failures.events import REQUIRED_FIELDS, failed_attempts
-from proofbox.functions.dates import seconds_between
+from proofbox.functions.dates import seconds_between, utc_date, utc_midnight
 from proofbox.operators.frames import reusable
 from proofbox.operators.joins import lookup_join
 from proofbox.operators.ranking import exact_percentiles
@@ -87,3 +89,49 @@ def time_to_recovery(attempts: DataFrame, incidents: DataFrame) -> DataFrame:
         seconds_between("onset.ended_at", "recovery.ended_at").alias("seconds_down"),
         F.isnotnull("is_rerun").alias("self_healed"),
     )
+
+
+def workflow_freshness(attempts: DataFrame, until: date) -> DataFrame:
+    """Per workflow and UTC day, from its first ended run through ``until``: how stale it is.
+
+    A run passes when the highest try of each of its tasks is a success, and counts on the day its
+    last try ended. ``hours_stale`` runs from the latest passed run to the end of the day. Days
+    without a run are listed too, since a build that its gate blocks never starts.
+    """
+    try_number, day = F.col("try_number"), F.col("run_date")
+    last_success = F.max(F.when(F.col("state") == "success", try_number))
+    days_with_runs = (
+        attempts.groupBy(*TASK_KEY, "run_id")
+        .agg(
+            last_success.eqNullSafe(F.max(try_number)).alias("passed"),
+            F.max("ended_at").alias("ended_at"),
+        )
+        .groupBy("dag_id", "run_id")
+        .agg(F.bool_and("passed").alias("passed"), F.max("ended_at").alias("ended_at"))
+        .groupBy("dag_id", utc_date("ended_at").alias("run_date"))
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if("passed").alias("passed_runs"),
+            F.max(F.when(F.col("passed"), F.col("ended_at"))).alias("passed_at"),
+        )
+        .where(day <= until)
+    )
+    # One row per day is left, so the calendar bounds this window even for the busiest workflow.
+    in_time = Window.partitionBy("dag_id").orderBy(day)
+    last_quiet_day = F.coalesce(F.date_sub(F.lead(day).over(in_time), 1), F.lit(until))
+    had_runs = F.col("report_date") == day
+    day_end = utc_midnight(F.date_add("report_date", 1))
+    return (
+        days_with_runs.withColumns(
+            {"last_passed_at": F.max("passed_at").over(in_time), "through": last_quiet_day}
+        )
+        .withColumn("report_date", F.explode(F.sequence(day, "through")))
+        .select(
+            "dag_id",
+            "report_date",
+            F.when(had_runs, F.col("run_count")).otherwise(0).alias("run_count"),
+            F.when(had_runs, F.col("passed_runs")).otherwise(0).alias("passed_runs"),
+            "last_passed_at",
+            (seconds_between("last_passed_at", day_end) / 3600).alias("hours_stale"),
+        )
+    )

@@ -116,6 +116,23 @@ ATTACH_LOGS_SQL = logs_of(VALID_FAILURES_SQL)
 
 CLASSIFY_FAILURES_SQL = diagnoses_of(f"SELECT stream_name, log_text FROM ({TAIL_LOGS_SQL})")
 
+ERRORS_BEFORE_TAIL_SQL = f"""
+WITH markers(place, marker, label) AS (
+    VALUES (1, 'Failure in test', 'data_quality'), (2, 'UNRESOLVED_COLUMN', 'missing_column'),
+           (3, 'PARSE_SYNTAX_ERROR', 'compile_error'),
+           (4, 'TABLE_OR_VIEW_NOT_FOUND', 'compile_error'),
+           (5, 'Compilation Error', 'compile_error')
+)
+SELECT stream_name, error_type AS tail_error_type, label AS whole_log_error_type,
+       line_no AS first_line_no
+FROM ({CLASSIFY_FAILURES_SQL})
+JOIN (
+    SELECT DISTINCT ON (stream_name) * FROM log_lines JOIN markers ON contains(message, marker)
+    ORDER BY place, line_no
+) USING (stream_name)
+WHERE error_type != label
+"""
+
 LOG_SIGNATURES_SQL = r"""
 SELECT regexp_replace(regexp_replace(message, '\A\[[^\]]*\] *', ''), '[0-9]+', '#', 'g')
            AS signature,
@@ -135,6 +152,23 @@ FROM (
 JOIN ({diagnoses_of(ATTACH_LOGS_SQL)}) USING (dag_id, run_id, task_id, try_number)
 """
 
+_MODEL_INPUTS = ", ".join(
+    f"('{name}', '{upstream}')" for name, model in MODELS.items() for upstream in model.inputs
+)
+
+FAILURE_IMPACT_SQL = f"""
+WITH RECURSIVE reads(reader, upstream) AS (VALUES {_MODEL_INPUTS}),
+reach(affected_model, model) AS (
+    SELECT reader, reader FROM reads
+    UNION SELECT affected_model, reader FROM reach JOIN reads ON upstream = model
+)
+SELECT failure_date, model, count(*) FILTER (affected_model = model) AS own_failures,
+       count(*) - own_failures AS upstream_failures,
+       count(*) FILTER (route = 'not_fixable') AS needing_a_person,
+       count(DISTINCT dag_id) AS workflow_count
+FROM ({TRIAGE_FAILURES_SQL}) JOIN reach USING (affected_model) GROUP BY failure_date, model
+"""
+
 LOST_FAILURE_EVENTS_SQL = f"""
 SELECT attempt_id, dag_id, task_id, run_id, try_number, {utc("ended_at")} AS ended_at
 FROM task_attempts ANTI JOIN ({VALID_FAILURES_SQL}) USING (dag_id, task_id, run_id)
@@ -181,3 +215,28 @@ SELECT first(attempt_id ORDER BY ended_at, attempt_id) AS first_attempt_id, dag_
 FROM finished LEFT JOIN reruns USING (dag_id, run_id)
 GROUP BY dag_id, task_id, stretch HAVING failure_count > 0
 """
+
+WORKFLOW_FRESHNESS_SQL = f"""
+WITH runs AS (
+    SELECT dag_id, max({utc("ended_at")}) AS run_end,
+           count(DISTINCT task_id) FILTER (is_last AND state = 'success') = count(DISTINCT task_id)
+               AS passed
+    FROM (
+        SELECT *, try_number = max(try_number) OVER (PARTITION BY dag_id, task_id, run_id)
+            AS is_last
+        FROM task_attempts
+    )
+    GROUP BY dag_id, run_id
+),
+days AS (
+    SELECT dag_id,
+           unnest(generate_series(min(run_end)::DATE, DATE '2024-06-30', INTERVAL 1 DAY))::DATE
+               AS report_date
+    FROM runs GROUP BY dag_id
+)
+SELECT dag_id, report_date, count(*) FILTER (run_end::DATE = report_date) AS run_count,
+       count(*) FILTER (run_end::DATE = report_date AND passed) AS passed_runs,
+       max(run_end) FILTER (passed) AS last_passed_at,
+       {seconds("last_passed_at", "(report_date + 1)::TIMESTAMP")} / 3600 AS hours_stale
+FROM days JOIN runs USING (dag_id) WHERE run_end::DATE <= report_date GROUP BY dag_id, report_date
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from proofbox.failures.breaker import DAILY_SLOT, first_per_day
 from proofbox.failures.diagnosis import with_diagnosis
 from proofbox.failures.events import parse_failure_events, valid_failures
-from proofbox.operators.frames import reusable, union_all
+from proofbox.models.lineage import MODELS, with_downstream
+from proofbox.operators.frames import union_all
 from proofbox.session import in_parallel
 from proofbox.sinks.folders import materialize, store
 from proofbox.sources.readers import read_sources
@@ -23,7 +24,7 @@ def triage_failures(envelopes: DataFrame, primary: DataFrame, archive: DataFrame
     A failure without a log is unknown, and so goes to a person.
     """
     admitted = first_per_day(valid_failures(parse_failure_events(envelopes)))
-    admitted = reusable(admitted.select(*DAILY_SLOT, "event_id", "run_id", "try_number"))
+    admitted = materialize(admitted.select(*DAILY_SLOT, "event_id", "run_id", "try_number"))
     return with_diagnosis(admitted, primary, archive).select(
         *admitted.columns,
         "log_source",
@@ -34,11 +35,30 @@ def triage_failures(envelopes: DataFrame, primary: DataFrame, archive: DataFrame
     )
 
 
+def failure_impact(triaged: DataFrame) -> DataFrame:
+    """Per day and model: the triaged failures that blame it, or a model that it is built on.
+
+    This tells a table's readers when to distrust it, wherever the fault lay.
+    """
+    blamed = F.col("affected_model")
+    reached = F.coalesce(*[F.when(blamed == name, F.lit(with_downstream(name))) for name in MODELS])
+    return (
+        triaged.withColumn("model", F.explode(reached))
+        .groupBy("failure_date", "model")
+        .agg(
+            F.count_if(blamed == F.col("model")).alias("own_failures"),
+            F.count_if(blamed != F.col("model")).alias("upstream_failures"),
+            F.count_if(F.col("route") == "not_fixable").alias("needing_a_person"),
+            F.count_distinct("dag_id").alias("workflow_count"),
+        )
+    )
+
+
 def run_triage(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Replace both queues under ``output``, and return their rows as read back."""
     routed = materialize(triage_failures(*read_sources(spark, location, TRIAGE_SOURCES).values()))
 
     def write_queue(route: str) -> DataFrame:
-        return store(routed.where(F.col("route") == route), f"{output}/{QUEUES[route]}")
+        return store(routed.where(F.col("route") == route), output, QUEUES[route])
 
     return union_all(in_parallel(spark, write_queue, QUEUES))

@@ -19,11 +19,19 @@ def is_true(flag: ColumnOrName) -> Column:
 
 
 def nulls_last_key(*values: ColumnOrName) -> Column:
-    """A struct that sorts like ``values`` ascending with nulls last, for ``min`` and ``min_by``."""
+    """A struct that sorts like ``values`` ascending with nulls last, for ``min`` and ``min_by``.
+
+    It holds the values themselves as ``value_0``, ``value_1`` and so on.
+    """
     fields = []
-    for position, value in enumerate(map(as_column, values)):
-        fields += [value.isNull().alias(f"null_{position}"), value.alias(f"value_{position}")]
-    return F.struct(*fields)
+    for place, value in enumerate(values):
+        fields += [F.lit(f"null_{place}"), F.isnull(value), F.lit(f"value_{place}"), value]
+    return F.named_struct(*fields)
+
+
+def best_by(label: ColumnOrName, measure: ColumnOrName) -> Column:
+    """An aggregate: the label with the highest measure, or the first of several. Nulls lose."""
+    return F.min_by(label, nulls_last_key(F.negative(measure), label))
 
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:

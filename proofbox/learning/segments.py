@@ -95,5 +95,5 @@ def learn_customer_segments(customer_ltv: DataFrame, folder: str, segments: int
     ).first()
     centres = _fit_centres(customers, _scaled_point(means, spreads), segments)
     model = from_records(customers.sparkSession, [(means, spreads, centres)], MODEL_SCHEMA)
-    store(model, f"{folder}/model")
+    store(model, folder, "model")
     return place_customers(customers, folder)

@@ -50,7 +50,7 @@ def _classify(
         scored = save_and_load(learner.fit(training), folder).transform(others)
         predicted = scored.withColumn(name, F.get(class_names, F.col("prediction").cast("int")))
     kept = texts.drop("terms", "known_class").columns
-    return store(predicted.select(*kept, name), f"{folder}/predictions")
+    return store(predicted.select(*kept, name), folder, "predictions")
 
 
 def learn_failure_classes(
@@ -60,8 +60,11 @@ def learn_failure_classes(
 
     The metrics count the data failures called fixable, the one mistake that could do harm.
     """
-    logs = attach_logs(incidents, primary, archive).where("log_source != 'none'")
-    terms = logs.select(*TRY_KEY, F.array_distinct(_words("log_text")).alias("terms"))
+
+    def as_terms(logs: DataFrame) -> DataFrame:
+        return logs.withColumn("terms", F.array_distinct(_words("log_text"))).drop("log_text")
+
+    terms = attach_logs(incidents, primary, archive, digest=as_terms).where("log_source != 'none'")
     labelled = incidents.where(F.col("error_type").isin(*ERROR_TYPES))
     trains = F.col("incident_id") % HOLD_OUT_EVERY != 0
     texts = lookup_join(labelled, terms, TRY_KEY, "inner").select(

@@ -15,22 +15,31 @@ LAYERS = SILVER, GOLD = ("silver", "gold")
 
 @dataclass(frozen=True)
 class Model:
-    """A function of DataFrames, with the names of the raw tables or models to pass to it."""
+    """A function of DataFrames, with the names of the raw tables or models to pass to it.
+
+    ``options`` names those arguments of :meth:`build` that the function takes too.
+    """
 
     layer: str
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    takes_as_of: bool = False
+    options: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
         """The name it is published under."""
         return self.function.__name__
 
-    def build(self, tables: Mapping[str, DataFrame], as_of: date | None = None) -> DataFrame:
+    def build(
+        self,
+        tables: Mapping[str, DataFrame],
+        as_of: date | None = None,
+        ids_are_unique: bool = False,
+    ) -> DataFrame:
         """The model's rows. Upstream models that ``tables`` lacks are derived on the way."""
         inputs = [resolve(name, tables, as_of) for name in self.inputs]
-        return self.function(*inputs, as_of) if self.takes_as_of else self.function(*inputs)
+        offered = {"as_of": as_of, "ids_are_unique": ids_are_unique}
+        return self.function(*inputs, **{option: offered[option] for option in self.options})
 
     def publish(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Publish silver as a view and gold as a table, and return what was published."""
@@ -55,9 +64,9 @@ MODELS_ON_SILVER = (
     Model(GOLD, marts.gold_review_sentiment, ("silver_customer_reviews", "silver_franchises")),
 )
 MODELS_ON_FACT = (
-    Model(GOLD, marts.gold_franchise_performance, ("gold_fact_sales",)),
-    Model(GOLD, marts.gold_customer_ltv, ("gold_fact_sales",), takes_as_of=True),
-    Model(GOLD, marts.gold_product_performance, ("gold_fact_sales",)),
+    Model(GOLD, marts.gold_franchise_performance, ("gold_fact_sales",), ("ids_are_unique",)),
+    Model(GOLD, marts.gold_customer_ltv, ("gold_fact_sales",), ("as_of", "ids_are_unique")),
+    Model(GOLD, marts.gold_product_performance, ("gold_fact_sales",), ("ids_are_unique",)),
 )
 
 # Models of one stage read only earlier stages, so they can be built side by side.

@@ -1,15 +1,19 @@
 """The gold marts: scorecards per shop and month, customer, product and shop reputation.
 
-An *order* is a distinct transaction id. Sale lines are aggregated before anything is ranked or
-joined, so a dominant shop, customer or product costs no more than any other.
+Sale lines are aggregated before anything is ranked or joined, so a dominant shop, customer or
+product costs no more than any other.
+
+An *order* is a distinct transaction id, and counting those shuffles a row per sale. A caller that
+has proved that no id repeats in the fact passes ``ids_are_unique``, and lines are counted instead.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proofbox.functions.columns import best_by
 from proofbox.functions.dates import month_of, utc_midnight
 from proofbox.functions.money import rounded_ratio
 from proofbox.functions.ratings import SENTIMENTS, mean_rating, rating_tenths, reputation_tier
@@ -20,7 +24,6 @@ from proofbox.models.star import (
     customer_attributes,
     with_franchise,
 )
-from proofbox.operators.dedupe import top_per_group
 from proofbox.operators.frames import reusable
 from proofbox.operators.joins import lookup_join, null_safe_join
 from proofbox.operators.ranking import rank_within, share_of_total
@@ -28,60 +31,64 @@ from proofbox.operators.ranking import rank_within, share_of_total
 SENTIMENT_COUNTS = {f"{sentiment.lower()}_reviews": sentiment for sentiment in SENTIMENTS}
 
 
+def _total_orders(ids_are_unique: bool) -> Column:
+    orders = F.count("*") if ids_are_unique else F.count_distinct("transaction_id")
+    return orders.alias("total_orders")
+
+
 def _with_sales_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("sales_month", utc_midnight(month_of("transaction_date")))
 
 
 def franchise_month_takings(fact: DataFrame) -> DataFrame:
-    """Revenue and units per month and listing of a shop."""
+    """Revenue, units and the product with the most revenue, per month and listing of a shop.
+
+    Undated sales form a month of their own, which has no top product.
+    """
     return (
         _with_sales_month(fact)
+        .groupBy(*FRANCHISE_COLUMNS, "sales_month", "product")
+        .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"))
         .groupBy(*FRANCHISE_COLUMNS, "sales_month")
         .agg(
-            F.sum("total_price").alias("total_revenue"),
-            F.sum("quantity").alias("total_units_sold"),
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("units").alias("total_units_sold"),
+            F.when(F.isnotnull("sales_month"), best_by("product", "revenue")).alias("top_product"),
         )
     )
 
 
-def gold_franchise_performance(fact: DataFrame) -> DataFrame:
-    """Each shop's monthly totals, its product with the most revenue, and its rank that month.
-
-    Undated sales form a month of their own, which has no top product.
-    """
+def gold_franchise_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
+    """Each shop's monthly takings, orders, customers and top product, and its rank that month."""
     sales, shop_month = _with_sales_month(fact), ["franchise_id", "sales_month"]
-    # Counting orders shuffles a row per sale, so there a hash stands in for the shop's three texts.
-    listing = F.xxhash64(*FRANCHISE_COLUMNS).alias("listing")
-    counts = sales.groupBy(*shop_month, listing).agg(
-        F.count_distinct("transaction_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    # The fact repeats a shop's sales under each of its listings, so all listings share their
+    # distinct counts, and the shop's texts can stay out of the largest shuffle.
+    counts = sales.groupBy(*shop_month).agg(
+        _total_orders(ids_are_unique), F.count_distinct("customer_id").alias("unique_customers")
     )
-    by_product = sales.groupBy(*shop_month, "product").agg(F.sum("total_price").alias("revenue"))
-    best_sellers = top_per_group(by_product, shop_month, "revenue", "product")
-
-    takings = franchise_month_takings(fact)
-    scorecard = (
-        null_safe_join(takings.select("*", listing), counts, [*shop_month, "listing"])
-        .join(best_sellers, shop_month, "left")
-        .select(
-            *takings.columns,
-            "total_orders",
-            "unique_customers",
-            rounded_ratio("total_revenue", "total_orders").alias("avg_order_value"),
-            F.col("product").alias("top_product"),
-        )
+    scorecard = null_safe_join(franchise_month_takings(fact), counts, shop_month).select(
+        *FRANCHISE_COLUMNS,
+        "sales_month",
+        "total_revenue",
+        "total_units_sold",
+        "total_orders",
+        "unique_customers",
+        rounded_ratio("total_revenue", "total_orders").alias("avg_order_value"),
+        "top_product",
     )
     return rank_within(
         reusable(scorecard), ["sales_month"], "total_revenue", "revenue_rank_in_month"
     )
 
 
-def customer_totals(sales: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
+def customer_totals(
+    sales: DataFrame, keys: Sequence[str] = ("customer_id",), ids_are_unique: bool = False
+) -> DataFrame:
     """First and last purchase, orders and spend per customer."""
     return sales.groupBy(*keys).agg(
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
-        F.count_distinct("transaction_id").alias("total_orders"),
+        _total_orders(ids_are_unique),
         F.sum("total_price").alias("lifetime_value"),
     )
 
@@ -102,9 +109,11 @@ def rate_customers(totals: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
-def gold_customer_ltv(fact: DataFrame, as_of: date | None = None) -> DataFrame:
+def gold_customer_ltv(
+    fact: DataFrame, as_of: date | None = None, ids_are_unique: bool = False
+) -> DataFrame:
     """Lifetime value, recency status and value segment of every buying customer."""
-    return rate_customers(customer_totals(fact, CUSTOMER_COLUMNS), as_of)
+    return rate_customers(customer_totals(fact, CUSTOMER_COLUMNS, ids_are_unique), as_of)
 
 
 def customer_ltv_from_silver(
@@ -118,13 +127,13 @@ def customer_ltv_from_silver(
     return rate_customers(totals.join(customer_attributes(customers), "customer_id", "left"), as_of)
 
 
-def gold_product_performance(fact: DataFrame) -> DataFrame:
+def gold_product_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
     """Chain-wide sales, reach, revenue share and rank of every product, best first.
 
     The mean price is taken over lines, not weighted by quantity.
     """
     products = fact.groupBy("product").agg(
-        F.count_distinct("transaction_id").alias("total_orders"),
+        _total_orders(ids_are_unique),
         F.sum("quantity").alias("total_units_sold"),
         F.sum("total_price").alias("total_revenue"),
         rounded_ratio(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"),

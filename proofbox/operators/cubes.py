@@ -1,13 +1,14 @@
 """Cubes with exact distinct counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofbox.functions.money import sum_or_zero
-from proofbox.operators.frames import union_all
+from proofbox.operators.frames import reusable, union_all
+from proofbox.operators.joins import lookup_join
 
 
 def _levels(dimensions: Sequence[str]) -> dict[frozenset[str], int]:
@@ -23,30 +24,36 @@ def _prefixes(order: Sequence[str]) -> set[frozenset[str]]:
     return {frozenset(order[:size]) for size in range(len(order) + 1)}
 
 
-def _first_sightings(rows: DataFrame, dimensions: Sequence[str], column: str) -> DataFrame:
-    """Per finest cell and level: the values of ``column`` first seen here within their group.
+def _with_repeated_value(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of ``column`` occurs more than once."""
+    repeated = rows.groupBy(column).count().where("count > 1").select(column)
+    return lookup_join(rows, reusable(repeated), [column], "left_semi")
+
+
+def _repeats(rows: DataFrame, dimensions: Sequence[str], column: str) -> DataFrame:
+    """Per finest cell and level: the rows whose value of ``column`` their group has seen before.
 
     Sorting a value's cells by the dimensions shows where a new group begins for every prefix of
     that order, so a few sorts cover all levels.
     """
     levels = _levels(dimensions)
-    cells = rows.where(F.isnotnull(column)).select(column, *dimensions).distinct()
-    counts = []
+    cells = rows.where(F.isnotnull(column)).groupBy(column, *dimensions).count()
+    row_count, repeats = F.sum("count"), []
     while levels:
         order = max(permutations(dimensions), key=lambda o: len(_prefixes(o) & levels.keys()))
         window = Window.partitionBy(column).orderBy(*order)
         first_change = F.when(F.lag(column).over(window).isNull(), 0)
-        for place, dimension in enumerate(order, start=1):
+        covered = sorted(_prefixes(order) & levels.keys(), key=len)
+        for place, dimension in enumerate(order[: len(covered[-1])], start=1):
             first_change = first_change.when(
-                ~F.lag(dimension).over(window).eqNullSafe(F.col(dimension)), place
+                ~F.equal_null(F.lag(dimension).over(window), dimension), place
             )
-        change = f"_change_{len(counts)}"
+        change = f"_change_{len(repeats)}"
         cells = cells.withColumn(change, first_change)
-        for kept in sorted(_prefixes(order) & levels.keys(), key=len):
-            counts.append(
-                F.count_if(F.col(change) <= len(kept)).alias(f"{column}_{levels.pop(kept)}")
-            )
-    return cells.groupBy(*dimensions).agg(*counts)
+        for kept in covered:
+            first_sightings = F.count_if(F.col(change) <= len(kept))
+            repeats.append((row_count - first_sightings).alias(f"{column}_{levels.pop(kept)}"))
+    return cells.groupBy(*dimensions).agg(*repeats)
 
 
 def cube_with_distinct_counts(
@@ -54,31 +61,39 @@ def cube_with_distinct_counts(
     dimensions: Sequence[str],
     sums: Mapping[str, str],
     distinct_counts: Mapping[str, str],
+    mostly_unique: Collection[str] = (),
 ) -> DataFrame:
     """Sums and exact distinct counts by every subset of a few dimensions.
 
     Both mappings go from output column to input column; ``rolled_up`` is the grouping id. A plain
-    cube would shuffle each row once per subset and distinct count. Here each counted column is
-    turned into first sightings, which add up, and only the finest cells are cubed.
+    cube would shuffle each row once per subset and distinct count. Here a distinct count is the
+    rows less the repeats. Both add up, so only the finest cells are cubed.
+
+    Naming a counted column as ``mostly_unique`` changes no result. Its repeated values are then
+    found first, in a narrow shuffle, and only their rows are sorted.
     """
-    cells = union_all(
-        [
-            rows.groupBy(*dimensions).agg(*[F.sum(c).alias(name) for name, c in sums.items()]),
-            *[_first_sightings(rows, dimensions, column) for column in distinct_counts.values()],
-        ]
+
+    def repeats_of(column: str) -> DataFrame:
+        suspects = _with_repeated_value(rows, column) if column in mostly_unique else rows
+        return _repeats(suspects, dimensions, column)
+
+    totals = rows.groupBy(*dimensions).agg(
+        *[F.sum(column).alias(name) for name, column in sums.items()],
+        *[F.count(column).alias(name) for name, column in distinct_counts.items()],
     )
     level = F.grouping_id().cast("int")
 
-    def sightings_at_level(column: str) -> Column:
-        totals = [sum_or_zero(f"{column}_{each}") for each in range(2 ** len(dimensions))]
-        return F.get(F.array(*totals), level)
+    def distinct_count(name: str, column: str) -> Column:
+        repeats = [sum_or_zero(f"{column}_{each}") for each in range(2 ** len(dimensions))]
+        return (sum_or_zero(name) - F.get(F.array(*repeats), level)).alias(name)
 
     return (
-        cells.cube(*dimensions)
+        union_all([totals, *map(repeats_of, distinct_counts.values())])
+        .cube(*dimensions)
         .agg(
             level.alias("rolled_up"),
             *[sum_or_zero(name).alias(name) for name in sums],
-            *[sightings_at_level(column).alias(name) for name, column in distinct_counts.items()],
+            *[distinct_count(name, column) for name, column in distinct_counts.items()],
         )
         .select("rolled_up", *dimensions, *sums, *distinct_counts)
     )

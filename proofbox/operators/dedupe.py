@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proofbox.functions.columns import ColumnOrName
-from proofbox.operators.frames import shuffle_partitions
+from proofbox.functions.columns import ColumnOrName, nulls_last_key
+from proofbox.operators.frames import is_small, shuffle_partitions
 
 MAX_SENDERS = 400
 
@@ -29,10 +29,30 @@ def dedupe_by_key(
     """Keep each key's first row, whole.
 
     By default rows sort by their other columns, ascending with nulls last, so the survivor does
-    not depend on input order. Spark applies the limit before the shuffle as well as after it: a
-    hot key sends on one row per input partition.
+    not depend on input order. Rows are reduced before the shuffle as well as after it: a hot key
+    sends on one row per input partition.
     """
-    return _first_rows(rows, keys, order_by or _by_other_columns(rows, keys), 1)
+    return _first_rows(rows, keys, order_by, 1) if order_by else least_per_key(rows, keys)
+
+
+def least_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    first_by: Sequence[ColumnOrName] = (),
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """Each key's least row by ``first_by`` and then its columns, plus the aggregates in ``also``.
+
+    Nulls come last. This is one aggregation, so for a reader that needs only the keys Spark
+    neither computes nor shuffles the other columns.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    least = F.min(nulls_last_key(*first_by, *others)).alias("_least")
+    fields = {name: f"_least.value_{place}" for place, name in enumerate(others, len(first_by))}
+    reduced = rows.groupBy(*keys).agg(least, *also)
+    added = reduced.columns[len(keys) + 1 :]
+    kept = [fields.get(name, name) for name in rows.columns]
+    return reduced.select(*kept, *added).toDF(*rows.columns, *added)
 
 
 def limit_per_key(
@@ -71,10 +91,14 @@ def flag_first(
 ) -> DataFrame:
     """Keep all rows, and set ``flag`` on the one per key that :func:`dedupe_by_key` would keep.
 
-    Rows first compete in heats, one per key and input partition. Only heat winners then meet, so
-    no task sorts a hot key whole, even if all its rows are identical.
+    A large table's rows first compete in heats, one per key and input partition. Only heat winners
+    then meet, so no task sorts a hot key whole, even if all its rows are identical.
     """
     order_by = order_by or _by_other_columns(rows, keys)
+    if is_small(rows):
+        in_key = Window.partitionBy(*keys).orderBy(*order_by)
+        return rows.withColumn(flag, F.row_number().over(in_key) == 1)
+
     leads_heat = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order_by)) == 1
     final_heat = -1
     return (

@@ -8,7 +8,7 @@ from proofbox.functions.dates import month_of, utc_date
 from proofbox.functions.money import sum_or_zero
 from proofbox.functions.ratings import RATING_PATTERN
 from proofbox.models.silver import customer_records, is_sale, sale_requirements
-from proofbox.operators.dedupe import dedupe_by_key, flag_first
+from proofbox.operators.dedupe import flag_first, least_per_key
 from proofbox.operators.frames import reusable, union_all
 from proofbox.operators.joins import lookup_join
 from proofbox.quality.violations import check_unique
@@ -36,11 +36,12 @@ def dedupe_transactions(transactions: DataFrame) -> DataFrame:
 
     Undated rows lose to dated ones, and rows of one time sort by their other columns.
     """
-    sales = transactions.drop("copies")
-    latest_first = [F.desc_nulls_last("transaction_ts"), *map(F.asc_nulls_last, sales.columns)]
-    copies = sales.groupBy("transaction_id").agg(F.count("*").alias("copies"))
-    latest = dedupe_by_key(sales, ["transaction_id"], latest_first)
-    return latest.join(copies, "transaction_id", "left")
+    return least_per_key(
+        transactions.drop("copies"),
+        ["transaction_id"],
+        first_by=[-F.unix_micros("transaction_ts")],
+        also=[F.count("*").alias("copies")],
+    )
 
 
 def layer_reconciliation(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proofbox.functions.columns import labels_that_apply
 from proofbox.models.lineage import MODELS, read_model, resolve, sources_of
 from proofbox.models.marts import franchise_month_takings
 from proofbox.models.star import with_franchise
@@ -51,11 +52,9 @@ def check_unique(spark: SparkSession, location: str) -> DataFrame:
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     """List valid sales that lack a product, time or total, once for each that they lack."""
     sales = read_model(spark, location, "silver_transactions")
-    return union_all(
-        violations.check_not_null(sales, column).select(
-            F.lit(column).alias("column_name"), "transaction_id", "customer_id", "franchise_id"
-        )
-        for column in EXPECTED_SALE_COLUMNS
+    lacking = labels_that_apply({column: F.isnull(column) for column in EXPECTED_SALE_COLUMNS})
+    return violations.check_not_null(sales, *EXPECTED_SALE_COLUMNS).select(
+        F.explode(lacking).alias("column_name"), "transaction_id", "customer_id", "franchise_id"
     )
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofbox.repairs import chains, changes, descriptions, outcomes
+from proofbox.failures.events import parse_failure_events, valid_failures
+from proofbox.repairs import chains, changes, descriptions, outcomes, oversight
 from proofbox.sinks.folders import new_folder
 from proofbox.sources.readers import read_source, read_sources
 
@@ -68,3 +69,21 @@ def rename_candidates(spark: SparkSession, location: str) -> DataFrame:
     """Suggest the upstream column that each missing column was most likely renamed to."""
     names = ["incidents", "primary_logs", "log_lines", "described_columns"]
     return descriptions.rename_candidates(*read_sources(spark, location, names).values())
+
+
+def launch_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Find the admitted failures that got no repair, and the repairs that were never admitted."""
+    envelopes, incidents = read_sources(spark, location, ["envelopes", "incidents"]).values()
+    failures = valid_failures(parse_failure_events(envelopes))
+    return oversight.launch_reconciliation(failures, incidents)
+
+
+def diagnosis_agreement(spark: SparkSession, location: str) -> DataFrame:
+    """Compare the diagnoses that repairs acted on with those of the fixed rules."""
+    tables = read_sources(spark, location, ["incidents", "primary_logs", "log_lines"])
+    return oversight.diagnosis_agreement(*tables.values())
+
+
+def retry_budget(spark: SparkSession, location: str) -> DataFrame:
+    """Show how often a repair's first, second and later validations pass, to set their limit."""
+    return oversight.retry_budget(read_source(spark, "incidents", location))

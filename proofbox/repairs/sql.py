@@ -1,6 +1,6 @@
 """What the repair reports return, stated in DuckDB SQL. Tests compare the two."""
 
-from proofbox.failures.sql import diagnoses_of, logs_of
+from proofbox.failures.sql import ADMIT_FIRST_PER_DAY_SQL, diagnoses_of, logs_of
 from proofbox.functions.sql import seconds, utc
 
 CHANGE_STATS_SQL = """
@@ -157,3 +157,40 @@ SELECT DISTINCT ON (incident_id)
            AS edit_distance
 FROM candidates ORDER BY edit_distance, table_name, row_no
 """
+
+LAUNCH_RECONCILIATION_SQL = f"""
+SELECT dag_id, task_id, run_id, coalesce(heard, 0) AS deliveries,
+       coalesce(admitted, 0) AS admitted_count, coalesce(repairs, 0) AS repair_count,
+       CASE WHEN heard IS NULL THEN 'no_event' WHEN admitted_count > repair_count THEN 'launch_lost'
+            ELSE 'breaker_bypassed' END AS finding
+FROM (
+    SELECT dag_id, task_id, run_id, count(*) AS heard, count(*) FILTER (started) AS admitted
+    FROM ({ADMIT_FIRST_PER_DAY_SQL}) GROUP BY ALL
+)
+FULL JOIN (SELECT dag_id, task_id, run_id, count(*) AS repairs FROM incidents GROUP BY ALL)
+    USING (dag_id, task_id, run_id)
+WHERE admitted_count != repair_count
+"""
+
+DIAGNOSIS_AGREEMENT_SQL = f"""
+SELECT incidents.error_type AS recorded_type, ruled.error_type AS rule_type,
+       count(*) AS incident_count, count(*) FILTER (merged) AS merged_count,
+       coalesce(recorded_type IN ('missing_column', 'compile_error'), false)
+           AND rule_type = 'data_quality' AS is_unsafe
+FROM incidents JOIN ({diagnoses_of(logs_of("FROM incidents"))}) ruled
+    USING (dag_id, run_id, task_id, try_number)
+WHERE log_source != 'none' GROUP BY recorded_type, rule_type
+"""
+
+RETRY_BUDGET_SQL = """
+WITH repairs AS (
+    SELECT error_type, coalesce(validation_passed, false) AS passed,
+           coalesce(retry_count, 0) + passed::BIGINT AS made
+    FROM incidents WHERE error_type IN ('missing_column', 'compile_error')
+)
+SELECT error_type, validations, count(*) AS reached_count,
+       count(*) FILTER (passed AND made = validations) AS passed_count,
+       passed_count / reached_count AS pass_rate
+FROM (SELECT DISTINCT error_type, made AS validations FROM repairs WHERE made > 0)
+JOIN repairs USING (error_type) WHERE made >= validations GROUP BY error_type, validations
+"""

@@ -41,10 +41,14 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or []]
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace the Parquet table in ``folder`` and return it as read back."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the Parquet table ``name`` inside ``folder``, and return it as read back.
+
+    Whatever else the folder holds is left alone, so it may be one that a caller chose.
+    """
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,4 +56,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy has no lineage, outlives any executor, and has a size that Spark can plan with.
     """
-    return store(rows, new_folder(rows.sparkSession, "step"))
+    return store(rows, new_folder(rows.sparkSession, "step"), "rows")

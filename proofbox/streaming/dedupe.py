@@ -4,7 +4,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
@@ -30,7 +31,25 @@ def combine_locally(rows: DataFrame, keys: Sequence[str] | None = None) -> DataF
     return rows.mapInArrow(combine, StructType([*rows.schema, StructField("copies", LongType())]))
 
 
-def first_seen(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per key, by default all columns, however far apart its repeats arrive."""
+def first_seen(
+    rows: DataFrame,
+    keys: Sequence[str] | None = None,
+    remember: str | None = None,
+    clock: Column | None = None,
+) -> DataFrame:
+    """One row per key, by default all columns.
+
+    Keys are kept for ever, or for an interval such as "30 days" in ``remember``, which bounds the
+    state. That time runs on ``clock``, by default the time of the batch, and not on the rows' own.
+    So no row is dropped for being late, but a repeat that comes after the interval passes again.
+    """
     keys = list(keys or rows.columns)
-    return combine_locally(rows, keys).drop("copies").dropDuplicates(keys)
+    combined = combine_locally(rows, keys).drop("copies")
+    if remember is None:
+        return combined.dropDuplicates(keys)
+    return (
+        combined.withColumn("_seen_at", F.current_timestamp() if clock is None else clock)
+        .withWatermark("_seen_at", remember)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("_seen_at")
+    )

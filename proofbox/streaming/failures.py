@@ -1,7 +1,7 @@
 """Failure handling as events arrive: admission, diagnosis, bursts and response times.
 
 Each function takes a stream of raw envelopes and the folder in which to keep its tables and
-progress. An invalid envelope never stops a job.
+progress. An invalid envelope never stops a job. ``remember`` is that of ``first_seen``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,13 +40,7 @@ def stream_first_per_day(
     """
     table = AppendTable(envelopes.sparkSession, f"{folder}/table")
     failures = _failures(envelopes, *DAILY_SLOT, *DELIVERY_KEY, "run_id")
-    claims = (
-        combine_locally(failures, DAILY_SLOT)
-        .withColumn("claimed_at", F.current_timestamp() if clock is None else clock)
-        .withWatermark("claimed_at", f"{ttl_hours} hours")
-        .dropDuplicatesWithinWatermark(list(DAILY_SLOT))
-        .drop("claimed_at", "copies")
-    )
+    claims = first_seen(failures, DAILY_SLOT, f"{ttl_hours} hours", clock)
 
     def store_batch(new_claims: DataFrame, batch: int) -> None:
         with computed_once(new_claims) as claim_count:
@@ -59,12 +53,16 @@ def stream_first_per_day(
 
 
 def stream_triage(
-    envelopes: DataFrame, primary: DataFrame, archive: DataFrame, folder: str
+    envelopes: DataFrame,
+    primary: DataFrame,
+    archive: DataFrame,
+    folder: str,
+    remember: str | None = None,
 ) -> StreamJob:
     """Append one diagnosis per failed try, and the invalid envelopes to ``folder/rejects``."""
     diagnoses = AppendTable(envelopes.sparkSession, f"{folder}/table")
     rejects = AppendTable(envelopes.sparkSession, f"{folder}/rejects")
-    new_tries = first_seen(_failures(envelopes, *TRY_KEY))
+    new_tries = first_seen(_failures(envelopes, *TRY_KEY), remember=remember)
     invalid = invalid_envelopes(unpack_envelopes(envelopes))
 
     def store_batch(arrivals: DataFrame, batch: int) -> None:
@@ -102,7 +100,9 @@ def _bursts(cells: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def stream_failure_bursts(envelopes: DataFrame, folder: str, gap_minutes: int = 30) -> StreamJob:
+def stream_failure_bursts(
+    envelopes: DataFrame, folder: str, gap_minutes: int = 30, remember: str | None = None
+) -> StreamJob:
     """Keep each workflow's bursts: runs of failures no more than ``gap_minutes`` apart.
 
     A late failure may unite two bursts, so each batch restates the workflows that it touches.
@@ -111,7 +111,7 @@ def stream_failure_bursts(envelopes: DataFrame, folder: str, gap_minutes: int =
     cells = UpsertTable(envelopes.sparkSession, f"{folder}/cells", ["dag_id", "cell", "task_id"])
     bursts = UpsertTable(envelopes.sparkSession, f"{folder}/table", ["dag_id"])
     cell_totals = (
-        first_seen(_failures(envelopes, *DELIVERY_KEY, "dag_id", "task_id"), DELIVERY_KEY)
+        first_seen(_failures(envelopes, *DELIVERY_KEY, "dag_id", "task_id"), DELIVERY_KEY, remember)
         .withColumn("cell", time_cell("ts", gap_seconds))
         .groupBy(*cells.keys)
         .agg(

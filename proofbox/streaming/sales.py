@@ -1,7 +1,7 @@
 """Sales and review tables that stay current as raw rows arrive.
 
 Each function takes a stream of raw rows, the silver dimensions that it needs as they stand, and
-the folder in which to keep its table and progress.
+the folder in which to keep its table and progress. ``remember`` is that of ``first_seen``.
 """
 
 from collections.abc import Sequence
@@ -40,10 +40,13 @@ def stream_fact_sales(
     return StreamJob(folder, silver_transactions(raw_sales), "append", store_batch, table.read)
 
 
-def stream_franchise_revenue(raw_sales: DataFrame, folder: str) -> StreamJob:
+def stream_franchise_revenue(
+    raw_sales: DataFrame, folder: str, remember: str | None = None
+) -> StreamJob:
     """Keep each shop's daily takings. A resent line counts once; a late one corrects its day."""
     keys = ["franchise_id", "transaction_date"]
-    lines = first_seen(silver_transactions(raw_sales).where(F.isnotnull("transaction_ts")))
+    dated = silver_transactions(raw_sales).where(F.isnotnull("transaction_ts"))
+    lines = first_seen(dated, remember=remember)
     takings = lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
@@ -53,11 +56,13 @@ def stream_franchise_revenue(raw_sales: DataFrame, folder: str) -> StreamJob:
     return _upserting(takings, keys, folder)
 
 
-def stream_customer_ltv(raw_sales: DataFrame, folder: str) -> StreamJob:
+def stream_customer_ltv(
+    raw_sales: DataFrame, folder: str, remember: str | None = None
+) -> StreamJob:
     """Keep each customer's purchase dates, exact number of orders, spend and value segment."""
     sales = silver_transactions(raw_sales)
     # A stream cannot count distinct values, so an order's first sighting is a row of its own.
-    new_orders = first_seen(sales.select("customer_id", "transaction_id"))
+    new_orders = first_seen(sales.select("customer_id", "transaction_id"), remember=remember)
     totals = (
         union_all([sales.select("customer_id", "transaction_date", "total_price"), new_orders])
         .groupBy("customer_id")
@@ -97,7 +102,11 @@ def _orphan_counts(sales: DataFrame, parents: DataFrame, key: str, name: str) ->
 
 
 def stream_quality_monitor(
-    raw_sales: DataFrame, customers: DataFrame, franchises: DataFrame, folder: str
+    raw_sales: DataFrame,
+    customers: DataFrame,
+    franchises: DataFrame,
+    folder: str,
+    remember: str | None = None,
 ) -> StreamJob:
     """Count, per sale date, the faults that would block the next daily build.
 
@@ -110,7 +119,7 @@ def stream_quality_monitor(
             raw_sales.select(utc_date("datetime").alias(day), is_true(is_sale()).alias("is_sale")),
             _orphan_counts(sales, customers, "customer_id", "unknown_customer_rows"),
             _orphan_counts(sales, franchises, "franchise_id", "unknown_franchise_rows"),
-            first_seen(sales.select(day, "transaction_id")),
+            first_seen(sales.select(day, "transaction_id"), remember=remember),
         ]
     )
     faults = {

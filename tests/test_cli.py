@@ -27,6 +27,14 @@ def run(spark, tmp_path):
     return run_command
 
 
+@pytest.fixture
+def bystander(tmp_path):
+    """Someone else's file in the output folder."""
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").touch()
+    return tmp_path / "out" / "notes.txt"
+
+
 def test_a_blocked_build_exits_with_1_until_its_rows_are_quarantined(run, tmp_path, capsys):
     assert run(BLOCKED_TABLES, "build") == 1
     assert "skipped" in capsys.readouterr().out
@@ -49,20 +57,23 @@ def test_missing_columns_exit_with_2_before_any_write(spark, tmp_path):
         (["validate", "--model", "silver_suppliers"], "agent_ci_gold/gold_dim_franchises", 5),
         (["backfill"], "gold/gold_fact_sales_by_month", 7),
         (["backfill", "--month", "2024-03"], "gold/gold_fact_sales_by_month", 2),
-        (["publish-events"], "", 1),
+        (["publish-events"], "outbox", 1),
         (["dispatch", "--start", "2024-01-01T00:30"], "launches", 1),
         (["triage"], "repair_queue", 1),
-        (["diagnose", "--completer", "builtins:list"], "", 1),
+        (["diagnose", "--completer", "builtins:list"], "diagnoses", 1),
     ],
 )
-def test_command_writes_its_table(spark, run, tmp_path, arguments, written, row_count):
+def test_command_writes_its_table(spark, run, tmp_path, bystander, arguments, written, row_count):
     assert run(CLEAN_TABLES | FAILURE_TABLES, *arguments) == 0
     assert spark.read.parquet(f"{tmp_path}/out/{written}").count() == row_count
+    assert bystander.exists()
 
 
-def test_audit_writes_json(spark, run, tmp_path):
+def test_audit_writes_json(spark, run, tmp_path, bystander):
     assert run(FAILURE_TABLES, "audit") == 0
-    assert rows_of(spark.read.json(f"{tmp_path}/out"), "final_status") == [("escalated_unfixable",)]
+    records = spark.read.json(f"{tmp_path}/out/audit_records")
+    assert rows_of(records, "final_status") == [("escalated_unfixable",)]
+    assert bystander.exists()
 
 
 def test_a_load_is_merged_once(spark, run, tmp_path):
@@ -72,20 +83,30 @@ def test_a_load_is_merged_once(spark, run, tmp_path):
     assert rows_of(stored, "lifetime_value") == [(0,), (75,), (200,), (225,)]
 
 
-def test_a_stream_catches_up_and_stops(spark, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--remember", "30 days"]])
+def test_a_stream_catches_up_and_stops(spark, tmp_path, options):
     landed = tmp_path / "raw" / "sales_transactions.parquet"
     landed.mkdir(parents=True)
     pq.write_table(arrow_table("sales_transactions", SALES), landed / "first.parquet")
-    assert main(["stream", "customer_ltv", f"{tmp_path}/raw", f"{tmp_path}/out"], spark) == 0
+    command = ["stream", "customer_ltv", f"{tmp_path}/raw", f"{tmp_path}/out"]
+    assert main([*command, *options], spark) == 0
     assert UpsertTable(spark, f"{tmp_path}/out/table", ["customer_id"]).read().count() == 4
 
 
-def test_a_report_is_shown_or_stored(spark, tmp_path, capsys):
+def test_a_stream_that_forgets_nothing_refuses_a_time_to_remember(spark, capsys):
+    with pytest.raises(SystemExit):
+        main(["stream", "fact_sales", "raw", "out", "--remember", "1 day"], spark)
+    assert "does not take --remember" in capsys.readouterr().err
+
+
+def test_a_report_is_shown_or_stored(spark, tmp_path, bystander, capsys):
     command = ["report", "payment_method_shares", write_tables(tmp_path / "raw", CLEAN_TABLES)]
     assert main(command, spark) == 0
     assert "100.0" in capsys.readouterr().out
     assert main([*command, "--output", f"{tmp_path}/out", "--format", "orc"], spark) == 0
-    assert rows_of(spark.read.orc(f"{tmp_path}/out")) == [("card", 500, 100.0)]
+    stored = spark.read.orc(f"{tmp_path}/out/payment_method_shares")
+    assert rows_of(stored) == [("card", 500, 100.0)]
+    assert bystander.exists()
 
 
 def test_help_says_what_every_report_is_for(capsys):

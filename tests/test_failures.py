@@ -6,13 +6,14 @@ The payloads, logs and language-model replies, broken ones included, are made up
 import itertools
 import json
 import re
+from datetime import date
 
 import pytest
 
 from proofbox.failures import breaker, diagnosis, events, logs, queries, reliability
 from proofbox.failures.dispatcher import Dispatcher
 from proofbox.failures.language_model import diagnose_with_language_model
-from proofbox.failures.triage import run_triage
+from proofbox.failures.triage import failure_impact, run_triage
 from proofbox.operators.frames import from_records
 from proofbox.sinks.incremental import AppendTable
 from tests.examples import envelope
@@ -240,3 +241,63 @@ def test_outages_end_at_the_next_success(spark, either_size):
     )
     columns = ("first_attempt_id", "failure_count", "seconds_down", "self_healed")
     assert rows_of(outages, *columns) == [(1, 2, 180.0, True), (6, 1, None, False)]
+
+
+def test_an_error_before_the_tail_is_found(spark):
+    streams = {
+        "hidden": ["ok", "Failure in test a", "Failure in test b", "Compilation Error", "ok"],
+        "in one message": ["UNRESOLVED_COLUMN\nok\nok"],
+        "outranked": ["Compilation Error", "ok", "Failure in test a"],
+        "quiet": ["ok", "ok", "ok"],
+    }
+    lines = [
+        {"stream_name": name, "line_no": 10 * place, "message": message}
+        for name, messages in streams.items()
+        for place, message in enumerate(messages)
+    ]
+    assert rows_of(diagnosis.errors_before_tail(raw_table(spark, "log_lines", lines), n=2)) == [
+        ("hidden", "compile_error", "data_quality", 10),
+        ("in one message", "unknown", "missing_column", 0),
+    ]
+
+
+def test_a_failure_reaches_the_models_built_on_its_own(spark):
+    day = date(2024, 1, 1)
+    triaged = from_records(
+        spark,
+        [
+            ("d", day, "silver_suppliers", "fixable"),
+            ("e", day, "gold_dim_suppliers", "not_fixable"),
+            ("f", day, None, "not_fixable"),
+        ],
+        "dag_id string, failure_date date, affected_model string, route string",
+    )
+    assert rows_of(failure_impact(triaged)) == [
+        (day, "gold_dim_franchises", 0, 1, 0, 1),
+        (day, "gold_dim_suppliers", 1, 1, 1, 2),
+        (day, "silver_suppliers", 1, 0, 0, 1),
+    ]
+
+
+def test_a_workflow_grows_stale_on_days_without_a_passed_run(spark):
+    tries = [
+        ("first", "build", 1, "failed", "2024-01-01 05:00"),
+        ("first", "build", 2, "success", "2024-01-01 06:00"),
+        ("second", "build", 1, "success", "2024-01-03 06:00"),
+        ("second", "check", 0, "upstream_failed", None),
+        ("too late", "build", 1, "success", "2024-01-05 00:00"),
+    ]
+    rows = [
+        A_TRY
+        | {"run_id": run, "task_id": task, "try_number": number}
+        | {"state": state, "ended_at": end and at(end)}
+        for run, task, number, state, end in tries
+    ]
+    attempts = raw_table(spark, "task_attempts", rows)
+    freshness = reliability.workflow_freshness(attempts, date(2024, 1, 4))
+    assert rows_of(freshness, "report_date", "run_count", "passed_runs", "hours_stale") == [
+        (date(2024, 1, 1), 1, 1, 18.0),
+        (date(2024, 1, 2), 0, 0, 42.0),
+        (date(2024, 1, 3), 1, 0, 66.0),
+        (date(2024, 1, 4), 0, 0, 90.0),
+    ]

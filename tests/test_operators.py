@@ -138,7 +138,8 @@ def test_share_of_total(spark):
     assert rows_of(share_of_total(cancelling, "value")) == [(-1, None), (1, None)]
 
 
-def test_cube_equals_a_plain_cube(table):
+@pytest.mark.parametrize("mostly_unique", [[], ["id", "value"]])
+def test_cube_equals_a_plain_cube(table, mostly_unique):
     rows = table.withColumns({"a": F.col("id") % 2, "b": F.nullif(F.col("id") % 3, F.lit(0))})
     dimensions = ["a", "b", "key"]
     plain = rows.cube(*dimensions).agg(
@@ -148,7 +149,7 @@ def test_cube_equals_a_plain_cube(table):
         F.count_distinct("id").alias("ids"),
     )
     counts = {"values": "value", "ids": "id"}
-    found = cube_with_distinct_counts(rows, dimensions, {"total": "id"}, counts)
+    found = cube_with_distinct_counts(rows, dimensions, {"total": "id"}, counts, mostly_unique)
     assert rows_of(found) == rows_of(plain, *found.columns)
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from proofbox.failures.diagnosis import classify_failures
-from proofbox.models.lineage import MODELS, resolve, with_downstream
+from proofbox.models.lineage import MODELS, MODELS_ON_FACT, resolve, with_downstream
 from proofbox.operators.frames import from_records
 from proofbox.plans import queries, sql
 from proofbox.plans.backfill import backfill_fact_month, publish_fact_by_month
@@ -73,6 +73,13 @@ def test_gold_stays_when_its_checks_fail_and_the_next_build_replaces_it(spark, w
     assert warehouse.table("gold_product_performance", "gold").count() == 3
 
 
+def test_marts_behind_the_gate_equal_those_built_without_it(spark, warehouse):
+    sources = as_sources(spark, CLEAN_TABLES)
+    gated = build_layers(sources, warehouse, as_of=AS_OF)
+    for mart in MODELS_ON_FACT:
+        assert rows_of(gated.published[mart.name]) == rows_of(mart.build(sources, AS_OF))
+
+
 def test_an_unknown_layer_is_refused(warehouse):
     with pytest.raises(ValueError, match="bronze"):
         build_layers({}, warehouse, ["bronze"])

@@ -7,10 +7,15 @@ from contextlib import redirect_stdout
 import pytest
 
 from proofbox.analytics import queries as analytics
+from proofbox.analytics import summaries
 from proofbox.failures import queries as failures
-from proofbox.models.lineage import MODELS, read_model
+from proofbox.failures.diagnosis import diagnose_tries
+from proofbox.failures.logs import attach_logs
+from proofbox.models.lineage import MODELS, MODELS_ON_FACT, read_model
 from proofbox.quality import queries as quality
 from proofbox.repairs import queries as repairs
+from proofbox.sinks.folders import materialize
+from proofbox.sources.readers import read_sources
 from tests.support import data_folder
 
 
@@ -70,8 +75,27 @@ def test_payloads_and_reviews_are_parsed_once(spark, tables):
 
 
 def test_limits_per_key_apply_before_the_shuffle(spark, tables):
-    for frame in (read_model(spark, tables, "silver_customers"), failures.tail_logs(spark, tables)):
-        assert re.search(r"WindowGroupLimit .*Partial", plan_of(frame, "simple"))
+    assert "partial_min(" in plan_of(read_model(spark, tables, "silver_customers"), "simple")
+    for query in (failures.tail_logs, summaries.latest_reviews):
+        assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, tables), "simple"))
+
+
+def test_a_reader_of_customer_ids_scans_nothing_else(spark, tables):
+    ids = read_model(spark, tables, "silver_customers").select("customer_id")
+    assert "ReadSchema: struct<customerid:bigint>" in plan_of(ids)
+
+
+@pytest.mark.parametrize("mart", MODELS_ON_FACT, ids=lambda model: model.name)
+def test_marts_do_not_read_ids_that_are_known_to_be_unique(spark, tables, mart):
+    fact = {"gold_fact_sales": materialize(read_model(spark, tables, "gold_fact_sales"))}
+    assert "transaction_id" in plan_of(mart.build(fact))
+    assert "transaction_id" not in plan_of(mart.build(fact, ids_are_unique=True))
+
+
+def test_a_diagnosis_shuffles_no_text_of_the_schedulers_logs(spark, tables, large_data):
+    inputs = read_sources(spark, tables, ["incidents", "primary_logs", "log_lines"]).values()
+    assert "partial_first(log_text" in plan_of(attach_logs(*inputs))
+    assert "partial_first(log_text" not in plan_of(diagnose_tries(*inputs))
 
 
 def test_line_counts_and_tails_share_one_scan_of_the_archive(spark, tables):

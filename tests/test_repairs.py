@@ -1,6 +1,8 @@
 """Risk, outcomes and chains of repairs, on cases worked out by hand."""
 
-from proofbox.repairs import chains, changes, descriptions, outcomes
+from proofbox.failures.events import parse_failure_events, valid_failures
+from proofbox.repairs import chains, changes, descriptions, outcomes, oversight
+from tests.examples import envelope
 from tests.support import at, raw_table, rows_of
 
 FIXED = {
@@ -113,3 +115,42 @@ def test_listings_leave_out_headings(spark):
         (1, "a", 2, "id: int\nid: None"),
         (1, "b", 0, "(table has no columns / does not exist)"),
     ]
+
+
+def test_repairs_are_reconciled_with_admissions(spark):
+    envelopes = [
+        envelope(1, "2024-01-01 10:00", run_id="repaired"),
+        envelope(2, "2024-01-01 11:00", run_id="held back"),
+        envelope(3, "2024-01-01 12:00", run_id="reset by hand"),
+        envelope(4, "2024-01-02 10:00", run_id="forgotten"),
+    ]
+    failures = valid_failures(parse_failure_events(raw_table(spark, "envelopes", envelopes)))
+    runs = ("repaired", "reset by hand", "unheard of")
+    incidents = numbered(spark, [{"dag_id": "d", "task_id": "t", "run_id": run} for run in runs])
+    assert rows_of(oversight.launch_reconciliation(failures, incidents)) == [
+        ("d", "t", "forgotten", 1, 1, 0, "launch_lost"),
+        ("d", "t", "reset by hand", 1, 0, 1, "breaker_bypassed"),
+        ("d", "t", "unheard of", 0, 0, 1, "no_event"),
+    ]
+
+
+def test_repairing_code_for_bad_data_is_unsafe(spark):
+    a_try = {"dag_id": "d", "task_id": "t", "run_id": "r", "try_number": 1}
+    incidents = numbered(spark, [a_try | FIXED, a_try, a_try | FIXED | {"run_id": "no log"}])
+    primary = raw_table(spark, "primary_logs", [a_try | {"content": "Failure in test"}])
+    agreement = oversight.diagnosis_agreement(incidents, primary, raw_table(spark, "log_lines", []))
+    assert rows_of(agreement) == [
+        ("missing_column", "data_quality", 1, 1, True),
+        (None, "data_quality", 1, 0, False),
+    ]
+
+
+def test_pass_rates_count_every_repair_that_got_so_far(spark):
+    gave_up = FIXED | {"validation_passed": False, "retry_count": 3}
+    not_begun = FIXED | {"validation_passed": None}
+    incidents = numbered(spark, [FIXED, FIXED, FIXED | {"retry_count": 1}, gave_up, not_begun, {}])
+    assert rows_of(oversight.retry_budget(incidents)) == [
+        ("missing_column", 1, 4, 2, 0.5),
+        ("missing_column", 2, 2, 1, 0.5),
+        ("missing_column", 3, 1, 0, 0.0),
+    ]

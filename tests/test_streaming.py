@@ -87,6 +87,15 @@ def test_takings_ignore_resent_lines_and_take_in_late_ones(landing):
     ]
 
 
+@pytest.mark.parametrize(("remember", "line_count"), [("1 day", 2), ("1 millisecond", 3)])
+def test_a_resent_line_is_recognised_only_while_it_is_remembered(landing, remember, line_count):
+    line = sale(1, 1, 10, "2020-01-01", "Bun", 1, 5, 5)
+    for rows in ([line], [line | {"transactionid": 2}], [line]):
+        stream = landing.stream("sales_transactions", rows)
+        takings = landing.run(sales.stream_franchise_revenue, stream, remember=remember)
+    assert rows_of(takings, "line_count") == [(line_count,)]
+
+
 def test_an_order_counts_once_across_batches_and_a_crash(landing):
     line = sale(1, 1, 10, "2024-06-01", "Bun", 1, 40, 40)
     free = sale(1, 2, 10, None, "Bun", 1, 0, None)
