@@ -4,6 +4,8 @@ Most show one cleaning or labelling rule at work on all the data, which is how a
 before it is changed.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +117,9 @@ FROM silver_customer_reviews GROUP BY ALL
 """
 
 
-def _customers_by(label: str, spark: SparkSession, location: str) -> DataFrame:
+def _customers_by(label: str, spark: SparkSession, location: str, as_of: date) -> DataFrame:
     return (
-        read_customer_ltv(spark, location, PERIOD_END)
+        read_customer_ltv(spark, location, as_of)
         .groupBy("customer_country", label)
         .agg(_count("customer_count"), F.sum("lifetime_value").alias("lifetime_value"))
     )
@@ -131,14 +133,14 @@ def _customers_by_sql(label: str) -> str:
     """
 
 
-def customers_by_status(spark: SparkSession, location: str) -> DataFrame:
+def customers_by_status(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
     """Show, per country, how many customers and how much value are active, at risk or churned."""
-    return _customers_by("customer_status", spark, location)
+    return _customers_by("customer_status", spark, location, as_of)
 
 
 def customers_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """Show, per country, how many customers and how much value each value segment holds."""
-    return _customers_by("value_segment", spark, location)
+    return _customers_by("value_segment", spark, location, PERIOD_END)
 
 
 CUSTOMERS_BY_STATUS_SQL = _customers_by_sql("customer_status")

@@ -11,10 +11,8 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from proofbox.analytics import queries as analytics_queries
-from proofbox.analytics import summaries
 from proofbox.failures import queries as failure_queries
 from proofbox.failures.breaker import first_per_day
 from proofbox.failures.dispatcher import Dispatcher
@@ -22,19 +20,19 @@ from proofbox.failures.events import parse_failure_events, valid_failures
 from proofbox.failures.language_model import diagnose_with_language_model
 from proofbox.failures.logs import attach_logs
 from proofbox.failures.triage import TRIAGE_SOURCES, run_triage
-from proofbox.learning import queries as learning_queries
+from proofbox.functions.dates import in_period
+from proofbox.learning.text import predict_failure_classes
 from proofbox.models.lineage import LAYERS, MODELS, read_models, sources_of
 from proofbox.plans.backfill import backfill_fact_month, publish_fact_by_month
-from proofbox.plans.build import BuildFailedError, build_layers
+from proofbox.plans.build import BuildFailedError, build_layers, open_for_sql
 from proofbox.plans.ltv_merge import CustomerValueTable
 from proofbox.plans.quarantine import build_with_quarantine
 from proofbox.plans.scratch import validate_change
-from proofbox.quality import queries as quality_queries
 from proofbox.repairs import queries as repair_queries
+from proofbox.reports import REPORTS
 from proofbox.session import ROCKSDB_STATE_SETTINGS, get_session
 from proofbox.sinks.folders import store
 from proofbox.sinks.warehouse import CI, PROD, TARGETS, Warehouse
-from proofbox.sources import queries as source_queries
 from proofbox.sources.readers import (
     MissingColumnsError,
     read_source,
@@ -68,26 +66,6 @@ STREAMS = {
 }
 
 
-def _public_functions(*modules) -> dict[str, Callable[..., DataFrame]]:
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-REPORTS = _public_functions(
-    source_queries,
-    quality_queries,
-    analytics_queries,
-    summaries,
-    failure_queries,
-    repair_queries,
-    learning_queries,
-)
-
-
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.output, args.target, args.base_schema)
 
@@ -124,6 +102,12 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         publish_fact_by_month(sources, _warehouse(spark, args))
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of a SQL query on the silver views and the warehouse's tables."""
+    open_for_sql(read_sources(spark, args.location), _warehouse(spark, args))
+    spark.sql(args.query).show(SHOWN_ROWS, truncate=False)
+
+
 def merge_ltv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one load of sales into the stored lifetime-value table."""
     sales = read_models(spark, args.sales_location or args.location, "silver_transactions")
@@ -145,15 +129,20 @@ def dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def triage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Diagnose admitted failures, and replace the repair and escalation queues."""
-    run_triage(spark, args.location, args.output)
+    run_triage(spark, args.location, args.output, args.start, args.end)
 
 
 def diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Have a language model diagnose the log of every admitted failure."""
+    """Have a language model or a trained classifier diagnose the admitted failures' logs."""
     envelopes, primary, archive = read_sources(spark, args.location, TRIAGE_SOURCES).values()
-    admitted = first_per_day(valid_failures(parse_failure_events(envelopes)))
-    logs = attach_logs(admitted, primary, archive)
-    store(diagnose_with_language_model(logs, args.completer), args.output, "diagnoses")
+    arrivals = envelopes.where(in_period("ts", args.start, args.end))
+    admitted = first_per_day(valid_failures(parse_failure_events(arrivals)))
+    if args.classifier:
+        diagnoses = predict_failure_classes(admitted, primary, archive, args.classifier)
+    else:
+        logs = attach_logs(admitted, primary, archive)
+        diagnoses = diagnose_with_language_model(logs, args.completer)
+    store(diagnoses, args.output, "diagnoses")
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +164,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a report, or store all of it."""
-    rows = REPORTS[args.name](spark, args.location)
+    artifacts = args.output and f"{args.output}/{args.name}_artifacts"
+    rows = REPORTS[args.name].run(spark, args.location, args.dates, artifacts)
     if args.output:
         rows.write.mode("overwrite").format(args.format).save(f"{args.output}/{args.name}")
     else:
@@ -210,10 +200,17 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
         return sub
 
+    def daily_command(job: Callable, output: str):
+        sub = command(job, output)
+        sub.add_argument("--start", type=date.fromisoformat, help="first UTC day; default: all")
+        sub.add_argument("--end", type=date.fromisoformat, help="UTC day to stop before")
+        return sub
+
     warehouse_command(build).add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     warehouse_command(quarantine)
     warehouse_command(validate, [CI]).add_argument("--model", choices=MODELS, help="default: all")
     warehouse_command(backfill, dated=False).add_argument("--month", type=_month, help="yyyy-mm")
+    warehouse_command(sql, dated=False).add_argument("query", help="a Spark SQL query")
 
     sub = command(merge_ltv, "folder of the table")
     sub.add_argument("--load-id", required=True, help="a load with a known id is skipped")
@@ -223,25 +220,26 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(dispatch, "folder of the ledger, launches, refusals and rejects")
     sub.add_argument("--start", type=datetime.fromisoformat, help="first arrival time, in UTC")
     sub.add_argument("--end", type=datetime.fromisoformat, help="arrival time to stop before")
-    command(triage, "folder to hold the two queues")
-    command(diagnose, "folder to hold the diagnoses").add_argument(
-        "--completer",
-        type=pkgutil.resolve_name,
-        required=True,
-        help="module:function that answers a list of prompts",
+    daily_command(triage, "folder to hold the two queues")
+    sub = daily_command(diagnose, "folder to hold the diagnoses")
+    reader = sub.add_mutually_exclusive_group(required=True)
+    reader.add_argument(
+        "--completer", type=pkgutil.resolve_name, help="module:function that answers prompts"
     )
+    reader.add_argument("--classifier", help="folder in which learn_failure_classes left its model")
     command(audit, "folder to hold the audit_records")
     sub = command(stream, "folder of the table and the job's progress", list(STREAMS))
     sub.add_argument(
         "--every", help='keep running, with a batch this often ("1 minute"); default: catch up once'
     )
-    sub.add_argument("--remember", help='how long to recognise a repeat ("30 days"); default: ever')
+    sub.add_argument("--remember", help='how long to keep keys ("30 days"); default: for ever')
 
-    purposes = "\n".join(f"  {name}: {query.__doc__}" for name, query in REPORTS.items())
+    purposes = "\n".join(f"  {name}: {each.description}" for name, each in REPORTS.items())
     plain = argparse.RawDescriptionHelpFormatter
     sub = command(report, None, list(REPORTS), epilog=purposes, formatter_class=plain)
     sub.add_argument("--output", help="folder in which to store the report under its name")
     sub.add_argument("--format", default="parquet", help="any format that Spark writes")
+    sub.add_argument("--dates", nargs="+", default=[], metavar="NAME=DATE", help="as listed below")
     return parser
 
 
@@ -252,6 +250,11 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         make_job, _, _ = STREAMS[args.name]
         if "remember" not in inspect.signature(make_job).parameters:
             parser.error(f"stream {args.name} does not take --remember")
+    if args.job is report:
+        try:
+            args.dates = REPORTS[args.name].parse_dates(args.dates)
+        except ValueError as error:
+            parser.error(str(error))
     return args
 
 

@@ -1,11 +1,14 @@
 """Triage: from raw envelopes to a queue of repairs and a queue for people."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofbox.failures.breaker import DAILY_SLOT, first_per_day
 from proofbox.failures.diagnosis import with_diagnosis
 from proofbox.failures.events import parse_failure_events, valid_failures
+from proofbox.functions.dates import in_period
 from proofbox.models.lineage import MODELS, with_downstream
 from proofbox.operators.frames import union_all
 from proofbox.session import in_parallel
@@ -54,9 +57,21 @@ def failure_impact(triaged: DataFrame) -> DataFrame:
     )
 
 
-def run_triage(spark: SparkSession, location: str, output: str) -> DataFrame:
-    """Replace both queues under ``output``, and return their rows as read back."""
-    routed = materialize(triage_failures(*read_sources(spark, location, TRIAGE_SOURCES).values()))
+def run_triage(
+    spark: SparkSession,
+    location: str,
+    output: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Replace both queues under ``output``, and return their rows as read back.
+
+    They hold the UTC days from ``start`` up to but not including ``end``, by default all. The
+    breaker decides each day on its own, so no other day's envelopes are read.
+    """
+    envelopes, primary, archive = read_sources(spark, location, TRIAGE_SOURCES).values()
+    arrivals = envelopes.where(in_period("ts", start, end))
+    routed = materialize(triage_failures(arrivals, primary, archive))
 
     def write_queue(route: str) -> DataFrame:
         return store(routed.where(F.col("route") == route), output, QUEUES[route])

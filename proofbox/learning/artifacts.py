@@ -12,10 +12,15 @@ from proofbox.operators.frames import from_records
 logger = logging.getLogger(__name__)
 
 
+def load_model(kind: type[Model], folder: str) -> Model:
+    """The model that a training job saved in ``folder``."""
+    return kind.load(f"{folder}/model")
+
+
 def save_and_load(model: Model, folder: str) -> Model:
     """Save a fitted model and return it as loaded, so that what is scored is what was saved."""
     model.write().overwrite().save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+    return load_model(type(model), folder)
 
 
 def report_metrics(spark: SparkSession, metrics: Mapping[str, float | None], folder: str) -> None:

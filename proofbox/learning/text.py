@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from proofbox.failures.diagnosis import DATA_QUALITY, ERROR_TYPES, UNKNOWN, is_f
 from proofbox.failures.logs import TRY_KEY, attach_logs
 from proofbox.functions.columns import ColumnOrName
 from proofbox.functions.ratings import NEGATIVE, NEUTRAL, POSITIVE, RATING_PATTERN, UNRATED
-from proofbox.learning.artifacts import report_metrics, save_and_load
+from proofbox.learning.artifacts import load_model, report_metrics, save_and_load
 from proofbox.operators.joins import lookup_join
 from proofbox.sinks.folders import materialize, store
 
@@ -26,29 +26,45 @@ def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
 
 
+def _log_terms(tries: DataFrame, primary: DataFrame, archive: DataFrame) -> DataFrame:
+    """Each distinct try that has a log, with the distinct words of its tail as ``terms``."""
+
+    def as_terms(logs: DataFrame) -> DataFrame:
+        return logs.withColumn("terms", F.array_distinct(_words("log_text"))).drop("log_text")
+
+    return attach_logs(tries, primary, archive, digest=as_terms).where("log_source != 'none'")
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    """Turn ``terms`` into ``features`` whose number does not grow with the vocabulary."""
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    return hashing.transform(texts).drop("terms")
+
+
+def _predicted_class(classes: Sequence[str]) -> Column:
+    return F.get(F.lit(list(classes)), F.col("prediction").cast("int"))
+
+
 def _classify(
     texts: DataFrame, classes: Sequence[str], untrained: str, name: str, folder: str
 ) -> DataFrame:
     """Train on the ``terms`` of rows with a ``known_class``, and give all others class ``name``.
 
-    Terms are hashed, so the model's size does not grow with the vocabulary. With nothing to train
-    on, every row gets the class ``untrained``. Predictions are stored beside the model.
+    With nothing to train on, every row gets the class ``untrained``. Predictions are stored beside
+    the model.
     """
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    examples = materialize(hashing.transform(texts).drop("terms"))
-    class_names = F.lit(list(classes))
-    training = examples.where(F.isnotnull("known_class")).select(
-        "features", (F.array_position(class_names, F.col("known_class")) - 1).alias("label")
-    )
+    examples = materialize(_hashed(texts))
+    label = F.array_position(F.lit(list(classes)), F.col("known_class")) - 1
+    training = examples.where(F.isnotnull("known_class")).select("features", label.alias("label"))
     others = examples.where(F.isnull("known_class"))
     if training.isEmpty():
         predicted = others.withColumn(name, F.lit(untrained))
     else:
         learner = LogisticRegression(family="multinomial", regParam=0.3, maxIter=10)
         scored = save_and_load(learner.fit(training), folder).transform(others)
-        predicted = scored.withColumn(name, F.get(class_names, F.col("prediction").cast("int")))
+        predicted = scored.withColumn(name, _predicted_class(classes))
     kept = texts.drop("terms", "known_class").columns
     return store(predicted.select(*kept, name), folder, "predictions")
 
@@ -60,11 +76,7 @@ def learn_failure_classes(
 
     The metrics count the data failures called fixable, the one mistake that could do harm.
     """
-
-    def as_terms(logs: DataFrame) -> DataFrame:
-        return logs.withColumn("terms", F.array_distinct(_words("log_text"))).drop("log_text")
-
-    terms = attach_logs(incidents, primary, archive, digest=as_terms).where("log_source != 'none'")
+    terms = _log_terms(incidents, primary, archive)
     labelled = incidents.where(F.col("error_type").isin(*ERROR_TYPES))
     trains = F.col("incident_id") % HOLD_OUT_EVERY != 0
     texts = lookup_join(labelled, terms, TRY_KEY, "inner").select(
@@ -84,6 +96,15 @@ def learn_failure_classes(
     return held_out
 
 
+def predict_failure_classes(
+    failures: DataFrame, primary: DataFrame, archive: DataFrame, folder: str
+) -> DataFrame:
+    """Give each distinct try that has a log a ``predicted_type``, by the model in ``folder``."""
+    model = load_model(LogisticRegressionModel, folder)
+    scored = model.transform(_hashed(_log_terms(failures, primary, archive)))
+    return scored.select(*TRY_KEY, _predicted_class(ERROR_TYPES).alias("predicted_type"))
+
+
 def learn_review_sentiment(reviews: DataFrame, folder: str) -> DataFrame:
     """Learn sentiment from rated reviews' wording, and predict it for unrated and held-out ones.
 

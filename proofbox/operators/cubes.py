@@ -5,11 +5,15 @@ from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from proofbox.functions.money import sum_or_zero
-from proofbox.operators.frames import reusable, union_all
+from proofbox.operators.frames import is_small, reusable, union_all
 from proofbox.operators.joins import lookup_join
 
+# The most dominant values that a counted column can have: one for each bit of a bigint.
+MASK_BITS = 64
+
 
 def _levels(dimensions: Sequence[str]) -> dict[frozenset[str], int]:
     """Every subset of the dimensions, with the grouping id that a cube gives it."""
@@ -24,10 +28,32 @@ def _prefixes(order: Sequence[str]) -> set[frozenset[str]]:
     return {frozenset(order[:size]) for size in range(len(order) + 1)}
 
 
+def _dominant_values_as_bits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Move each column's dominant values out of it, and into a bit each of ``<column>_bit``.
+
+    Such a value may occur in every cell, and sorting its cells would send them all to one task.
+    """
+    if is_small(rows):
+        return rows.withColumns({f"{column}_bit": F.lit(0) for column in columns})
+
+    frequent = rows.freqItems(list(columns), 1 / MASK_BITS).first()
+    for column, found in zip(columns, frequent, strict=True):
+        values = [value for value in found if value is not None]
+        is_dominant = F.col(column).isin(values)
+        listed = F.lit(values).cast(ArrayType(rows.schema[column].dataType))
+        place = (F.array_position(listed, F.col(column)) - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        rows = rows.withColumns(
+            {f"{column}_bit": F.when(is_dominant, bit), column: F.when(~is_dominant, F.col(column))}
+        )
+    return rows
+
+
 def _with_repeated_value(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value of ``column`` occurs more than once."""
-    repeated = rows.groupBy(column).count().where("count > 1").select(column)
-    return lookup_join(rows, reusable(repeated), [column], "left_semi")
+    filled = rows.where(F.isnotnull(column))
+    repeated = filled.groupBy(column).count().where("count > 1").select(column)
+    return lookup_join(filled, reusable(repeated), [column], "left_semi")
 
 
 def _repeats(rows: DataFrame, dimensions: Sequence[str], column: str) -> DataFrame:
@@ -67,33 +93,40 @@ def cube_with_distinct_counts(
 
     Both mappings go from output column to input column; ``rolled_up`` is the grouping id. A plain
     cube would shuffle each row once per subset and distinct count. Here a distinct count is the
-    rows less the repeats. Both add up, so only the finest cells are cubed.
+    rows less the repeats, plus the bits of a mask of dominant values. All three roll up, so only
+    the finest cells are cubed.
 
     Naming a counted column as ``mostly_unique`` changes no result. Its repeated values are then
     found first, in a narrow shuffle, and only their rows are sorted.
     """
+    counted = {name: f"_{name}" for name in distinct_counts}
+    rows = rows.withColumns({counted[name]: F.col(c) for name, c in distinct_counts.items()})
+    rows = _dominant_values_as_bits(rows, list(counted.values()))
 
-    def repeats_of(column: str) -> DataFrame:
-        suspects = _with_repeated_value(rows, column) if column in mostly_unique else rows
+    def repeats_of(name: str) -> DataFrame:
+        column, sift_first = counted[name], distinct_counts[name] in mostly_unique
+        suspects = _with_repeated_value(rows, column) if sift_first else rows
         return _repeats(suspects, dimensions, column)
 
     totals = rows.groupBy(*dimensions).agg(
         *[F.sum(column).alias(name) for name, column in sums.items()],
-        *[F.count(column).alias(name) for name, column in distinct_counts.items()],
+        *[F.count(column).alias(name) for name, column in counted.items()],
+        *[F.bit_or(f"{column}_bit").alias(f"{column}_bits") for column in counted.values()],
     )
     level = F.grouping_id().cast("int")
 
     def distinct_count(name: str, column: str) -> Column:
-        repeats = [sum_or_zero(f"{column}_{each}") for each in range(2 ** len(dimensions))]
-        return (sum_or_zero(name) - F.get(F.array(*repeats), level)).alias(name)
+        repeats = [F.sum(f"{column}_{each}") for each in range(2 ** len(dimensions))]
+        ordinary = F.sum(name) - F.zeroifnull(F.get(F.array(*repeats), level))
+        return (ordinary + F.zeroifnull(F.bit_count(F.bit_or(f"{column}_bits")))).alias(name)
 
     return (
-        union_all([totals, *map(repeats_of, distinct_counts.values())])
+        union_all([totals, *map(repeats_of, counted)])
         .cube(*dimensions)
         .agg(
             level.alias("rolled_up"),
             *[sum_or_zero(name).alias(name) for name in sums],
-            *[distinct_count(name, column) for name, column in distinct_counts.items()],
+            *[distinct_count(name, column) for name, column in counted.items()],
         )
         .select("rolled_up", *dimensions, *sums, *distinct_counts)
     )

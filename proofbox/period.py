@@ -1,6 +1,7 @@
 """The reporting period that the ready-made queries describe unless told otherwise.
 
-Pinning it makes a report repeatable. Scheduled jobs take their own date and default to today.
+Pinning it makes a report repeatable; ``report --dates`` names another. Builds take their own date
+and default to today.
 """
 
 from datetime import UTC, date, datetime

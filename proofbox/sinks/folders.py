@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARKER = "/_SUCCESS"
 
 _fallback_lock = threading.Lock()
 
@@ -41,6 +42,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in matches or []]
 
 
+def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob pattern that Spark has marked as written to the end."""
+    markers = find_paths(spark, pattern + COMPLETE_MARKER)
+    return [marker.removesuffix(COMPLETE_MARKER) for marker in markers]
+
+
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` inside ``folder``, and return it as read back.
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofbox.sinks.folders import new_folder
+from proofbox.sinks.folders import complete_tables, new_folder
 
 TARGETS = DEV, PROD, CI = ("dev", "prod", "ci")
 
@@ -58,6 +58,13 @@ class Warehouse:
         """The folder that holds a table's files."""
         return f"{self.root}/{self.schema_name(layer)}/{name}"
 
+    def _create_schema(self, layer: str | None) -> None:
+        schema = self.schema_name(layer)
+        self.spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder",
+            {"schema": schema, "folder": f"{self.root}/{schema}"},
+        )
+
     def publish_view(self, rows: DataFrame, name: str, layer: str | None = None) -> DataFrame:
         """Expose ``rows`` to SQL for this session without storing them, and return the view."""
         view = self.view_name(name, layer)
@@ -75,11 +82,7 @@ class Warehouse:
 
         Whatever an earlier or interrupted run left in the table is replaced too.
         """
-        schema = self.schema_name(layer)
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder",
-            {"schema": schema, "folder": f"{self.root}/{schema}"},
-        )
+        self._create_schema(layer)
         folder = self.table_folder(name, layer)
         rows.write.saveAsTable(
             self.table_name(name, layer),
@@ -103,3 +106,18 @@ class Warehouse:
     def table(self, name: str, layer: str | None = None) -> DataFrame:
         """Read a stored table, also one that another session published."""
         return self.spark.read.parquet(self.table_folder(name, layer))
+
+    def attach(self, layer: str | None) -> None:
+        """Register those of a layer's stored tables that the session's catalog doesn't know.
+
+        Without a metastore, that is every table that another session published.
+        """
+        catalog = self.spark.catalog
+        for folder in complete_tables(self.spark, self.table_folder("*", layer)):
+            table = self.table_name(folder.rpartition("/")[2], layer)
+            if catalog.tableExists(table):
+                continue
+            self._create_schema(layer)
+            catalog.createTable(table, folder, "parquet")
+            if any(column.isPartition for column in catalog.listColumns(table)):
+                catalog.recoverPartitions(table)

@@ -1,6 +1,7 @@
 """Live versions of the sales tables and of failure handling, on Structured Streaming.
 
 No job drops a late row, and neither batch boundaries nor restarts change a result. To recognise a
-repeat however late it comes, a job keeps every key in its state, so use the RocksDB state store.
-Where repeats are known to come within some time, ``remember`` lets a job forget older keys.
+repeat or a match however late it comes, a job keeps every key in its state, so use the RocksDB
+state store. Where those are known to come within some time, such as "30 days", passing it as
+``remember`` lets a job forget older keys.
 """

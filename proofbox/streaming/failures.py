@@ -1,7 +1,7 @@
 """Failure handling as events arrive: admission, diagnosis, bursts and response times.
 
 Each function takes a stream of raw envelopes and the folder in which to keep its tables and
-progress. An invalid envelope never stops a job. ``remember`` is that of ``first_seen``.
+progress. An invalid envelope never stops a job.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ from proofbox.functions.columns import is_true
 from proofbox.functions.dates import seconds_between, time_cell
 from proofbox.operators.frames import union_all
 from proofbox.sinks.incremental import AppendTable, UpsertTable
-from proofbox.streaming.dedupe import combine_locally, first_seen
+from proofbox.streaming.dedupe import combine_locally, first_seen, stamped
 from proofbox.streaming.job import StreamJob, computed_once
 
 
@@ -131,38 +131,52 @@ def stream_failure_bursts(
     return StreamJob(folder, cell_totals, "update", store_batch, bursts.read)
 
 
+def _answers(
+    failures: DataFrame, repairs: DataFrame, limit_seconds: int, salts: int, remember: str | None
+) -> DataFrame:
+    """Join two streams: each failure with the repairs of its run that start within the limit."""
+    # A repair can only answer failures of its own time cell or the one before, so events far apart
+    # are never paired. A storm within one cell is split further, by a hash of each delivery.
+    own_cell = time_cell("started_at", limit_seconds)
+    failures = failures.withColumns(
+        {"cell": time_cell("ts", limit_seconds), "salt": F.pmod(F.hash(*DELIVERY_KEY), salts)}
+    )
+    repairs = repairs.withColumn("cell", F.explode(F.array(own_cell - 1, own_cell)))
+    repairs = repairs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+    delay = seconds_between("ts", "started_at")
+    is_answer = delay.between(0, limit_seconds)
+    if remember is not None:
+        failures = stamped(failures, "failure_seen_at", remember)
+        repairs = stamped(repairs, "repair_seen_at", remember)
+        seen_at, span = F.col("failure_seen_at"), F.lit(remember).cast("interval")
+        is_answer &= F.col("repair_seen_at").between(seen_at - span, seen_at + span)
+    return (
+        failures.join(repairs, [*REQUIRED_FIELDS, "cell", "salt"])
+        .where(is_answer)
+        .select(*DELIVERY_KEY, "incident_id", *REQUIRED_FIELDS, delay.alias("response_seconds"))
+    )
+
+
 def stream_failure_response(
-    envelopes: DataFrame, incidents: DataFrame, folder: str, limit_minutes: int = 15
+    envelopes: DataFrame,
+    incidents: DataFrame,
+    folder: str,
+    limit_minutes: int = 15,
+    salts: int = 8,
+    remember: str | None = None,
 ) -> StreamJob:
-    """Match two streams: each failure with the repairs of its run that start within the limit.
+    """Keep each failure with the repairs of its run that start within the limit, if any.
 
     A failure is stored as unanswered as soon as it arrives, and reads as such until a match is
-    stored too, whichever of the two comes first.
+    stored too, whichever of the two comes first. One run's storm is spread over up to ``salts``
+    tasks; that number is part of the saved state, so it must stay the same for a folder.
     """
-    limit = limit_minutes * 60
     table = UpsertTable(envelopes.sparkSession, f"{folder}/table", [*DELIVERY_KEY, "incident_id"])
     failures = _failures(envelopes, *DELIVERY_KEY, *REQUIRED_FIELDS)
     failures = combine_locally(failures, DELIVERY_KEY).drop("copies")
-    # A repair can only answer failures of its own time cell or the one before. Joining on the cell
-    # spreads a run that fails all day over many tasks, and never pairs events far apart.
-    own_cell = time_cell("started_at", limit)
-    repairs = incidents.select(
-        "incident_id",
-        "started_at",
-        *REQUIRED_FIELDS,
-        F.explode(F.array(own_cell - 1, own_cell)).alias("cell"),
-    )
-    matches = (
-        failures.withColumn("cell", time_cell("ts", limit))
-        .join(repairs, [*REQUIRED_FIELDS, "cell"])
-        .select(
-            *DELIVERY_KEY,
-            "incident_id",
-            *REQUIRED_FIELDS,
-            seconds_between("ts", "started_at").alias("response_seconds"),
-        )
-        .where(F.col("response_seconds").between(0, limit))
-    )
+    repairs = incidents.select("incident_id", "started_at", *REQUIRED_FIELDS)
+    matches = _answers(failures, repairs, limit_minutes * 60, salts, remember)
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         table.write(rows.distinct(), batch)

@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from proofbox.cli import REPORTS, main
+from proofbox.cli import main
 from proofbox.plans.ltv_merge import CustomerValueTable
+from proofbox.reports import REPORTS
 from proofbox.sinks.incremental import UpsertTable
 from tests.examples import BLOCKED_TABLES, CLEAN_TABLES, SALES, envelope
-from tests.support import arrow_table, rows_of, write_tables
+from tests.support import arrow_table, data_folder, rows_of, write_tables
 
 A_TRY = {"dag_id": "d", "task_id": "t", "run_id": "r", "try_number": 1}
 FAILURE_TABLES = {
@@ -60,6 +61,8 @@ def test_missing_columns_exit_with_2_before_any_write(spark, tmp_path):
         (["publish-events"], "outbox", 1),
         (["dispatch", "--start", "2024-01-01T00:30"], "launches", 1),
         (["triage"], "repair_queue", 1),
+        (["triage", "--start", "2024-01-01", "--end", "2024-01-02"], "repair_queue", 1),
+        (["triage", "--start", "2024-01-02"], "repair_queue", 0),
         (["diagnose", "--completer", "builtins:list"], "diagnoses", 1),
     ],
 )
@@ -69,6 +72,18 @@ def test_command_writes_its_table(spark, run, tmp_path, bystander, arguments, wr
     assert bystander.exists()
 
 
+def test_sql_finds_the_tables_that_the_catalog_forgot(spark, run, capsys):
+    assert run(CLEAN_TABLES, "backfill") == 0
+    spark.sql("DROP TABLE gold.gold_fact_sales_by_month")
+    query = """
+        SELECT concat('spent ', sum(total_price)) FROM gold.gold_fact_sales_by_month
+        JOIN silver_customers USING (customer_id)
+        WHERE sales_month = '2024-05-01' AND gender = 'Female'
+    """
+    assert run(CLEAN_TABLES, "sql", query) == 0
+    assert "spent 200" in capsys.readouterr().out
+
+
 def test_audit_writes_json(spark, run, tmp_path, bystander):
     assert run(FAILURE_TABLES, "audit") == 0
     records = spark.read.json(f"{tmp_path}/out/audit_records")
@@ -109,8 +124,31 @@ def test_a_report_is_shown_or_stored(spark, tmp_path, bystander, capsys):
     assert bystander.exists()
 
 
+def test_a_report_takes_other_dates(spark, tmp_path, capsys):
+    command = ["report", "claim_ledger", write_tables(tmp_path, FAILURE_TABLES)]
+    assert main(command, spark) == 0
+    assert "d#t#2024-01-01" not in capsys.readouterr().out
+    assert main([*command, "--dates", "as_of=2024-01-02T12:00"], spark) == 0
+    assert "d#t#2024-01-01" in capsys.readouterr().out
+    for wrong in ("as_of=yesterday", "until=2024-01-02"):
+        with pytest.raises(SystemExit, match="2"):
+            main([*command, "--dates", wrong], spark)
+
+
+def test_a_trained_classifier_diagnoses_the_admitted_failures(spark, tmp_path):
+    location, out = data_folder("sf0.01"), str(tmp_path)
+    assert main(["report", "learn_failure_classes", location, "--output", out], spark) == 0
+    classifier = f"{out}/learn_failure_classes_artifacts"
+    assert main(["diagnose", location, out, "--classifier", classifier], spark) == 0
+    assert main(["triage", location, out], spark) == 0
+    fixable = spark.read.parquet(f"{out}/repair_queue")
+    both = fixable.join(spark.read.parquet(f"{out}/diagnoses"), list(A_TRY))
+    assert both.where("error_type = predicted_type").count() > 0.9 * fixable.count()
+
+
 def test_help_says_what_every_report_is_for(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])
     shown = capsys.readouterr().out
-    assert all(f"{name}: {query.__doc__}" in shown for name, query in REPORTS.items())
+    assert all(f"{name}: {report.query.__doc__}" in shown for name, report in REPORTS.items())
+    assert "[first_month=2023-01-01] [last_month=2024-06-30]" in shown

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from proofbox.operators.cubes import cube_with_distinct_counts
+from proofbox.operators.cubes import MASK_BITS, cube_with_distinct_counts
 from proofbox.operators.dedupe import dedupe_by_key, flag_first, limit_per_key, top_per_group
 from proofbox.operators.frames import fits_broadcast, from_records, is_small
 from proofbox.operators.graphs import climb_to_roots, connected_components
@@ -139,7 +139,7 @@ def test_share_of_total(spark):
 
 
 @pytest.mark.parametrize("mostly_unique", [[], ["id", "value"]])
-def test_cube_equals_a_plain_cube(table, mostly_unique):
+def test_cube_equals_a_plain_cube(table, either_size, mostly_unique):
     rows = table.withColumns({"a": F.col("id") % 2, "b": F.nullif(F.col("id") % 3, F.lit(0))})
     dimensions = ["a", "b", "key"]
     plain = rows.cube(*dimensions).agg(
@@ -153,6 +153,19 @@ def test_cube_equals_a_plain_cube(table, mostly_unique):
     assert rows_of(found) == rows_of(plain, *found.columns)
 
 
+def test_a_cube_counts_as_many_dominant_values_as_its_mask_has_bits(spark, large_data):
+    rows = spark.range(0, MASK_BITS * 3, 1, 1).select(
+        (F.col("id") < MASK_BITS).alias("early"), (F.col("id") % MASK_BITS).alias("value")
+    )
+    found = cube_with_distinct_counts(rows, ["early"], {}, {"values": "value"})
+    assert rows_of(found) == [(0, False, MASK_BITS), (0, True, MASK_BITS), (1, None, MASK_BITS)]
+
+
+def test_a_cube_of_no_rows_is_empty(table, either_size):
+    nothing = table.where("id < 0")
+    assert cube_with_distinct_counts(nothing, ["key"], {}, {"values": "value"}).isEmpty()
+
+
 def test_roots_of_a_long_chain_and_a_wide_star(spark, either_size):
     chain = [(0, None), *[(node, node - 1) for node in range(1, 40)]]
     star = [(node, 5) for node in range(100, 300)]

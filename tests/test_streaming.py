@@ -211,3 +211,14 @@ def test_failures_and_repairs_match_in_either_order(landing):
         (2, 20, 0.5),
         (3, None, None),
     ]
+
+
+@pytest.mark.parametrize(("remember", "incident_id"), [("1 day", 10), ("1 millisecond", None)])
+def test_a_storm_is_answered_only_while_it_is_remembered(landing, remember, incident_id):
+    storm = [envelope(number, "2024-01-01 10:10") for number in range(50)]
+    repair = {"dag_id": "d", "task_id": "t", "run_id": "r", "started_at": at("2024-01-01 10:11")}
+    unrelated = repair | {"incident_id": 9, "run_id": "other"}
+    for envelopes, repairs in ((storm, [unrelated]), ([], [repair | {"incident_id": 10}])):
+        streams = landing.stream("envelopes", envelopes), landing.stream("incidents", repairs)
+        matches = landing.run(failures.stream_failure_response, *streams, remember=remember)
+    assert rows_of(matches, "event_id", "incident_id") == [(n, incident_id) for n in range(50)]
