@@ -1,7 +1,8 @@
 """The command line: one subcommand per job, for a scheduler or a person to run.
 
-The exit code is 0 on success, 1 if a blocking data check failed, and 2 if the arguments are wrong
-or a raw table lacks columns. A job replaces only its own tables inside the output folder.
+The exit code is 0 on success, 1 if a blocking data check failed, 2 if the arguments are wrong or a
+table or column is missing, and 3 after any other error. A job replaces only its own tables inside
+the output folder.
 """
 
 import argparse
@@ -11,6 +12,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from proofbox.failures import queries as failure_queries
@@ -258,6 +260,15 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return args
 
 
+def _log_missing_columns(error: MissingColumnsError) -> None:
+    """Name each column and the model that needs it, in words that log diagnosis recognises."""
+    for table, columns in error.missing.items():
+        reader = next((name for name, model in MODELS.items() if table in model.inputs), None)
+        place = f" in model {reader}" if reader else ""
+        for column in columns:
+            logger.error("UNRESOLVED_COLUMN%s: %s has none with name `%s`", place, table, column)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in ``spark`` or else a session of its own, and return the exit code."""
     args = _arguments(argv)
@@ -270,6 +281,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         logger.error("A blocking data check failed")
         return 1
     except MissingColumnsError as error:
-        logger.error("The raw tables cannot be used: %s", error)
+        _log_missing_columns(error)
+        return 2
+    except AnalysisException as error:
+        logger.error("%s", error)
         return 2
+    except Exception:
+        logger.exception("The job stopped")
+        return 3
     return 0

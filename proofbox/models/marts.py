@@ -40,33 +40,39 @@ def _with_sales_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("sales_month", utc_midnight(month_of("transaction_date")))
 
 
-def franchise_month_takings(fact: DataFrame) -> DataFrame:
-    """Revenue, units and the product with the most revenue, per month and listing of a shop.
-
-    Undated sales form a month of their own, which has no top product.
-    """
+def _product_takings(sales: DataFrame, shop: Sequence[str]) -> DataFrame:
     return (
-        _with_sales_month(fact)
-        .groupBy(*FRANCHISE_COLUMNS, "sales_month", "product")
+        _with_sales_month(sales)
+        .groupBy(*shop, "sales_month", "product")
         .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"))
-        .groupBy(*FRANCHISE_COLUMNS, "sales_month")
-        .agg(
-            F.sum("revenue").alias("total_revenue"),
-            F.sum("units").alias("total_units_sold"),
-            F.when(F.isnotnull("sales_month"), best_by("product", "revenue")).alias("top_product"),
-        )
     )
 
 
-def gold_franchise_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
-    """Each shop's monthly takings, orders, customers and top product, and its rank that month."""
-    sales, shop_month = _with_sales_month(fact), ["franchise_id", "sales_month"]
-    # The fact repeats a shop's sales under each of its listings, so all listings share their
-    # distinct counts, and the shop's texts can stay out of the largest shuffle.
-    counts = sales.groupBy(*shop_month).agg(
-        _total_orders(ids_are_unique), F.count_distinct("customer_id").alias("unique_customers")
+def _listing_takings(product_takings: DataFrame) -> DataFrame:
+    return product_takings.groupBy(*FRANCHISE_COLUMNS, "sales_month").agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("units").alias("total_units_sold"),
+        F.when(F.isnotnull("sales_month"), best_by("product", "revenue")).alias("top_product"),
     )
-    scorecard = null_safe_join(franchise_month_takings(fact), counts, shop_month).select(
+
+
+def franchise_month_takings(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
+    """The monthly mart's revenue, units and top product, straight from silver.
+
+    Shops are looked up after totalling, instead of once per sale line.
+    """
+    by_shop_id = _product_takings(transactions, ["franchise_id"])
+    return _listing_takings(with_franchise(by_shop_id, franchises))
+
+
+def _monthly_scorecard(takings: DataFrame, sales: DataFrame, ids_are_unique: bool) -> DataFrame:
+    shop_month = ["franchise_id", "sales_month"]
+    # A shop has the same sales under each of its listings, so all listings share their distinct
+    # counts, and the shop's texts can stay out of the largest shuffle.
+    customers = F.count_distinct("customer_id").alias("unique_customers")
+    months = _with_sales_month(sales).groupBy(*shop_month)
+    counts = months.agg(_total_orders(ids_are_unique), customers)
+    scorecard = null_safe_join(takings, counts, shop_month).select(
         *FRANCHISE_COLUMNS,
         "sales_month",
         "total_revenue",
@@ -81,6 +87,21 @@ def gold_franchise_performance(fact: DataFrame, ids_are_unique: bool = False) ->
     )
 
 
+def gold_franchise_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
+    """Each shop's monthly totals, its product with the most revenue, and its rank that month.
+
+    Undated sales form a month of their own, which has no top product.
+    """
+    takings = _listing_takings(_product_takings(fact, FRANCHISE_COLUMNS))
+    return _monthly_scorecard(takings, fact, ids_are_unique)
+
+
+def franchise_performance_from_silver(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
+    """The rows of :func:`gold_franchise_performance` when no fact table is stored."""
+    takings = franchise_month_takings(transactions, franchises)
+    return _monthly_scorecard(takings, transactions, ids_are_unique=False)
+
+
 def customer_totals(
     sales: DataFrame, keys: Sequence[str] = ("customer_id",), ids_are_unique: bool = False
 ) -> DataFrame:

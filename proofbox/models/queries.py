@@ -107,7 +107,8 @@ def gold_franchise_performance(
     spark: SparkSession, location: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the monthly scorecard of every shop."""
-    scorecard = marts.gold_franchise_performance(read_franchise_sales(spark, location))
+    inputs = read_models(spark, location, "silver_transactions", "silver_franchises")
+    scorecard = marts.franchise_performance_from_silver(*inputs)
     return _publish("gold_franchise_performance", scorecard, warehouse)
 
 

@@ -26,15 +26,21 @@ def lookup_join(
 ) -> DataFrame:
     """Equi-join many rows to a lookup table without sending a hot key to one task.
 
-    While either side is small this is a plain join, and Spark broadcasts a small lookup. Beyond
-    that, the rows of hot keys are salted and only their lookup rows are repeated for each salt.
+    Spark broadcasts a small lookup. A few rows, as in a micro-batch, pick their matches out of a
+    large lookup while it is scanned, so that it is not shuffled whole. When both sides are large,
+    the rows of hot keys are salted and only their lookup rows are repeated for each salt.
     The salt is a row's input partition: it parts even identical rows, and a retried task gives
     the same salt again. Finding hot keys reads the keys of ``rows`` one more time.
     """
     if how not in LOOKUP_JOIN_TYPES:
         raise ValueError(f"A lookup join is one of {', '.join(LOOKUP_JOIN_TYPES)}, not {how!r}")
-    if fits_broadcast(lookup) or is_small(rows):
-        return rows.join(lookup, list(keys), how)
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    if is_small(rows):
+        wanted = rows.select(keys)
+        matches = lookup.join(wanted, keys, "left_semi") if fits_broadcast(wanted) else lookup
+        return rows.join(matches, keys, how)
 
     # Equal keys hash alike only if their types agree, so hash both sides as their common type.
     common = rows.select(*keys).union(lookup.select(*keys)).schema

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofbox.functions.columns import labels_that_apply
-from proofbox.models.lineage import MODELS, read_model, resolve, sources_of
+from proofbox.models.lineage import MODELS, read_model, read_models, resolve, sources_of
 from proofbox.models.marts import franchise_month_takings
 from proofbox.models.star import with_franchise
 from proofbox.operators.frames import union_all
@@ -108,12 +108,10 @@ def rejected_transactions(spark: SparkSession, location: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Trace rows and revenue through the layers, to see where they are lost or multiplied."""
-    sources = read_sources(spark, location, ["sales_transactions", "sales_franchises"])
-    sales = resolve("silver_transactions", sources)
-    fact = with_franchise(sales, resolve("silver_franchises", sources))
-    return audits.layer_reconciliation(
-        sources["sales_transactions"], sales, fact, franchise_month_takings(fact)
-    )
+    names = ("sales_transactions", "silver_transactions", "silver_franchises")
+    raw, sales, franchises = read_models(spark, location, *names)
+    fact, mart = with_franchise(sales, franchises), franchise_month_takings(sales, franchises)
+    return audits.layer_reconciliation(raw, sales, fact, mart)
 
 
 def price_mismatch_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -12,18 +12,22 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_JOBS = 8
 
-DEFAULT_SETTINGS = {
+# These can be set only when a session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen a value.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One build generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column expression slows plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Keeps streaming state on disk instead of in executor memory, and saves only what changed.
@@ -43,10 +47,14 @@ def get_session(
     No result depends on these settings, so any other session works too.
     """
     conf = SparkConf().setAppName("proofbox")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
+    conf.setAll(list({**START_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def in_parallel(

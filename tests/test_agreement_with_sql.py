@@ -7,6 +7,9 @@ from importlib import import_module
 import pytest
 
 from proofbox.analytics import summaries
+from proofbox.models import sql as models_sql
+from proofbox.models.lineage import MODELS_ON_FACT, read_models
+from proofbox.period import PERIOD_END
 from tests.support import assert_matches_sql
 
 
@@ -49,3 +52,11 @@ def test_query_matches_sql(comparisons, query):
 @pytest.mark.parametrize("build", BUILDS)
 def test_build_report_matches_sql(dataset, build):
     compare(dataset, build, BUILDS[build])
+
+
+@pytest.mark.parametrize("name", [mart.name for mart in MODELS_ON_FACT])
+def test_mart_built_on_the_fact_matches_sql(dataset, name):
+    """A build takes this way to a mart. The mart's own query takes a shorter one from silver."""
+    spark, location = dataset
+    (mart,) = read_models(spark, location, name, as_of=PERIOD_END)
+    assert_matches_sql(mart, getattr(models_sql, f"{name.upper()}_SQL"), location)

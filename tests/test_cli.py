@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from proofbox.cli import main
+from proofbox.failures.diagnosis import classify_failures
+from proofbox.operators.frames import from_records
 from proofbox.plans.ltv_merge import CustomerValueTable
 from proofbox.reports import REPORTS
 from proofbox.sinks.incremental import UpsertTable
@@ -44,13 +46,26 @@ def test_a_blocked_build_exits_with_1_until_its_rows_are_quarantined(run, tmp_pa
     assert len(list((tmp_path / "out" / "gold").iterdir())) == 8
 
 
-def test_missing_columns_exit_with_2_before_any_write(spark, tmp_path):
+def test_missing_columns_exit_with_2_before_any_write(spark, tmp_path, caplog):
     location = write_tables(tmp_path / "raw", CLEAN_TABLES)
     drifted = arrow_table("sales_transactions", SALES).drop_columns("totalprice")
     pq.write_table(drifted, f"{location}/sales_transactions.parquet")
     assert main(["build", location, str(tmp_path / "out"), "--layers", "gold"], spark) == 2
     assert not (tmp_path / "out").exists()
 
+    diagnosis = classify_failures(from_records(spark, [(caplog.text,)], "log_text string"))
+    assert rows_of(diagnosis.drop("log_text")) == [
+        ("missing_column", "silver_transactions", "totalprice", True)
+    ]
+
+
+def test_only_a_failed_check_exits_with_1(spark, tmp_path):
+    command = ["audit", str(tmp_path / "raw"), str(tmp_path / "out")]
+    assert main(command, spark) == 2
+    write_tables(tmp_path / "raw", FAILURE_TABLES)
+    (tmp_path / "raw" / "incidents.parquet").write_text("A file corrupted for this test.")
+    assert main(command, spark) == 3
+
 
 @pytest.mark.parametrize(
     ("arguments", "written", "row_count"),

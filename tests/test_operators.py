@@ -53,6 +53,14 @@ def test_lookup_join_equals_a_plain_join(spark, table, large_data, how):
     )
 
 
+@pytest.mark.parametrize("how", LOOKUP_JOIN_TYPES)
+def test_a_few_rows_find_their_matches_in_a_large_lookup(spark, table, how):
+    lookup = spark.range(10, 2_000_000).select(F.floor(F.col("id") / 2).alias("key"))
+    assert not fits_broadcast(lookup)
+    expected = table.join(lookup.where("key < 100"), "key", how)
+    assert rows_of(lookup_join(table, lookup, ["key"], how)) == rows_of(expected)
+
+
 def test_lookup_join_refuses_joins_that_salting_would_break(table):
     with pytest.raises(ValueError, match="full"):
         lookup_join(table, table, ["key"], "full")
