@@ -90,7 +90,8 @@ def _monthly_scorecard(takings: DataFrame, sales: DataFrame, ids_are_unique: boo
 def gold_franchise_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
     """Each shop's monthly totals, its product with the most revenue, and its rank that month.
 
-    Undated sales form a month of their own, which has no top product.
+    Undated sales form a month of their own, which has no top product. Orders and customers are
+    counted per shop id, so each month of ``fact`` must come from one version of the shop list.
     """
     takings = _listing_takings(_product_takings(fact, FRANCHISE_COLUMNS))
     return _monthly_scorecard(takings, fact, ids_are_unique)
