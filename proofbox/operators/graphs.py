@@ -4,6 +4,7 @@ Each pass is stored in the shared folder, so plans stay short and a lost executo
 tasks that it was running.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -104,15 +105,18 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     """
     edges = _simple_edges(edges)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while chunks := math.ceil(edges.count() / chunk_size):
         priorities = [F.xxhash64(end, F.lit(len(merges))).alias(f"priority_{end}") for end in "ab"]
         leaders = materialize(
             edges.select("a", "b", *priorities)
+            .coalesce(chunks)
             .mapInArrow(_local_leaders(chunk_size), "node bigint, leader bigint, priority bigint")
             .groupBy("node")
             .agg(F.min_by("leader", "priority").alias("leader"))
         )
         merges.append(leaders)
+        if chunks == 1:
+            break
         edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
 
     components = merges.pop() if merges else edges.toDF("node", "leader")

@@ -3,11 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMPLETE_MARKER = "/_SUCCESS"
+COMPLETE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 _fallback_lock = threading.Lock()
 
@@ -35,11 +41,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/proofbox/{purpose}-{uuid.uuid4().hex}"
 
 
+def _locate(spark: SparkSession, name: str) -> tuple:
+    """The Hadoop file system that holds ``name``, and ``name`` as a path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths matching a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or []]
+    files, path = _locate(spark, pattern)
+    return [match.getPath().toString() for match in files.globStatus(path) or []]
 
 
 def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
@@ -48,13 +59,18 @@ def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.removesuffix(COMPLETE_MARKER) for marker in markers]
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete, even where the cluster has markers off."""
+    return rows.write.option(COMPLETE_MARKER_OPTION, "true")
+
+
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` inside ``folder``, and return it as read back.
 
     Whatever else the folder holds is left alone, so it may be one that a caller chose.
     """
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    marking_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -64,3 +80,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy has no lineage, outlives any executor, and has a size that Spark can plan with.
     """
     return store(rows, new_folder(rows.sparkSession, "step"), "rows")
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`materialize` for the steps of a job, whose copies are removed when the block ends.
+
+    Within the block each query also gives up its shuffle files as soon as it has finished, so a
+    long job needs the disk of its largest step only. Nothing lazy that reads a copy may leave the
+    block.
+    """
+    folder = new_folder(spark, "interim")
+    before = spark.conf.get(SHUFFLE_RELEASE_SETTING)
+    spark.conf.set(SHUFFLE_RELEASE_SETTING, "true")
+    try:
+        yield lambda rows: store(rows, folder, uuid.uuid4().hex)
+    finally:
+        spark.conf.set(SHUFFLE_RELEASE_SETTING, before)
+        files, path = _locate(spark, folder)
+        files.delete(path, True)
