@@ -60,3 +60,9 @@ FROM parts LEFT JOIN rules
   ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
 GROUP BY ALL
 """
+
+# The documents that quote a benchmark item in full, in any case.
+QUOTED_ITEMS_SQL = """
+SELECT doc_id FROM documents
+WHERE EXISTS (FROM benchmark item WHERE contains(lower(documents.text), lower(item.text)))
+"""
