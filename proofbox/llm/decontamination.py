@@ -149,7 +149,8 @@ class PassageIndex:
 
     def similarity(self, left: np.ndarray, right: np.ndarray) -> float:
         """The weighted Jaccard similarity of two bags of shingles."""
-        common = np.fromiter((Counter(left.tolist()) & Counter(right.tolist())).elements(), np.int64)
+        shared = Counter(left.tolist()) & Counter(right.tolist())
+        common = np.fromiter(shared.elements(), np.int64)
         both, of_left, of_right = (int(self._weigh(bag).sum()) for bag in (common, left, right))
         return both / (of_left + of_right - both)
 

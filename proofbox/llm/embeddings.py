@@ -64,7 +64,7 @@ def spherical_k_means(units: np.ndarray, k: int) -> np.ndarray:
 
 
 def _split_cells(placed: DataFrame, fanout: int, index: CellIndex) -> DataFrame:
-    """Cut each ``cell`` into ``fanout``, and move each vector to the nearest few of the new cells."""
+    """Cut each ``cell`` into ``fanout``, and move each vector to the nearest few new cells."""
 
     def fit(sample: pa.Table) -> pa.Table:
         units = _unit_rows(_matrix(sample.sort_by("lot")["embedding"]))
@@ -118,7 +118,7 @@ def _place_in_cells(vectors: DataFrame, index: CellIndex, keep: Keep) -> DataFra
 
 
 def _compare_within_cells(placed: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
-    """For each pair of blocks of a cell: each linked ``node``, a ``leader``, and its ``n_links``."""
+    """Per pair of blocks of a cell: each linked ``node``, a ``leader``, and its ``n_links``."""
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         cell, first, second = (value.as_py() for value in key)

@@ -155,7 +155,7 @@ def _families(sets: DataFrame, fronts: DataFrame, percent: int, keep: Keep) -> D
 
 
 def _token_group_matrix(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per group: its ``members``, the size of the ``smallest``, and their ``token_union``."""
+    """One row per group: its ``members``, their ``smallest`` size, and their ``token_union``."""
     return (
         sets.join(groups, "node")
         .groupBy("family", "part")

@@ -88,7 +88,7 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> D
 
 
 def smallest_linked(links: DataFrame) -> DataFrame:
-    """For links ``a``, ``b``: each linked ``node``, and the least one it reaches, ``component_id``."""
+    """For links ``a``, ``b``: each ``node``, and the least one it reaches, ``component_id``."""
     components = connected_components(links)
     names = components.groupBy("leader").agg(F.min("node").alias("component_id"))
     return lookup_join(components, names, ["leader"], "inner").drop("leader")

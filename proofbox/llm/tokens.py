@@ -21,11 +21,11 @@ REMEMBERED_WORDS = 2**19
 LONGEST_REMEMBERED = 64
 
 # Unicode's White_Space characters. No pre-token runs on from a word into the space after it.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # Counted both ways on loading, to refuse a tokenizer that does not work word by word.
-TRIAL_TEXT = "It's 2,048  tokens:\n\n\tCafé ΟΔΟΣ,\xa0 naïve\r\n漢字 (x+=1) \n"
+TRIAL_TEXT = "It's 2,048  tokens:\n\n\tCafe\u0301 ΟΔΟΣ,\xa0 naïve\r\n漢字 (x+=1) \n"
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:

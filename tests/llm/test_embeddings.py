@@ -45,7 +45,8 @@ def test_links_equal_those_of_all_pairs_with_a_hot_group_in_many_blocks(spark, l
 def test_nine_in_ten_links_are_found_even_at_the_threshold(spark, index):
     chance = np.random.default_rng(1)
     originals = unit(chance.normal(size=(5_000, 64)))
-    inside, outside = turned(originals[:4_000], 0.901, chance), turned(originals[4_000:], 0.899, chance)
+    inside = turned(originals[:4_000], 0.901, chance)
+    outside = turned(originals[4_000:], 0.899, chance)
     vectors = np.concatenate([originals, inside, outside])
     found = embedding_components(table(spark, enumerate(vectors.tolist())), index=index)
     dropped = rows_of(found.where("NOT kept"), "vec_id", "component_id")

@@ -14,7 +14,8 @@ from tests.support import rows_of
 
 def brute_force(texts, percent, width):
     def shingles(text):
-        found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        found = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         starts = range(max(len(found) - width + 1, 1) if found else 0)
         return {tuple(found[start : start + width]) for start in starts}
 
@@ -36,7 +37,8 @@ def drifting_copies(seed):
     for _ in range(900):
         text = list(chance.choice(texts))
         at = chance.randrange(len(text) + 1)
-        text[at : at + chance.randint(0, 3)] = chance.choices(["a", "B", "b"], k=chance.randint(0, 2))
+        new_words = chance.choices(["a", "B", "b"], k=chance.randint(0, 2))
+        text[at : at + chance.randint(0, 3)] = new_words
         texts.append(text + boilerplate if chance.random() < 0.03 else text)
     return [" ".join(text) for text in chance.sample(texts, 350)]
 

@@ -58,7 +58,7 @@ def test_a_template_without_a_cue_is_refused():
 def test_every_row_is_scanned_whole(spark):
     long = f"{prose(1, 9_000)} Licensed under CC BY-NC 4.0."
     both = "Released under the MIT Licence. All rights reserved."
-    rows = [(1, None), (2, ""), (3, "A driving licence is reserved."), (4, long), *[(None, both)] * 2]
+    rows = [(1, None), (2, ""), (3, "A licence is reserved."), (4, long), *[(None, both)] * 2]
     scanned = scan_licenses(documents(spark, [(*row, "old") for row in rows], "licenses"))
     assert rows_of(scanned, "doc_id", "licenses") == [
         *[(1, ()), (2, ()), (3, ()), (4, ("CC-BY-NC-4.0",))],

@@ -11,7 +11,10 @@ ITEM, PASSAGE = " ".join(words("item", 20)), prose("passage", 8)
 
 
 def write_corpus(spark, folder, texts, marks):
-    rows = [(n, text, None, "ab"[n % 2] if n else None, text and len(text) or 0, "own") for n, text in texts]
+    rows = [
+        (number, text, None, "ab"[number % 2] if number else None, len(text or ""), "own")
+        for number, text in texts
+    ]
     store(with_clashes(from_records(spark, rows, DOCUMENTS)), folder, "documents.parquet")
     store(from_records(spark, marks, "doc_id bigint, quality int"), folder, "labels.parquet")
     items = from_records(spark, [(1, ITEM)], "item_id bigint, text string")

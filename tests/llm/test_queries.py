@@ -1,12 +1,10 @@
 """The ready-made corpus queries on the sample tables, against SQL and held-out labels."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from proofbox.llm import queries, sql
 from proofbox.llm.tables import read_table
-from tests.support import data_folder, in_order, rows_of
+from tests.support import data_folder, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -14,36 +12,31 @@ def sample():
     return data_folder("sf0.01")
 
 
-def duckdb_rows(statement, location):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark"):
-            connection.sql(f"CREATE VIEW {name} AS FROM '{location}/{name}.parquet'")
-        return in_order(row.values() for row in pa.table(connection.sql(statement)).to_pylist())
-
-
 def test_near_duplicates_match_sql(spark, sample):
-    expected = duckdb_rows(sql.NEAR_DUPLICATES_SQL, sample)
+    expected = sql_rows(sql.NEAR_DUPLICATES_SQL, sample)
     assert rows_of(queries.near_duplicates(spark, sample)) == expected
 
 
 def test_url_rules_match_sql(spark, sample):
     rows = rows_of(queries.url_verdicts(spark, sample))
-    assert [row[:4] for row in rows] == duckdb_rows(sql.URL_RULES_SQL, sample)
+    assert [row[:4] for row in rows] == sql_rows(sql.URL_RULES_SQL, sample)
     assert all(queries.URL_RULES.get(row[3], row[4]) == row[4] for row in rows)
 
 
 def test_every_item_quoted_in_full_is_found(spark, sample):
     flagged = queries.benchmark_leaks(spark, sample).where("contaminated")
-    assert rows_of(flagged, "doc_id") == duckdb_rows(sql.QUOTED_ITEMS_SQL, sample)
+    assert rows_of(flagged, "doc_id") == sql_rows(sql.QUOTED_ITEMS_SQL, sample)
 
 
 def test_held_out_quality_is_predicted(spark, sample):
     scored = queries.quality_scores(spark, sample).where("held_out")
-    rows = rows_of(scored.join(read_table(spark, sample, "labels"), "doc_id"), "predicted", "quality")
+    labels = read_table(spark, sample, "labels")
+    rows = rows_of(scored.join(labels, "doc_id"), "predicted", "quality")
     assert sum(said == truth for said, truth in rows) >= 0.95 * len(rows) > 50
 
 
 def test_held_out_languages_are_predicted(spark, sample):
     predicted = queries.languages(spark, sample).where("held_out")
-    rows = rows_of(predicted.join(read_table(spark, sample, "documents"), "doc_id"), "lang_pred", "lang")
+    docs = read_table(spark, sample, "documents")
+    rows = rows_of(predicted.join(docs, "doc_id"), "lang_pred", "lang")
     assert sum(said == truth for said, truth in rows) >= 0.95 * len(rows) > 200

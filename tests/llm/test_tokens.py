@@ -16,7 +16,7 @@ from tests.support import in_order, rows_of
 
 FILES = WORD_BPE, BYTE_BPE = ("word_bpe_49k.json", "byte_bpe_50k.json")
 AWKWARD = [
-    *"ab1 .'\t\n\r\x1c\x85\xa0᠎​ 　́ΣİßÅ漢😀",
+    *"ab1 .'\t\n\r\x1c\x85\xa0\u180e\u200b \u3000\u0301ΣİßÅ漢😀",
     *["'s", "'LL", "the", "  ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof"],
 ]
 
