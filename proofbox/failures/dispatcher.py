@@ -1,8 +1,8 @@
 """The dispatcher: a batch job that turns failure envelopes into repair launches, once each."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proofbox.failures.breaker import ALREADY_CLAIMED, attempt_key, make_claims
@@ -13,56 +13,111 @@ from proofbox.failures.events import (
     unpack_envelopes,
     valid_failures,
 )
-from proofbox.functions.dates import as_utc, in_period
+from proofbox.functions.dates import as_utc, in_period, utc_date
 from proofbox.operators.frames import reusable
 from proofbox.session import in_parallel
-from proofbox.sinks.incremental import AppendTable
+from proofbox.sinks.partitioned import PartitionedLog, PartitionedState, parts_of
+
+CLAIM_KEY = ("attempt_key", "claimed_at", "event_id")
+
+# What became of a claim.
+HELD, EXPIRED, RESET = ("held", "expired", "reset")
+
+
+def _deliveries(claims: DataFrame) -> DataFrame:
+    return claims.select("event_id", F.col("claimed_at").alias("ts"))
 
 
 class Dispatcher:
-    """Keeps four tables in ``folder``.
+    """Keeps five tables in ``folder``, each laid out by UTC day, and opens only the days in hand.
 
     ``ledger`` has one claim per task and day, and ``launches`` one record per claim for whatever
-    runs repairs. ``refusals`` has the deliveries that a claim held back, and ``rejects`` the
-    unusable envelopes. A run only inserts what a table lacks, so runs may overlap in time and a
-    stopped run is simply repeated. Claims are never changed or purged.
+    runs repairs. ``refusals`` has the deliveries that a claim held back, ``rejects`` the unusable
+    envelopes, and ``releases`` the claims that were deleted. A delivery is decided once, so runs
+    may overlap in time and a stopped run is simply repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.ledger = AppendTable(spark, f"{folder}/ledger")
-        self.launches = AppendTable(spark, f"{folder}/launches")
-        self.refusals = AppendTable(spark, f"{folder}/refusals")
-        self.rejects = AppendTable(spark, f"{folder}/rejects")
+        claim_day, arrival_day = utc_date("claimed_at"), utc_date("ts")
+        self.ledger = PartitionedState(spark, f"{folder}/ledger", claim_day)
+        self.launches = PartitionedLog(spark, f"{folder}/launches", claim_day)
+        self.releases = PartitionedLog(spark, f"{folder}/releases", claim_day)
+        self.refusals = PartitionedLog(spark, f"{folder}/refusals", arrival_day)
+        self.rejects = PartitionedLog(spark, f"{folder}/rejects", arrival_day)
+
+    def _insert_all(self, *inserts: tuple) -> None:
+        in_parallel(self._spark, lambda insert: PartitionedLog.insert_absent(*insert), inserts)
 
     def run(
         self, envelopes: DataFrame, start: datetime | None = None, end: datetime | None = None
     ) -> None:
         """Handle the envelopes that arrived from ``start`` up to but not including ``end``."""
-        in_range = in_period("ts", start, end)
-        claimed_on_these_days = in_period(
-            "claimed_at",
-            start and as_utc(start).date(),
-            end and as_utc(end).date() + timedelta(days=1),
-        )
-        events = reusable(unpack_envelopes(envelopes.where(in_range)))
+        events = reusable(unpack_envelopes(envelopes.where(in_period("ts", start, end))))
         failures = valid_failures(events)
+        days = parts_of(failures, F.col("failure_date"))
+        refusals = failures.select(
+            *DELIVERY_KEY, attempt_key(), *REQUIRED_FIELDS, F.lit(ALREADY_CLAIMED).alias("reason")
+        )
+        claim_schema = make_claims(failures).schema
+
+        decided = _deliveries(self.launches.read(days, schema=claim_schema)).unionByName(
+            self.refusals.read(days, schema=refusals.schema).select(*DELIVERY_KEY)
+        )
+        bids = make_claims(failures.distinct().join(decided, list(DELIVERY_KEY), "left_anti"))
+        held = self.ledger.read(days, schema=claim_schema)
+        granted = bids.join(held, "attempt_key", "left_anti")
+        self.ledger.write(held.unionByName(granted), self.ledger.next_batch(days))
 
-        bids = make_claims(failures)
-        self.ledger.insert_absent(bids, ["attempt_key"], claimed_on_these_days)
         # The rest follows from the stored ledger, so it also completes a run that stopped here.
-        claims = self.ledger.read(schema=bids.schema).where(claimed_on_these_days)
-
-        winners = claims.select("event_id", F.col("claimed_at").alias("ts"))
-        refused = (
-            failures.select(*DELIVERY_KEY, attempt_key(), *REQUIRED_FIELDS)
-            .dropDuplicates(list(DELIVERY_KEY))
-            .join(winners, list(DELIVERY_KEY), "left_anti")
-            .withColumn("reason", F.lit(ALREADY_CLAIMED))
+        claims = self.ledger.read(days, schema=claim_schema)
+        refused = refusals.distinct().join(
+            decided.union(_deliveries(claims)), list(DELIVERY_KEY), "left_anti"
+        )
+        self._insert_all(
+            (self.launches, claims, CLAIM_KEY),
+            (self.refusals, refused, DELIVERY_KEY),
+            (self.rejects, invalid_envelopes(events), DELIVERY_KEY),
+        )
+
+    def release_claims(self, moment: datetime, reset_keys: DataFrame) -> None:
+        """Delete the claims expired by ``moment``, and those of the given ``attempt_key``s.
+
+        A reset key's next failure launches another repair that day. Only claims made before the
+        moment are reset, so repeating the call spares the new ones. Unknown keys change nothing,
+        and launch records always stay.
+        """
+        now = F.lit(as_utc(moment))
+        wanted = reset_keys.select("attempt_key", F.lit(True).alias("is_wanted")).distinct()
+        state = F.when(F.timestamp_seconds("expires_at") <= now, EXPIRED).when(
+            F.col("is_wanted") & (F.col("claimed_at") < now), RESET
+        )
+        ledger = self.ledger.read()
+        released = reusable(
+            ledger.join(wanted, "attempt_key", "left")
+            .select(*ledger.columns, state.alias("claim_state"))
+            .where(F.isnotnull("claim_state"))
+        )
+        self._insert_all(
+            (self.launches, released.drop("claim_state"), CLAIM_KEY),
+            (self.releases, released.select(*CLAIM_KEY, "claim_state"), CLAIM_KEY),
+        )
+        days = parts_of(released, self.ledger.layout)
+        rest = self.ledger.read(days).join(released, "attempt_key", "left_anti")
+        self.ledger.restate(rest, days, self.ledger.next_batch(days))
+
+    def launch_history(self) -> DataFrame:
+        """Every launch, numbered within its key, with what became of its claim."""
+        launches, state = self.launches.read(), F.lit(HELD)
+        if self.releases.exists():
+            launches = launches.join(self.releases.read(), list(CLAIM_KEY), "left")
+            state = F.coalesce("claim_state", state)
+        in_key = Window.partitionBy("attempt_key").orderBy("claimed_at", "event_id")
+        return launches.select(
+            "attempt_key",
+            F.row_number().over(in_key).alias("launch_no"),
+            "claimed_at",
+            "expires_at",
+            "event_id",
+            state.alias("claim_state"),
         )
-        inserts = [
-            (self.launches, claims.drop("expires_at"), ["attempt_key"], claimed_on_these_days),
-            (self.refusals, refused, DELIVERY_KEY, in_range),
-            (self.rejects, invalid_envelopes(events).distinct(), DELIVERY_KEY, in_range),
-        ]
-        in_parallel(self._spark, lambda insert: AppendTable.insert_absent(*insert), inserts)

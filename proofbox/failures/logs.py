@@ -23,7 +23,8 @@ STREAM_NAME_FORMAT = "dag_id=%s/run_id=%s/task_id=%s/attempt=%d.log"
 PASSAGE_BITS = 4
 
 
-def _stream_name() -> Column:
+def stream_name() -> Column:
+    """The name of a try's stream in the archive."""
     run = F.translate("run_id", ":", "_")
     return F.format_string(STREAM_NAME_FORMAT, "dag_id", run, "task_id", "try_number")
 
@@ -66,6 +67,15 @@ def tail_logs(lines: DataFrame, n: int = TAIL_LINES) -> DataFrame:
     return totals.join(log_tails(lines, n), "stream_name")
 
 
+def _archived_only(
+    tries: DataFrame, usable: DataFrame, archive: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The tries without a usable copy, each with its ``stream_name``; and those streams' lines."""
+    remaining = tries.join(usable.select(*TRY_KEY).distinct(), list(TRY_KEY), "left_anti")
+    wanted = reusable(remaining.withColumn("stream_name", stream_name()))
+    return wanted, lookup_join(archive, wanted.select("stream_name"), ["stream_name"], "left_semi")
+
+
 def attach_logs(
     failures: DataFrame,
     primary: DataFrame,
@@ -98,9 +108,7 @@ def attach_logs(
     else:
         from_primary = read_once(usable).join(tries, key, "left_semi")
 
-    remaining = tries.join(usable.select(*key).distinct(), key, "left_anti")
-    wanted = reusable(remaining.withColumn("stream_name", _stream_name()))
-    lines = lookup_join(archive, wanted.select("stream_name"), ["stream_name"], "left_semi")
+    wanted, lines = _archived_only(tries, usable, archive)
     from_archive = wanted.join(log_tails(lines, n), "stream_name", "left").select(
         *key,
         F.when(F.isnull("log_text"), "none").otherwise("archive").alias("log_source"),
@@ -109,6 +117,22 @@ def attach_logs(
     return from_primary.unionByName(digest(from_archive))
 
 
+def whole_logs(failures: DataFrame, primary: DataFrame, archive: DataFrame) -> DataFrame:
+    """All of each distinct try's log, from the source that :func:`attach_logs` takes, in pieces.
+
+    A ``log_text`` is the scheduler's copy or one archived message, so no stream is reassembled.
+    The pieces are in no order and may repeat.
+    """
+    tries = reusable(failures.select(*TRY_KEY).distinct())
+    usable = primary.where(F.col("content") != "")
+    wanted, lines = _archived_only(tries, usable, archive)
+    copies = lookup_join(usable, tries, TRY_KEY, "left_semi").select(*TRY_KEY, "content")
+    messages = lookup_join(archive, wanted, ["stream_name"], "inner").select(*TRY_KEY, "message")
+    lost = wanted.join(lines.select("stream_name").distinct(), "stream_name", "left_anti")
+    pieces = copies.union(messages).union(lost.select(*TRY_KEY, F.lit(NO_LOG_TEXT)))
+    return pieces.toDF(*TRY_KEY, "log_text")
+
+
 def log_signatures(lines: DataFrame) -> DataFrame:
     """The archive's recurring messages: how often and in how many streams, and where first."""
     first = F.min(F.struct("stream_name", "first_line_no"))

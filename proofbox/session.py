@@ -39,6 +39,13 @@ ROCKSDB_STATE_SETTINGS = {
 }
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make each of these settings that the session has not made itself."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -51,9 +58,7 @@ def get_session(
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, DEFAULT_SETTINGS)
     return spark
 
 

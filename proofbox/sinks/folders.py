@@ -53,6 +53,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in files.globStatus(path) or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+
+
 def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern that Spark has marked as written to the end."""
     markers = find_paths(spark, pattern + COMPLETE_MARKER)

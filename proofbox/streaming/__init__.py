@@ -1,7 +1,7 @@
 """Live versions of the sales tables and of failure handling, on Structured Streaming.
 
-No job drops a late row, and neither batch boundaries nor restarts change a result. To recognise a
-repeat or a match however late it comes, a job keeps every key in its state, so use the RocksDB
-state store. Where those are known to come within some time, such as "30 days", passing it as
-``remember`` lets a job forget older keys.
+No job drops a late row, and neither batch boundaries nor restarts change a result. What a job must
+remember for that is kept in Parquet, laid out by day or bucket, and a batch reads and writes only
+the parts that its rows fall in. Streaming state holds only what is bounded: two days of claims, and
+a row per shop.
 """

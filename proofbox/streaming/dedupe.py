@@ -31,30 +31,18 @@ def combine_locally(rows: DataFrame, keys: Sequence[str] | None = None) -> DataF
     return rows.mapInArrow(combine, StructType([*rows.schema, StructField("copies", LongType())]))
 
 
-def stamped(rows: DataFrame, name: str, remember: str, clock: Column | None = None) -> DataFrame:
-    """Add ``name``: the time at which a row is seen, with a watermark ``remember`` behind it.
-
-    The time is read from ``clock``, by default that of the batch. State then expires by when rows
-    arrived and not by their own times, so no row is dropped for being late.
-    """
-    seen_at = F.current_timestamp() if clock is None else clock
-    return rows.withColumn(name, seen_at).withWatermark(name, remember)
-
-
 def first_seen(
-    rows: DataFrame,
-    keys: Sequence[str] | None = None,
-    remember: str | None = None,
-    clock: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], remember: str, clock: Column | None = None
 ) -> DataFrame:
-    """One row per key, by default all columns.
+    """One row per key, for as long as the key is remembered: an interval such as "48 hours".
 
-    Keys are kept for ever, or for an interval such as "30 days" in ``remember``. That bounds the
-    state, but a repeat that comes later than that passes again.
+    The time is read from ``clock``, by default that of the batch. State then expires by when rows
+    arrived and not by their own times, so no row is dropped for being late.
     """
-    keys = list(keys or rows.columns)
-    combined = combine_locally(rows, keys).drop("copies")
-    if remember is None:
-        return combined.dropDuplicates(keys)
-    recent = stamped(combined, "_seen_at", remember, clock)
-    return recent.dropDuplicatesWithinWatermark(keys).drop("_seen_at")
+    return (
+        combine_locally(rows, keys)
+        .withColumn("_seen_at", F.current_timestamp() if clock is None else clock)
+        .withWatermark("_seen_at", remember)
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("copies", "_seen_at")
+    )

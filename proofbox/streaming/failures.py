@@ -4,6 +4,8 @@ Each function takes a stream of raw envelopes and the folder in which to keep it
 progress. An invalid envelope never stops a job.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,32 @@ from proofbox.failures.events import (
     unpack_envelopes,
     valid_failures,
 )
-from proofbox.failures.logs import TRY_KEY
+from proofbox.failures.logs import TRY_KEY, stream_name
 from proofbox.functions.columns import is_true
-from proofbox.functions.dates import seconds_between, time_cell
+from proofbox.functions.dates import seconds_between, time_cell, utc_date
 from proofbox.operators.frames import union_all
-from proofbox.sinks.incremental import AppendTable, UpsertTable
-from proofbox.streaming.dedupe import combine_locally, first_seen, stamped
+from proofbox.operators.joins import lookup_join
+from proofbox.sinks.partitioned import (
+    PartitionedLog,
+    PartitionedState,
+    by_bucket,
+    lay_out,
+    parts_of,
+)
+from proofbox.streaming.dedupe import first_seen
 from proofbox.streaming.job import StreamJob, computed_once
 
+LOG_BUCKETS = 256
+
+
+def _days_between(start: Column, end: Column) -> Column:
+    """A row for each UTC ``day`` from one instant's to another's."""
+    return F.explode(F.sequence(utc_date(start), utc_date(end))).alias("day")
+
+
+def _days(rows: DataFrame) -> set[str]:
+    return parts_of(rows, F.col("day"))
+
 
 def _failures(envelopes: DataFrame, *columns: str) -> DataFrame:
     return valid_failures(unpack_envelopes(envelopes)).select(*columns)
@@ -38,16 +58,14 @@ def stream_first_per_day(
     ``clock``, by default the time of the batch, so no event is ever too late to count. An event
     that comes after its slot's claim expired is stopped by the stored admissions of its day.
     """
-    table = AppendTable(envelopes.sparkSession, f"{folder}/table")
+    table = PartitionedLog(envelopes.sparkSession, f"{folder}/table", F.col("failure_date"))
     failures = _failures(envelopes, *DAILY_SLOT, *DELIVERY_KEY, "run_id")
     claims = first_seen(failures, DAILY_SLOT, f"{ttl_hours} hours", clock)
 
     def store_batch(new_claims: DataFrame, batch: int) -> None:
         with computed_once(new_claims) as claim_count:
-            if claim_count == 0 and batch > 0:
-                return
-            days = new_claims.agg(F.min("failure_date"), F.max("failure_date")).first()
-            table.insert_absent(new_claims, DAILY_SLOT, F.col("failure_date").between(*days), batch)
+            if claim_count > 0 or batch == 0:
+                table.insert_absent(new_claims, DAILY_SLOT, batch)
 
     return StreamJob(folder, claims, "append", store_batch, table.read)
 
@@ -57,29 +75,45 @@ def stream_triage(
     primary: DataFrame,
     archive: DataFrame,
     folder: str,
-    remember: str | None = None,
+    buckets: int = LOG_BUCKETS,
 ) -> StreamJob:
-    """Append one diagnosis per failed try, and the invalid envelopes to ``folder/rejects``."""
-    diagnoses = AppendTable(envelopes.sparkSession, f"{folder}/table")
-    rejects = AppendTable(envelopes.sparkSession, f"{folder}/rejects")
-    new_tries = first_seen(_failures(envelopes, *TRY_KEY), remember=remember)
-    invalid = invalid_envelopes(unpack_envelopes(envelopes))
-
-    def store_batch(arrivals: DataFrame, batch: int) -> None:
-        with computed_once(arrivals):
-            rejects.write(arrivals.where(F.isnull("dag_id")).select(*invalid.columns), batch)
-            tries = arrivals.where(F.isnotnull("dag_id"))
-            diagnoses.write(diagnose_tries(tries, primary, archive), batch)
-
-    return StreamJob(folder, union_all([new_tries, invalid]), "append", store_batch, diagnoses.read)
-
+    """Append one diagnosis per failed try, and the invalid envelopes to ``folder/rejects``.
 
-def _bursts(cells: DataFrame, gap_seconds: int) -> DataFrame:
-    """Chain each workflow's time cells into bursts.
+    The standing logs are laid out once in ``buckets``, and a batch reads those of its new tries.
+    """
+    spark, layout = envelopes.sparkSession, by_bucket(stream_name(), buckets)
+    diagnoses = PartitionedLog(spark, f"{folder}/table", layout)
+    rejects = PartitionedLog(spark, f"{folder}/rejects", utc_date("ts"))
+    copies = lay_out(primary, f"{folder}/primary_logs", layout)
+    streams = lay_out(archive, f"{folder}/log_lines", by_bucket("stream_name", buckets))
+
+    def store_batch(events: DataFrame, batch: int) -> None:
+        with computed_once(events):
+            rejects.write(invalid_envelopes(events), batch)
+            tries = valid_failures(events).select(*TRY_KEY).distinct()
+            parts = parts_of(tries, layout)
+            known = diagnoses.read(parts, batch, tries.schema)
+            diagnosed = diagnose_tries(
+                tries.join(known, list(TRY_KEY), "left_anti"),
+                copies.read(parts, schema=primary.schema),
+                streams.read(parts, schema=archive.schema),
+            )
+            diagnoses.write(diagnosed, batch)
+
+    return StreamJob(folder, unpack_envelopes(envelopes), "append", store_batch, diagnoses.read)
+
+
+def _bursts(failures: DataFrame, gap_seconds: int) -> DataFrame:
+    """Chain each workflow's failures into bursts, by way of time cells.
 
     A cell is as long as the gap, so its failures always share a burst. The window then runs over
     cells, whose number is bounded by the calendar however many failures a storm brings.
     """
+    cells = failures.groupBy("dag_id", time_cell("ts", gap_seconds).alias("cell"), "task_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("deliveries"),
+    )
     in_time = Window.partitionBy("dag_id").orderBy("cell")
     continues = seconds_between(F.lag("last_ts").over(in_time), "first_ts") <= gap_seconds
     burst_of_cell = (
@@ -100,92 +134,95 @@ def _bursts(cells: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def stream_failure_bursts(
-    envelopes: DataFrame, folder: str, gap_minutes: int = 30, remember: str | None = None
-) -> StreamJob:
+def stream_failure_bursts(envelopes: DataFrame, folder: str, gap_minutes: int = 30) -> StreamJob:
     """Keep each workflow's bursts: runs of failures no more than ``gap_minutes`` apart.
 
-    A late failure may unite two bursts, so each batch restates the workflows that it touches.
+    A burst is stored under every day that it lasts. A late failure may unite two, so a batch
+    restates its workflows' bursts on the days within one gap of a new failure, and no others.
     """
-    gap_seconds = gap_minutes * 60
-    cells = UpsertTable(envelopes.sparkSession, f"{folder}/cells", ["dag_id", "cell", "task_id"])
-    bursts = UpsertTable(envelopes.sparkSession, f"{folder}/table", ["dag_id"])
-    cell_totals = (
-        first_seen(_failures(envelopes, *DELIVERY_KEY, "dag_id", "task_id"), DELIVERY_KEY, remember)
-        .withColumn("cell", time_cell("ts", gap_seconds))
-        .groupBy(*cells.keys)
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("deliveries"),
+    spark, gap = envelopes.sparkSession, F.lit(timedelta(minutes=gap_minutes))
+    deliveries = PartitionedLog(spark, f"{folder}/deliveries", utc_date("ts"))
+    table = PartitionedState(spark, f"{folder}/table", F.col("day"))
+    ts, first_ts, last_ts = F.col("ts"), F.col("first_ts"), F.col("last_ts")
+
+    def by_day(failures: DataFrame) -> DataFrame:
+        return _bursts(failures, gap_minutes * 60).select("*", _days_between(first_ts, last_ts))
+
+    def store_batch(arrivals: DataFrame, batch: int) -> None:
+        with computed_once(arrivals):
+            new = deliveries.insert_absent(arrivals, DELIVERY_KEY, batch)
+        near = new.select("dag_id", _days_between(ts - gap, ts + gap)).distinct()
+        near_days, schema = _days(near), by_day(new).schema
+        reopened = (
+            table.read(near_days, batch, schema)
+            .join(near, ["dag_id", "day"], "left_semi")
+            .select("dag_id", first_ts, last_ts)
+            .distinct()
+            .select("*", _days_between(first_ts, last_ts))
         )
-    )
+        with computed_once(reopened):
+            days = near_days | _days(reopened)
+            earlier = deliveries.read(days, batch, new.schema).withColumn("day", utc_date(ts))
+            members = lookup_join(earlier, reopened, ["dag_id", "day"], "inner")
+            members = members.where(ts.between(first_ts, last_ts)).select(*new.columns)
+            stored = table.read(days, batch, schema)
+            others = stored.join(reopened, ["dag_id", "first_ts"], "left_anti")
+            table.write(by_day(members.union(new)).unionByName(others), batch)
 
-    def store_batch(changed: DataFrame, batch: int) -> None:
-        with computed_once(changed):
-            cells.write(changed, batch)
-            workflows = changed.select("dag_id").distinct()
-            touched = cells.read(batch + 1, changed.schema).join(workflows, "dag_id", "left_semi")
-            bursts.write(_bursts(touched, gap_seconds), batch)
+    def read() -> DataFrame:
+        return table.read().where(F.col("day") == utc_date(first_ts)).drop("day")
 
-    return StreamJob(folder, cell_totals, "update", store_batch, bursts.read)
+    failures = _failures(envelopes, *DELIVERY_KEY, "dag_id", "task_id")
+    return StreamJob(folder, failures, "append", store_batch, read)
 
 
-def _answers(
-    failures: DataFrame, repairs: DataFrame, limit_seconds: int, salts: int, remember: str | None
-) -> DataFrame:
-    """Join two streams: each failure with the repairs of its run that start within the limit."""
+def _with_answers(failures: DataFrame, repairs: DataFrame, limit_seconds: int) -> DataFrame:
+    """Each failure with the repairs of its run that start within the limit, or else with nulls."""
     # A repair can only answer failures of its own time cell or the one before, so events far apart
-    # are never paired. A storm within one cell is split further, by a hash of each delivery.
-    own_cell = time_cell("started_at", limit_seconds)
-    failures = failures.withColumns(
-        {"cell": time_cell("ts", limit_seconds), "salt": F.pmod(F.hash(*DELIVERY_KEY), salts)}
+    # are never paired.
+    own_cell, delay = time_cell("started_at", limit_seconds), seconds_between("ts", "started_at")
+    matches = (
+        lookup_join(
+            failures.withColumn("cell", time_cell("ts", limit_seconds)),
+            repairs.withColumn("cell", F.explode(F.array(own_cell - 1, own_cell))),
+            [*REQUIRED_FIELDS, "cell"],
+            "inner",
+        )
+        .where(delay.between(0, limit_seconds))
+        .select(*DELIVERY_KEY, "incident_id", delay.alias("response_seconds"))
     )
-    repairs = repairs.withColumn("cell", F.explode(F.array(own_cell - 1, own_cell)))
-    repairs = repairs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-    delay = seconds_between("ts", "started_at")
-    is_answer = delay.between(0, limit_seconds)
-    if remember is not None:
-        failures = stamped(failures, "failure_seen_at", remember)
-        repairs = stamped(repairs, "repair_seen_at", remember)
-        seen_at, span = F.col("failure_seen_at"), F.lit(remember).cast("interval")
-        is_answer &= F.col("repair_seen_at").between(seen_at - span, seen_at + span)
-    return (
-        failures.join(repairs, [*REQUIRED_FIELDS, "cell", "salt"])
-        .where(is_answer)
-        .select(*DELIVERY_KEY, "incident_id", *REQUIRED_FIELDS, delay.alias("response_seconds"))
+    return failures.join(matches, list(DELIVERY_KEY), "left").select(
+        *DELIVERY_KEY, "incident_id", *REQUIRED_FIELDS, "response_seconds"
     )
 
 
 def stream_failure_response(
-    envelopes: DataFrame,
-    incidents: DataFrame,
-    folder: str,
-    limit_minutes: int = 15,
-    salts: int = 8,
-    remember: str | None = None,
+    envelopes: DataFrame, incidents: DataFrame, folder: str, limit_minutes: int = 15
 ) -> StreamJob:
     """Keep each failure with the repairs of its run that start within the limit, if any.
 
-    A failure is stored as unanswered as soon as it arrives, and reads as such until a match is
-    stored too, whichever of the two comes first. One run's storm is spread over up to ``salts``
-    tasks; that number is part of the saved state, so it must stay the same for a folder.
+    Both sides are stored by day. A batch matches again only the days on which it brings a failure
+    or could answer one, so it doesn't matter which side comes first, or how late.
     """
-    table = UpsertTable(envelopes.sparkSession, f"{folder}/table", [*DELIVERY_KEY, "incident_id"])
+    spark, limit = envelopes.sparkSession, F.lit(timedelta(minutes=limit_minutes))
+    ts, started_at = F.col("ts"), F.col("started_at")
+    stored_failures = PartitionedLog(spark, f"{folder}/failures", utc_date(ts))
+    stored_repairs = PartitionedLog(spark, f"{folder}/repairs", utc_date(started_at))
+    table = PartitionedState(spark, f"{folder}/table", utc_date(ts))
     failures = _failures(envelopes, *DELIVERY_KEY, *REQUIRED_FIELDS)
-    failures = combine_locally(failures, DELIVERY_KEY).drop("copies")
-    repairs = incidents.select("incident_id", "started_at", *REQUIRED_FIELDS)
-    matches = _answers(failures, repairs, limit_minutes * 60, salts, remember)
+    repairs = incidents.select("incident_id", started_at, *REQUIRED_FIELDS)
 
-    def store_batch(rows: DataFrame, batch: int) -> None:
-        table.write(rows.distinct(), batch)
-
-    def read() -> DataFrame:
-        stored = table.read()
-        answered = stored.where(F.isnotnull("incident_id"))
-        waiting = stored.where(F.isnull("incident_id"))
-        answered_keys = answered.select(*DELIVERY_KEY).distinct()
-        return answered.unionByName(waiting.join(answered_keys, list(DELIVERY_KEY), "left_anti"))
-
-    return StreamJob(folder, union_all([matches, failures]), "append", store_batch, read)
+    def store_batch(arrivals: DataFrame, batch: int) -> None:
+        with computed_once(arrivals):
+            failed = arrivals.where(ts.isNotNull()).select(*failures.columns)
+            started = arrivals.where(started_at.isNotNull()).select(*repairs.columns)
+            stored_failures.insert_absent(failed, DELIVERY_KEY, batch)
+            stored_repairs.insert_absent(started, ["incident_id"], batch)
+            reach = _days_between(F.coalesce(ts, started_at - limit), F.coalesce(ts, started_at))
+            days = _days(arrivals.select(reach))
+        waiting = stored_failures.read(days, batch + 1, failures.schema)
+        answer_days = _days(waiting.select(_days_between(ts, ts + limit)))
+        answers = stored_repairs.read(answer_days, batch + 1, repairs.schema)
+        table.write(_with_answers(waiting, answers, limit_minutes * 60), batch)
+
+    return StreamJob(folder, union_all([failures, repairs]), "append", store_batch, table.read)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from proofbox.session import ROCKSDB_STATE_SETTINGS, apply_defaults
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -23,7 +25,11 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start the query. The arguments are those of ``DataStreamWriter.trigger``."""
+        """Start the query. The arguments are those of ``DataStreamWriter.trigger``.
+
+        State is kept in RocksDB, unless the session has chosen a store.
+        """
+        apply_defaults(self.updates.sparkSession, ROCKSDB_STATE_SETTINGS)
         writer = (
             self.updates.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
@@ -38,9 +44,9 @@ class StreamJob:
 
 @contextmanager
 def computed_once(micro_batch: DataFrame) -> Iterator[int]:
-    """Compute a stateful micro-batch in full, give its row count, and cache it within a block.
+    """Compute a micro-batch in full, give its row count, and cache it within a block.
 
-    Each further use would otherwise load the state again, and a join could skip partitions whose
+    Each further use would otherwise read or load it again, and a join could skip partitions whose
     state then goes unsaved. Caching also tells Spark the batch's true size.
     """
     micro_batch.persist()

@@ -1,30 +1,36 @@
 """Sales and review tables that stay current as raw rows arrive.
 
 Each function takes a stream of raw rows, the silver dimensions that it needs as they stand, and
-the folder in which to keep its table and progress.
+the folder in which to keep its table and progress. ``days_per_part`` and ``buckets`` say how
+finely that folder is laid out, and must stay the same for it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proofbox.functions.columns import is_true
 from proofbox.functions.dates import utc_date
 from proofbox.functions.money import sum_or_zero
 from proofbox.functions.segments import value_segment
 from proofbox.models.marts import reputation_scorecard, review_totals
 from proofbox.models.silver import is_sale, silver_customer_reviews, silver_transactions
 from proofbox.models.star import gold_fact_sales
-from proofbox.operators.frames import fits_broadcast, reusable, union_all
+from proofbox.operators.frames import reusable, union_all
 from proofbox.sinks.incremental import AppendTable, UpsertTable
-from proofbox.streaming.dedupe import combine_locally, first_seen
+from proofbox.sinks.partitioned import (
+    PartitionedLog,
+    PartitionedState,
+    by_bucket,
+    by_days,
+    lay_out,
+    parts_of,
+)
 from proofbox.streaming.job import StreamJob, computed_once
 
+DAY = "transaction_date"
+CUSTOMER_BUCKETS = 256
 
-def _upserting(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    table = UpsertTable(totals.sparkSession, f"{folder}/table", keys)
-    return StreamJob(folder, totals, "update", table.write, table.read)
+# Ids mostly rise over time, so orders are stored by runs of 2**20 ids, dealt over so many parts.
+ORDER_RUN_BITS, ORDER_PARTS = 20, 4_096
 
 
 def stream_fact_sales(
@@ -41,40 +47,56 @@ def stream_fact_sales(
 
 
 def stream_franchise_revenue(
-    raw_sales: DataFrame, folder: str, remember: str | None = None
+    raw_sales: DataFrame, folder: str, days_per_part: int = 1
 ) -> StreamJob:
     """Keep each shop's daily takings. A resent line counts once; a late one corrects its day."""
-    keys = ["franchise_id", "transaction_date"]
+    spark, layout, keys = raw_sales.sparkSession, by_days(DAY, days_per_part), ["franchise_id", DAY]
+    lines = PartitionedLog(spark, f"{folder}/lines", layout)
+    table = PartitionedState(spark, f"{folder}/table", layout)
+    shares = {
+        "line_count": F.lit(1),
+        "units": F.col("quantity"),
+        "revenue": F.col("total_price"),
+        "mismatched_lines": F.col("has_price_mismatch").cast("int"),
+    }
+
+    def store_batch(sales: DataFrame, batch: int) -> None:
+        with computed_once(sales):
+            new_lines = lines.insert_absent(sales, sales.columns, batch)
+        changes = new_lines.withColumns(shares).select(*keys, *shares)
+        table.merge(changes, keys, [sum_or_zero(name).alias(name) for name in shares], batch)
+
     dated = silver_transactions(raw_sales).where(F.isnotnull("transaction_ts"))
-    lines = first_seen(dated, remember=remember)
-    takings = lines.groupBy(*keys).agg(
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("units"),
-        sum_or_zero("total_price").alias("revenue"),
-        F.count_if("has_price_mismatch").alias("mismatched_lines"),
-    )
-    return _upserting(takings, keys, folder)
+    return StreamJob(folder, dated, "append", store_batch, table.read)
 
 
 def stream_customer_ltv(
-    raw_sales: DataFrame, folder: str, remember: str | None = None
+    raw_sales: DataFrame, folder: str, buckets: int = CUSTOMER_BUCKETS
 ) -> StreamJob:
     """Keep each customer's purchase dates, exact number of orders, spend and value segment."""
-    sales = silver_transactions(raw_sales)
-    # A stream cannot count distinct values, so an order's first sighting is a row of its own.
-    new_orders = first_seen(sales.select("customer_id", "transaction_id"), remember=remember)
-    totals = (
-        union_all([sales.select("customer_id", "transaction_date", "total_price"), new_orders])
-        .groupBy("customer_id")
-        .agg(
-            F.min("transaction_date").alias("first_purchase_date"),
-            F.max("transaction_date").alias("last_purchase_date"),
-            F.count("transaction_id").alias("total_orders"),
-            F.sum("total_price").alias("lifetime_value"),
-        )
-        .withColumn("value_segment", value_segment("lifetime_value"))
-    )
-    return _upserting(totals, ["customer_id"], folder)
+    spark, order = raw_sales.sparkSession, ["customer_id", "transaction_id"]
+    id_run = F.pmod(F.shiftright("transaction_id", ORDER_RUN_BITS), ORDER_PARTS)
+    orders = PartitionedLog(spark, f"{folder}/orders", id_run)
+    table = PartitionedState(spark, f"{folder}/table", by_bucket("customer_id", buckets))
+    totals = [
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        sum_or_zero("total_orders").alias("total_orders"),
+        F.sum("lifetime_value").alias("lifetime_value"),
+        value_segment(F.sum("lifetime_value")).alias("value_segment"),
+    ]
+
+    def store_batch(sales: DataFrame, batch: int) -> None:
+        with computed_once(sales):
+            new_orders = orders.insert_absent(sales.select(*order), order, batch)
+            spending = sales.select("customer_id", DAY, DAY, "total_price").toDF(
+                "customer_id", "first_purchase_date", "last_purchase_date", "lifetime_value"
+            )
+            counts = new_orders.select("customer_id", F.lit(1).alias("total_orders"))
+            table.merge(union_all([spending, counts]), ["customer_id"], totals, batch)
+
+    lines = silver_transactions(raw_sales).select(*order, DAY, "total_price")
+    return StreamJob(folder, lines, "append", store_batch, table.read)
 
 
 def stream_review_sentiment(
@@ -93,12 +115,8 @@ def stream_review_sentiment(
 
 
 def _orphan_counts(sales: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    known = reusable(parents.select(key).distinct())
-    ids = sales.select("transaction_date", key)
-    counted = ids.withColumn("copies", F.lit(1)) if fits_broadcast(known) else combine_locally(ids)
-    return counted.join(known, key, "left_anti").select(
-        "transaction_date", F.col("copies").cast("bigint").alias(name)
-    )
+    counted = sales.groupBy(DAY, key).agg(F.count("*").alias(name))
+    return counted.join(parents.select(key), key, "left_anti").drop(key)
 
 
 def stream_quality_monitor(
@@ -106,30 +124,43 @@ def stream_quality_monitor(
     customers: DataFrame,
     franchises: DataFrame,
     folder: str,
-    remember: str | None = None,
+    days_per_part: int = 1,
+    buckets: int = CUSTOMER_BUCKETS,
 ) -> StreamJob:
     """Count, per sale date, the faults that would block the next daily build.
 
     Those are sales of unknown customers or shops, and surplus rows of one transaction id.
     """
-    day = "transaction_date"
-    sales = silver_transactions(raw_sales)
-    sightings = union_all(
-        [
-            raw_sales.select(utc_date("datetime").alias(day), is_true(is_sale()).alias("is_sale")),
-            _orphan_counts(sales, customers, "customer_id", "unknown_customer_rows"),
-            _orphan_counts(sales, franchises, "franchise_id", "unknown_franchise_rows"),
-            first_seen(sales.select(day, "transaction_id"), remember=remember),
-        ]
-    )
-    faults = {
-        "unknown_customer_rows": sum_or_zero("unknown_customer_rows"),
-        "unknown_franchise_rows": sum_or_zero("unknown_franchise_rows"),
-        "surplus_rows": F.count_if("is_sale") - F.count("transaction_id"),
-    }
-    report = sightings.groupBy(day).agg(
-        F.count("is_sale").alias("raw_rows"),
-        F.count_if(~F.col("is_sale")).alias("rejected_rows"),
-        *[count.alias(name) for name, count in faults.items()],
-    )
-    return _upserting(report.withColumn("would_block", F.greatest(*faults) > 0), [day], folder)
+    spark, layout = raw_sales.sparkSession, by_days(DAY, days_per_part)
+    ids = PartitionedLog(spark, f"{folder}/ids", layout)
+    table = PartitionedState(spark, f"{folder}/table", layout)
+    customer_ids = customers.select("customer_id")
+    known = lay_out(customer_ids, f"{folder}/customers", by_bucket("customer_id", buckets))
+    faults = ("unknown_customer_rows", "unknown_franchise_rows", "surplus_rows")
+    totals = [
+        *[sum_or_zero(name).alias(name) for name in ("raw_rows", "rejected_rows", *faults)],
+        (F.greatest(*map(sum_or_zero, faults)) > 0).alias("would_block"),
+    ]
+
+    def store_batch(raw: DataFrame, batch: int) -> None:
+        with computed_once(raw):
+            sales, sale_key = silver_transactions(raw), [DAY, "transaction_id"]
+            new_ids = ids.insert_absent(sales.select(*sale_key), sale_key, batch)
+            buyers = known.read(parts_of(sales, known.layout), schema=customer_ids.schema)
+            arrivals = raw.groupBy(utc_date("datetime").alias(DAY)).agg(
+                F.count("*").alias("raw_rows"),
+                (F.count("*") - F.count_if(is_sale())).alias("rejected_rows"),
+                F.count_if(is_sale()).alias("surplus_rows"),
+            )
+            changes = union_all(
+                [
+                    arrivals,
+                    new_ids.select(DAY, F.lit(-1).alias("surplus_rows")),
+                    _orphan_counts(sales, buyers, "customer_id", "unknown_customer_rows"),
+                    _orphan_counts(sales, franchises, "franchise_id", "unknown_franchise_rows"),
+                ]
+            )
+            with computed_once(changes):
+                table.merge(changes, [DAY], totals, batch)
+
+    return StreamJob(folder, raw_sales, "append", store_batch, table.read)

@@ -1,10 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -31,6 +34,28 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
 }
 
+# The dates that the SQL statements assume, by the name of the argument that takes them.
+SAMPLE_DATES = {
+    **dict.fromkeys(["as_of", "until", "month", "last_month"], date(2024, 6, 30)),
+    "first_month": date(2023, 1, 1),
+    "cutoff": date(2024, 3, 31),
+    "dev_as_of": date(2024, 7, 15),
+}
+
+
+def on_sample_dates(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A ready-made query with the dates of the sample tables in place of today."""
+    parameters = inspect.signature(query).parameters
+    dates = {name: day for name, day in SAMPLE_DATES.items() if name in parameters}
+    if "as_of" in dates and parameters["as_of"].annotation == datetime | None:
+        dates["as_of"] = at("2024-06-30 12:00")
+    return partial(query, **dates)
+
+
+def files_in(folder: os.PathLike | str) -> dict[Path, int]:
+    """Every file under a folder, with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
 
 def data_folder(scale: str) -> str:
     """The sample tables at one scale."""
@@ -118,8 +143,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def _run_sql(statement: str, location: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_COLUMNS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{location}/{name}.parquet'")
+        for path in Path(location).glob("*.parquet"):
+            if path.stem in statement:
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

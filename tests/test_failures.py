@@ -15,9 +15,10 @@ from proofbox.failures.dispatcher import Dispatcher
 from proofbox.failures.language_model import diagnose_with_language_model
 from proofbox.failures.triage import failure_impact, run_triage
 from proofbox.operators.frames import from_records
-from proofbox.sinks.incremental import AppendTable
+from proofbox.sinks.folders import COMPLETE_MARKER_OPTION
+from proofbox.sinks.partitioned import PartitionedLog, PartitionedState
 from tests.examples import envelope
-from tests.support import Stopped, at, raw_table, rows_of, stopping_at, write_tables
+from tests.support import Stopped, at, raw_table, rows_of, settings, stopping_at, write_tables
 
 A_TRY = {"dag_id": "d", "task_id": "t", "run_id": "r", "try_number": 1}
 IDS = '"dag_id": "d", "task_id": "t", "run_id": "r"'
@@ -58,6 +59,8 @@ def test_payloads_are_read_strictly(spark):
         f'{{{IDS}, "x": [1': INVALID,
         f"{{{IDS}}} more": INVALID,
         f"{{{IDS}}}]": INVALID,
+        f"{{{IDS}}},null] junk": INVALID,
+        f'{{{IDS}}},{{"_seal": ""}}]': INVALID,
         f"{{{IDS}}}, {{{IDS}}}": INVALID,
         f"[{{{IDS}}}]": INVALID,
         "": INVALID,
@@ -117,7 +120,7 @@ def test_a_claim_lives_48_hours_and_is_never_extended(spark, moment, alive):
 def test_the_dispatcher_launches_once_across_stops_and_overlaps(spark, tmp_path):
     dispatcher = Dispatcher(spark, str(tmp_path))
     envelopes = raw_table(spark, "envelopes", AROUND_MIDNIGHT)
-    with stopping_at(AppendTable, "write", "/launches"), pytest.raises(Stopped):
+    with stopping_at(PartitionedLog, "write", "/launches"), pytest.raises(Stopped):
         dispatcher.run(envelopes, end=at("2024-01-01 11:00"))
     dispatcher.run(envelopes, start=at("2024-01-01 11:00"))
 
@@ -130,6 +133,30 @@ def test_the_dispatcher_launches_once_across_stops_and_overlaps(spark, tmp_path)
     assert rows_of(dispatcher.rejects.read(), "event_id") == [(1,)]
 
 
+def test_a_reset_allows_one_more_launch_however_often_jobs_repeat(spark, tmp_path):
+    dispatcher, moment = Dispatcher(spark, str(tmp_path)), at("2024-01-03 10:00")
+    times = ["01 10:00", "02 10:00", "03 08:00", "03 09:00", "03 10:00", "03 11:00"]
+    arrivals = [envelope(number, f"2024-01-{time}") for number, time in enumerate(times)]
+    envelopes = raw_table(spark, "envelopes", arrivals)
+    keys = from_records(spark, [("d#t#2024-01-03",), ("absent",)], "attempt_key string")
+
+    with settings(spark, {COMPLETE_MARKER_OPTION: "false"}):
+        dispatcher.run(envelopes, end=moment)
+        with stopping_at(PartitionedState, "restate", "/ledger"), pytest.raises(Stopped):
+            dispatcher.release_claims(moment, keys)
+        for _ in range(2):
+            dispatcher.release_claims(moment, keys)
+            dispatcher.run(envelopes)
+    assert rows_of(dispatcher.launch_history(), "event_id", "launch_no", "claim_state") == [
+        (0, 1, "expired"),
+        (1, 1, "held"),
+        (2, 1, "reset"),
+        (4, 2, "held"),
+    ]
+    assert rows_of(dispatcher.ledger.read(), "event_id") == [(1,), (4,)]
+    assert rows_of(dispatcher.refusals.read(), "event_id") == [(3,), (5,)]
+
+
 def test_tails_agree_with_joining_and_splitting_every_short_log(spark, large_data):
     messages = ["", "a", "b\r", "\n", "c\r\nd"]
     streams = [each for size in range(1, 5) for each in itertools.product(messages, repeat=size)]

@@ -1,7 +1,7 @@
 """Streaming jobs across deliveries, with a restart before each and late or resent rows in them."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,14 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from proofbox.models.lineage import resolve
-from proofbox.session import ROCKSDB_STATE_SETTINGS
-from proofbox.sinks.incremental import AppendTable
+from proofbox.cli import STREAMS
+from proofbox.models.lineage import MODELS, resolve
 from proofbox.sources.readers import read_source_stream
 from proofbox.streaming import failures, sales
 from proofbox.streaming.dedupe import combine_locally
 from tests.examples import BLOCKED_TABLES, REVIEWS, SALES, as_sources, envelope, sale
-from tests.support import Stopped, arrow_table, at, raw_table, rows_of, settings
+from tests.support import Stopped, arrow_table, at, files_in, raw_table, rows_of, settings
 
 
 class Landing:
@@ -52,7 +51,7 @@ class Landing:
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    with settings(spark, ROCKSDB_STATE_SETTINGS | {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield Landing(spark, tmp_path)
 
 
@@ -87,15 +86,6 @@ def test_takings_ignore_resent_lines_and_take_in_late_ones(landing):
     ]
 
 
-@pytest.mark.parametrize(("remember", "line_count"), [("1 day", 2), ("1 millisecond", 3)])
-def test_a_resent_line_is_recognised_only_while_it_is_remembered(landing, remember, line_count):
-    line = sale(1, 1, 10, "2020-01-01", "Bun", 1, 5, 5)
-    for rows in ([line], [line | {"transactionid": 2}], [line]):
-        stream = landing.stream("sales_transactions", rows)
-        takings = landing.run(sales.stream_franchise_revenue, stream, remember=remember)
-    assert rows_of(takings, "line_count") == [(line_count,)]
-
-
 def test_an_order_counts_once_across_batches_and_a_crash(landing):
     line = sale(1, 1, 10, "2024-06-01", "Bun", 1, 40, 40)
     free = sale(1, 2, 10, None, "Bun", 1, 0, None)
@@ -166,7 +156,7 @@ def test_each_try_is_diagnosed_once_and_bad_envelopes_are_kept(spark, landing):
         (1, "primary", "compile_error"),
         (2, "none", "unknown"),
     ]
-    assert rows_of(AppendTable(spark, f"{landing.output}/rejects").read(), "event_id") == [(2,)]
+    assert rows_of(spark.read.parquet(f"{landing.output}/rejects"), "event_id") == [(2,)]
 
 
 def test_a_late_failure_unites_two_bursts(landing):
@@ -213,12 +203,52 @@ def test_failures_and_repairs_match_in_either_order(landing):
     ]
 
 
-@pytest.mark.parametrize(("remember", "incident_id"), [("1 day", 10), ("1 millisecond", None)])
-def test_a_storm_is_answered_only_while_it_is_remembered(landing, remember, incident_id):
-    storm = [envelope(number, "2024-01-01 10:10") for number in range(50)]
-    repair = {"dag_id": "d", "task_id": "t", "run_id": "r", "started_at": at("2024-01-01 10:11")}
+def test_a_storm_is_answered_by_a_late_repair_from_the_next_day(landing):
+    storm = [envelope(number, "2024-01-01 23:55") for number in range(50)]
+    repair = {"dag_id": "d", "task_id": "t", "run_id": "r", "started_at": at("2024-01-02 00:05")}
     unrelated = repair | {"incident_id": 9, "run_id": "other"}
     for envelopes, repairs in ((storm, [unrelated]), ([], [repair | {"incident_id": 10}])):
         streams = landing.stream("envelopes", envelopes), landing.stream("incidents", repairs)
-        matches = landing.run(failures.stream_failure_response, *streams, remember=remember)
-    assert rows_of(matches, "event_id", "incident_id") == [(n, incident_id) for n in range(50)]
+        matches = landing.run(failures.stream_failure_response, *streams)
+    assert rows_of(matches, "event_id", "incident_id") == [(n, 10) for n in range(50)]
+
+
+def day_of(number):
+    """A day's sale and failure, with a customer, a run and a range of ids of their own."""
+    day = f"{date(2024, 1, 1) + timedelta(days=number)} 12:00"
+    return {
+        "sales_transactions": [sale(number << 20, number, 10, day, "Bun", 1, 5, 5)],
+        "envelopes": [envelope(number, day, run_id=f"r{number}")],
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "earlier_batches"),
+    [
+        ("first_per_day", 30),
+        *[(name, 1) for name in ("franchise_revenue", "customer_ltv", "quality_monitor")],
+        *[(name, 1) for name in ("triage", "failure_bursts", "failure_response")],
+    ],
+)
+def test_a_batch_opens_no_file_of_other_parts(spark, landing, model, name, earlier_batches):
+    make_job, followed, standing = STREAMS[name]
+    tables = [model(each) if each in MODELS else raw_table(spark, each, []) for each in standing]
+
+    def land(number):
+        return [landing.stream(table, day_of(number).get(table)) for table in followed]
+
+    for number in range(earlier_batches):
+        streams = land(number)
+    landing.run(make_job, *streams, *tables)
+
+    # Every stored part is corrupted for the length of one batch, which would fail on opening any.
+    parts = {path: path.read_bytes() for path in files_in(landing.output) if "/part=" in str(path)}
+    for path in parts:
+        path.write_bytes(b"corrupted for this test")
+    spoilt = {path: time for path, time in files_in(landing.output).items() if path in parts}
+    job = make_job(*land(earlier_batches), *tables, landing.output)
+    job.catch_up()
+    assert spoilt and spoilt.items() <= files_in(landing.output).items()
+    for path, content in parts.items():
+        path.write_bytes(content)
+    assert job.read().count() == earlier_batches + 1
