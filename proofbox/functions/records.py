@@ -25,13 +25,17 @@ def with_json_fields(rows: DataFrame, text: str, fields: Sequence[str]) -> DataF
     so :func:`json_string` and :func:`json_int` can tell "1" from 1.
     """
     # Spark ignores whatever follows a complete value. Parsing the text as the first of two array
-    # elements exposes that, and text that is cut short.
-    pair = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
-    schema = f"array<struct<{', '.join(f'{name}: variant' for name in fields)}>>"
-    is_whole = (F.size("_pair") == 2) & F.get("_pair", 1).isNull()
+    # elements exposes that, and text that is cut short. The second holds the text's own hash,
+    # which the text cannot supply by closing the array early.
+    seal = F.md5(text)
+    pair = F.concat(F.lit("["), F.col(text), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    schema = f"array<struct<{', '.join(f'{name}: variant' for name in fields)}, _seal: string>>"
+    is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)["_seal"] == seal)
     # Filters cannot be pushed through a generator, so the text is parsed once, not once per use.
-    return rows.withColumn("_pair", F.from_json(pair, schema, STRICT_JSON)).select(
-        *rows.columns, F.inline_outer(F.when(is_whole, F.slice("_pair", 1, 1)))
+    return (
+        rows.withColumn("_pair", F.from_json(pair, schema, STRICT_JSON))
+        .select(*rows.columns, F.inline_outer(F.when(is_whole, F.slice("_pair", 1, 1))))
+        .drop("_seal")
     )
 
 

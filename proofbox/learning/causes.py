@@ -32,7 +32,7 @@ def _longest_fixed_part(template: str) -> Column:
 
 
 def cluster_unknown_failures(logs: DataFrame) -> DataFrame:
-    """One row per unexplained try among the rows of ``attach_logs``, with its cluster.
+    """One row per unexplained try among the pieces of ``whole_logs``, with its cluster.
 
     Lines are reduced to templates. A template tells of a cause to the degree that it turns up in
     unexplained logs rather than explained ones, and each log joins the cluster of its most telling
@@ -40,7 +40,7 @@ def cluster_unknown_failures(logs: DataFrame) -> DataFrame:
     set. ``suggested_marker`` is the template's longest fixed text, ready to become a rule.
     """
     notable = F.regexp_extract_all("log_text", F.lit(NOTABLE_LINE), 0)
-    mentions = materialize(
+    sightings = materialize(
         classify_failures(logs)
         .select(
             *TRY_KEY,
@@ -48,10 +48,13 @@ def cluster_unknown_failures(logs: DataFrame) -> DataFrame:
             F.explode_outer(notable).alias("line"),
         )
         .fillna(NO_TELLING_LINE, ["line"])
-        .groupBy(*TRY_KEY, "unexplained", _template("line").alias("cause"))
-        .agg(F.min("line").alias("evidence"))
+        .groupBy(*TRY_KEY, _template("line").alias("cause"))
+        .agg(F.min("line").alias("evidence"), F.bool_and("unexplained").alias("unexplained"))
     )
-    unexplained, everywhere = F.count_if("unexplained"), F.count("*")
+    verdicts = sightings.groupBy(*TRY_KEY).agg(F.bool_and("unexplained").alias("unexplained"))
+    mentions = lookup_join(sightings.drop("unexplained"), reusable(verdicts), TRY_KEY, "inner")
+    unexplained = F.count_if(F.col("unexplained") & (F.col("cause") != NO_TELLING_LINE))
+    everywhere = F.count("*")
     templates = mentions.groupBy("cause").agg(
         (unexplained * 2 > everywhere).alias("is_telling"),
         # The added 2 makes a template seen often outrank an equally pure one seen once.

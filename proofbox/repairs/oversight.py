@@ -59,21 +59,23 @@ def diagnosis_agreement(incidents: DataFrame, primary: DataFrame, archive: DataF
 def retry_budget(incidents: DataFrame) -> DataFrame:
     """Per fixable error type and number of validations: the repairs that got that far, and passed.
 
-    A ``pass_rate`` that is still high at the last validation argues for allowing more of them. A
-    number of validations at which no repair stopped has no row.
+    A ``pass_rate`` that is still high at the last validation argues for allowing more of them.
     """
     passed = is_true("validation_passed")
     validations = F.zeroifnull("retry_count").cast("bigint") + passed.cast("int")
-    this_many_or_more = Window.partitionBy("error_type").orderBy(F.desc("validations"))
+    most_first = Window.partitionBy("error_type").orderBy(F.desc("made"))
+    next_fewer = F.lead("made", 1, 0).over(most_first)
     return (
         incidents.where(is_fixable("error_type") & (validations > 0))
-        .groupBy("error_type", validations.alias("validations"))
-        .agg(F.count("*").alias("stopped"), F.count_if(passed).alias("passed_count"))
+        .groupBy("error_type", validations.alias("made"))
+        .agg(F.count("*").alias("stopped"), F.count_if(passed).alias("passed"))
+        .withColumns({"reached_count": F.sum("stopped").over(most_first), "after": next_fewer})
+        .withColumn("validations", F.explode(F.sequence(F.col("after") + 1, "made")))
         .select(
             "error_type",
             "validations",
-            F.sum("stopped").over(this_many_or_more).alias("reached_count"),
-            "passed_count",
+            "reached_count",
+            F.expr("if(validations = made, passed, 0)").alias("passed_count"),
         )
         .withColumn("pass_rate", F.col("passed_count") / F.col("reached_count"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofbox.failures.events import parse_failure_events, valid_failures
-from proofbox.repairs import chains, changes, descriptions, outcomes, oversight
+from proofbox.repairs import chains, changes, descriptions, outcomes, oversight, records
 from proofbox.sinks.folders import new_folder
 from proofbox.sources.readers import read_source, read_sources
 
@@ -38,6 +38,14 @@ def incident_audit(spark: SparkSession, location: str, output: str | None = None
     )
 
 
+def incident_record(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Replace the whole JSON record of every repair, from its failure to its outcome."""
+    tables = read_sources(spark, location, records.RECORD_SOURCES)
+    whole = records.incident_records(*tables.values())
+    folder = output or new_folder(spark, "audit")
+    return outcomes.write_audit_records(whole, folder, "incident_records")
+
+
 def outcomes_by_workflow(spark: SparkSession, location: str) -> DataFrame:
     """Count how each workflow's repairs ended, to see which ones keep needing a person."""
     audit = outcomes.audit_incidents(*_read_repairs(spark, location))

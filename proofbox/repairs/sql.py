@@ -1,6 +1,6 @@
 """What the repair reports return, stated in DuckDB SQL. Tests compare the two."""
 
-from proofbox.failures.sql import ADMIT_FIRST_PER_DAY_SQL, diagnoses_of, logs_of
+from proofbox.failures.sql import ADMIT_FIRST_PER_DAY_SQL, VALID_FAILURES_SQL, diagnoses_of, logs_of
 from proofbox.functions.sql import seconds, utc
 
 CHANGE_STATS_SQL = """
@@ -191,6 +191,38 @@ WITH repairs AS (
 SELECT error_type, validations, count(*) AS reached_count,
        count(*) FILTER (passed AND made = validations) AS passed_count,
        passed_count / reached_count AS pass_rate
-FROM (SELECT DISTINCT error_type, made AS validations FROM repairs WHERE made > 0)
-JOIN repairs USING (error_type) WHERE made >= validations GROUP BY error_type, validations
+FROM (SELECT *, unnest(range(1, made + 1)) AS validations FROM repairs)
+GROUP BY error_type, validations
+"""
+
+INCIDENT_RECORD_SQL = f"""
+WITH urls AS (
+    SELECT DISTINCT ON (dag_id, task_id, run_id, try_number) *
+    FROM ({VALID_FAILURES_SQL}) ORDER BY ts, event_id
+),
+sections AS (
+    SELECT *, regexp_extract(table_name, '^(silver|gold)_', 1) AS layer,
+           if(layer = '', '-- source table ' || table_name || ' (bronze) --',
+              '-- ref''d model ' || table_name || ' (' || layer || ') --') AS heading
+    FROM ({SCHEMA_CONTEXT_SQL})
+),
+contexts AS (
+    SELECT incident_id,
+           string_agg(heading || chr(10) || listing, repeat(chr(10), 2) ORDER BY table_name)
+               AS schema_context
+    FROM sections GROUP BY incident_id
+)
+SELECT incident_id, dag_id, task_id, run_id, try_number, coalesce(log_url, '') AS log_url,
+       log_source, incidents.error_type, ruled.error_type AS log_error_type, affected_model,
+       affected_column, schema_context, coalesce(paths, []) AS paths, retry_count,
+       previous_attempts, validation_passed, audit.risk_level,
+       if(audit.risk_level IS NULL, NULL, risk_reasons) AS risk_reasons, merged, retrigger_run_id,
+       retrigger_succeeded, final_status
+FROM incidents
+JOIN ({diagnoses_of(logs_of("FROM incidents"))}) ruled USING (dag_id, run_id, task_id, try_number)
+JOIN ({INCIDENT_AUDIT_SQL}) audit USING (incident_id, dag_id, task_id, run_id)
+JOIN ({SCORE_CHANGE_RISK_SQL}) scored USING (incident_id)
+LEFT JOIN urls USING (dag_id, run_id, task_id, try_number)
+LEFT JOIN ({CHANGE_STATS_SQL}) sized USING (incident_id)
+LEFT JOIN contexts USING (incident_id)
 """

@@ -1,9 +1,9 @@
 """Risk, outcomes and chains of repairs, on cases worked out by hand."""
 
 from proofbox.failures.events import parse_failure_events, valid_failures
-from proofbox.repairs import chains, changes, descriptions, outcomes, oversight
+from proofbox.repairs import chains, changes, descriptions, outcomes, oversight, queries
 from tests.examples import envelope
-from tests.support import at, raw_table, rows_of
+from tests.support import at, raw_table, rows_of, write_tables
 
 FIXED = {
     "error_type": "missing_column",
@@ -154,3 +154,37 @@ def test_pass_rates_count_every_repair_that_got_so_far(spark):
         ("missing_column", 2, 2, 1, 0.5),
         ("missing_column", 3, 1, 0, 0.0),
     ]
+
+
+def test_a_validation_that_always_fails_has_a_rate_of_zero(spark):
+    budget = oversight.retry_budget(numbered(spark, [FIXED | {"retry_count": 2}] * 3))
+    assert rows_of(budget, "validations", "reached_count", "pass_rate") == [
+        (1, 3, 0.0),
+        (2, 3, 0.0),
+        (3, 3, 1.0),
+    ]
+
+
+def test_a_record_is_whole_with_or_without_log_and_description(spark, tmp_path):
+    a_try = {"dag_id": "d", "task_id": "t", "run_id": "r", "try_number": 1}
+    column = {"incident_id": 1, "row_no": 1, "col_name": "id", "data_type": "int"}
+    tables = {
+        "incidents": [a_try | FIXED | {"incident_id": 1}, a_try | {"incident_id": 2, "run_id": ""}],
+        "envelopes": [envelope(n, "2024-01-01", log_url=f"u{n}") for n in (8, 7, 7)],
+        "primary_logs": [a_try | {"content": "UNRESOLVED_COLUMN with name `old`"}],
+        "described_columns": [column | {"table_name": name} for name in ("silver_a", "raw")],
+        "file_changes": [{"incident_id": 1, "added": "1", "removed": "1", "path": "models/a"}],
+    }
+    location = write_tables(tmp_path / "raw", tables)
+    queries.incident_record(spark, location, str(tmp_path))
+    records = queries.incident_record(spark, location, str(tmp_path))
+    context = "-- source table raw (bronze) --\nid: int\n\n"
+    context += "-- ref'd model silver_a (silver) --\nid: int"
+    assert rows_of(records, "incident_id", "log_url", "log_source", "log_error_type") == [
+        (1, "u7", "primary", "missing_column"),
+        (2, "", "none", "unknown"),
+    ]
+    assert rows_of(records, "schema_context", "paths", "risk_reasons", "final_status") == [
+        (context, ("models/a",), (), "fixed_and_verified"),
+        (None, (), None, "escalated_unfixable"),
+    ]
