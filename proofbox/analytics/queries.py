@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proofbox.analytics import customers, identity, sales, sketches
+from proofbox.functions.dates import today
 from proofbox.models.lineage import read_model, read_models
 from proofbox.models.queries import read_customer_ltv, read_franchise_sales
-from proofbox.period import PERIOD_END, PERIOD_START
 from proofbox.sinks.folders import new_folder, store
 
 
@@ -45,11 +46,14 @@ def customer_top_product(spark: SparkSession, location: str) -> DataFrame:
 def customer_status_migration(
     spark: SparkSession,
     location: str,
-    first_month: date = PERIOD_START,
-    last_month: date = PERIOD_END,
+    first_month: date | None = None,
+    last_month: date | None = None,
 ) -> DataFrame:
     """Count the customers who move between recency statuses at each month end."""
     transactions = _read_sales(spark, location)
+    last_month = last_month or today()
+    earliest = F.least(F.min("transaction_date"), F.lit(last_month))
+    first_month = first_month or transactions.agg(earliest).first()[0]
     return customers.customer_status_migration(transactions, first_month, last_month)
 
 
@@ -80,7 +84,7 @@ def approx_customer_reach(
 
 def approx_spend_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Estimate the spread of lifetime spend per country, to revisit the value limits."""
-    return sketches.spend_quantiles(read_customer_ltv(spark, location, PERIOD_END))
+    return sketches.spend_quantiles(read_customer_ltv(spark, location))
 
 
 def approx_heavy_keys(spark: SparkSession, location: str) -> DataFrame:

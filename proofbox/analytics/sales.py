@@ -35,13 +35,17 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     """Revenue, units, orders and customers by country, month and product, with every subtotal.
 
     ``rolled_up`` adds 4, 2 and 1 for a country, month and product that is totalled over, which
-    tells a subtotal from a real null.
+    tells a subtotal from a real null. The cube takes several passes, so its columns are stored.
     """
+    dimensions = ["franchise_country", "sales_month", "product"]
+    sums = {"revenue": "total_price", "units": "quantity"}
+    distinct_counts = {"total_orders": "transaction_id", "unique_customers": "customer_id"}
+    monthly = fact.withColumn("sales_month", month_of("transaction_date"))
     return cube_with_distinct_counts(
-        fact.withColumn("sales_month", month_of("transaction_date")),
-        ["franchise_country", "sales_month", "product"],
-        sums={"revenue": "total_price", "units": "quantity"},
-        distinct_counts={"total_orders": "transaction_id", "unique_customers": "customer_id"},
+        reusable(monthly.select(*dimensions, *sums.values(), *distinct_counts.values())),
+        dimensions,
+        sums,
+        distinct_counts,
         mostly_unique=["transaction_id"],
     )
 

@@ -21,7 +21,6 @@ from proofbox.models.sql import WITH_MODELS, WITH_SILVER
 from proofbox.operators.dedupe import dedupe_by_key, top_per_group
 from proofbox.operators.frames import reusable
 from proofbox.operators.ranking import share_of_total
-from proofbox.period import PERIOD_END
 from proofbox.sinks.warehouse import Warehouse
 from proofbox.sources.readers import read_source
 
@@ -117,7 +116,7 @@ FROM silver_customer_reviews GROUP BY ALL
 """
 
 
-def _customers_by(label: str, spark: SparkSession, location: str, as_of: date) -> DataFrame:
+def _customers_by(label: str, spark: SparkSession, location: str, as_of: date | None) -> DataFrame:
     return (
         read_customer_ltv(spark, location, as_of)
         .groupBy("customer_country", label)
@@ -133,14 +132,14 @@ def _customers_by_sql(label: str) -> str:
     """
 
 
-def customers_by_status(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
+def customers_by_status(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     """Show, per country, how many customers and how much value are active, at risk or churned."""
     return _customers_by("customer_status", spark, location, as_of)
 
 
 def customers_by_segment(spark: SparkSession, location: str) -> DataFrame:
     """Show, per country, how many customers and how much value each value segment holds."""
-    return _customers_by("value_segment", spark, location, PERIOD_END)
+    return _customers_by("value_segment", spark, location, None)
 
 
 CUSTOMERS_BY_STATUS_SQL = _customers_by_sql("customer_status")

@@ -6,14 +6,13 @@ the output folder.
 """
 
 import argparse
-import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from proofbox.failures import queries as failure_queries
 from proofbox.failures.breaker import first_per_day
@@ -24,17 +23,22 @@ from proofbox.failures.logs import attach_logs
 from proofbox.failures.triage import TRIAGE_SOURCES, run_triage
 from proofbox.functions.dates import in_period
 from proofbox.learning.text import predict_failure_classes
-from proofbox.models.lineage import LAYERS, MODELS, read_models, sources_of
-from proofbox.plans.backfill import backfill_fact_month, publish_fact_by_month
-from proofbox.plans.build import BuildFailedError, build_layers, open_for_sql
+from proofbox.models.lineage import FACT, GOLD, LAYERS, MODELS, read_models, sources_of
+from proofbox.operators.frames import from_records
+from proofbox.plans.backfill import backfill_fact_month
+from proofbox.plans.build import BuildFailedError, build_layers, open_for_sql, publish_models
+from proofbox.plans.healing import heal_build
 from proofbox.plans.ltv_merge import CustomerValueTable
 from proofbox.plans.quarantine import build_with_quarantine
+from proofbox.plans.renames import read_mapped_sources
 from proofbox.plans.scratch import validate_change
+from proofbox.quality.audits import layer_reconciliation
 from proofbox.repairs import queries as repair_queries
 from proofbox.reports import REPORTS
-from proofbox.session import ROCKSDB_STATE_SETTINGS, get_session
-from proofbox.sinks.folders import store
-from proofbox.sinks.warehouse import CI, PROD, TARGETS, Warehouse
+from proofbox.session import get_session
+from proofbox.sinks.folders import new_folder, store
+from proofbox.sinks.warehouse import CI, DEFAULT_CATALOG, PROD, TARGETS, Warehouse
+from proofbox.sources.profiling import profile_schemas
 from proofbox.sources.readers import (
     MissingColumnsError,
     read_source,
@@ -46,8 +50,7 @@ from proofbox.streaming import sales as live_sales
 
 logger = logging.getLogger(__name__)
 
-SHOWN_ROWS = 50
-FACT_INPUTS = MODELS["gold_fact_sales"].inputs
+SHOWN_ROWS, SHOWN_WIDTH = 50, 60
 DIMENSIONS = ("silver_customers", "silver_franchises")
 
 # Each streaming job, with the raw tables that it follows and the tables that stand still.
@@ -69,12 +72,28 @@ STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.output, args.target, args.base_schema)
+    return Warehouse(spark, args.output, args.target, args.base_schema, args.catalog)
+
+
+def _open(
+    spark: SparkSession, args: argparse.Namespace, models: Sequence[str] = tuple(MODELS)
+) -> tuple[dict[str, DataFrame], Warehouse]:
+    """The raw tables of some models, read through the warehouse's renames; and the warehouse."""
+    warehouse = _warehouse(spark, args)
+    return read_mapped_sources(args.location, warehouse, sources_of(models)), warehouse
+
+
+def _deliver(rows: DataFrame, folder: str | None, name: str, file_format: str) -> None:
+    """Store all rows under ``name`` in ``folder``, or without a folder show the first ones."""
+    if folder:
+        rows.write.mode("overwrite").format(file_format).save(f"{folder}/{name}")
+    else:
+        rows.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish and check silver, and only then replace and check gold."""
-    sources, warehouse = read_sources(spark, args.location), _warehouse(spark, args)
+    sources, warehouse = _open(spark, args)
     result = build_layers(sources, warehouse, args.layers, args.as_of)
     result.report().show(SHOWN_ROWS, truncate=False)
     result.raise_on_failure()
@@ -82,7 +101,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set aside the rows that block the build, and build gold from the rest."""
-    sources, warehouse = read_sources(spark, args.location), _warehouse(spark, args)
+    sources, warehouse = _open(spark, args)
     result = build_with_quarantine(sources, warehouse, args.as_of)
     result.model_report().show(SHOWN_ROWS, truncate=False)
     result.raise_on_failure()
@@ -95,19 +114,45 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     result.raise_on_failure()
 
 
+def heal(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the daily build; if columns were renamed upstream, map them, validate and rerun."""
+    healing = heal_build(args.location, _warehouse(spark, args), args.as_of)
+    logger.info("The build ended as %s", healing.final_status)
+    if healing.build is None:
+        raise BuildFailedError(healing.diagnosis)
+    healing.build.raise_on_failure()
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace one month of the fact table stored by month, or without --month all of it."""
-    sources = read_sources(spark, args.location, sources_of(FACT_INPUTS))
+    """Replace one month of the fact table, or without --month all of it."""
+    sources, warehouse = _open(spark, args, [FACT])
     if args.month:
-        backfill_fact_month(sources, _warehouse(spark, args), args.month)
+        backfill_fact_month(sources, warehouse, args.month)
     else:
-        publish_fact_by_month(sources, _warehouse(spark, args))
+        publish_models([MODELS[FACT]], sources, warehouse)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a SQL query on the silver views and the warehouse's tables."""
-    open_for_sql(read_sources(spark, args.location), _warehouse(spark, args))
-    spark.sql(args.query).show(SHOWN_ROWS, truncate=False)
+    """Run a SQL query on the silver views and the warehouse's tables."""
+    open_for_sql(*_open(spark, args))
+    _deliver(spark.sql(args.query), args.results, "query", args.format)
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Trace rows and revenue from the raw sales to the stored fact and monthly mart."""
+    sources, warehouse = _open(spark, args, ["silver_transactions"])
+    stored = [warehouse.table(name, GOLD) for name in (FACT, "gold_franchise_performance")]
+    traced = layer_reconciliation(sources["sales_transactions"], *stored).orderBy("is_balanced")
+    _deliver(traced, args.results, "reconciliation", args.format)
+
+
+def profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe, count and preview every table and view of some schemas."""
+    sources, warehouse = _open(spark, args)
+    open_for_sql(sources, warehouse)
+    previews = f"{args.results}/previews" if args.results else new_folder(spark, "previews")
+    described = profile_schemas(warehouse, args.schemas, previews)
+    _deliver(described, args.results, "profile", args.format)
 
 
 def merge_ltv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +174,12 @@ def dispatch(spark: SparkSession, args: argparse.Namespace) -> None:
     Dispatcher(spark, args.output).run(envelopes, args.start, args.end)
 
 
+def release_claims(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Purge expired claims, and reset others so that their tasks get another repair."""
+    keys = from_records(spark, [(key,) for key in args.reset], "attempt_key string")
+    Dispatcher(spark, args.ledger).release_claims(args.at or datetime.now(UTC), keys)
+
+
 def triage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Diagnose admitted failures, and replace the repair and escalation queues."""
     run_triage(spark, args.location, args.output, args.start, args.end)
@@ -149,15 +200,15 @@ def diagnose(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the JSON audit records of all repairs."""
-    repair_queries.incident_audit(spark, args.location, args.output)
+    write = repair_queries.incident_record if args.whole else repair_queries.incident_audit
+    write(spark, args.location, args.output)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table up to date with the files that land in the raw tables' folders."""
     make_job, followed, standing = STREAMS[args.name]
     streams = [read_source_stream(spark, t, f"{args.location}/{t}.parquet") for t in followed]
-    options = {"remember": args.remember} if args.remember else {}
-    job = make_job(*streams, *read_models(spark, args.location, *standing), args.output, **options)
+    job = make_job(*streams, *read_models(spark, args.location, *standing), args.output)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -168,10 +219,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a report, or store all of it."""
     artifacts = args.output and f"{args.output}/{args.name}_artifacts"
     rows = REPORTS[args.name].run(spark, args.location, args.dates, artifacts)
-    if args.output:
-        rows.write.mode("overwrite").format(args.format).save(f"{args.output}/{args.name}")
-    else:
-        rows.show(SHOWN_ROWS)
+    _deliver(rows, args.output, args.name, args.format)
 
 
 def _month(text: str) -> date:
@@ -198,10 +246,17 @@ def _parser() -> argparse.ArgumentParser:
         sub = command(job, "root folder of the warehouse")
         sub.add_argument("--target", choices=targets, default=PROD if PROD in targets else CI)
         sub.add_argument("--base-schema", help="what the scratch schemas' names begin with")
+        sub.add_argument("--catalog", default=DEFAULT_CATALOG, help="a set of schemas kept apart")
         if dated:
             sub.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
         return sub
 
+    def reading_command(job: Callable):
+        sub = warehouse_command(job, dated=False)
+        sub.add_argument("--output", dest="results", help="folder in which to store all rows")
+        sub.add_argument("--format", default="parquet", help="any format that Spark writes")
+        return sub
+
     def daily_command(job: Callable, output: str):
         sub = command(job, output)
         sub.add_argument("--start", type=date.fromisoformat, help="first UTC day; default: all")
@@ -212,7 +267,10 @@ def _parser() -> argparse.ArgumentParser:
     warehouse_command(quarantine)
     warehouse_command(validate, [CI]).add_argument("--model", choices=MODELS, help="default: all")
     warehouse_command(backfill, dated=False).add_argument("--month", type=_month, help="yyyy-mm")
-    warehouse_command(sql, dated=False).add_argument("query", help="a Spark SQL query")
+    warehouse_command(heal)
+    reading_command(sql).add_argument("query", help="a Spark SQL query")
+    reading_command(reconcile)
+    reading_command(profile).add_argument("schemas", nargs="+", help="names of schemas")
 
     sub = command(merge_ltv, "folder of the table")
     sub.add_argument("--load-id", required=True, help="a load with a known id is skipped")
@@ -222,6 +280,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(dispatch, "folder of the ledger, launches, refusals and rejects")
     sub.add_argument("--start", type=datetime.fromisoformat, help="first arrival time, in UTC")
     sub.add_argument("--end", type=datetime.fromisoformat, help="arrival time to stop before")
+    sub = commands.add_parser("release-claims", help=release_claims.__doc__)
+    sub.set_defaults(job=release_claims)
+    sub.add_argument("ledger", help="the folder that dispatch keeps")
+    sub.add_argument("--at", type=datetime.fromisoformat, help="the moment, in UTC; default: now")
+    sub.add_argument("--reset", nargs="+", default=[], metavar="DAG#TASK#DAY", help="keys to reset")
     daily_command(triage, "folder to hold the two queues")
     sub = daily_command(diagnose, "folder to hold the diagnoses")
     reader = sub.add_mutually_exclusive_group(required=True)
@@ -229,29 +292,25 @@ def _parser() -> argparse.ArgumentParser:
         "--completer", type=pkgutil.resolve_name, help="module:function that answers prompts"
     )
     reader.add_argument("--classifier", help="folder in which learn_failure_classes left its model")
-    command(audit, "folder to hold the audit_records")
+    sub = command(audit, "folder to hold the records")
+    sub.add_argument("--whole", action="store_true", help="add diagnosis, schemas seen and paths")
     sub = command(stream, "folder of the table and the job's progress", list(STREAMS))
     sub.add_argument(
         "--every", help='keep running, with a batch this often ("1 minute"); default: catch up once'
     )
-    sub.add_argument("--remember", help='how long to keep keys ("30 days"); default: for ever')
 
     purposes = "\n".join(f"  {name}: {each.description}" for name, each in REPORTS.items())
     plain = argparse.RawDescriptionHelpFormatter
     sub = command(report, None, list(REPORTS), epilog=purposes, formatter_class=plain)
     sub.add_argument("--output", help="folder in which to store the report under its name")
     sub.add_argument("--format", default="parquet", help="any format that Spark writes")
-    sub.add_argument("--dates", nargs="+", default=[], metavar="NAME=DATE", help="as listed below")
+    sub.add_argument("--dates", nargs="+", default=[], metavar="NAME=DATE", help="default: today")
     return parser
 
 
 def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job is stream and args.remember:
-        make_job, _, _ = STREAMS[args.name]
-        if "remember" not in inspect.signature(make_job).parameters:
-            parser.error(f"stream {args.name} does not take --remember")
     if args.job is report:
         try:
             args.dates = REPORTS[args.name].parse_dates(args.dates)
@@ -274,16 +333,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _arguments(argv)
     logging.basicConfig(format="[%(asctime)s] %(levelname)s - %(message)s")
     logging.getLogger("proofbox").setLevel(logging.INFO)
-    spark = spark or get_session(settings=ROCKSDB_STATE_SETTINGS if args.job is stream else None)
+    spark = spark or get_session()
     try:
         args.job(spark, args)
-    except BuildFailedError:
-        logger.error("A blocking data check failed")
+    except BuildFailedError as error:
+        logger.error("The build is blocked: %s", error)
         return 1
     except MissingColumnsError as error:
         _log_missing_columns(error)
         return 2
-    except AnalysisException as error:
+    except (AnalysisException, FileNotFoundError) as error:
         logger.error("%s", error)
         return 2
     except Exception:

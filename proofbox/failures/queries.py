@@ -1,12 +1,12 @@
 """Ready-made jobs and reports over the failure tables at a location."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proofbox.failures import breaker, diagnosis, events, logs, reliability, triage
 from proofbox.failures.triage import TRIAGE_SOURCES
-from proofbox.period import PERIOD_END, PERIOD_END_NOON
+from proofbox.functions.dates import today
 from proofbox.sinks.folders import new_folder, store
 from proofbox.sources.readers import read_source, read_sources
 
@@ -43,11 +43,9 @@ def admit_first_per_day(spark: SparkSession, location: str) -> DataFrame:
     return breaker.admit_first_per_day(_read_failures(spark, location))
 
 
-def claim_ledger(
-    spark: SparkSession, location: str, as_of: datetime = PERIOD_END_NOON
-) -> DataFrame:
+def claim_ledger(spark: SparkSession, location: str, as_of: datetime | None = None) -> DataFrame:
     """Show the circuit-breaker claims that are alive at a moment."""
-    return breaker.claim_ledger(_read_failures(spark, location), as_of)
+    return breaker.claim_ledger(_read_failures(spark, location), as_of or datetime.now(UTC))
 
 
 def breaker_daily_report(spark: SparkSession, location: str) -> DataFrame:
@@ -110,6 +108,7 @@ def time_to_recovery(spark: SparkSession, location: str) -> DataFrame:
     return reliability.time_to_recovery(attempts, incidents)
 
 
-def workflow_freshness(spark: SparkSession, location: str, until: date = PERIOD_END) -> DataFrame:
+def workflow_freshness(spark: SparkSession, location: str, until: date | None = None) -> DataFrame:
     """Show for every day how long ago each workflow last ran through, and so how stale it is."""
-    return reliability.workflow_freshness(read_source(spark, "task_attempts", location), until)
+    attempts = read_source(spark, "task_attempts", location)
+    return reliability.workflow_freshness(attempts, until or today())

@@ -18,6 +18,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def today() -> date:
+    """The current UTC date."""
+    return datetime.now(UTC).date()
+
+
 def next_month(day: date) -> date:
     """The first day of the month after ``day``'s."""
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)

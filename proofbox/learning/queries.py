@@ -7,18 +7,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofbox.failures.queries import attach_logs
+from proofbox.failures.events import parse_failure_events, valid_failures
+from proofbox.failures.logs import whole_logs
+from proofbox.failures.triage import TRIAGE_SOURCES
+from proofbox.functions.dates import today
 from proofbox.functions.segments import AT_RISK_DAYS
 from proofbox.learning import causes, churn, forecast, segments, text
 from proofbox.models.lineage import read_model
 from proofbox.models.queries import read_customer_ltv
-from proofbox.period import PERIOD_END
 from proofbox.sinks.folders import new_folder
 from proofbox.sources.readers import read_sources
 
 CHURN_HORIZON = timedelta(days=AT_RISK_DAYS)
-# The latest cut-off whose outcomes are all known when the reporting period's last day begins.
-CHURN_CUTOFF = PERIOD_END - timedelta(days=1) - CHURN_HORIZON
 
 
 def learn_failure_classes(
@@ -38,16 +38,18 @@ def learn_review_sentiment(
 
 
 def learn_customer_churn(
-    spark: SparkSession, location: str, output: str | None = None, cutoff: date = CHURN_CUTOFF
+    spark: SparkSession, location: str, output: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """Predict who buys nothing in the 90 days after a cut-off, trained on the 90 days before."""
     sales = read_model(spark, location, "silver_transactions")
     folder = output or new_folder(spark, "churn")
+    # By default, the latest cut-off whose outcomes are all known.
+    cutoff = cutoff or today() - timedelta(days=1) - CHURN_HORIZON
     return churn.learn_customer_churn(sales, cutoff - CHURN_HORIZON, cutoff, folder)
 
 
 def learn_customer_segments(
-    spark: SparkSession, location: str, output: str | None = None, as_of: date = PERIOD_END
+    spark: SparkSession, location: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Find five customer segments from recency, frequency and spend."""
     customers = read_customer_ltv(spark, location, as_of)
@@ -55,14 +57,16 @@ def learn_customer_segments(
 
 
 def forecast_franchise_revenue(
-    spark: SparkSession, location: str, output: str | None = None, month: date = PERIOD_END
+    spark: SparkSession, location: str, output: str | None = None, month: date | None = None
 ) -> DataFrame:
     """Forecast every shop's revenue for a month, and set it beside what happened."""
     sales = read_model(spark, location, "silver_transactions")
     folder = output or new_folder(spark, "forecast")
-    return forecast.forecast_franchise_revenue(sales, month, folder)
+    return forecast.forecast_franchise_revenue(sales, month or today(), folder)
 
 
 def cluster_unknown_failures(spark: SparkSession, location: str) -> DataFrame:
     """Group the failed tries that no rule explains by likely cause, and suggest new rules."""
-    return causes.cluster_unknown_failures(attach_logs(spark, location))
+    envelopes, primary, archive = read_sources(spark, location, TRIAGE_SOURCES).values()
+    failures = valid_failures(parse_failure_events(envelopes))
+    return causes.cluster_unknown_failures(whole_logs(failures, primary, archive))

@@ -6,45 +6,52 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proofbox.functions.dates import month_of
 from proofbox.models import marts, silver, star
 from proofbox.sinks.warehouse import Warehouse
 from proofbox.sources.readers import read_sources
 
 LAYERS = SILVER, GOLD = ("silver", "gold")
 
+# The fact table, and the extra column by which it is stored.
+FACT = "gold_fact_sales"
+MONTH_COLUMN = "sales_month"
+
 
 @dataclass(frozen=True)
 class Model:
     """A function of DataFrames, with the names of the raw tables or models to pass to it.
 
-    ``options`` names those arguments of :meth:`build` that the function takes too.
+    The function of a model that ``is_dated`` also takes ``as_of``.
     """
 
     layer: str
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    options: tuple[str, ...] = ()
+    is_dated: bool = False
 
     @property
     def name(self) -> str:
         """The name it is published under."""
         return self.function.__name__
 
-    def build(
-        self,
-        tables: Mapping[str, DataFrame],
-        as_of: date | None = None,
-        ids_are_unique: bool = False,
-    ) -> DataFrame:
+    def build(self, tables: Mapping[str, DataFrame], as_of: date | None = None) -> DataFrame:
         """The model's rows. Upstream models that ``tables`` lacks are derived on the way."""
         inputs = [resolve(name, tables, as_of) for name in self.inputs]
-        offered = {"as_of": as_of, "ids_are_unique": ids_are_unique}
-        return self.function(*inputs, **{option: offered[option] for option in self.options})
+        return self.function(*inputs, as_of=as_of) if self.is_dated else self.function(*inputs)
 
     def publish(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Publish silver as a view and gold as a table, and return what was published."""
-        publish = warehouse.publish_view if self.layer == SILVER else warehouse.publish_table
-        return publish(rows, self.name, self.layer)
+        """Publish silver as a view and gold as a table, and return what was published.
+
+        The fact is stored by UTC month, undated sales together. Its rows are not shuffled by month
+        first, so a busy month is written by many tasks.
+        """
+        if self.layer == SILVER:
+            return warehouse.publish_view(rows, self.name, SILVER)
+        if self.name != FACT:
+            return warehouse.publish_table(rows, self.name, GOLD)
+        monthly = rows.withColumn(MONTH_COLUMN, month_of("transaction_date"))
+        return warehouse.publish_table(monthly, FACT, GOLD, MONTH_COLUMN).drop(MONTH_COLUMN)
 
 
 SILVER_MODELS = (
@@ -64,9 +71,9 @@ MODELS_ON_SILVER = (
     Model(GOLD, marts.gold_review_sentiment, ("silver_customer_reviews", "silver_franchises")),
 )
 MODELS_ON_FACT = (
-    Model(GOLD, marts.gold_franchise_performance, ("gold_fact_sales",), ("ids_are_unique",)),
-    Model(GOLD, marts.gold_customer_ltv, ("gold_fact_sales",), ("as_of", "ids_are_unique")),
-    Model(GOLD, marts.gold_product_performance, ("gold_fact_sales",), ("ids_are_unique",)),
+    Model(GOLD, marts.gold_franchise_performance, (FACT,)),
+    Model(GOLD, marts.gold_customer_ltv, (FACT,), is_dated=True),
+    Model(GOLD, marts.gold_product_performance, (FACT,)),
 )
 
 # Models of one stage read only earlier stages, so they can be built side by side.

@@ -1,20 +1,17 @@
 """The gold marts: scorecards per shop and month, customer, product and shop reputation.
 
 Sale lines are aggregated before anything is ranked or joined, so a dominant shop, customer or
-product costs no more than any other.
-
-An *order* is a distinct transaction id, and counting those shuffles a row per sale. A caller that
-has proved that no id repeats in the fact passes ``ids_are_unique``, and lines are counted instead.
+product costs no more than any other. An *order* is a distinct transaction id.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofbox.functions.columns import best_by
-from proofbox.functions.dates import month_of, utc_midnight
+from proofbox.functions.dates import month_of, today, utc_midnight
 from proofbox.functions.money import rounded_ratio
 from proofbox.functions.ratings import SENTIMENTS, mean_rating, rating_tenths, reputation_tier
 from proofbox.functions.segments import recency_status, value_segment
@@ -31,9 +28,8 @@ from proofbox.operators.ranking import rank_within, share_of_total
 SENTIMENT_COUNTS = {f"{sentiment.lower()}_reviews": sentiment for sentiment in SENTIMENTS}
 
 
-def _total_orders(ids_are_unique: bool) -> Column:
-    orders = F.count("*") if ids_are_unique else F.count_distinct("transaction_id")
-    return orders.alias("total_orders")
+def _total_orders() -> Column:
+    return F.count_distinct("transaction_id").alias("total_orders")
 
 
 def _with_sales_month(fact: DataFrame) -> DataFrame:
@@ -65,13 +61,13 @@ def franchise_month_takings(transactions: DataFrame, franchises: DataFrame) -> D
     return _listing_takings(with_franchise(by_shop_id, franchises))
 
 
-def _monthly_scorecard(takings: DataFrame, sales: DataFrame, ids_are_unique: bool) -> DataFrame:
+def _monthly_scorecard(takings: DataFrame, sales: DataFrame) -> DataFrame:
     shop_month = ["franchise_id", "sales_month"]
     # A shop has the same sales under each of its listings, so all listings share their distinct
     # counts, and the shop's texts can stay out of the largest shuffle.
     customers = F.count_distinct("customer_id").alias("unique_customers")
     months = _with_sales_month(sales).groupBy(*shop_month)
-    counts = months.agg(_total_orders(ids_are_unique), customers)
+    counts = months.agg(_total_orders(), customers)
     scorecard = null_safe_join(takings, counts, shop_month).select(
         *FRANCHISE_COLUMNS,
         "sales_month",
@@ -87,37 +83,35 @@ def _monthly_scorecard(takings: DataFrame, sales: DataFrame, ids_are_unique: boo
     )
 
 
-def gold_franchise_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
+def gold_franchise_performance(fact: DataFrame) -> DataFrame:
     """Each shop's monthly totals, its product with the most revenue, and its rank that month.
 
     Undated sales form a month of their own, which has no top product. Orders and customers are
     counted per shop id, so each month of ``fact`` must come from one version of the shop list.
     """
     takings = _listing_takings(_product_takings(fact, FRANCHISE_COLUMNS))
-    return _monthly_scorecard(takings, fact, ids_are_unique)
+    return _monthly_scorecard(takings, fact)
 
 
 def franchise_performance_from_silver(transactions: DataFrame, franchises: DataFrame) -> DataFrame:
     """The rows of :func:`gold_franchise_performance` when no fact table is stored."""
     takings = franchise_month_takings(transactions, franchises)
-    return _monthly_scorecard(takings, transactions, ids_are_unique=False)
+    return _monthly_scorecard(takings, transactions)
 
 
-def customer_totals(
-    sales: DataFrame, keys: Sequence[str] = ("customer_id",), ids_are_unique: bool = False
-) -> DataFrame:
+def customer_totals(sales: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """First and last purchase, orders and spend per customer."""
     return sales.groupBy(*keys).agg(
         F.min("transaction_date").alias("first_purchase_date"),
         F.max("transaction_date").alias("last_purchase_date"),
-        _total_orders(ids_are_unique),
+        _total_orders(),
         F.sum("total_price").alias("lifetime_value"),
     )
 
 
 def rate_customers(totals: DataFrame, as_of: date | None = None) -> DataFrame:
     """Turn named customers' totals into the lifetime-value mart as of a date, by default today."""
-    idle_days = F.datediff(F.lit(as_of or datetime.now(UTC).date()), "last_purchase_date")
+    idle_days = F.datediff(F.lit(as_of or today()), "last_purchase_date")
     return totals.select(
         *CUSTOMER_COLUMNS,
         "first_purchase_date",
@@ -131,11 +125,9 @@ def rate_customers(totals: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
-def gold_customer_ltv(
-    fact: DataFrame, as_of: date | None = None, ids_are_unique: bool = False
-) -> DataFrame:
+def gold_customer_ltv(fact: DataFrame, as_of: date | None = None) -> DataFrame:
     """Lifetime value, recency status and value segment of every buying customer."""
-    return rate_customers(customer_totals(fact, CUSTOMER_COLUMNS, ids_are_unique), as_of)
+    return rate_customers(customer_totals(fact, CUSTOMER_COLUMNS), as_of)
 
 
 def customer_ltv_from_silver(
@@ -149,18 +141,30 @@ def customer_ltv_from_silver(
     return rate_customers(totals.join(customer_attributes(customers), "customer_id", "left"), as_of)
 
 
-def gold_product_performance(fact: DataFrame, ids_are_unique: bool = False) -> DataFrame:
+def gold_product_performance(fact: DataFrame) -> DataFrame:
     """Chain-wide sales, reach, revenue share and rank of every product, best first.
 
     The mean price is taken over lines, not weighted by quantity.
     """
-    products = fact.groupBy("product").agg(
-        _total_orders(ids_are_unique),
-        F.sum("quantity").alias("total_units_sold"),
-        F.sum("total_price").alias("total_revenue"),
-        rounded_ratio(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"),
-        F.count_distinct("franchise_id").alias("franchises_selling"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    # Totalling per shop first leaves only the two id counts to multiply the sale lines.
+    takings = (
+        fact.groupBy("product", "franchise_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("quantity", "total_price", "unit_price")],
+            F.count("unit_price").alias("priced_lines"),
+        )
+        .groupBy("product")
+        .agg(
+            F.sum("quantity").alias("total_units_sold"),
+            F.sum("total_price").alias("total_revenue"),
+            rounded_ratio(F.sum("unit_price"), F.sum("priced_lines")).alias("avg_unit_price"),
+            F.count("franchise_id").alias("franchises_selling"),
+        )
+    )
+    customers = F.count_distinct("customer_id").alias("unique_customers")
+    counts = fact.groupBy("product").agg(_total_orders(), customers)
+    products = null_safe_join(takings, counts, ["product"]).select(
+        "product", "total_orders", *takings.columns[1:], "unique_customers"
     )
     shares = share_of_total(reusable(products), "total_revenue", "pct_of_total_revenue")
     return rank_within(shares, [], "total_revenue", "revenue_rank").orderBy("revenue_rank")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from proofbox.models import marts
 from proofbox.models.lineage import MODELS, read_model, read_models
 from proofbox.models.star import with_franchise
-from proofbox.period import PERIOD_END
 from proofbox.sinks.warehouse import Warehouse
 
 
@@ -27,7 +26,7 @@ def read_franchise_sales(spark: SparkSession, location: str) -> DataFrame:
     return with_franchise(*read_models(spark, location, "silver_transactions", "silver_franchises"))
 
 
-def read_customer_ltv(spark: SparkSession, location: str, as_of: date | None) -> DataFrame:
+def read_customer_ltv(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     """The lifetime-value mart's rows, without storing it or the fact table."""
     inputs = read_models(spark, location, *MODELS["gold_fact_sales"].inputs)
     return marts.customer_ltv_from_silver(*inputs, as_of)
@@ -125,7 +124,7 @@ def gold_customer_ltv(
     spark: SparkSession,
     location: str,
     warehouse: Warehouse | None = None,
-    as_of: date | None = PERIOD_END,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """Replace the lifetime-value table of buying customers. ``as_of=None`` means today."""
+    """Replace the lifetime-value table of buying customers, as of a date or else today."""
     return _publish("gold_customer_ltv", read_customer_ltv(spark, location, as_of), warehouse)

@@ -1,38 +1,25 @@
-"""A fact table stored by month, so that late sales cost the rewrite of one month only."""
+"""Taking late sales into the fact table, at the cost of rewriting one month only."""
 
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from proofbox.functions.dates import in_period, month_of, next_month
-from proofbox.models.lineage import GOLD, resolve
+from proofbox.functions.dates import in_period, next_month
+from proofbox.models.lineage import FACT, GOLD, MONTH_COLUMN, resolve
 from proofbox.sinks.warehouse import Warehouse
 
-MONTHLY_FACT_TABLE = "gold_fact_sales_by_month"
-MONTH_COLUMN = "sales_month"
-
-
-def publish_fact_by_month(sources: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Replace the whole table, partitioned by UTC month; undated sales share one partition.
-
-    Rows are not shuffled by month first, so a busy month is written by many tasks.
-    """
-    fact = resolve("gold_fact_sales", sources)
-    monthly = fact.withColumn(MONTH_COLUMN, month_of("transaction_date"))
-    return warehouse.publish_table(monthly, MONTHLY_FACT_TABLE, GOLD, partition_by=MONTH_COLUMN)
-
 
 def backfill_fact_month(
     sources: Mapping[str, DataFrame], warehouse: Warehouse, month: date
 ) -> DataFrame:
-    """Rebuild the month that holds the given date, and return the whole table as read back.
+    """Rebuild the month that holds the given date, and return the whole fact as read back.
 
     Only that month's raw sales are scanned and only its files replaced, so repeating a backfill,
-    finished or not, doubles nothing.
+    finished or not, doubles nothing. The marts follow at the next build.
     """
     start = month.replace(day=1)
     sales = sources["sales_transactions"].where(in_period("datetime", start, next_month(start)))
-    fact = resolve("gold_fact_sales", {**sources, "sales_transactions": sales})
-    warehouse.publish_partition(fact, MONTHLY_FACT_TABLE, GOLD, f"{MONTH_COLUMN}={start}")
-    return warehouse.table(MONTHLY_FACT_TABLE, GOLD)
+    fact = resolve(FACT, {**sources, "sales_transactions": sales})
+    warehouse.publish_partition(fact, FACT, GOLD, MONTH_COLUMN, start)
+    return warehouse.table(FACT, GOLD)

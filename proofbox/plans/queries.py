@@ -1,34 +1,44 @@
 """Run a build on the raw tables at a location, and return its report.
 
-These build in a new warehouse inside the cluster's shared folder and return a report whether or
-not the checks pass. Scheduled builds use the command line, which takes the warehouse and turns a
-failed check into an exit code.
+These build in a disposable warehouse, which never replaces a real table, and return a report
+whether or not the checks pass. Dates default to today. Scheduled builds use the command line,
+which takes the warehouse and turns a failed check into an exit code.
 """
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from proofbox.models.lineage import GOLD, MODELS, SILVER, read_models
+from proofbox.functions.money import sum_or_zero
+from proofbox.models.lineage import FACT, GOLD, MODELS, SILVER, SILVER_MODELS, read_models
 from proofbox.models.marts import customer_ltv_from_silver
-from proofbox.period import PERIOD_END
+from proofbox.operators.frames import union_all
 from proofbox.plans import quarantine
-from proofbox.plans.build import build_layers
+from proofbox.plans.build import build_layers, publish_gold, publish_models
 from proofbox.plans.candidate import diff_customer_ltv
 from proofbox.plans.scratch import validate_change
 from proofbox.quality.audits import dedupe_transactions
 from proofbox.session import in_parallel
-from proofbox.sinks.warehouse import CI, Warehouse
+from proofbox.sinks.folders import new_folder
+from proofbox.sinks.warehouse import CI, DEV, Warehouse
+from proofbox.sources import profiling
 from proofbox.sources.readers import read_sources
+from proofbox.sources.schemas import SOURCE_COLUMNS
 
+BRONZE = "bronze"
 
-def build_daily_gated(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
+
+def build_daily_gated(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     """Run the daily build, in which gold waits for the silver checks, and report all 36 checks."""
     return build_layers(read_sources(spark, location), Warehouse.fresh(spark), as_of=as_of).report()
 
 
-def rehearse_daily_build(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
+def rehearse_daily_build(
+    spark: SparkSession, location: str, as_of: date | None = None
+) -> DataFrame:
     """Run the daily build in scratch schemas, to learn whether the next real one will pass."""
     scratch = Warehouse.fresh(spark, CI)
     return build_layers(read_sources(spark, location), scratch, as_of=as_of).report()
@@ -40,41 +50,95 @@ def build_silver_layer(spark: SparkSession, location: str) -> DataFrame:
     return built.report().drop("layer")
 
 
-def build_gold_layer(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
+def build_gold_layer(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     """Replace the eight gold tables, whatever silver's state, and report their 20 checks."""
     built = build_layers(read_sources(spark, location), Warehouse.fresh(spark), [GOLD], as_of)
     return built.report().drop("layer")
 
 
-def build_scratch_full(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
+def build_scratch_full(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     """Trial-build all thirteen models in scratch schemas, and report on each."""
     return validate_change(location, Warehouse.fresh(spark, CI), as_of=as_of).model_report()
 
 
 def build_scratch_downstream(
-    spark: SparkSession, location: str, model: str = "silver_customers", as_of: date = PERIOD_END
+    spark: SparkSession, location: str, model: str = "silver_customers", as_of: date | None = None
 ) -> DataFrame:
     """Trial-build one fixed model and all that is built on it, and report on each."""
     return validate_change(location, Warehouse.fresh(spark, CI), model, as_of).model_report()
 
 
 def build_with_quarantine(
-    spark: SparkSession, location: str, as_of: date = PERIOD_END
+    spark: SparkSession, location: str, as_of: date | None = None
 ) -> DataFrame:
     """Build gold without the rows that block it, and report what each model kept and lost."""
     sources = read_sources(spark, location)
     return quarantine.build_with_quarantine(sources, Warehouse.fresh(spark), as_of).model_report()
 
 
-def candidate_build_diff(spark: SparkSession, location: str, as_of: date = PERIOD_END) -> DataFrame:
-    """Show whose published figures would change if resent sale lines were deduplicated."""
-    sales, customers, franchises = read_models(spark, location, *MODELS["gold_fact_sales"].inputs)
-    live = Warehouse.fresh(spark)
+def candidate_build_diff(
+    spark: SparkSession,
+    location: str,
+    as_of: date | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Show whose published figures would change if resent sale lines were deduplicated.
+
+    A ``warehouse`` that has published the mart is compared as it stands, and left as it is.
+    """
+    sales, customers, franchises = read_models(spark, location, *MODELS[FACT].inputs)
+    live, name = warehouse or Warehouse.fresh(spark), "gold_customer_ltv"
+
+    def mart_in(target: Warehouse) -> DataFrame:
+        if target is live and live.live_folder(name, GOLD):
+            return live.table(name, GOLD)
+        lines = sales if target is live else dedupe_transactions(sales)
+        mart = customer_ltv_from_silver(lines, customers, franchises, as_of)
+        return target.publish_table(mart, name, GOLD)
+
+    return diff_customer_ltv(*in_parallel(spark, mart_in, [live, replace(live, target=CI)]))
+
+
+def _target_figures(warehouse: Warehouse, model: str) -> DataFrame:
+    rows = warehouse.spark.table(warehouse.table_name(model, GOLD))
+    absent = F.lit(None).cast("bigint")
+    orders = sum_or_zero("total_orders") if "total_orders" in rows.columns else absent
+    is_rated = "customer_status" in rows.columns
+    active = F.count_if(F.col("customer_status") == "Active") if is_rated else absent
+    return rows.agg(
+        F.lit(warehouse.target).alias("target"),
+        F.lit(model).alias("model"),
+        F.lit(warehouse.catalog).alias("catalog_name"),
+        F.lit(warehouse.schema_name(GOLD)).alias("schema_name"),
+        F.count("*").alias("row_count"),
+        orders.alias("total_orders"),
+        active.alias("active_customers"),
+    )
+
+
+def build_target_catalogs(
+    spark: SparkSession,
+    location: str,
+    as_of: date | None = None,
+    dev_as_of: date | None = None,
+    dev_catalog: str = "sandbox",
+) -> DataFrame:
+    """Build gold for prod, then for dev in a catalog of its own, and compare their tables."""
+    sources, prod = read_sources(spark, location), Warehouse.fresh(spark)
+    dev = replace(prod, target=DEV, catalog=dev_catalog)
+    models = publish_gold(sources, prod, as_of)
+    publish_gold(sources, dev, dev_as_of)
+    return union_all(_target_figures(target, model) for target in (prod, dev) for model in models)
 
-    def publish(build: tuple[Warehouse, DataFrame]) -> DataFrame:
-        warehouse, transactions = build
-        mart = customer_ltv_from_silver(transactions, customers, franchises, as_of)
-        return warehouse.publish_table(mart, "gold_customer_ltv", GOLD)
 
-    builds = [(live, sales), (replace(live, target=CI), dedupe_transactions(sales))]
-    return diff_customer_ltv(*in_parallel(spark, publish, builds))
+def profile_schemas(
+    spark: SparkSession, location: str, as_of: date | None = None, output: str | None = None
+) -> DataFrame:
+    """Publish all raw tables and models in a new catalog, then describe, count and preview them."""
+    warehouse = replace(Warehouse.fresh(spark), catalog=f"profile_{uuid.uuid4().hex}")
+    raw = read_sources(spark, location, list(SOURCE_COLUMNS))
+    in_parallel(spark, lambda name: warehouse.publish_view(raw[name], name, BRONZE), raw)
+    publish_models(SILVER_MODELS, raw, warehouse)
+    publish_gold(raw, warehouse, as_of)
+    previews = output or new_folder(spark, "previews")
+    return profiling.profile_schemas(warehouse, [BRONZE, SILVER, GOLD], previews)

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterable
 
-from proofbox.models.lineage import MODELS, SILVER_MODELS, with_downstream
+from proofbox.models.lineage import GOLD, MODELS, MODELS_ON_FACT, SILVER_MODELS, with_downstream
 from proofbox.models.sql import (
     GOLD_CUSTOMER_LTV_SQL,
     GOLD_MODELS_CTES,
@@ -16,6 +16,7 @@ from proofbox.models.sql import (
 )
 from proofbox.quality.sql import DEDUPE_TRANSACTIONS_SQL, check_results
 from proofbox.quality.suite import ALL_CHECKS, GOLD_CHECKS, SILVER_CHECKS
+from proofbox.sources.schemas import SOURCE_COLUMNS
 
 _REVENUE_COLUMNS = {
     "silver_transactions": "total_price",
@@ -124,3 +125,42 @@ FROM ({GOLD_CUSTOMER_LTV_SQL}) live LEFT JOIN gold_customer_ltv trial USING (cus
 WHERE (old_orders, old_value, old_status, old_segment)
       IS DISTINCT FROM (new_orders, new_value, new_status, new_segment)
 """
+
+
+def _target_figures(target: str, catalog: str, as_of: str) -> str:
+    """A customer is active who bought within the 30 days before the target's own date."""
+    active = f"count(*) FILTER (DATE '{as_of}' - last_purchase_date <= 30)"
+    return " UNION ALL ".join(
+        f"SELECT '{target}' AS target, '{name}' AS model, '{catalog}' AS catalog_name, "
+        "'gold' AS schema_name, count(*) AS row_count, "
+        f"{'coalesce(sum(total_orders), 0)' if model in MODELS_ON_FACT else 'NULL'}::BIGINT "
+        f"AS total_orders, ({active if model.is_dated else 'NULL'})::BIGINT AS active_customers "
+        f"FROM {name}"
+        for name, model in MODELS.items()
+        if model.layer == GOLD
+    )
+
+
+BUILD_TARGET_CATALOGS_SQL = f"""{WITH_MODELS}
+{_target_figures("prod", "default", "2024-06-30")}
+UNION ALL {_target_figures("dev", "sandbox", "2024-07-15")}
+"""
+
+
+def _profile(schema: str, name: str) -> str:
+    rows = f"{WITH_MODELS if name in MODELS else ''} SELECT * FROM {name}"
+    return f"""
+    SELECT '{schema}' AS schema_name, '{name}' AS table_name, column_name,
+           (row_number() OVER ())::INT AS column_position,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'VARCHAR[]' THEN 'array<string>'
+                WHEN 'INTEGER' THEN 'int' ELSE lower(split_part(column_type, ' ', 1))
+           END AS data_type,
+           (SELECT count(*) FROM ({rows})) AS row_count
+    FROM (DESCRIBE {rows})
+    """
+
+
+PROFILE_SCHEMAS_SQL = " UNION ALL ".join(
+    [_profile("bronze", name) for name in SOURCE_COLUMNS]
+    + [_profile(model.layer, name) for name, model in MODELS.items()]
+)

@@ -44,49 +44,83 @@ def dedupe_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def layer_reconciliation(
-    raw: DataFrame, transactions: DataFrame, fact: DataFrame, monthly_mart: DataFrame
-) -> DataFrame:
-    """Rows and revenue per shop and month in each layer, from raw sales to the monthly mart.
+def _per_shop_month(rows: DataFrame, day: ColumnOrName, **totals: Column) -> DataFrame:
+    grouped = rows.groupBy("franchise_id", month_of(day).alias("sales_month"))
+    return grouped.agg(*[total.alias(name) for name, total in totals.items()])
+
+
+def _raw_and_silver_totals(raw: DataFrame) -> DataFrame:
+    return _per_shop_month(
+        raw.withColumn("franchise_id", F.col("franchiseid")),
+        utc_date("datetime"),
+        raw_rows=F.count("*"),
+        raw_revenue=sum_or_zero("totalprice"),
+        silver_rows=F.count_if(is_sale()),
+        silver_revenue=sum_or_zero(F.when(is_sale(), F.col("totalprice"))),
+    )
 
-    A group is balanced when nothing is lost or multiplied after cleaning.
-    """
-    group = ["franchise_id", "sales_month"]
 
-    def layer(name: str, rows: DataFrame, day: ColumnOrName, money: str) -> DataFrame:
-        return rows.groupBy("franchise_id", month_of(day).alias("sales_month")).agg(
-            F.count("*").alias(f"{name}_rows"), F.sum(money).alias(f"{name}_revenue")
-        )
+def _is_balanced() -> Column:
+    return (
+        (F.col("silver_rows") == F.col("fact_rows"))
+        & (F.col("silver_revenue") == F.col("fact_revenue"))
+        & (F.col("fact_revenue") == F.col("mart_revenue"))
+    )
+
 
-    raw = raw.withColumnRenamed("franchiseid", "franchise_id")
+def layer_reconciliation(raw: DataFrame, fact: DataFrame, monthly_mart: DataFrame) -> DataFrame:
+    """Rows and revenue per shop and month in each layer, from raw sales to the stored mart.
+
+    A group is balanced when nothing is lost or multiplied after cleaning. Each table is read once.
+    """
+    in_fact = {"fact_rows": F.count("*"), "fact_revenue": F.sum("total_price")}
+    in_mart = {"mart_revenue": F.sum("total_revenue")}
     layers = union_all(
         [
-            layer("raw", raw, utc_date("datetime"), "totalprice"),
-            layer("silver", transactions, "transaction_date", "total_price"),
-            layer("fact", fact, "transaction_date", "total_price"),
-            layer("mart", monthly_mart, utc_date("sales_month"), "total_revenue").drop("mart_rows"),
+            _raw_and_silver_totals(raw),
+            _per_shop_month(fact, "transaction_date", **in_fact),
+            _per_shop_month(monthly_mart, utc_date("sales_month"), **in_mart),
         ]
     )
-    is_balanced = (
-        (F.col("silver_rows") == F.col("fact_rows"))
-        & (F.col("silver_revenue") == F.col("fact_revenue"))
-        & (F.col("fact_revenue") == F.col("mart_revenue"))
+    totals = {name: sum_or_zero(name) for name in layers.columns[2:]}
+    traced = _per_shop_month(layers, "sales_month", **totals)
+    return traced.withColumn("is_balanced", _is_balanced())
+
+
+def reconcile_next_build(raw: DataFrame, franchises: DataFrame) -> DataFrame:
+    """The :func:`layer_reconciliation` that a build would have now, from one scan of the sales.
+
+    The fact has a sale once for each listing of its shop, and the mart adds up the fact.
+    """
+    listings = franchises.groupBy("franchise_id").agg(F.count("*").alias("listings"))
+    times = F.coalesce("listings", F.lit(1))
+    return (
+        _raw_and_silver_totals(raw)
+        .join(listings, "franchise_id", "left")
+        .withColumn("fact_rows", F.col("silver_rows") * times)
+        .withColumn("fact_revenue", F.col("silver_revenue") * times)
+        .withColumn("mart_revenue", F.col("fact_revenue"))
+        .withColumn("is_balanced", _is_balanced())
+        .drop("listings")
     )
-    totals = [sum_or_zero(name).alias(name) for name in layers.drop(*group).columns]
-    return layers.groupBy(*group).agg(*totals).withColumn("is_balanced", is_balanced)
 
 
 def price_mismatch_audit(transactions: DataFrame) -> DataFrame:
-    """Per shop and payment method: how many totals are wrong or missing, and by how much."""
-    excess = F.col("total_price") - F.col("quantity") * F.col("unit_price")
+    """Per shop and payment method: how many totals are wrong or missing, and by how much.
+
+    An amount too large for its type is null.
+    """
+    due = F.try_multiply("quantity", "unit_price")
+    excess, shortfall = F.try_subtract("total_price", due), F.try_subtract(due, "total_price")
+    all_measured = ~F.bool_or(F.col("has_price_mismatch") & shortfall.isNull())
     return (
         transactions.groupBy("franchise_id", "payment_method")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if("has_price_mismatch").alias("mismatched_lines"),
             F.count_if(F.isnull("total_price")).alias("missing_totals"),
-            sum_or_zero(F.when(excess > 0, excess)).alias("overcharged"),
-            sum_or_zero(F.when(excess < 0, -excess)).alias("undercharged"),
+            F.try_sum(F.greatest(excess, F.lit(0))).alias("overcharged"),
+            F.when(all_measured, F.try_sum(F.greatest(shortfall, F.lit(0)))).alias("undercharged"),
         )
         .withColumn("mismatch_rate", F.col("mismatched_lines") / F.col("line_count"))
     )

@@ -4,20 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofbox.functions.columns import labels_that_apply
-from proofbox.models.lineage import MODELS, read_model, read_models, resolve, sources_of
-from proofbox.models.marts import franchise_month_takings
-from proofbox.models.star import with_franchise
+from proofbox.models.lineage import FACT, GOLD, MODELS, read_model, read_models, resolve, sources_of
+from proofbox.models.star import CUSTOMER_COLUMNS, FRANCHISE_COLUMNS, with_franchise
 from proofbox.operators.frames import union_all
-from proofbox.period import PERIOD_END
 from proofbox.quality import audits, report, violations
 from proofbox.quality.suite import ALL_CHECKS, RELATIONSHIPS, SILVER_CHECKS, UNIQUE
 from proofbox.session import in_parallel
-from proofbox.sinks.folders import materialize
+from proofbox.sinks.folders import interim_tables
+from proofbox.sinks.warehouse import Warehouse
 from proofbox.sources.readers import read_source, read_sources
 
 # Sale columns that may be null, at the price of a hole in some mart.
 EXPECTED_SALE_COLUMNS = ("product", "transaction_ts", "total_price")
 
+# The columns of the fact that its checks and the marts' figures rest on.
+MEASURED_FACT_COLUMNS = (
+    *("transaction_id", "transaction_date", "customer_id", "franchise_id"),
+    *("product", "quantity", "unit_price", "total_price"),
+)
+
 # The only values that these columns would hold if the source systems were tidy.
 TIDY_VALUES = {
     ("sales_customers", "gender"): ("Female", "Male", "Unknown"),
@@ -91,9 +96,14 @@ def check_relationships(spark: SparkSession, location: str) -> DataFrame:
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Preview all 36 checks on the current raw data, without publishing or blocking anything."""
     tables = read_sources(spark, location)
-    tables["gold_fact_sales"] = materialize(resolve("gold_fact_sales", tables))
-    models = in_parallel(spark, lambda name: resolve(name, tables, PERIOD_END), MODELS)
-    return report.quality_report(dict(zip(MODELS, models, strict=True)), ALL_CHECKS)
+    shops = resolve("silver_franchises", tables)
+    sales = with_franchise(resolve("silver_transactions", tables), shops)
+    # No check looks at the names of customers and shops, so they are neither joined nor stored.
+    names = dict.fromkeys([*CUSTOMER_COLUMNS[1:], *FRANCHISE_COLUMNS[1:]], F.lit(""))
+    with interim_tables(spark) as keep:
+        tables[FACT] = keep(sales.select(*MEASURED_FACT_COLUMNS)).withColumns(names)
+        models = in_parallel(spark, lambda name: resolve(name, tables), MODELS)
+        return report.quality_report(dict(zip(MODELS, models, strict=True)), ALL_CHECKS)
 
 
 def dedupe_transactions(spark: SparkSession, location: str) -> DataFrame:
@@ -106,12 +116,15 @@ def rejected_transactions(spark: SparkSession, location: str) -> DataFrame:
     return audits.rejected_transactions(read_source(spark, "sales_transactions", location))
 
 
-def layer_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Trace rows and revenue through the layers, to see where they are lost or multiplied."""
-    names = ("sales_transactions", "silver_transactions", "silver_franchises")
-    raw, sales, franchises = read_models(spark, location, *names)
-    fact, mart = with_franchise(sales, franchises), franchise_month_takings(sales, franchises)
-    return audits.layer_reconciliation(raw, sales, fact, mart)
+def layer_reconciliation(
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Trace rows and revenue through a warehouse's layers, or through those of the next build."""
+    raw, franchises = read_models(spark, location, "sales_transactions", "silver_franchises")
+    if warehouse is None:
+        return audits.reconcile_next_build(raw, franchises)
+    stored = [warehouse.table(name, GOLD) for name in (FACT, "gold_franchise_performance")]
+    return audits.layer_reconciliation(raw, *stored)
 
 
 def price_mismatch_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,25 +23,26 @@ class Report:
     query: Callable[..., DataFrame]
 
     @property
-    def default_dates(self) -> dict[str, date]:
-        """The dates that the query takes, by name."""
-        parameters = inspect.signature(self.query).parameters.values()
-        return {each.name: each.default for each in parameters if isinstance(each.default, date)}
+    def date_types(self) -> dict[str, type[date]]:
+        """The dates and moments that the query takes, by name."""
+        kinds = {date | None: date, datetime | None: datetime}
+        hints = inspect.get_annotations(self.query)
+        return {name: kinds[hint] for name, hint in hints.items() if hint in kinds}
 
     @property
     def description(self) -> str:
         """What the report is for, followed by its dates."""
-        dates = [f"[{name}={day.isoformat()}]" for name, day in self.default_dates.items()]
+        dates = [f"[{name}={kind.__name__.upper()}]" for name, kind in self.date_types.items()]
         return " ".join([self.query.__doc__, *dates])
 
     def parse_dates(self, assignments: Iterable[str]) -> dict[str, date]:
         """Read texts such as "as_of=2024-05-31". Raises ValueError for a wrong name or date."""
-        defaults, dates = self.default_dates, {}
+        kinds, dates = self.date_types, {}
         for assignment in assignments:
             name, _, text = assignment.partition("=")
-            if name not in defaults:
+            if name not in kinds:
                 raise ValueError(f"{self.query.__name__} takes no date named {name!r}")
-            dates[name] = type(defaults[name]).fromisoformat(text)
+            dates[name] = kinds[name].fromisoformat(text)
         return dates
 
     def run(

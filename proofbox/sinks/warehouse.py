@@ -1,40 +1,55 @@
-"""Publishing models under the schemas of a build target."""
+"""Publishing models under the catalog and schemas of a build target."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from proofbox.sinks.folders import complete_tables, new_folder
+from proofbox.sinks.folders import complete_tables, marking_writer, new_folder
+from proofbox.sinks.views import view_text
 
 TARGETS = DEV, PROD, CI = ("dev", "prod", "ci")
+DEFAULT_CATALOG = "default"
 
 # The base schema of each target, unless another is given.
 BASE_SCHEMAS = {DEV: "default", PROD: "default", CI: "agent_ci"}
 
+DISPOSABLE_COMMENT = "Holds disposable builds only"
+LAYOUT_PROPERTY = "proofbox.layout_column"
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Parquet tables under ``root/<schema>/<table>``, registered in the session's catalog.
+    """Views and Parquet tables, registered in the session's catalog.
 
     Targets ``dev`` and ``prod`` publish each layer in a schema of its own name. Target ``ci``
     puts the base schema in front, so a trial build can never replace a published model.
+
+    A ``catalog`` is a separately stored set of schemas. Plain Spark has one namespace, so SQL finds
+    schema ``gold`` of catalog ``sandbox`` as ``sandbox__gold``. The default one has no prefix.
+
+    Each replacement of a table is written to a new folder, ``root/<schema>/<table>/v<number>``,
+    and the name is switched to it when it is complete. Earlier versions may then be expired.
     """
 
     spark: SparkSession
     root: str
     target: str = PROD
     base_schema: str | None = None
+    catalog: str = DEFAULT_CATALOG
+    disposable: bool = False
 
     def __post_init__(self) -> None:
         if self.target not in TARGETS:
             raise ValueError(f"Unknown target {self.target!r}; choose from {', '.join(TARGETS)}")
-        if self.base_schema is not None and not self.base_schema.isidentifier():
-            raise ValueError(f"{self.base_schema!r} is not a plain schema name")
+        for name in (self.base_schema, self.catalog):
+            if name is not None and not name.isidentifier():
+                raise ValueError(f"{name!r} is not a plain name")
 
     @classmethod
     def fresh(cls, spark: SparkSession, target: str = PROD) -> "Warehouse":
-        """A warehouse in a new folder inside the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"), target)
+        """A disposable warehouse in a new folder inside the cluster's shared folder."""
+        return cls(spark, new_folder(spark, "warehouse"), target, disposable=True)
 
     def schema_name(self, layer: str | None) -> str:
         """The schema that holds a layer; the base schema for a table outside any layer."""
@@ -43,32 +58,60 @@ class Warehouse:
             return base
         return f"{base}_{layer.strip()}" if self.target == CI else layer.strip()
 
-    def table_name(self, name: str, layer: str | None) -> str:
-        """The name under which SQL finds a table."""
-        return f"{self.schema_name(layer)}.{name}"
+    def _with_catalog(self, layer: str | None) -> str:
+        prefix = "" if self.catalog == DEFAULT_CATALOG else f"{self.catalog}__"
+        return prefix + self.schema_name(layer)
 
-    def view_name(self, name: str, layer: str | None) -> str:
-        """The name under which SQL finds a view.
+    def _is_disposable(self, schema: str) -> bool:
+        return self.spark.catalog.getDatabase(schema).description == DISPOSABLE_COMMENT
 
-        Session views belong to no schema, so under ``ci`` the schema becomes part of the name.
+    def sql_schema(self, layer: str | None) -> str:
+        """The name under which SQL finds a layer's schema.
+
+        A disposable warehouse never enters a real schema: it puts ``scratch_`` before such a name.
         """
-        return f"{self.schema_name(layer)}__{name}" if self.target == CI else name
+        schema, exists = self._with_catalog(layer), self.spark.catalog.databaseExists
+        while self.disposable and exists(schema) and not self._is_disposable(schema):
+            schema = f"scratch_{schema}"
+        return schema
+
+    def table_name(self, name: str, layer: str | None) -> str:
+        """The name under which SQL finds a table or view."""
+        return f"{self.sql_schema(layer)}.{name}"
 
     def table_folder(self, name: str, layer: str | None) -> str:
-        """The folder that holds a table's files."""
-        return f"{self.root}/{self.schema_name(layer)}/{name}"
+        """The folder that holds a table's versions."""
+        return f"{self.root}/{self._with_catalog(layer)}/{name}"
+
+    def live_folder(self, name: str, layer: str | None) -> str | None:
+        """The folder of a table's latest complete version, if it has one."""
+        versions = complete_tables(self.spark, f"{self.table_folder(name, layer)}/v[0-9]*")
+        return max(versions, default=None)
 
     def _create_schema(self, layer: str | None) -> None:
-        schema = self.schema_name(layer)
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder",
-            {"schema": schema, "folder": f"{self.root}/{schema}"},
-        )
+        schema = self.sql_schema(layer)
+        if not self.spark.catalog.databaseExists(schema):
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {schema} COMMENT :comment LOCATION :folder",
+                {
+                    "comment": DISPOSABLE_COMMENT if self.disposable else "",
+                    "folder": f"{self.root}/{self._with_catalog(layer)}",
+                },
+            )
+        elif not self.disposable and self._is_disposable(schema):
+            self.spark.sql(f"COMMENT ON DATABASE {schema} IS ''")
 
     def publish_view(self, rows: DataFrame, name: str, layer: str | None = None) -> DataFrame:
-        """Expose ``rows`` to SQL for this session without storing them, and return the view."""
-        view = self.view_name(name, layer)
-        rows.createOrReplaceTempView(view)
+        """Publish ``rows``, which must rest on one stored table, as a view, and return the view.
+
+        It stores no rows, and serves every session that shares the catalog.
+        """
+        text = view_text(rows)
+        self._create_schema(layer)
+        view = self.table_name(name, layer)
+        # CREATE OR REPLACE would drop the view for a moment.
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {view} AS {text}")
         return self.spark.table(view)
 
     def publish_table(
@@ -80,44 +123,85 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table whole and return it as read back.
 
-        Whatever an earlier or interrupted run left in the table is replaced too.
+        Readers get the old rows until the new ones are complete, and still do if the write fails.
+        ``partition_by`` names a last column that serves only to lay out the files.
         """
+        live = self.live_folder(name, layer)
+        version = int(live.rpartition("/v")[2]) + 1 if live else 1
+        folder = f"{self.table_folder(name, layer)}/v{version:08}"
+        writer = marking_writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        if partition_by and not stored.inputFiles():
+            # Without any file, a new session could not learn the columns.
+            blank = stored.drop(partition_by).write
+            blank.parquet(f"{folder}/{partition_by}=__HIVE_DEFAULT_PARTITION__")
+        self.switch_table(stored, name, layer, partition_by)
+        return stored
+
+    def switch_table(
+        self, stored: DataFrame, name: str, layer: str | None, partition_by: str | None
+    ) -> None:
+        """Point a table's name at its live folder: in one step, unless its columns changed."""
         self._create_schema(layer)
-        folder = self.table_folder(name, layer)
-        rows.write.saveAsTable(
-            self.table_name(name, layer),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=folder,
-            partitionOverwriteMode="static",
-        )
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        table, place = self.table_name(name, layer), {"folder": self.live_folder(name, layer)}
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", place)
+            if self.spark.table(table).dtypes == stored.dtypes:
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        session, layout = self.spark, ""
+        if partition_by:
+            # Partitions that the catalog tracked could not all be moved in one step.
+            session = self.spark.newSession()
+            session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+            layout = f"PARTITIONED BY ({partition_by})"
+            layout += f" TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{partition_by}')"
+        definition = f"{table} ({stored.schema.toDDL()}) USING parquet {layout}"
+        session.sql(f"CREATE TABLE {definition} LOCATION :folder", place)
+
+    def _existing_folder(self, name: str, layer: str | None) -> str:
+        if folder := self.live_folder(name, layer):
+            return folder
+        raise FileNotFoundError(f"{self.schema_name(layer)}.{name} has not been built yet")
 
     def publish_partition(
-        self, rows: DataFrame, name: str, layer: str | None, partition: str
+        self, rows: DataFrame, name: str, layer: str | None, column: str, value: object
     ) -> None:
-        """Replace one partition of a table, given as ``column=value``, and touch no other."""
-        rows.write.mode("overwrite").parquet(f"{self.table_folder(name, layer)}/{partition}")
-        table = self.table_name(name, layer)
-        if self.spark.catalog.tableExists(table):
-            self.spark.catalog.recoverPartitions(table)
+        """Replace one partition of a table once its new files are complete, and touch no other."""
+        folder = self._existing_folder(name, layer)
+        if rows.isEmpty():
+            rows.limit(0).write.parquet(f"{folder}/{column}={value}", mode="overwrite")
+        else:
+            writer = rows.withColumn(column, F.lit(value)).write.partitionBy(column)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+        if self.spark.catalog.tableExists(table := self.table_name(name, layer)):
+            self.spark.catalog.refreshTable(table)
 
     def table(self, name: str, layer: str | None = None) -> DataFrame:
         """Read a stored table, also one that another session published."""
-        return self.spark.read.parquet(self.table_folder(name, layer))
+        return self.spark.read.parquet(self._existing_folder(name, layer))
 
     def attach(self, layer: str | None) -> None:
         """Register those of a layer's stored tables that the session's catalog doesn't know.
 
-        Without a metastore, that is every table that another session published.
+        Without a metastore, that is every table that another application published.
         """
-        catalog = self.spark.catalog
-        for folder in complete_tables(self.spark, self.table_folder("*", layer)):
-            table = self.table_name(folder.rpartition("/")[2], layer)
-            if catalog.tableExists(table):
-                continue
-            self._create_schema(layer)
-            catalog.createTable(table, folder, "parquet")
-            if any(column.isPartition for column in catalog.listColumns(table)):
-                catalog.recoverPartitions(table)
+        versions = complete_tables(self.spark, f"{self.table_folder('*', layer)}/v[0-9]*")
+        for name in {folder.split("/")[-2] for folder in versions}:
+            if not self.spark.catalog.tableExists(self.table_name(name, layer)):
+                stored = self.table(name, layer)
+                last = stored.columns[-1]
+                is_layout = f"/{last}=" in stored.inputFiles()[0]
+                self.switch_table(stored, name, layer, last if is_layout else None)
+
+    def contents(self, layer: str | None) -> dict[str, DataFrame]:
+        """Every table and view that the catalog lists in a schema, without layout columns."""
+        schema, found = self.sql_schema(layer), {}
+        for row in self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": schema}).collect():
+            if not row.isTemporary:
+                table = f"{schema}.{row.tableName}"
+                properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+                layout = [properties[LAYOUT_PROPERTY]] if LAYOUT_PROPERTY in properties else []
+                found[row.tableName] = self.spark.table(table).drop(*layout)
+        return found

@@ -1,4 +1,4 @@
-"""Looking at raw tables before building on them. Every profile scans each table once."""
+"""Looking at tables before building on them. Every profile scans each table once."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from proofbox.functions.columns import ColumnOrName
 from proofbox.operators.frames import union_all
+from proofbox.session import in_parallel
+from proofbox.sinks.folders import store
+from proofbox.sinks.warehouse import Warehouse
 from proofbox.sources.schemas import MISSING, column_statuses
 
 # 2**14 registers give a standard error of 0.8%.
@@ -97,3 +100,20 @@ def sample_rows(
     if order_by:
         rows = rows.orderBy(*order_by, *[_stored_column(c).asc_nulls_last() for c in rows.columns])
     return rows.limit(n)
+
+
+def profile_schemas(warehouse: Warehouse, schemas: Sequence[str], previews: str) -> DataFrame:
+    """:func:`profile_tables` of every table and view that the catalog lists in some schemas.
+
+    Five rows of each are stored under ``previews/<schema>/<table>``. No table is changed.
+    """
+    spark = warehouse.spark
+    found = {schema.lower(): warehouse.contents(schema) for schema in schemas}
+    tables = {f"{schema}/{name}": found[schema][name] for schema in found for name in found[schema]}
+    in_parallel(spark, lambda name: store(sample_rows(tables[name]), previews, name), tables)
+
+    def profile(schema: str, contents: Mapping[str, DataFrame]) -> DataFrame:
+        return profile_tables(contents).select(F.lit(schema).alias("schema_name"), "*")
+
+    profiles = [profile(schema, contents) for schema, contents in found.items() if contents]
+    return union_all(profiles or [profile("", {"": spark.range(0)}).limit(0)])

@@ -4,6 +4,7 @@ import pytest
 
 from proofbox.session import get_session
 from proofbox.sinks.warehouse import Warehouse
+from proofbox.sources.readers import read_sources
 from tests.support import LARGE_DATA_SETTINGS, data_folder, settings, write_tables
 from tests.untidy import untidy_tables
 
@@ -32,6 +33,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stored(spark, tmp_path_factory):
+    """Store hand-made sales tables and read them, since a view must rest on a stored table."""
+    return lambda tables: read_sources(spark, write_tables(tmp_path_factory.mktemp("raw"), tables))
+
+
 @pytest.fixture
 def large_data(spark):
     """Make every operator take the path it takes on large data."""

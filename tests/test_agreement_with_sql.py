@@ -9,8 +9,8 @@ import pytest
 from proofbox.analytics import summaries
 from proofbox.models import sql as models_sql
 from proofbox.models.lineage import MODELS_ON_FACT, read_models
-from proofbox.period import PERIOD_END
-from tests.support import assert_matches_sql
+from tests.examples import AS_OF
+from tests.support import assert_matches_sql, on_sample_dates
 
 
 def statements_of(queries, sql):
@@ -34,7 +34,7 @@ for _package in ("sources", "models", "quality", "analytics", "failures", "repai
 
 def compare(dataset, query, statement):
     spark, location = dataset
-    assert_matches_sql(query(spark, location), statement, location)
+    assert_matches_sql(on_sample_dates(query)(spark, location), statement, location)
 
 
 @pytest.fixture(scope="module")
@@ -58,5 +58,5 @@ def test_build_report_matches_sql(dataset, build):
 def test_mart_built_on_the_fact_matches_sql(dataset, name):
     """A build takes this way to a mart. The mart's own query takes a shorter one from silver."""
     spark, location = dataset
-    (mart,) = read_models(spark, location, name, as_of=PERIOD_END)
+    (mart,) = read_models(spark, location, name, as_of=AS_OF)
     assert_matches_sql(mart, getattr(models_sql, f"{name.upper()}_SQL"), location)

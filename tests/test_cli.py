@@ -8,9 +8,8 @@ from proofbox.failures.diagnosis import classify_failures
 from proofbox.operators.frames import from_records
 from proofbox.plans.ltv_merge import CustomerValueTable
 from proofbox.reports import REPORTS
-from proofbox.sinks.incremental import UpsertTable
 from tests.examples import BLOCKED_TABLES, CLEAN_TABLES, SALES, envelope
-from tests.support import arrow_table, data_folder, rows_of, write_tables
+from tests.support import arrow_table, data_folder, files_in, rows_of, write_tables
 
 A_TRY = {"dag_id": "d", "task_id": "t", "run_id": "r", "try_number": 1}
 FAILURE_TABLES = {
@@ -41,7 +40,7 @@ def bystander(tmp_path):
 def test_a_blocked_build_exits_with_1_until_its_rows_are_quarantined(run, tmp_path, capsys):
     assert run(BLOCKED_TABLES, "build") == 1
     assert "skipped" in capsys.readouterr().out
-    assert not (tmp_path / "out").exists()
+    assert not files_in(tmp_path / "out")
     assert run(BLOCKED_TABLES, "quarantine", "--as-of", "2024-06-30") == 0
     assert len(list((tmp_path / "out" / "gold").iterdir())) == 8
 
@@ -70,9 +69,8 @@ def test_only_a_failed_check_exits_with_1(spark, tmp_path):
 @pytest.mark.parametrize(
     ("arguments", "written", "row_count"),
     [
-        (["validate", "--model", "silver_suppliers"], "agent_ci_gold/gold_dim_franchises", 5),
-        (["backfill"], "gold/gold_fact_sales_by_month", 7),
-        (["backfill", "--month", "2024-03"], "gold/gold_fact_sales_by_month", 2),
+        (["validate", "--model", "silver_suppliers"], "agent_ci_gold/gold_dim_franchises/v*", 5),
+        (["backfill"], "gold/gold_fact_sales/v*", 7),
         (["publish-events"], "outbox", 1),
         (["dispatch", "--start", "2024-01-01T00:30"], "launches", 1),
         (["triage"], "repair_queue", 1),
@@ -89,16 +87,46 @@ def test_command_writes_its_table(spark, run, tmp_path, bystander, arguments, wr
 
 def test_sql_finds_the_tables_that_the_catalog_forgot(spark, run, capsys):
     assert run(CLEAN_TABLES, "backfill") == 0
-    spark.sql("DROP TABLE gold.gold_fact_sales_by_month")
+    spark.sql("DROP TABLE gold.gold_fact_sales")
+    spark.sql("DROP VIEW IF EXISTS silver.silver_customers")
     query = """
-        SELECT concat('spent ', sum(total_price)) FROM gold.gold_fact_sales_by_month
-        JOIN silver_customers USING (customer_id)
+        SELECT concat('spent ', sum(total_price)) FROM gold.gold_fact_sales
+        JOIN silver.silver_customers USING (customer_id)
         WHERE sales_month = '2024-05-01' AND gender = 'Female'
     """
     assert run(CLEAN_TABLES, "sql", query) == 0
     assert "spent 200" in capsys.readouterr().out
 
 
+def test_sql_stores_all_rows(spark, run, tmp_path):
+    assert run(CLEAN_TABLES, "sql", "SELECT * FROM range(500)", "--output", str(tmp_path)) == 0
+    assert spark.read.parquet(f"{tmp_path}/query").count() == 500
+
+
+def test_a_backfill_updates_the_fact_that_a_build_stored(spark, run, tmp_path):
+    own = ["--catalog", "backfilled"]
+    assert run(CLEAN_TABLES, "backfill", "--month", "2024-03", *own) == 2
+    without_march = [row for row in SALES if row["datetime"].month != 3]
+    assert run(CLEAN_TABLES | {"sales_transactions": without_march}, "heal", *own) == 0
+    assert run(CLEAN_TABLES, "backfill", "--month", "2024-03", *own) == 0
+
+    own += ["--output", str(tmp_path)]
+    assert run(CLEAN_TABLES, "reconcile", *own) == 0
+    stale = spark.read.parquet(f"{tmp_path}/reconciliation").where("silver_rows != fact_rows")
+    assert stale.isEmpty()
+    assert run(CLEAN_TABLES, "profile", "gold", *own) == 0
+    fact = spark.read.parquet(f"{tmp_path}/profile").where("table_name = 'gold_fact_sales'")
+    assert rows_of(fact, "row_count") == [(7,)] * 16
+    assert spark.read.parquet(f"{tmp_path}/previews/gold/gold_fact_sales").count() == 5
+
+
+def test_a_claim_is_reset_by_hand(spark, run, tmp_path):
+    assert run(FAILURE_TABLES, "dispatch") == 0
+    reset = ["--at", "2024-01-01T06:00", "--reset", "d#t#2024-01-01"]
+    assert main(["release-claims", f"{tmp_path}/out", *reset], spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/releases"), "claim_state") == [("reset",)]
+
+
 def test_audit_writes_json(spark, run, tmp_path, bystander):
     assert run(FAILURE_TABLES, "audit") == 0
     records = spark.read.json(f"{tmp_path}/out/audit_records")
@@ -113,20 +141,13 @@ def test_a_load_is_merged_once(spark, run, tmp_path):
     assert rows_of(stored, "lifetime_value") == [(0,), (75,), (200,), (225,)]
 
 
-@pytest.mark.parametrize("options", [[], ["--remember", "30 days"]])
-def test_a_stream_catches_up_and_stops(spark, tmp_path, options):
+def test_a_stream_catches_up_and_stops(spark, tmp_path):
     landed = tmp_path / "raw" / "sales_transactions.parquet"
     landed.mkdir(parents=True)
     pq.write_table(arrow_table("sales_transactions", SALES), landed / "first.parquet")
     command = ["stream", "customer_ltv", f"{tmp_path}/raw", f"{tmp_path}/out"]
-    assert main([*command, *options], spark) == 0
-    assert UpsertTable(spark, f"{tmp_path}/out/table", ["customer_id"]).read().count() == 4
-
-
-def test_a_stream_that_forgets_nothing_refuses_a_time_to_remember(spark, capsys):
-    with pytest.raises(SystemExit):
-        main(["stream", "fact_sales", "raw", "out", "--remember", "1 day"], spark)
-    assert "does not take --remember" in capsys.readouterr().err
+    assert main(command, spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/table").count() == 4
 
 
 def test_a_report_is_shown_or_stored(spark, tmp_path, bystander, capsys):
@@ -166,4 +187,4 @@ def test_help_says_what_every_report_is_for(capsys):
         main(["report", "--help"])
     shown = capsys.readouterr().out
     assert all(f"{name}: {report.query.__doc__}" in shown for name, report in REPORTS.items())
-    assert "[first_month=2023-01-01] [last_month=2024-06-30]" in shown
+    assert "[first_month=DATE] [last_month=DATE]" in shown

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from proofbox.learning import causes, churn, forecast, queries, segments, text
 from proofbox.models.lineage import read_model
 from proofbox.operators.frames import from_records
-from tests.examples import sale
-from tests.support import data_folder, rows_of, write_tables
+from tests.examples import envelope, sale
+from tests.support import data_folder, on_sample_dates, rows_of, write_tables
 
 TRAINING_QUERIES = [
     queries.learn_failure_classes,
@@ -65,7 +65,7 @@ def test_review_sentiment(spark, sample, tmp_path):
 
 
 def test_churn(spark, sample, tmp_path):
-    scored = queries.learn_customer_churn(spark, sample, str(tmp_path))
+    scored = on_sample_dates(queries.learn_customer_churn)(spark, sample, str(tmp_path))
     found = scored.toPandas()
     leavers, stayers = found.churned.sum(), (~found.churned).sum()
     ranks = found.churn_probability.rank()[found.churned]
@@ -83,7 +83,7 @@ def test_churn(spark, sample, tmp_path):
 
 
 def test_forecast(spark, sample, tmp_path):
-    forecasts = queries.forecast_franchise_revenue(spark, sample, str(tmp_path))
+    forecasts = on_sample_dates(queries.forecast_franchise_revenue)(spark, sample, str(tmp_path))
     found = forecasts.orderBy("franchise_id").toPandas()
     errors = {
         "forecast_absolute_error": (found.forecast_revenue - found.actual_revenue).abs().sum(),
@@ -105,7 +105,7 @@ def test_forecast(spark, sample, tmp_path):
 
 
 def test_segments_are_tight_and_ordered_by_value(spark, sample, tmp_path):
-    placed = queries.learn_customer_segments(spark, sample, str(tmp_path))
+    placed = on_sample_dates(queries.learn_customer_segments)(spark, sample, str(tmp_path))
     found = placed.toPandas()
     logs = np.log1p(found[list(segments.MEASURES)].clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
@@ -162,14 +162,37 @@ def test_unknown_failures_cluster_by_their_telling_line(spark, either_size):
     ]
 
 
+def test_a_cause_on_the_first_of_a_thousand_lines_decides_the_cluster(spark, tmp_path):
+    def log(first_line):
+        return [first_line, *["[t] INFO - still going"] * 999]
+
+    a_try, stream = {"dag_id": "d", "task_id": "t", "run_id": "r"}, "dag_id=d/run_id=r/task_id=t"
+    archived = {2: log("[t] ERROR - Disk 2 is full"), 3: log("[t] ERROR - Compilation Error")}
+    tables = {
+        "envelopes": [envelope(n, "2024-01-01", try_number=n) for n in (1, 2, 3, 4)],
+        "primary_logs": [a_try | {"try_number": 1, "content": "\n".join(archived[2])}],
+        "log_lines": [
+            {"stream_name": f"{stream}/attempt={n}.log", "line_no": place, "message": message}
+            for n, lines in archived.items()
+            for place, message in enumerate(lines)
+        ],
+    }
+    clusters = queries.cluster_unknown_failures(spark, write_tables(tmp_path, tables))
+    assert rows_of(clusters, "try_number", "cause") == [
+        (1, "ERROR - Disk # is full"),
+        (2, "ERROR - Disk # is full"),
+        (4, "(no log found)"),
+    ]
+
+
 @pytest.mark.parametrize("query", [*TRAINING_QUERIES, queries.cluster_unknown_failures])
 def test_empty_tables_give_no_rows(spark, empty_location, query):
-    assert rows_of(query(spark, empty_location)) == []
+    assert rows_of(on_sample_dates(query)(spark, empty_location)) == []
 
 
 @pytest.mark.parametrize("query", [*TRAINING_QUERIES, queries.cluster_unknown_failures])
 def test_untidy_tables_get_an_answer_in_every_row(spark, untidy_location, query):
-    rows = rows_of(query(spark, untidy_location))
+    rows = rows_of(on_sample_dates(query)(spark, untidy_location))
     assert rows and all(row[-1] is not None for row in rows)
 
 
@@ -186,5 +209,5 @@ def test_one_example_or_none_is_enough_to_answer(spark, tmp_path, query, trained
         "incidents": [a_try | {"incident_id": number, "error_type": "unknown"} for number in ids],
         "primary_logs": [a_try | {"content": "stopped"}],
     }
-    [row] = rows_of(query(spark, write_tables(tmp_path, tables)))
+    [row] = rows_of(on_sample_dates(query)(spark, write_tables(tmp_path, tables)))
     assert isinstance(row[-1], str) or 0 <= row[-1] <= 5

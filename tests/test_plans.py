@@ -9,47 +9,47 @@ from pathlib import Path
 import pytest
 
 from proofbox.failures.diagnosis import classify_failures
-from proofbox.models.lineage import MODELS, MODELS_ON_FACT, resolve, with_downstream
+from proofbox.models import sql as models_sql
+from proofbox.models.lineage import FACT, MODELS, MODELS_ON_FACT, resolve, with_downstream
 from proofbox.operators.frames import from_records
 from proofbox.plans import queries, sql
-from proofbox.plans.backfill import backfill_fact_month, publish_fact_by_month
-from proofbox.plans.build import BuildFailedError, build_layers, table_totals
+from proofbox.plans.backfill import backfill_fact_month
+from proofbox.plans.build import BuildFailedError, build_layers, publish_models, table_totals
 from proofbox.plans.candidate import diff_customer_ltv
 from proofbox.plans.ltv_merge import CustomerValueTable
 from proofbox.plans.quarantine import build_with_quarantine
 from proofbox.plans.scratch import build_in_scratch
+from proofbox.quality.queries import layer_reconciliation
 from proofbox.sinks.incremental import AppendTable
+from proofbox.sources.readers import read_sources
 from tests.examples import (
     AS_OF,
     BLOCKED_TABLES,
     CARD_NUMBER,
     CLEAN_TABLES,
+    FRANCHISES,
     SALES,
     SUPPLIERS,
     as_sources,
     sale,
 )
-from tests.support import Stopped, assert_matches_sql, rows_of, stopping_at, write_tables
-
-
-def files_in(folder):
-    """Every file under a folder, with the time it was written."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+from tests.support import Stopped, assert_matches_sql, files_in, rows_of, stopping_at, write_tables
 
 
 def with_sales(spark, sales):
     return as_sources(spark, CLEAN_TABLES | {"sales_transactions": sales})
 
 
-def test_a_clean_build_passes_and_a_blocked_one_leaves_it_alone(spark, warehouse, caplog):
-    clean = build_layers(as_sources(spark, CLEAN_TABLES), warehouse, as_of=AS_OF)
+def test_a_clean_build_passes_and_a_blocked_one_leaves_it_alone(spark, stored, warehouse, caplog):
+    clean = build_layers(stored(CLEAN_TABLES), warehouse, as_of=AS_OF)
     clean.raise_on_failure()
     assert Counter(result.status for result in clean.checks) == {"pass": 35, "warn": 1}
     assert set(rows_of(table_totals(clean.published), "revenue")) == {(500,), (None,)}
-    assert spark.table("gold.gold_fact_sales").count() == spark.table("silver_transactions").count()
+    sales = spark.newSession().table("silver.silver_transactions")
+    assert spark.table("gold.gold_fact_sales").count() == sales.count()
     published = files_in(warehouse.root)
 
-    blocked = build_layers(as_sources(spark, BLOCKED_TABLES), warehouse, as_of=AS_OF)
+    blocked = build_layers(stored(BLOCKED_TABLES), warehouse, as_of=AS_OF)
     gold_lines = blocked.report().where("layer = 'gold'")
     assert rows_of(gold_lines, "status", "failures") == [("skipped", None)] * 20
     assert files_in(warehouse.root) == published
@@ -61,9 +61,10 @@ def test_a_clean_build_passes_and_a_blocked_one_leaves_it_alone(spark, warehouse
     assert diagnosis.affected_model == "silver_transactions"
 
 
-def test_gold_stays_when_its_checks_fail_and_the_next_build_replaces_it(spark, warehouse):
+def test_gold_stays_when_its_checks_fail_and_the_next_build_replaces_it(spark, stored, warehouse):
     nameless = [*SALES, sale(11, 1, 10, "2024-01-01", None, 1, 1, 1)]
-    failed = build_layers(with_sales(spark, nameless), warehouse, as_of=AS_OF)
+    sources = stored(CLEAN_TABLES | {"sales_transactions": nameless})
+    failed = build_layers(sources, warehouse, as_of=AS_OF)
     assert [result.check.name for result in failed.checks if result.status == "fail"] == [
         "not_null_gold_product_performance_product"
     ]
@@ -73,13 +74,46 @@ def test_gold_stays_when_its_checks_fail_and_the_next_build_replaces_it(spark, w
     assert warehouse.table("gold_product_performance", "gold").count() == 3
 
 
-def test_marts_behind_the_gate_equal_those_built_without_it(spark, warehouse):
-    sources = as_sources(spark, CLEAN_TABLES)
+def test_marts_behind_the_gate_equal_those_built_without_it(stored, warehouse):
+    sources = stored(CLEAN_TABLES)
     gated = build_layers(sources, warehouse, as_of=AS_OF)
     for mart in MODELS_ON_FACT:
         assert rows_of(gated.published[mart.name]) == rows_of(mart.build(sources, AS_OF))
 
 
+def test_a_gold_only_build_stores_right_tables_although_ids_repeat(spark, warehouse, tmp_path):
+    repeats = {
+        "sales_transactions": [*SALES, SALES[0]],
+        "sales_franchises": [*FRANCHISES, FRANCHISES[1] | {"name": "Again"}],
+    }
+    location = write_tables(tmp_path / "raw", CLEAN_TABLES | repeats)
+    built = build_layers(read_sources(spark, location), warehouse, ["gold"], AS_OF)
+    assert len(built.published) == 8
+    for name, rows in built.published.items():
+        by_name = spark.table(f"gold.{name}").select(*rows.columns)
+        assert_matches_sql(by_name, getattr(models_sql, f"{name.upper()}_SQL"), location)
+
+    def unbalanced_shops(source):
+        traced = layer_reconciliation(spark, location, source)
+        return set(rows_of(traced.where("NOT is_balanced"), "franchise_id"))
+
+    as_stored = rows_of(layer_reconciliation(spark, location, warehouse))
+    assert as_stored == rows_of(layer_reconciliation(spark, location))
+    damaged = built.published["gold_franchise_performance"].where("franchise_id != 12")
+    warehouse.publish_table(damaged, "gold_franchise_performance", "gold")
+    assert (unbalanced_shops(None), unbalanced_shops(warehouse)) == ({(11,)}, {(11,), (12,)})
+
+
+def test_a_diff_never_moves_the_real_table(spark, warehouse, tmp_path):
+    location = write_tables(tmp_path / "raw", CLEAN_TABLES)
+    mart = resolve("gold_customer_ltv", with_sales(spark, SALES[1:]), AS_OF)
+    real_files = warehouse.publish_table(mart, "gold_customer_ltv", "gold").inputFiles()
+    assert queries.candidate_build_diff(spark, location, AS_OF).isEmpty()
+    diff = queries.candidate_build_diff(spark, location, AS_OF, warehouse)
+    assert rows_of(diff, "customer_id", "old_value", "new_value") == [(1, 100, 200)]
+    assert spark.newSession().table("gold.gold_customer_ltv").inputFiles() == real_files
+
+
 def test_an_unknown_layer_is_refused(warehouse):
     with pytest.raises(ValueError, match="bronze"):
         build_layers({}, warehouse, ["bronze"])
@@ -93,8 +127,8 @@ def test_reports_of_builds_that_pass_match_sql(spark, tmp_path):
     assert_matches_sql(trial, sql.BUILD_SCRATCH_DOWNSTREAM_SQL, location)
 
 
-def test_a_trial_build_skips_what_rests_on_a_failed_model(spark, warehouse):
-    sources = as_sources(spark, CLEAN_TABLES | {"sales_suppliers": SUPPLIERS * 2})
+def test_a_trial_build_skips_what_rests_on_a_failed_model(spark, stored, warehouse):
+    sources = stored(CLEAN_TABLES | {"sales_suppliers": SUPPLIERS * 2})
     with pytest.raises(ValueError, match="ci"):
         build_in_scratch(sources, warehouse)
 
@@ -108,7 +142,10 @@ def test_a_trial_build_skips_what_rests_on_a_failed_model(spark, warehouse):
         ("silver_suppliers", "trial_silver", "fail", 6, 1),
     ]
     assert "gold_dim_franchises" not in {each.check.parent for each in result.checks}
-    assert [path.name for path in Path(warehouse.root).iterdir()] == ["trial_gold"]
+    assert {path.name for path in Path(warehouse.root).iterdir()} == {"trial_silver", "trial_gold"}
+    assert not files_in(Path(warehouse.root, "trial_silver"))
+    for model, schema, _, row_count, _ in rows_of(result.model_report().dropna()):
+        assert spark.table(f"{schema}.{model}").count() == row_count
     assert len(list(Path(warehouse.root, "trial_gold").iterdir())) == 6
 
     unaffected = with_downstream("silver_customer_reviews")
@@ -142,15 +179,16 @@ def test_a_backfill_rewrites_one_month_only(spark, warehouse):
     undated = sale(11, 1, 10, None, "Bun", 1, 1, 1)
     withdrawn = sale(12, 1, 10, "2024-02-29 23:59:59", "Bun", 1, 1, 1)
     without_march = [row for row in SALES if row["datetime"].month != 3]
-    publish_fact_by_month(with_sales(spark, [*without_march, undated, withdrawn]), warehouse)
+    first_load = with_sales(spark, [*without_march, undated, withdrawn])
+    publish_models([MODELS[FACT]], first_load, warehouse)
     other_months = {p: t for p, t in files_in(warehouse.root).items() if "=2024-02" not in str(p)}
 
     sources = with_sales(spark, [*SALES, undated])
     for month in (date(2024, 3, 15), date(2024, 3, 1), date(2024, 2, 1)):
-        stored = backfill_fact_month(sources, warehouse, month)
+        read_back = backfill_fact_month(sources, warehouse, month)
     fact = resolve("gold_fact_sales", sources)
-    assert rows_of(stored, *fact.columns) == rows_of(fact)
-    assert rows_of(spark.table("gold.gold_fact_sales_by_month"), *fact.columns) == rows_of(fact)
+    assert rows_of(read_back, *fact.columns) == rows_of(fact)
+    assert rows_of(spark.table("gold.gold_fact_sales"), *fact.columns) == rows_of(fact)
     assert other_months.items() <= files_in(warehouse.root).items()
 
 

@@ -11,10 +11,10 @@ from proofbox.analytics import summaries
 from proofbox.failures import queries as failures
 from proofbox.failures.diagnosis import diagnose_tries
 from proofbox.failures.logs import attach_logs
-from proofbox.models.lineage import MODELS, MODELS_ON_FACT, read_model
+from proofbox.models.lineage import MODELS, read_model
+from proofbox.plans.quarantine import screen_model
 from proofbox.quality import queries as quality
 from proofbox.repairs import queries as repairs
-from proofbox.sinks.folders import materialize
 from proofbox.sources.readers import read_sources
 from tests.support import data_folder
 
@@ -85,11 +85,19 @@ def test_a_reader_of_customer_ids_scans_nothing_else(spark, tables):
     assert "ReadSchema: struct<customerid:bigint>" in plan_of(ids)
 
 
-@pytest.mark.parametrize("mart", MODELS_ON_FACT, ids=lambda model: model.name)
-def test_marts_do_not_read_ids_that_are_known_to_be_unique(spark, tables, mart):
-    fact = {"gold_fact_sales": materialize(read_model(spark, tables, "gold_fact_sales"))}
-    assert "transaction_id" in plan_of(mart.build(fact))
-    assert "transaction_id" not in plan_of(mart.build(fact, ids_are_unique=True))
+def test_reconciliation_scans_the_raw_sales_once(spark, tables, large_data):
+    assert plan_of(quality.layer_reconciliation(spark, tables)).count("sales_transactions") == 1
+
+
+def test_the_cube_works_from_one_narrow_copy_of_the_sales(spark, tables, large_data):
+    plan = plan_of(analytics.sales_cube(spark, tables))
+    assert "sales_transactions" not in plan and "payment_method" not in plan
+
+
+def test_quarantine_stores_only_the_suspect_rows(spark, tables, large_data):
+    kept, removed = screen_model(MODELS["silver_transactions"], read_sources(spark, tables))
+    assert spark.read.parquet(*removed.inputFiles()).count() < kept.count() / 5
+    assert plan_of(kept).count("sales_transactions") == 1
 
 
 def test_a_diagnosis_shuffles_no_text_of_the_schedulers_logs(spark, tables, large_data):

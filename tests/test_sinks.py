@@ -1,15 +1,24 @@
 """Working folders, the warehouse and incrementally kept tables."""
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from proofbox.operators.frames import from_records
-from proofbox.sinks.folders import materialize, shared_folder
+from proofbox.sinks.folders import (
+    SHUFFLE_RELEASE_SETTING,
+    interim_tables,
+    materialize,
+    shared_folder,
+)
 from proofbox.sinks.incremental import AppendTable, UpsertTable
-from tests.support import rows_of
+from proofbox.sinks.partitioned import PartitionedLog, PartitionedState
+from proofbox.sinks.warehouse import Warehouse
+from tests.support import files_in, rows_of
 
 
 def pairs(spark, *rows):
@@ -50,7 +59,9 @@ def test_schema_names(warehouse, target, base, layer, schema):
     assert replace(warehouse, target=target, base_schema=base).schema_name(layer) == schema
 
 
-@pytest.mark.parametrize("change", [{"target": "test"}, {"base_schema": "../gold"}])
+@pytest.mark.parametrize(
+    "change", [{"target": "test"}, {"base_schema": "../gold"}, {"catalog": "a.b"}]
+)
 def test_bad_targets_are_refused(warehouse, change):
     with pytest.raises(ValueError):
         replace(warehouse, **change)
@@ -65,12 +76,71 @@ def test_a_table_is_replaced_whole_even_if_the_catalog_forgot_it(spark, warehous
     assert rows_of(warehouse.table("pairs", "gold")) == [(2, "new")]
 
 
-def test_a_view_stores_nothing_and_a_trial_does_not_replace_it(spark, warehouse, tmp_path):
-    warehouse.publish_view(pairs(spark, (1, "live")), "pairs", "silver")
-    replace(warehouse, target="ci").publish_view(pairs(spark, (1, "trial")), "pairs", "silver")
-    assert rows_of(spark.table("pairs")) == [(1, "live")]
-    assert rows_of(spark.table("agent_ci_silver__pairs")) == [(1, "trial")]
-    assert not list(tmp_path.iterdir())
+@pytest.mark.parametrize("partition_by", [None, "value"])
+def test_a_failed_write_leaves_the_old_rows_readable(spark, warehouse, partition_by):
+    def publish(rows):
+        warehouse.publish_table(rows, f"kept_by_{partition_by}", "gold", partition_by)
+
+    publish(pairs(spark, (1, "old")))
+    failing = spark.range(2).selectExpr("int(raise_error('made to fail')) AS key", "'new' AS value")
+    with pytest.raises(SparkRuntimeException, match="made to fail"):
+        publish(pairs(spark, (2, "half")).union(failing))
+    assert rows_of(spark.newSession().table(f"gold.kept_by_{partition_by}")) == [(1, "old")]
+    assert rows_of(warehouse.table(f"kept_by_{partition_by}", "gold")) == [(1, "old")]
+
+    publish(pairs(spark, (3, "new")))
+    assert rows_of(spark.table(f"gold.kept_by_{partition_by}")) == [(3, "new")]
+    publish(pairs(spark, (4, "wide")).select(F.lit(True).alias("flag"), "*"))
+    assert rows_of(spark.table(f"gold.kept_by_{partition_by}")) == [(True, 4, "wide")]
+
+
+def test_other_catalogs_and_disposable_builds_leave_a_real_table_alone(spark, warehouse):
+    places = [warehouse, replace(warehouse, target="dev", catalog="mine"), Warehouse.fresh(spark)]
+    for number, place in enumerate(places):
+        place.publish_table(pairs(spark, (number, "a")), "apart", "gold")
+    names = [place.table_name("apart", "gold") for place in places]
+    assert names == ["gold.apart", "mine__gold.apart", "scratch_gold.apart"]
+    assert [spark.table(name).first().key for name in names] == [0, 1, 2]
+
+
+def test_a_view_stores_nothing_and_a_trial_does_not_replace_it(spark, warehouse):
+    in_files = warehouse.publish_table(pairs(spark, (1, "live"), (2, "it's\\")), "pairs", "bronze")
+    before = files_in(warehouse.root)
+    warehouse.publish_view(in_files.where("key = 1"), "pairs", "silver")
+    in_catalog = spark.table("bronze.pairs").where(F.col("value") == "it's\\")
+    replace(warehouse, target="ci").publish_view(in_catalog, "pairs", "silver")
+    reader = spark.newSession()
+    assert rows_of(reader.table("silver.pairs")) == [(1, "live")]
+    assert rows_of(reader.table("agent_ci_silver.pairs")) == [(2, "it's\\")]
+    assert files_in(warehouse.root) == before
+    with pytest.raises(ValueError, match="stored table"):
+        warehouse.publish_view(pairs(spark), "pairs", "silver")
+
+
+def test_interim_tables_go_when_their_block_ends(spark):
+    before = spark.conf.get(SHUFFLE_RELEASE_SETTING)
+    with interim_tables(spark) as keep:
+        step = Path(keep(pairs(spark, (1, "a"))).inputFiles()[0].removeprefix("file://"))
+        assert step.exists()
+    assert not step.exists() and spark.conf.get(SHUFFLE_RELEASE_SETTING) == before
+
+
+def test_only_absent_keys_are_inserted_also_when_a_batch_repeats(spark, tmp_path):
+    table = PartitionedLog(spark, str(tmp_path), F.col("key") % 2)
+    table.insert_absent(pairs(spark, (1, "a"), (2, "b"), (None, "c")), ["key"])
+    for _ in range(2):
+        late = pairs(spark, (2, "late"), (None, "late"), (4, "d"), (4, "d"))
+        assert rows_of(table.insert_absent(late, ["key"], 1)) == [(4, "d")]
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (4, "d"), (None, "c")]
+    assert rows_of(table.read(["0"], before=1)) == [(2, "b")]
+
+
+def test_a_restated_part_may_become_empty_and_others_stay(spark, tmp_path):
+    table = PartitionedState(spark, str(tmp_path), F.col("key"))
+    table.write(pairs(spark, (1, "a"), (2, "b"), (3, "c")), 9)
+    table.restate(pairs(spark, (1, "new")), ["1", "2"], 10)
+    assert rows_of(table.read()) == [(1, "new"), (3, "c")]
+    assert rows_of(table.read(["2"], before=10)) == [(2, "b")]
 
 
 def test_a_repeated_batch_replaces_itself_and_a_broken_one_is_unseen(spark, tmp_path):
@@ -84,10 +154,6 @@ def test_a_repeated_batch_replaces_itself_and_a_broken_one_is_unseen(spark, tmp_
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
     assert rows_of(table.read(before=1)) == [(1, "a")]
 
-    inserted = table.insert_absent(pairs(spark, (2, "late"), (4, "d")), ["key"], F.lit(True))
-    assert rows_of(inserted) == [(4, "d")]
-    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (4, "d")]
-
 
 def test_a_table_without_batches_reads_only_with_a_schema(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
