@@ -217,7 +217,7 @@ def day_of(number):
     """A day's sale and failure, with a customer, a run and a range of ids of their own."""
     day = f"{date(2024, 1, 1) + timedelta(days=number)} 12:00"
     return {
-        "sales_transactions": [sale(number << 20, number, 10, day, "Bun", 1, 5, 5)],
+        "sales_transactions": [sale(number << 20, 1_000 + number, 10, day, "Bun", 1, 5, 5)],
         "envelopes": [envelope(number, day, run_id=f"r{number}")],
     }
 
