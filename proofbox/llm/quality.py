@@ -19,12 +19,22 @@ from proofbox.sinks.folders import interim_tables
 
 LABELS = BAD, GOOD = (0, 1)
 EXAMPLES_PER_LABEL = 3_000
-DICTIONARY_BYTES = 112_640
 COMPRESSION_LEVEL = 3
 
+# A dictionary takes a tenth of its examples' bytes, within these limits.
+SMALLEST_DICTIONARY, LARGEST_DICTIONARY = 512, 112_640
+
 # Texts are compressed in pieces, since further on a long text becomes its own dictionary.
-PIECE_BYTES = 512
-PIECES_PER_EXAMPLE = 4
+PIECE_BYTES = 256
+PIECES_PER_EXAMPLE = 8
+
+# A few words compress with neither dictionary. So that this isn't held against them, every text
+# is measured as if this many bytes of typical text came with it.
+PRIOR_BYTES = 64
+
+# How far apart, in log odds, typical good and bad texts are expected to lie. It keeps the curve's
+# slope finite when the examples separate perfectly.
+PRIOR_LOG_ODDS = 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +43,7 @@ class QualityModel:
 
     bad_dictionary: bytes = b""
     good_dictionary: bytes = b""
+    typical_saving: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -52,7 +63,8 @@ class QualityModel:
             data = text.encode()
             pieces = (data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES))
             saved = sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
-            return (saved / max(len(data), 1),)
+            credit = self.typical_saving * PRIOR_BYTES if data else 0
+            return ((saved + credit) / (len(data) + PRIOR_BYTES),)
 
         return saving
 
@@ -88,34 +100,35 @@ def _spread_pieces() -> Column:
 
 
 def _build_dictionary(pieces: Sequence[bytes]) -> bytes:
-    """The most useful strings of ``pieces``; all of them, if they fit."""
-    content = b"".join(pieces)
-    if len(content) <= DICTIONARY_BYTES:
-        return content
-    trained = zstandard.train_dictionary(
-        DICTIONARY_BYTES, list(pieces), k=200, d=8, level=COMPRESSION_LEVEL
-    )
+    """The most useful strings of ``pieces``; all of them, if they are too few to choose from."""
+    size = min(sum(map(len, pieces)) // 10, LARGEST_DICTIONARY)
+    if size < SMALLEST_DICTIONARY:
+        return b"".join(pieces)
+    trained = zstandard.train_dictionary(size, list(pieces), k=200, d=8, level=COMPRESSION_LEVEL)
     return trained.as_bytes()
 
 
 def _calibrate(
     savings: Mapping[int, Sequence[float]], counts: Mapping[int, int]
 ) -> tuple[float, float]:
-    """Platt's slope and intercept, with each label weighted back to its share of all labels."""
+    """The likeliest slope and intercept, with each label weighted back to its share of all."""
     sizes = np.array([len(savings[label]) for label in LABELS])
     shares = np.array([counts[label] for label in LABELS]) / sum(counts.values())
-    weights = np.repeat(shares / sizes, sizes)
-    targets = np.repeat([1 / (sizes[BAD] + 2), 1 - 1 / (sizes[GOOD] + 2)], sizes)
+    weights, targets = np.repeat(shares / sizes * sizes.sum(), sizes), np.repeat(LABELS, sizes)
     inputs = np.column_stack([np.r_[savings[BAD], savings[GOOD]], np.ones(sizes.sum())])
+    gap = np.median(savings[GOOD]) - np.median(savings[BAD])
+    penalty = np.diag([(gap / PRIOR_LOG_ODDS) ** 2, 0])
 
     def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
+        surprise = np.logaddexp(0, inputs @ line) - targets * (inputs @ line)
+        return weights @ surprise + line @ penalty @ line / 2
 
     line = np.zeros(2)
     for _ in range(30):
         chances = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (chances - targets))
+        gradient = inputs.T @ (weights * (chances - targets)) + penalty @ line
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + penalty
+        step = np.linalg.pinv(curvature) @ gradient
         line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
     return float(line[0]), float(line[1])
 
@@ -164,6 +177,9 @@ def fit_quality_model(
             seen = (bytes(p) for key in sorted(pieces.keys() - held_out) for p in pieces[key] if p)
             dictionaries.append(_build_dictionary(list(dict.fromkeys(seen))))
         model = QualityModel(*dictionaries)
+        medians = score_quality(examples, model).groupBy("label").agg(F.median("saving"))
+        typical = sum(counts[label] * saving for label, saving in medians.collect())
+        model = replace(model, typical_saving=typical / sum(counts.values()))
         measured = sorted(score_quality(examples, model).select("label", "key", "saving").collect())
 
     savings = {}

@@ -33,6 +33,10 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert keeps_clashes(kept)
 
 
+def test_a_text_is_not_rejected_for_being_short(spark, model):
+    assert drop_low_quality(documents(spark, [(1, "Kalo mine.")]), model, 0.3).count() == 1
+
+
 def test_every_row_gets_a_score_of_its_whole_text(spark, model):
     rows = [(1, None), (2, ""), (3, prose(3, 200) + junk(3, 50_000)), *[(None, prose(4, 5))] * 2]
     scored = score_quality(documents(spark, [(*row, "old") for row in rows], "score"), model)
