@@ -103,6 +103,13 @@ def test_other_catalogs_and_disposable_builds_leave_a_real_table_alone(spark, wa
     assert [spark.table(name).first().key for name in names] == [0, 1, 2]
 
 
+def test_a_real_build_takes_over_a_disposable_schema_for_good(spark, warehouse):
+    disposable = Warehouse.fresh(spark)
+    for number, place in enumerate([disposable, warehouse, disposable]):
+        place.publish_table(pairs(spark, (number, "a")), "pairs", "contested")
+    assert spark.table("contested.pairs").first().key == 1
+
+
 def test_a_view_stores_nothing_and_a_trial_does_not_replace_it(spark, warehouse):
     in_files = warehouse.publish_table(pairs(spark, (1, "live"), (2, "it's\\")), "pairs", "bronze")
     before = files_in(warehouse.root)
