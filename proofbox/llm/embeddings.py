@@ -4,23 +4,29 @@ Equal vectors become one. Each vector then joins its few nearest cells, so that
 sides of a border still meet. The number of cells grows with the table; where one k-means cannot
 make that many, its cells are split by further ones. Cells are compared in blocks of bounded size,
 and a block reports only counts and enough links to connect its vectors, never all pairs.
+
+What travels to all of a vector's cells is its *code*, of one byte per component. The rounding error
+of a code is bounded, so comparing codes shows without loss where a vector may have a link. The
+vector itself goes only there, to be compared in double precision.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from proofbox.llm.tables import deal_into_parts, one_row_per_id, smallest_linked
+from proofbox.llm.tables import one_row_per_id, smallest_linked
 from proofbox.operators.frames import shuffle_partitions
 from proofbox.operators.joins import lookup_join
 from proofbox.sinks.folders import Keep, interim_tables, materialize
 
 MIN_COSINE = 0.9
 K_MEANS_PASSES = 10
+LARGEST_CODE = 127
 VECTOR_KEY = ["long_hash", "short_hash"]
 
 
@@ -50,6 +56,28 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def encode(vector: np.ndarray) -> bytes:
+    """A vector's direction in a byte per component, scaled so that the largest fills its byte."""
+    scaled = vector.astype(np.float64) / np.abs(vector).max()
+    return np.rint(scaled * LARGEST_CODE).astype(np.int8).tobytes()
+
+
+def decode(codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vectors of codes, and for each the most that its angle to the original can be."""
+    rounded = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float64)
+    lengths = np.linalg.norm(rounded, axis=1)
+    furthest_moved = math.sqrt(rounded.shape[1]) / 2
+    return rounded / lengths[:, None], np.arcsin(np.minimum(furthest_moved / lengths, 1))
+
+
+def _code() -> Column:
+    @F.arrow_udf("binary")
+    def encode_all(lists: pa.Array) -> pa.Array:
+        return pa.array([encode(vector.values.to_numpy()) for vector in lists], pa.binary())
+
+    return encode_all("embedding")
+
+
 def spherical_k_means(units: np.ndarray, k: int) -> np.ndarray:
     """At most ``k`` unit centroids of unit vectors, starting from the first ``k`` of them."""
     centroids = units[:k].copy()
@@ -63,77 +91,134 @@ def spherical_k_means(units: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
-def _split_cells(placed: DataFrame, fanout: int, index: CellIndex) -> DataFrame:
-    """Cut each ``cell`` into ``fanout``, and move each vector to the nearest few new cells."""
+def _deal_cells(members: DataFrame, block_size: int, keep: Keep) -> DataFrame:
+    """Add each ``cell``'s ``count``, its number of blocks ``n_parts``, and the row's ``part``."""
+    sizes = keep(members.groupBy("cell").count())
+    return (
+        lookup_join(members, sizes, ["cell"], "inner")
+        .withColumn("n_parts", F.ceil(F.col("count") / block_size))
+        .withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
+    )
+
+
+def _split_cells(placed: DataFrame, fanout: int, index: CellIndex, keep: Keep) -> DataFrame:
+    """Cut each cell into ``fanout``, and give each ``node`` the nearest few new ``cells``."""
 
     def fit(sample: pa.Table) -> pa.Table:
-        units = _unit_rows(_matrix(sample.sort_by("lot")["embedding"]))
-        centroids = pa.array([spherical_k_means(units, fanout).ravel()])
-        return sample.select(["cell", "count"]).slice(0, 1).append_column("centroids", centroids)
+        units, _ = decode(sample.sort_by("lot")["code"].to_pylist())
+        centroids = pa.array([list(map(encode, spherical_k_means(units, fanout)))])
+        return sample.select(["cell", "n_parts"]).slice(0, 1).append_column("centroids", centroids)
 
-    def assign(vectors: pa.Table, model: pa.Table) -> pa.Table:
-        if not vectors.num_rows:
+    def assign(block: pa.Table, model: pa.Table) -> pa.Table:
+        if not block.num_rows:
             return pa.table({})
-        units = _unit_rows(_matrix(vectors["embedding"]))
-        centroids = _matrix(model["centroids"]) if model.num_rows else units[:1]
-        nearness = units @ centroids.reshape(-1, units.shape[1]).T
-        nearest = np.argsort(-nearness, axis=1, kind="stable")[:, : index.probes]
-        rows = np.repeat(np.arange(len(units)), nearest.shape[1])
-        return (
-            vectors.take(rows)
-            .append_column("child", pa.array(nearest.ravel()))
-            .append_column("nearness", pa.array(nearness[rows, nearest.ravel()]))
+        units, _ = decode(block["code"].to_pylist())
+        centroids = decode(model["centroids"][0].as_py())[0] if model.num_rows else units[:1]
+        distances = 1 - units @ centroids.T
+        nearest = np.argsort(distances, axis=1, kind="stable")[:, : index.probes]
+        return pa.table(
+            {
+                "node": np.repeat(block["node"].to_numpy(), nearest.shape[1]),
+                "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
+                "cell": block["cell"][0].as_py() * fanout + nearest.ravel(),
+            }
         )
 
-    n_parts = F.ceil(F.col("count") / index.block_size)
-    sized = lookup_join(placed, placed.groupBy("cell").count(), ["cell"], "inner")
+    members = placed.select("node", "code", F.explode("cells").alias("cell"))
+    blocks = _deal_cells(members, index.block_size, keep)
     models = (
-        sized.withColumn("lot", F.xxhash64("node", "cell"))
+        blocks.withColumn("lot", F.xxhash64("node", "cell"))
         .where(F.pmod("lot", "count") < fanout * index.samples_per_cell)
         .groupBy("cell")
-        .applyInArrow(fit, "cell bigint, count bigint, centroids array<double>")
-        .select("cell", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), "centroids")
+        .applyInArrow(fit, "cell bigint, n_parts bigint, centroids array<binary>")
+        .select("cell", _every_part().alias("part"), "centroids")
     )
-    parts = sized.select(*placed.columns, F.pmod(F.xxhash64("node"), n_parts).alias("part"))
-    by_nearness = Window.partitionBy("node").orderBy(F.desc("nearness"), "cell")
+    nearest_first = F.sort_array(F.collect_list(F.struct("distance", "cell")))["cell"]
     return (
-        parts.groupBy("cell", "part")
+        blocks.select("cell", "part", "node", "code")
+        .groupBy("cell", "part")
         .cogroup(models.groupBy("cell", "part"))
-        .applyInArrow(assign, f"{parts.schema.toDDL()}, child bigint, nearness double")
-        .withColumn("cell", F.xxhash64("cell", "child"))
-        .withColumn("place", F.row_number().over(by_nearness))
-        .where(F.col("place") <= index.probes)
-        .select(*placed.columns)
+        .applyInArrow(assign, "node bigint, distance double, cell bigint")
+        .groupBy("node")
+        .agg(F.slice(nearest_first, 1, index.probes).alias("cells"))
+        .join(placed.drop("cells"), "node")
     )
 
 
 def _place_in_cells(vectors: DataFrame, index: CellIndex, keep: Keep) -> DataFrame:
-    """A row for each vector and ``cell`` of it. Vectors of different lengths never share one."""
+    """Each ``node``, its ``code`` and its ``cells``. Vectors of different lengths share none."""
     n_cells = max(vectors.count() * index.probes / index.cell_size, 1)
     levels = max(math.ceil(math.log(n_cells, index.max_fanout)), 1)
-    placed = vectors.withColumn("cell", F.size("embedding").cast("bigint"))
+    by_length = F.array(F.size("embedding").cast("bigint"))
+    placed = keep(vectors.select("node", _code().alias("code"), by_length.alias("cells")))
     for _ in range(levels):
-        placed = keep(_split_cells(placed, math.ceil(n_cells ** (1 / levels)), index))
+        placed = keep(_split_cells(placed, math.ceil(n_cells ** (1 / levels)), index, keep))
     return placed
 
 
-def _compare_within_cells(placed: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+
+
+def _pairs_of_blocks(blocks: DataFrame) -> GroupedData:
+    """A group for each two blocks of a cell, and for each block with itself."""
+    tile = ["cell", "first", "second"]
+    return (
+        blocks.withColumn("other", _every_part())
+        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
+        .drop("count", "n_parts", "other")
+        .repartition(shuffle_partitions(blocks.sparkSession), *tile)
+        .groupBy(*tile)
+    )
+
+
+def _sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of each of a group's two blocks."""
+    parts, first, second = (rows[name].to_numpy() for name in ("part", "first", "second"))
+    return np.flatnonzero(parts == first), np.flatnonzero(parts == second)
+
+
+def _own_pairs(rows: pa.Table, close: np.ndarray) -> np.ndarray:
+    """``close`` with each pair once. A pair that shares several cells belongs to the least."""
+    cell, (left, right) = rows["cell"][0].as_py(), _sides(rows)
+    own = np.triu(close, 1) if rows["first"][0] == rows["second"][0] else close.copy()
+
+    def by_lesser_cell(side: np.ndarray, linked: np.ndarray) -> dict[int, list[int]]:
+        places, members = np.flatnonzero(linked), defaultdict(list)
+        for place, cells in zip(places, rows["cells"].take(side[places]).to_pylist(), strict=True):
+            for other in cells:
+                if other < cell:
+                    members[other].append(place)
+        return members
+
+    in_left, in_right = by_lesser_cell(left, own.any(1)), by_lesser_cell(right, own.any(0))
+    for shared in in_left.keys() & in_right.keys():
+        own[np.ix_(in_left[shared], in_right[shared])] = False
+    return own
+
+
+def _screen(blocks: DataFrame, min_cosine: float) -> DataFrame:
+    """Each ``node`` and ``cell`` in which the codes do not rule a link out."""
+
+    def screen(rows: pa.Table) -> pa.Table:
+        (units, errors), (left, right) = decode(rows["code"].to_pylist()), _sides(rows)
+        # A cosine changes by no more than its angle does.
+        highest = units[left] @ units[right].T + errors[left, None]
+        near = _own_pairs(rows, highest >= min_cosine - errors[right])
+        return rows.select(["node", "cell"]).take(np.union1d(left[near.any(1)], right[near.any(0)]))
+
+    return _pairs_of_blocks(blocks).applyInArrow(screen, "node bigint, cell bigint").distinct()
+
+
+def _compare(blocks: DataFrame, min_cosine: float) -> DataFrame:
     """Per pair of blocks of a cell: each linked ``node``, a ``leader``, and its ``n_links``."""
 
-    def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        cell, first, second = (value.as_py() for value in key)
-        nodes, copies, parts = (rows[name].to_numpy() for name in ("node", "copies", "part"))
-        units, cells = _unit_rows(_matrix(rows["embedding"])), _matrix(rows["cells"])
-        left, right = np.flatnonzero(parts == first), np.flatnonzero(parts == second)
-        close = units[left] @ units[right].T >= min_cosine
-        in_left, in_right = np.nonzero(np.triu(close, 1) if first == second else close)
+    def compare(rows: pa.Table) -> pa.Table:
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        units, (left, right) = _unit_rows(_matrix(rows["embedding"])), _sides(rows)
+        in_left, in_right = np.nonzero(_own_pairs(rows, units[left] @ units[right].T >= min_cosine))
         a, b = left[in_left], right[in_right]
 
-        # A pair that shares several cells belongs to the least of them.
-        for earlier in cells.T:
-            elsewhere = (earlier[a] < cell) & (cells[b] == earlier[a, None]).any(axis=1)
-            a, b = a[~elsewhere], b[~elsewhere]
-
         n_links = np.bincount(np.r_[a, b], copies[np.r_[b, a]], len(nodes)).astype(np.int64)
         leader = np.arange(len(nodes))
         while (leader[a] != leader[b]).any():
@@ -143,20 +228,17 @@ def _compare_within_cells(placed: DataFrame, min_cosine: float, block_size: int)
         found = pa.table({"node": nodes, "leader": nodes[leader], "n_links": n_links})
         return found.filter(n_links > 0)
 
-    # Lists are padded to one length with the row's own cell, which decides nothing.
-    most = placed.groupBy("node").count().agg(F.max("count")).first()[0] or 1
-    own_cells = F.collect_list("cell").over(Window.partitionBy("node"))
-    padded = F.slice(F.concat(own_cells, F.array_repeat("cell", most)), 1, most)
-    tile = ["cell", "first", "second"]
-    return (
-        deal_into_parts(placed, ["cell"], "node", block_size, F.lit(1))
-        .withColumn("cells", padded)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
-        .repartition(shuffle_partitions(placed.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(compare, "node bigint, leader bigint, n_links bigint")
-    )
+    fields = "node bigint, leader bigint, n_links bigint"
+    return _pairs_of_blocks(blocks).applyInArrow(compare, fields)
+
+
+def _find_links(vectors: DataFrame, min_cosine: float, index: CellIndex, keep: Keep) -> DataFrame:
+    """Place all codes, screen every cell, and compare the vectors that are left in it."""
+    placed = _place_in_cells(vectors, index, keep)
+    members = placed.withColumn("cell", F.explode("cells"))
+    contenders = keep(_screen(_deal_cells(members, index.block_size, keep), min_cosine))
+    blocks = _deal_cells(contenders, index.block_size, keep).join(placed.drop("code"), "node")
+    return keep(_compare(blocks.join(vectors, "node"), min_cosine))
 
 
 def _is_comparable() -> Column:
@@ -188,8 +270,7 @@ def embedding_components(
             .groupBy(*VECTOR_KEY, "embedding")
             .agg(F.min("vec_id").cast("bigint").alias("node"), F.count("*").alias("copies"))
         )
-        placed = _place_in_cells(vectors.drop(*VECTOR_KEY), index, keep)
-        found = keep(_compare_within_cells(placed, min_cosine, index.block_size))
+        found = _find_links(vectors.drop(*VECTOR_KEY), min_cosine, index, keep)
         outcomes = (
             vectors.drop("embedding")
             .join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from proofbox.llm.embeddings import CellIndex, embedding_components
+from proofbox.llm.embeddings import CellIndex, decode, embedding_components, encode
 from proofbox.operators.frames import from_records
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import rows_of
@@ -54,6 +54,26 @@ def test_nine_in_ten_links_are_found_even_at_the_threshold(spark, index):
     assert len(dropped) >= 0.9 * 4_000
 
 
+@pytest.mark.parametrize("length", [1, 2, 64, 1_536])
+def test_a_code_is_within_its_stated_angle_of_the_vector(length):
+    chance = np.random.default_rng(length)
+    even, spiky = chance.normal(size=(300, length)), chance.standard_cauchy((300, length))
+    vectors = np.concatenate([even, spiky])
+    units, errors = decode([encode(vector) for vector in vectors])
+    assert ((units * unit(vectors)).sum(axis=1) >= np.cos(errors)).all()
+
+
+def test_cosines_that_no_code_can_tell_apart_are_decided_exactly(spark):
+    chance = np.random.default_rng(2)
+    originals = unit(chance.normal(size=(200, 64)))
+    inside = turned(originals[:100], 0.9 + 1e-9, chance)
+    outside = turned(originals[100:], 0.9 - 1e-9, chance)
+    vectors = np.concatenate([originals, inside, outside])
+    found = embedding_components(table(spark, enumerate(vectors.tolist())))
+    dropped = rows_of(found.where("NOT kept"), "vec_id", "component_id")
+    assert dropped == [(200 + number, number) for number in range(100)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [
