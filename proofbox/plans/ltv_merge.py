@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from proofbox.models.marts import rate_customers
 from proofbox.models.star import customer_attributes, with_franchise
 from proofbox.operators.frames import from_records, union_all
-from proofbox.sinks.incremental import AppendTable, UpsertTable
+from proofbox.sinks.folders import interim_tables
+from proofbox.sinks.incremental import AppendTable
+from proofbox.sinks.partitioned import CUSTOMER_BUCKETS, PartitionedState, by_bucket, parts_of
 
 
 def _purchase_totals(first_date: str, last_date: str, money: str) -> list[Column]:
@@ -25,11 +27,15 @@ class CustomerValueTable:
     Three tables are stored: each customer's totals; the orders of every load, so that an order
     split across loads counts once; and the ids of applied loads. A load's id is written last and
     commits it: until then, readers and later merges ignore what it wrote.
+
+    The totals lie in ``buckets`` parts, a number that must stay the same for a folder. A load
+    rewrites only the parts of its customers, and reading the mart takes no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = CUSTOMER_BUCKETS):
         self._spark = spark
-        self._totals = UpsertTable(spark, f"{folder}/totals", ["customer_id"])
+        layout = by_bucket("customer_id", buckets)
+        self._totals = PartitionedState(spark, f"{folder}/totals", layout)
         self._orders = AppendTable(spark, f"{folder}/orders")
         self._loads = AppendTable(spark, f"{folder}/loads")
 
@@ -52,7 +58,8 @@ class CustomerValueTable:
         parts = [orders.withColumn("total_orders", F.lit(1))]
         if batch > 0:
             touched = orders.select("customer_id").distinct()
-            parts.append(self._totals.read(batch).join(touched, "customer_id", "left_semi"))
+            stored = self._totals.read(parts_of(orders, self._totals.layout), batch)
+            parts.append(stored.join(touched, "customer_id", "left_semi"))
             parts.append(self._counted_before(orders, batch).withColumn("total_orders", F.lit(-1)))
         totals = (
             union_all(parts)
@@ -63,7 +70,8 @@ class CustomerValueTable:
             )
             .join(customer_attributes(customers), "customer_id", "left")
         )
-        self._totals.write(totals, batch)
+        with interim_tables(self._spark) as keep:
+            self._totals.upsert(keep(totals), ["customer_id"], batch)
         self._loads.write(receipt, batch)
         return True
 
@@ -81,4 +89,4 @@ class CustomerValueTable:
 
     def read(self, as_of: date | None = None) -> DataFrame:
         """The mart over all applied loads. Recency is worked out here, so it never goes stale."""
-        return rate_customers(self._totals.read(self._loads.next_batch()), as_of)
+        return rate_customers(self._totals.read(before=self._loads.next_batch()), as_of)

@@ -17,6 +17,9 @@ from proofbox.operators.frames import from_records
 from proofbox.operators.joins import null_safe_join
 from proofbox.sinks.folders import complete_tables, find_paths, make_folder, store
 
+CUSTOMER_BUCKETS = 256
+FRANCHISE_BUCKETS = 16
+
 
 def by_days(day: ColumnOrName, days_per_part: int = 1) -> Column:
     """A layout by date, each part named after its first day."""
@@ -32,6 +35,11 @@ def _part_name(layout: Column) -> Column:
     return F.coalesce(layout.cast("string"), F.lit("none"))
 
 
+def _batch_and_part(folder: str) -> tuple[int, str]:
+    part, batch = (step.partition("=")[2] for step in folder.split("/")[-2:])
+    return int(batch), part
+
+
 def parts_of(rows: DataFrame, *layouts: Column) -> set[str]:
     """The parts that rows fall in. The calendar or the number of buckets bounds them."""
     names = rows.select(F.explode(F.array(*map(_part_name, layouts)))).distinct()
@@ -49,11 +57,8 @@ class _PartitionedTable:
     def _folders(self, parts: Collection[str] | None) -> dict[tuple[int, str], str]:
         """The folders of some or all parts, by rising batch number and part."""
         names = "*" if parts is None else "{" + ",".join(parts) + "}"
-        folders = {}
-        for path in find_paths(self.spark, f"{self.folder}/part={names}/batch=*"):
-            part, batch = (step.partition("=")[2] for step in path.split("/")[-2:])
-            folders[int(batch), part] = path
-        return dict(sorted(folders.items()))
+        paths = find_paths(self.spark, f"{self.folder}/part={names}/batch=*")
+        return dict(sorted((_batch_and_part(path), path) for path in paths))
 
     def _current(self, folders: dict[tuple[int, str], str]) -> list[str]:
         return list(folders.values())
@@ -120,6 +125,21 @@ class PartitionedState(_PartitionedTable):
         for _, part in {(batch, part) for part in parts} - self._folders(parts).keys():
             make_folder(self.spark, f"{self.folder}/part={part}/batch={batch}")
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int) -> None:
+        """Replace all rows of the keys that ``changes`` hold. A key fixes its part.
+
+        Whatever a stopped attempt at this batch wrote is undone, even if it had other keys.
+        """
+        leftovers = find_paths(self.spark, f"{self.folder}/part=*/batch={batch}")
+        attempted = {part for _, part in map(_batch_and_part, leftovers)}
+        earlier = self.read(parts_of(changes, self.layout) | attempted, batch, changes.schema)
+        unchanged = null_safe_join(earlier, changes.select(*keys), keys, "left_anti")
+        rows = unchanged.unionByName(changes)
+        self.write(rows, batch)
+        if attempted:
+            for part in attempted - parts_of(rows, self.layout):
+                store(rows.limit(0), f"{self.folder}/part={part}", f"batch={batch}")
+
     def merge(
         self, changes: DataFrame, keys: Sequence[str], totals: Sequence[Column], batch: int
     ) -> None:

@@ -15,8 +15,10 @@ from proofbox.models.marts import reputation_scorecard, review_totals
 from proofbox.models.silver import is_sale, silver_customer_reviews, silver_transactions
 from proofbox.models.star import gold_fact_sales
 from proofbox.operators.frames import reusable, union_all
-from proofbox.sinks.incremental import AppendTable, UpsertTable
+from proofbox.sinks.incremental import AppendTable
 from proofbox.sinks.partitioned import (
+    CUSTOMER_BUCKETS,
+    FRANCHISE_BUCKETS,
     PartitionedLog,
     PartitionedState,
     by_bucket,
@@ -27,7 +29,6 @@ from proofbox.sinks.partitioned import (
 from proofbox.streaming.job import StreamJob, computed_once
 
 DAY = "transaction_date"
-CUSTOMER_BUCKETS = 256
 
 # Ids mostly rise over time, so orders are stored by runs of 2**20 ids, dealt over so many parts.
 ORDER_RUN_BITS, ORDER_PARTS = 20, 4_096
@@ -100,15 +101,17 @@ def stream_customer_ltv(
 
 
 def stream_review_sentiment(
-    raw_reviews: DataFrame, franchises: DataFrame, folder: str
+    raw_reviews: DataFrame, franchises: DataFrame, folder: str, buckets: int = FRANCHISE_BUCKETS
 ) -> StreamJob:
     """Keep the reputation scorecard. The first batch lists every shop; later ones, the reviewed."""
-    table = UpsertTable(raw_reviews.sparkSession, f"{folder}/table", ["franchise_id"])
+    layout = by_bucket("franchise_id", buckets)
+    table = PartitionedState(raw_reviews.sparkSession, f"{folder}/table", layout)
 
     def store_batch(totals: DataFrame, batch: int) -> None:
         with computed_once(totals):
             scorecard = reputation_scorecard(franchises, totals)
-            table.write(scorecard if batch == 0 else scorecard.where("total_reviews > 0"), batch)
+            changes = scorecard if batch == 0 else scorecard.where("total_reviews > 0")
+            table.upsert(changes, ["franchise_id"], batch)
 
     totals_so_far = review_totals(silver_customer_reviews(raw_reviews))
     return StreamJob(folder, totals_so_far, "update", store_batch, table.read)

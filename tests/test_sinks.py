@@ -15,7 +15,7 @@ from proofbox.sinks.folders import (
     materialize,
     shared_folder,
 )
-from proofbox.sinks.incremental import AppendTable, UpsertTable
+from proofbox.sinks.incremental import AppendTable
 from proofbox.sinks.partitioned import PartitionedLog, PartitionedState
 from proofbox.sinks.warehouse import Warehouse
 from tests.support import files_in, rows_of
@@ -163,14 +163,14 @@ def test_a_repeated_batch_replaces_itself_and_a_broken_one_is_unseen(spark, tmp_
 
 
 def test_a_table_without_batches_reads_only_with_a_schema(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table = AppendTable(spark, str(tmp_path))
     assert rows_of(table.read(schema=pairs(spark).schema)) == []
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
 def test_upserts_replace_whole_keys_and_keep_reads_short(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], max_batches=2)
+    table = PartitionedState(spark, str(tmp_path), F.col("key") % 2)
     batches = [
         [(1, "a"), (1, "b"), (None, "c")],
         [(1, "d"), (2, "e")],
@@ -179,8 +179,17 @@ def test_upserts_replace_whole_keys_and_keep_reads_short(spark, tmp_path):
         [(2, "g"), (2, "g")],
     ]
     for batch, rows in enumerate(batches):
-        table.write(pairs(spark, *rows), batch)
-        table.write(pairs(spark, *rows), batch)
+        table.upsert(pairs(spark, *rows), ["key"], batch)
+        table.upsert(pairs(spark, *rows), ["key"], batch)
     assert rows_of(table.read(before=2)) == [(1, "d"), (2, "e"), (None, "c")]
     assert rows_of(table.read()) == [(1, "d"), (2, "g"), (2, "g"), (None, "f")]
-    assert all("/batch=4/" in path for path in table.read().inputFiles())
+    opened = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert opened == {"part=1/batch=1", "part=none/batch=2", "part=0/batch=4"}
+
+
+def test_an_upsert_keeps_other_keys_and_undoes_a_stopped_attempt(spark, tmp_path):
+    table = PartitionedState(spark, str(tmp_path), F.col("key") % 3)
+    table.upsert(pairs(spark, (1, "a"), (2, "b"), (5, "c")), ["key"], 0)
+    table.upsert(pairs(spark, (1, "stopped"), (3, "stopped")), ["key"], 1)
+    table.upsert(pairs(spark, (2, "new")), ["key"], 1)
+    assert rows_of(table.read()) == [(1, "a"), (2, "new"), (5, "c")]
