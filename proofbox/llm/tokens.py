@@ -7,8 +7,9 @@ come out as one token are counted on sight. All other pre-tokens go through the
 
 import os
 import re
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer, models
 from proofbox.llm.tables import TextReader, add_description
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 2**19
+REMEMBERED_WORDS = 2**20
 LONGEST_REMEMBERED = 64
 
 # Unicode's White_Space characters. No pre-token runs on from a word into the space after it.
@@ -35,12 +36,43 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(entry for entry in entries if len(tokenizer.model.tokenize(entry)) == 1)
 
 
+def _ignores_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether ASCII white space only parts words, and leaves no trace in the tokens."""
+
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return all(ids(f"{gap}a{gap}b{gap}") == ids("a") + ids("b") for gap in string.whitespace)
+
+
+class _WordCounts(dict):
+    """Each word's number of tokens, counted when first asked for. When full, it starts anew."""
+
+    def __init__(self, count_word: Callable[[str], int]):
+        self.count_word = count_word
+
+    def __missing__(self, word: bytes) -> int:
+        count = self.count_word(word.decode())
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = count
+        return count
+
+
 @dataclass(frozen=True)
 class TokenCounter:
     """A byte-pair tokenizer's definition, and the strings proved to be single tokens in it."""
 
     definition: str
     whole: frozenset[str]
+    ignores_spaces: bool
+
+    def words(self, text: str) -> list[bytes]:
+        """The words of a text, each with the white space before it where that makes tokens."""
+        if self.ignores_spaces:
+            return text.encode().split()
+        return [word.encode() for word in SPACED_WORD.findall(text)]
 
     def open(self) -> TextReader:
         """A function from a text to its bytes and tokens."""
@@ -55,15 +87,11 @@ class TokenCounter:
             pieces = pre_tokenize(normalize(word))
             return sum([1 if piece in whole else len(merge(piece)) for piece, _ in pieces])
 
-        recall_word = lru_cache(REMEMBERED_WORDS)(count_word)
+        recall_word = _WordCounts(count_word).__getitem__
 
         def count(text: str) -> tuple[int, int]:
             stretches = special.split(text)
-            counts = [
-                recall_word(word) if len(word) <= LONGEST_REMEMBERED else count_word(word)
-                for stretch in stretches
-                for word in SPACED_WORD.findall(stretch)
-            ]
+            counts = [sum(map(recall_word, self.words(stretch))) for stretch in stretches]
             return len(text.encode()), sum(counts) + len(stretches) - 1
 
         return count
@@ -81,7 +109,7 @@ def load_counter(file_name: str, folder: str | None = None) -> TokenCounter:
     model = tokenizer.model
     if not isinstance(model, models.BPE) or model.dropout or tokenizer.pre_tokenizer is None:
         raise ValueError(f"{file_name} is no repeatable byte-pair tokenizer with pre-tokens")
-    counter = TokenCounter(definition, whole_tokens(tokenizer))
+    counter = TokenCounter(definition, whole_tokens(tokenizer), _ignores_spaces(tokenizer))
     added = tokenizer.get_added_tokens_decoder().values()
     trial = TRIAL_TEXT + "".join(f"a{t.content}b {t.content} {t.content.upper()}" for t in added)
     if counter.open()(trial)[1] != len(tokenizer.encode(trial, add_special_tokens=False)):

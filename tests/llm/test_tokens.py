@@ -36,6 +36,17 @@ def test_any_text_counts_as_the_library_counts_it(file_name, text):
     assert count(text) == (len(text.encode()), by_library(text))
 
 
+def test_white_space_is_skipped_only_where_it_makes_no_tokens():
+    assert [both_ways(name)[0].ignores_spaces for name in FILES] == [True, False]
+
+
+def test_counts_stay_exact_when_the_memory_of_words_fills(monkeypatch):
+    monkeypatch.setattr("proofbox.llm.tokens.REMEMBERED_WORDS", 7)
+    counter, _, by_library = both_ways(WORD_BPE)
+    text = prose("twice", 20) * 2
+    assert counter.open()(text)[1] == by_library(text)
+
+
 def test_an_entry_that_the_merges_cannot_build_is_not_whole():
     vocabulary = {entry: n for n, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     model = models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")])
