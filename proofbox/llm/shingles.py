@@ -11,12 +11,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def shingle_hashes(words: Sequence[str | bytes], width: int) -> np.ndarray:
     """One int64 for each run of ``width`` words, in order; none if there are fewer words."""
-    count = len(words) - width + 1
-    if count <= 0 or width <= 0:
+    if not 0 < width <= len(words):
         return np.empty(0, np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    runs = hashes[:count].copy()
-    for offset in range(1, width):
-        runs *= MULTIPLIER
-        runs += hashes[offset : offset + count]
+    runs = np.convolve(hashes, MULTIPLIER ** np.arange(width, dtype=np.uint64), "valid")
     return (runs ^ (runs >> np.uint64(32))).view(np.int64)

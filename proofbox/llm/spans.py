@@ -2,22 +2,28 @@
 
 A span starts at every sentence. Its hash is looked up over the whole corpus, and wherever it is
 not the first of its kind, by document id and then position, the sentences under it are removed.
+
+A passage that begins and ends inside sentences may hold no whole span. So a few *windows* of words
+are looked up in the same join, chosen by content such that every long passage holds one
+(Schleimer, Wilkerson and Aiken, 2003).
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from proofbox.llm.shingles import shingle_hashes
 from proofbox.llm.tables import describe_text, one_row_per_id, readable_text, unused_name
 from proofbox.operators.joins import lookup_join
 from proofbox.sinks.folders import interim_tables, materialize
@@ -25,13 +31,20 @@ from proofbox.sinks.folders import interim_tables, materialize
 # A sentence ends at a line break, at an ideographic stop, or at other stops before white space.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
 WORD_AND_SPACE = re.compile(r"\S+\s*")
+WINDOW_WORD = re.compile(r"\S+", re.ASCII)
 
 # Text without stops is cut at about every sixth word, chosen by content so that copies agree.
 RUN_ON_WORDS = 40
 WORDS_PER_CLAUSE = 6
 
+# So many words next to a common passage may recur by chance. They are not cut off their sentence.
+CHANCE_WORDS = 3
+
 RESULT_FIELDS = "text string, removed_sentences bigint, removed_chars bigint"
 
+# A hash, and the numbers of the first sentence or word under it and of the one after the last.
+Span = tuple[int, int, int]
+
 
 def _clauses(run_on: str) -> Iterator[str]:
     start = 0
@@ -57,19 +70,49 @@ def split_sentences(text: str) -> list[str]:
     return sentences
 
 
+def _repeats(spans: Iterable[Span], seen: set[int]) -> Iterator[tuple[int, int]]:
+    """The start and end of each span that is in ``seen`` or follows one with its hash."""
+    for span, start, end in spans:
+        if span in seen:
+            yield start, end
+        seen.add(span)
+
+
+def _without_overhang(text: str, start: int, end: int, borders: list[int]) -> tuple[int, int]:
+    """A range of characters, less any few words by which it overhangs a sentence's border."""
+    first = min(borders[bisect_left(borders, start)], end)
+    last = max(borders[bisect_right(borders, end) - 1], start)
+    return (
+        first if len(text[start:first].split()) <= CHANCE_WORDS else start,
+        last if len(text[last:end].split()) <= CHANCE_WORDS else end,
+    )
+
+
+def _outside(text: str, ranges: Iterable[tuple[int, int]]) -> str:
+    """The characters of a text that lie in none of the ranges, which may overlap."""
+    pieces, position = [], 0
+    for start, end in sorted(ranges):
+        pieces.append(text[position:start])
+        position = max(position, end)
+    return "".join(pieces) + text[position:]
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """How long a span is.
 
     It has ``sentences`` sentences. It takes more until it holds ``min_words``, as a few short ones
-    recur by chance, and stops earlier once it holds ``enough_words``.
+    recur by chance, and stops earlier once it holds ``enough_words``. A window has
+    ``window_words``, and every passage of ``passage_words`` holds one, wherever it is copied to.
     """
 
     sentences: int = 3
     min_words: int = 16
     enough_words: int = 24
+    window_words: int = 32
+    passage_words: int = 50
 
-    def spans(self, sentences: list[str]) -> Iterator[tuple[int, int, int]]:
+    def spans(self, sentences: list[str]) -> Iterator[Span]:
         """Each span's hash, first sentence and end. Only the amount of white space is ignored."""
         words = [sentence.split() for sentence in sentences]
         wordings = [" ".join(each).encode() for each in words]
@@ -81,20 +124,36 @@ class SpanRule:
             if end <= len(sentences) and words[start]:
                 yield xxhash.xxh3_64_intdigest(b" ".join(wordings[start:end])) - 2**63, start, end
 
+    def windows(self, text: str) -> Iterable[Span]:
+        """The hash, first word and end of each window that has the least hash of some passage."""
+        words = text.encode().split()
+        if len(words) < self.passage_words:
+            return ()
+        hashes = shingle_hashes(words, self.window_words)
+        n_passages = len(words) - self.passage_words + 1
+        least = np.sort(sliding_window_view(hashes, n_passages).min(axis=0))
+        starts = np.flatnonzero(least[least[:-1].searchsorted(hashes)] == hashes)
+        columns = hashes[starts], starts, starts + self.window_words
+        return zip(*[column.tolist() for column in columns], strict=True)
+
     def summarize(self, text: str) -> tuple[np.ndarray, bool]:
-        """The distinct span hashes of a text, and whether any of them recurs within it."""
-        hashes = [span for span, _, _ in self.spans(split_sentences(text))]
+        """The distinct hashes of a text's spans and windows, and whether any recurs within it."""
+        spans = chain(self.spans(split_sentences(text)), self.windows(text))
+        hashes = [span for span, _, _ in spans]
         distinct = np.fromiter(set(hashes), np.int64)
         return distinct, len(distinct) < len(hashes)
 
     def cut(self, text: str, seen_before: Collection[int]) -> tuple[str, int, int]:
-        """The text without its repeats, and how many sentences and characters that removes."""
-        sentences, seen, removed = split_sentences(text), set(seen_before), set()
-        for span, start, end in self.spans(sentences):
-            if span in seen:
-                removed.update(range(start, end))
-            seen.add(span)
-        rest = "".join([each for place, each in enumerate(sentences) if place not in removed])
+        """The text without its repeats, the sentences under spans, and all characters removed."""
+        sentences, seen = split_sentences(text), set(seen_before)
+        borders = [0, *accumulate(map(len, sentences))]
+        spans = _repeats(self.spans(sentences), seen)
+        removed = {place for start, end in spans for place in range(start, end)}
+        ranges = [(borders[place], borders[place + 1]) for place in removed]
+        if len(removed) < len(sentences) and (windows := list(_repeats(self.windows(text), seen))):
+            at = [*[word.start() for word in WINDOW_WORD.finditer(text)], len(text)]
+            ranges += [_without_overhang(text, at[a], at[b], borders) for a, b in windows]
+        rest = _outside(text, ranges)
         return rest, len(removed), len(text) - len(rest)
 
 
@@ -135,11 +194,12 @@ def _cut_text(rule: SpanRule, seen_before: Column) -> Column:
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut the repeats out of each ``text``, and add ``removed_sentences`` and ``removed_chars``.
 
-    Repeats within a document go too. What stays is unchanged, white space included; a full copy
-    is left empty. Null, empty and very short texts have no span and pass as they are, and long
-    ones are read whole. Spans are compared by 64-bit hash. Rows that share an id are one document,
-    with the text that sorts last, and a row without an id passes as it is. Other columns pass
-    through, unless they bear the name of a result.
+    No passage of ``rule.passage_words`` that came earlier stays whole, and only text that came
+    earlier goes, within a document too. What stays is unchanged, white space included. Null, empty
+    and very short texts have no span and pass as they are, and long ones are read whole. Spans are
+    compared by 64-bit hash. Rows that share an id are one document, with the text that sorts last,
+    and a row without an id passes as it is. Other columns pass through, unless they bear the name
+    of a result. An empty table stays empty.
     """
     docs = one_row_per_id(docs.drop("removed_sentences", "removed_chars"))
     key, seen, result = (unused_name(docs, name) for name in ("key", "seen_before", "result"))

@@ -1,15 +1,37 @@
 """Removing repeated spans, against one pass over the corpus in order."""
 
 import random
+import re
+from itertools import accumulate
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from proofbox.llm.spans import remove_repeated_spans, split_sentences
+from proofbox.llm.shingles import shingle_hashes
+from proofbox.llm.spans import SpanRule, remove_repeated_spans, split_sentences
 from tests.llm.corpus import documents, keeps_clashes, prose, words
 from tests.support import rows_of
 
 
+def under_repeated_windows(text, borders, seen):
+    found = list(re.finditer(r"(\S+)\s*", text))
+    hashes = shingle_hashes([word[1].encode() for word in found], 32).tolist()
+    least = {min(hashes[start : start + 19]) for start in range(len(found) - 49)}
+    for start in [start for start, value in enumerate(hashes) if value in least]:
+        window = found[start : start + 32]
+        wording = ("window", *[word[1] for word in window])
+        if wording in seen:
+            first = next((w for w in window[:4] if w.start() in borders), window[0])
+            last = next((w for w in window[:-5:-1] if w.end() in borders), window[-1])
+            yield from range(first.start(), last.end())
+        seen.add(wording)
+
+
+def after(earlier, text):
+    return SpanRule().cut(text, SpanRule().summarize(earlier)[0].tolist())[0]
+
+
 def brute_force(texts):
     seen, results = set(), []
     for number, text in enumerate(texts):
@@ -21,7 +43,10 @@ def brute_force(texts):
                     removed |= set(range(start, end)) if span in seen else set()
                     seen.add(span)
                     break
-        rest = "".join(each for place, each in enumerate(sentences) if place not in removed)
+        borders = [0, *accumulate(map(len, sentences))]
+        gone = {at for place in removed for at in range(borders[place], borders[place + 1])}
+        gone.update(under_repeated_windows(text, borders, seen))
+        rest = "".join(character for at, character in enumerate(text) if at not in gone)
         results.append((number, rest, len(removed), len(text) - len(rest)))
     return results
 
@@ -72,5 +97,32 @@ def test_passages_go_and_everything_else_stays(spark):
     assert keeps_clashes(cut)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*" " * 25, ". ", "\n"]), min_size=50, max_size=90), st.integers())
+def test_fifty_repeated_words_are_cut_wherever_their_sentences_end(gaps, seed):
+    passage = "".join(f"copied{seed}x{place}{gap}" for place, gap in enumerate(gaps))
+    rest = after(f"First it stood {passage}in here.", f"Then some text {passage}took it over.")
+    assert rest.startswith("Then some text ") and rest.endswith("took it over.")
+    assert rest.count("copied") <= len(gaps) - 26
+
+
+def test_a_passage_is_found_when_its_lines_are_wrapped_anew():
+    def wrapped(width):
+        return "".join(f"w{n}" + " \n"[n % width == 0] for n in range(1, 301))
+
+    assert len(after(wrapped(11), wrapped(13)).split()) < 50
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_few_equal_words_beside_a_passage_stay_with_their_sentences(seed):
+    shared = f"in the end. {prose(seed, 8)} It was a"
+    rest = after(f"One thing came {shared} surprise.", f"All went well {shared} relief.")
+    assert rest == "All went well in the end. It was a relief."
+
+
+def test_one_word_repeated_without_end_is_cut_short():
+    assert len(after("", "and " * 20_000).split()) < 50
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_spans(documents(spark, [])), "doc_id") == []
