@@ -12,7 +12,7 @@ vector itself goes only there, to be compared in double precision.
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ K_MEANS_PASSES = 10
 LARGEST_CODE = 127
 VECTOR_KEY = ["long_hash", "short_hash"]
 
+# Up to this many cells, an index needs no further probes.
+FEW_CELLS = 1_024
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -45,6 +48,18 @@ class CellIndex:
     samples_per_cell: int = 32
     block_size: int = 2_048
 
+    def n_cells(self, n_vectors: int) -> float:
+        """How many cells that many vectors fill."""
+        return max(n_vectors * self.probes / self.cell_size, 1)
+
+    def sized_for(self, n_vectors: int) -> "CellIndex":
+        """This index with one more probe for each doubling of its cells beyond ``FEW_CELLS``.
+
+        More cells put more borders between neighbours, so fixed probes would find ever fewer links.
+        """
+        doublings = math.ceil(math.log2(self.n_cells(n_vectors) / FEW_CELLS))
+        return replace(self, probes=self.probes + max(doublings, 0))
+
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
@@ -147,7 +162,9 @@ def _split_cells(placed: DataFrame, fanout: int, index: CellIndex, keep: Keep) -
 
 def _place_in_cells(vectors: DataFrame, index: CellIndex, keep: Keep) -> DataFrame:
     """Each ``node``, its ``code`` and its ``cells``. Vectors of different lengths share none."""
-    n_cells = max(vectors.count() * index.probes / index.cell_size, 1)
+    n_vectors = vectors.count()
+    index = index.sized_for(n_vectors)
+    n_cells = index.n_cells(n_vectors)
     levels = max(math.ceil(math.log(n_cells, index.max_fanout)), 1)
     by_length = F.array(F.size("embedding").cast("bigint"))
     placed = keep(vectors.select("node", _code().alias("code"), by_length.alias("cells")))

@@ -54,6 +54,11 @@ def test_nine_in_ten_links_are_found_even_at_the_threshold(spark, index):
     assert len(dropped) >= 0.9 * 4_000
 
 
+def test_probes_grow_with_the_logarithm_of_the_table():
+    sizes = [0, 200_000, 400_000, 10**6, 10**9]
+    assert [CellIndex().sized_for(size).probes for size in sizes] == [5, 5, 6, 8, 18]
+
+
 @pytest.mark.parametrize("length", [1, 2, 64, 1_536])
 def test_a_code_is_within_its_stated_angle_of_the_vector(length):
     chance = np.random.default_rng(length)
