@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from proofbox.functions.columns import ColumnOrName
-from proofbox.operators.frames import from_records
+from proofbox.operators.frames import from_records, is_small, shuffle_partitions
 from proofbox.operators.joins import null_safe_join
 from proofbox.sinks.folders import complete_tables, find_paths, make_folder, store
 
 CUSTOMER_BUCKETS = 256
 FRANCHISE_BUCKETS = 16
+SMALL_BATCH_WRITERS = 32
 
 
 def by_days(day: ColumnOrName, days_per_part: int = 1) -> Column:
@@ -40,6 +41,17 @@ def _batch_and_part(folder: str) -> tuple[int, str]:
     return int(batch), part
 
 
+def _dealt_to_writers(placed: DataFrame) -> DataFrame:
+    """Rows gathered by ``part``, with large parts split.
+
+    Rebalancing would give a small batch to one task, which then opens its many files one by one.
+    """
+    if is_small(placed):
+        writers = min(shuffle_partitions(placed.sparkSession), SMALL_BATCH_WRITERS)
+        return placed.repartition(writers, "part")
+    return placed.hint("rebalance", "part")
+
+
 def parts_of(rows: DataFrame, *layouts: Column) -> set[str]:
     """The parts that rows fall in. The calendar or the number of buckets bounds them."""
     names = rows.select(F.explode(F.array(*map(_part_name, layouts)))).distinct()
@@ -80,7 +92,7 @@ class _PartitionedTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as one batch of the parts that they fall in."""
         placed = rows.withColumns({"part": _part_name(self.layout), "batch": F.lit(batch)})
-        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+        writer = _dealt_to_writers(placed).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy=["part", "batch"])
         if not self.exists():
             store(rows.limit(0), f"{self.folder}/_columns", "rows")
