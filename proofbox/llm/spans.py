@@ -31,7 +31,6 @@ from proofbox.sinks.folders import interim_tables, materialize
 # A sentence ends at a line break, at an ideographic stop, or at other stops before white space.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
 WORD_AND_SPACE = re.compile(r"\S+\s*")
-WINDOW_WORD = re.compile(r"\S+", re.ASCII)
 
 # Text without stops is cut at about every sixth word, chosen by content so that copies agree.
 RUN_ON_WORDS = 40
@@ -78,6 +77,13 @@ def _repeats(spans: Iterable[Span], seen: set[int]) -> Iterator[tuple[int, int]]
         seen.add(span)
 
 
+def _word_starts(text: str) -> np.ndarray:
+    """Where each word begins, with words split at ASCII white space, and where the text ends."""
+    points = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
+    space = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))
+    return np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(text))
+
+
 def _without_overhang(text: str, start: int, end: int, borders: list[int]) -> tuple[int, int]:
     """A range of characters, less any few words by which it overhangs a sentence's border."""
     first = min(borders[bisect_left(borders, start)], end)
@@ -114,14 +120,13 @@ class SpanRule:
 
     def spans(self, sentences: list[str]) -> Iterator[Span]:
         """Each span's hash, first sentence and end. Only the amount of white space is ignored."""
-        words = [sentence.split() for sentence in sentences]
-        wordings = [" ".join(each).encode() for each in words]
-        before = [0, *accumulate(map(len, words))]
+        wordings = [" ".join(sentence.split()).encode() for sentence in sentences]
+        before = [0, *accumulate([each.count(b" ") + 1 if each else 0 for each in wordings])]
         for start in range(len(sentences)):
             shortest = bisect_left(before, before[start] + self.min_words, start + 1)
             longest = bisect_left(before, before[start] + self.enough_words, start + 1)
             end = max(shortest, min(start + self.sentences, longest))
-            if end <= len(sentences) and words[start]:
+            if end <= len(sentences) and wordings[start]:
                 yield xxhash.xxh3_64_intdigest(b" ".join(wordings[start:end])) - 2**63, start, end
 
     def windows(self, text: str) -> Iterable[Span]:
@@ -151,8 +156,8 @@ class SpanRule:
         removed = {place for start, end in spans for place in range(start, end)}
         ranges = [(borders[place], borders[place + 1]) for place in removed]
         if len(removed) < len(sentences) and (windows := list(_repeats(self.windows(text), seen))):
-            at = [*[word.start() for word in WINDOW_WORD.finditer(text)], len(text)]
-            ranges += [_without_overhang(text, at[a], at[b], borders) for a, b in windows]
+            at = _word_starts(text)[np.array(windows)].tolist()
+            ranges += [_without_overhang(text, start, end, borders) for start, end in at]
         rest = _outside(text, ranges)
         return rest, len(removed), len(text) - len(rest)
 
@@ -185,7 +190,7 @@ def _cut_text(rule: SpanRule, seen_before: Column) -> Column:
 
     @F.arrow_udf(schema)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        rows = ((text.as_py(), seen.as_py()) for text, seen in zip(texts, spans, strict=True))
         return pa.array([rule.cut(text, seen) if text else None for text, seen in rows], arrow_type)
 
     return F.explode(F.array(cut(F.when(seen_before.isNotNull(), readable_text()), seen_before)))

@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 
 from proofbox.operators.graphs import connected_components
 from proofbox.operators.joins import lookup_join
+from proofbox.session import apply_defaults
 from proofbox.sinks.folders import materialize
 from proofbox.sources.readers import open_tables
 
 # As a hash table, this many bigint keys take under 200 MB.
 MAX_BROADCAST_KEYS = 3_000_000
 
+# A batch of texts is held several times over outside the heap, in the JVM and in Python.
+TEXT_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 TextReader = Callable[[str], tuple]
 
 
@@ -32,8 +36,10 @@ def readable_text() -> Column:
 def describe_text(open_reader: Callable[[], TextReader], fields: str) -> Column:
     """The columns ``fields``, as a Python function computes them from each whole ``text``.
 
-    Each task calls ``open_reader`` once, to load whatever the function needs.
+    Each task calls ``open_reader`` once, to load whatever the function needs. Texts reach it about
+    2 MB at a time, unless the session has chosen a batch size; a longer one still comes whole.
     """
+    apply_defaults(SparkSession.active(), TEXT_BATCH_SETTINGS)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
