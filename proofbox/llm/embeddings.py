@@ -1,26 +1,27 @@
-"""Near-duplicate vectors, by cosine products within the cells of a spherical k-means index.
+"""Near-duplicate vectors, by cosine products between the cells of a spherical k-means index.
 
-Equal vectors become one. Each vector then joins its few nearest cells, so that neighbours on both
-sides of a border still meet. The number of cells grows with the table; where one k-means cannot
-make that many, its cells are split by further ones. Cells are compared in blocks of bounded size,
-and a block reports only counts and enough links to connect its vectors, never all pairs.
+Equal vectors become one. Each vector then joins its nearest cell. The number of cells grows with
+the table; where one k-means cannot make that many, its cells are split by further ones. Two cells
+are compared unless the angle between their centres, less both radii, rules out a link, so no link
+is lost. Cells are compared in blocks of bounded size, and a pair of blocks reports only counts and
+enough links to connect its vectors, never all pairs. Where the vectors form no tight clusters, few
+cells are ruled out, and the work grows with the square of the table.
 
-What travels to all of a vector's cells is its *code*, of one byte per component. The rounding error
+What travels to the other blocks is a vector's *code*, of one byte per component. The rounding error
 of a code is bounded, so comparing codes shows without loss where a vector may have a link. The
 vector itself goes only there, to be compared in double precision.
 """
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from proofbox.llm.tables import one_row_per_id, smallest_linked
-from proofbox.operators.frames import shuffle_partitions
+from proofbox.operators.frames import shuffle_partitions, union_all
 from proofbox.operators.joins import lookup_join
 from proofbox.sinks.folders import Keep, interim_tables, materialize
 
@@ -32,12 +33,23 @@ VECTOR_KEY = ["long_hash", "short_hash"]
 # Up to this many cells, an index needs no further probes.
 FEW_CELLS = 1_024
 
+# A block meets so many others in one shuffle, which bounds the copies of its codes on disk.
+PARTNERS_PER_PASS = 12
+
+# More than rounding can change an angle in double precision, or one term of a product in single.
+ROUNDING = 1e-6
+
+# Two blocks of the vectors of one length, and the one of them that a row is in.
+TILE = ["length", "first", "second"]
+SIDE_FIELDS = "length bigint, first bigint, second bigint, part bigint"
+
 
 @dataclass(frozen=True)
 class CellIndex:
-    """The shape of the index.
+    """The shape of the index, which changes the work but never the links.
 
-    Each vector joins ``probes`` cells of about ``cell_size`` vectors; more probes find more links.
+    At each level a vector tries ``probes`` cells, and in the end it joins the nearest. About
+    ``cell_size`` vectors try each cell of the last level.
     A k-means makes at most ``max_fanout`` cells, and is fitted on a sample of about
     ``samples_per_cell`` vectors for each. A task handles about ``block_size`` vectors a side.
     """
@@ -55,7 +67,7 @@ class CellIndex:
     def sized_for(self, n_vectors: int) -> "CellIndex":
         """This index with one more probe for each doubling of its cells beyond ``FEW_CELLS``.
 
-        More cells put more borders between neighbours, so fixed probes would find ever fewer links.
+        More cells have more borders, so fixed probes would miss the nearest cell ever more often.
         """
         doublings = math.ceil(math.log2(self.n_cells(n_vectors) / FEW_CELLS))
         return replace(self, probes=self.probes + max(doublings, 0))
@@ -177,18 +189,54 @@ def _every_part() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
 
 
-def _pairs_of_blocks(blocks: DataFrame) -> GroupedData:
-    """A group for each two blocks of a cell, and for each block with itself."""
-    tile = ["cell", "first", "second"]
+def _fill_blocks(placed: DataFrame, block_size: int, keep: Keep) -> DataFrame:
+    """Lay the cells of each ``length`` end to end, and cut them into ``n_parts`` blocks.
+
+    A row is one ``cell``'s share of the block ``part``: its ``nodes``, their ``codes``, and a
+    ``centre`` from which none of their vectors is further than the angle ``radius``.
+    """
+    share = ["length", "n_parts", "part", "cell"]
+
+    def pack(rows: pa.Table) -> pa.Table:
+        codes = rows["code"].to_pylist()
+        units, errors = decode(codes)
+        total = units.sum(axis=0)
+        centre = encode(total) if total.any() else codes[0]
+        angles = np.arccos((units @ decode([centre])[0][0]).clip(-1, 1))
+        packed = rows.select(share).slice(0, 1).to_pylist()[0] | {
+            "nodes": rows["node"].to_pylist(),
+            "codes": codes,
+            "centre": centre,
+            "radius": float((angles + errors).max()),
+        }
+        return pa.Table.from_pylist([packed])
+
+    length = F.length("code").cast("bigint").alias("length")
+    members = placed.select("node", "code", length, F.col("cells")[0].alias("cell"))
+    alike = Window.partitionBy("length")
+    sizes = keep(
+        members.groupBy("length", "cell")
+        .count()
+        .withColumn("offset", F.sum("count").over(alike.orderBy("cell")) - F.col("count"))
+        .withColumn("n_parts", F.ceil(F.sum("count").over(alike) / block_size))
+    )
+    place = F.col("offset") + F.pmod(F.xxhash64("node"), "count")
+    fields = (
+        "length bigint, n_parts bigint, part bigint, cell bigint, "
+        "nodes array<bigint>, codes array<binary>, centre binary, radius double"
+    )
     return (
-        blocks.withColumn("other", _every_part())
-        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
-        .drop("count", "n_parts", "other")
-        .repartition(shuffle_partitions(blocks.sparkSession), *tile)
-        .groupBy(*tile)
+        lookup_join(members, sizes, ["length", "cell"], "inner")
+        .withColumn("part", F.floor(place / block_size))
+        .groupBy(*share)
+        .applyInArrow(pack, fields)
     )
 
 
+def _by_tile(rows: DataFrame) -> GroupedData:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *TILE).groupBy(*TILE)
+
+
 def _sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of each of a group's two blocks."""
     parts, first, second = (rows[name].to_numpy() for name in ("part", "first", "second"))
@@ -196,39 +244,52 @@ def _sides(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _own_pairs(rows: pa.Table, close: np.ndarray) -> np.ndarray:
-    """``close`` with each pair once. A pair that shares several cells belongs to the least."""
-    cell, (left, right) = rows["cell"][0].as_py(), _sides(rows)
-    own = np.triu(close, 1) if rows["first"][0] == rows["second"][0] else close.copy()
+    """``close`` with each pair once, also where a block meets itself."""
+    return np.triu(close, 1) if rows["first"][0] == rows["second"][0] else close
+
+
+def _cells_in_reach(blocks: DataFrame, wanted: Column, min_cosine: float) -> DataFrame:
+    """Per ``wanted`` pair of blocks: each ``cell`` that may link with one on the other side."""
+    widest = math.acos(np.clip(min_cosine, -1, 1)) + ROUNDING
 
-    def by_lesser_cell(side: np.ndarray, linked: np.ndarray) -> dict[int, list[int]]:
-        places, members = np.flatnonzero(linked), defaultdict(list)
-        for place, cells in zip(places, rows["cells"].take(side[places]).to_pylist(), strict=True):
-            for other in cells:
-                if other < cell:
-                    members[other].append(place)
-        return members
+    def reach(rows: pa.Table) -> pa.Table:
+        (centres, _), (left, right) = decode(rows["centre"].to_pylist()), _sides(rows)
+        radii = rows["radius"].to_numpy()
+        angles = np.arccos((centres[left] @ centres[right].T).clip(-1, 1))
+        near = angles - radii[left, None] - radii[right] <= widest
+        in_reach = np.union1d(left[near.any(1)], right[near.any(0)])
+        return rows.select([*TILE, "part", "cell"]).take(in_reach)
 
-    in_left, in_right = by_lesser_cell(left, own.any(1)), by_lesser_cell(right, own.any(0))
-    for shared in in_left.keys() & in_right.keys():
-        own[np.ix_(in_left[shared], in_right[shared])] = False
-    return own
+    tiles = (
+        blocks.select("length", "part", "cell", "centre", "radius", _every_part().alias("other"))
+        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
+        .where(wanted)
+    )
+    return _by_tile(tiles).applyInArrow(reach, f"{SIDE_FIELDS}, cell bigint")
 
 
-def _screen(blocks: DataFrame, min_cosine: float) -> DataFrame:
-    """Each ``node`` and ``cell`` in which the codes do not rule a link out."""
+def _screen(blocks: DataFrame, wanted: Column, min_cosine: float) -> DataFrame:
+    """Per ``wanted`` pair of blocks: each ``node`` for which the codes do not rule a link out."""
 
-    def screen(rows: pa.Table) -> pa.Table:
-        (units, errors), (left, right) = decode(rows["code"].to_pylist()), _sides(rows)
-        # A cosine changes by no more than its angle does.
-        highest = units[left] @ units[right].T + errors[left, None]
-        near = _own_pairs(rows, highest >= min_cosine - errors[right])
-        return rows.select(["node", "cell"]).take(np.union1d(left[near.any(1)], right[near.any(0)]))
+    def screen(cells: pa.Table) -> pa.Table:
+        nodes, codes = (cells[name].combine_chunks() for name in ("nodes", "codes"))
+        rows = cells.select([*TILE, "part"]).take(nodes.value_parent_indices())
+        rows = rows.append_column("node", nodes.flatten())
+        (units, errors), (left, right) = decode(codes.flatten().to_pylist()), _sides(rows)
+        # A cosine changes by no more than its angle does. Two more components add both errors.
+        ones = np.ones_like(errors)
+        of_left = np.column_stack([units, errors, ones]).astype(np.float32)[left]
+        of_right = np.column_stack([units, ones, errors]).astype(np.float32)[right]
+        near = _own_pairs(rows, of_left @ of_right.T >= min_cosine - ROUNDING * of_left.shape[1])
+        return rows.take(np.union1d(left[near.any(1)], right[near.any(0)]))
 
-    return _pairs_of_blocks(blocks).applyInArrow(screen, "node bigint, cell bigint").distinct()
+    contents = blocks.select("part", "cell", "nodes", "codes")
+    cells = _cells_in_reach(blocks, wanted, min_cosine).join(contents, ["part", "cell"])
+    return _by_tile(cells).applyInArrow(screen, f"{SIDE_FIELDS}, node bigint")
 
 
-def _compare(blocks: DataFrame, min_cosine: float) -> DataFrame:
-    """Per pair of blocks of a cell: each linked ``node``, a ``leader``, and its ``n_links``."""
+def _compare(contenders: DataFrame, min_cosine: float) -> DataFrame:
+    """Per pair of blocks: each linked ``node``, a ``leader``, and its ``n_links``."""
 
     def compare(rows: pa.Table) -> pa.Table:
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
@@ -246,16 +307,20 @@ def _compare(blocks: DataFrame, min_cosine: float) -> DataFrame:
         return found.filter(n_links > 0)
 
     fields = "node bigint, leader bigint, n_links bigint"
-    return _pairs_of_blocks(blocks).applyInArrow(compare, fields)
+    return _by_tile(contenders).applyInArrow(compare, fields)
 
 
 def _find_links(vectors: DataFrame, min_cosine: float, index: CellIndex, keep: Keep) -> DataFrame:
-    """Place all codes, screen every cell, and compare the vectors that are left in it."""
-    placed = _place_in_cells(vectors, index, keep)
-    members = placed.withColumn("cell", F.explode("cells"))
-    contenders = keep(_screen(_deal_cells(members, index.block_size, keep), min_cosine))
-    blocks = _deal_cells(contenders, index.block_size, keep).join(placed.drop("code"), "node")
-    return keep(_compare(blocks.join(vectors, "node"), min_cosine))
+    """Place all codes, screen every pair of blocks, and compare the vectors that are left in it."""
+    blocks = keep(_fill_blocks(_place_in_cells(vectors, index, keep), index.block_size, keep))
+    n_passes = math.ceil((blocks.agg(F.max("n_parts")).first()[0] or 1) / PARTNERS_PER_PASS)
+
+    def links(number: int) -> DataFrame:
+        wanted = (F.col("first") + F.col("second")) % n_passes == number
+        contenders = keep(_screen(blocks, wanted, min_cosine))
+        return keep(_compare(contenders.join(vectors, "node"), min_cosine))
+
+    return union_all(map(links, range(n_passes)))
 
 
 def _is_comparable() -> Column:
@@ -268,11 +333,11 @@ def embedding_components(
 ) -> DataFrame:
     """Each ``vec_id``, its ``n_links``, its ``component_id``, and whether it is the one ``kept``.
 
-    Vectors link when they share a cell and their cosine, in double precision, is ``min_cosine`` or
-    more. A component is named after, and keeps, its least id. An ``embedding`` that is null, empty
-    or zero, or holds a null or non-finite value, links with nothing; nor do two of different
-    lengths. Rows that share an id are one, with the vector that sorts last. A row without an id
-    links with nothing, has a null component and is kept. Other columns are ignored.
+    Any two vectors link, whatever their cells, if their cosine in double precision is at least
+    ``min_cosine``. A component is named after, and keeps, its least id. An ``embedding`` that is
+    null, empty or zero, or holds a null or non-finite value, links with nothing; nor do two of
+    different lengths. Rows that share an id are one, with the vector that sorts last. A row without
+    an id links with nothing, has a null component and is kept. Other columns are ignored.
     """
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
     keyed = rows.withColumns(

@@ -54,6 +54,28 @@ def test_nine_in_ten_links_are_found_even_at_the_threshold(spark, index):
     assert len(dropped) >= 0.9 * 4_000
 
 
+def links_of_all_pairs(units):
+    counts = [(rows @ units.T >= 0.9).sum(axis=1) - 1 for rows in np.array_split(units, 20)]
+    return np.concatenate(counts).tolist()
+
+
+def test_a_group_of_near_copies_that_fills_many_cells_has_all_its_links(spark):
+    chance = np.random.default_rng(3)
+    others = unit(chance.normal(size=(2_000, 64)))
+    vectors = np.concatenate([others, turned(others[[0] * 10_000], 0.995, chance)])
+    found = embedding_components(table(spark, enumerate(vectors.tolist())))
+    n_links, expected = [row[1] for row in rows_of(found)], links_of_all_pairs(vectors)
+    assert sum(n_links) == sum(expected)
+    assert n_links == expected
+
+
+def test_no_link_is_lost_where_most_cells_are_out_of_reach(spark):
+    vectors = unit(np.random.default_rng(4).normal(size=(1_500, 3)))
+    index = CellIndex(probes=1, cell_size=20, max_fanout=16, block_size=100)
+    found = embedding_components(table(spark, enumerate(vectors.tolist())), index=index)
+    assert [row[1] for row in rows_of(found)] == links_of_all_pairs(vectors)
+
+
 def test_probes_grow_with_the_logarithm_of_the_table():
     sizes = [0, 200_000, 400_000, 10**6, 10**9]
     assert [CellIndex().sized_for(size).probes for size in sizes] == [5, 5, 6, 8, 18]
