@@ -8,11 +8,14 @@ of the shingles then decides.
 
 A window is fingerprinted only if enough of its shingles occur in the benchmark for it to pass that
 last test, which saves most of the work and changes no result.
+
+A short piece of an item, such as the sentence that stays when repeats are cut, fills no window. So
+each shingle also lists the items that hold it, and those are searched for runs of equal words.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,7 +37,7 @@ FULL_WEIGHT = 64
 # Window starts handled at once, which bounds the memory that a long text takes.
 STRETCH = 512
 
-# Benchmark text per index. An index takes about four times that; each one costs a corpus scan.
+# Benchmark text per index. An index takes several times that; each one costs a corpus scan.
 BYTES_PER_INDEX = 16 * 2**20
 
 LEAK_FIELDS = "item_id bigint, similarity double, first_word bigint, n_words bigint"
@@ -42,12 +45,17 @@ LEAK_FIELDS = "item_id bigint, similarity double, first_word bigint, n_words big
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak. Items of ``halves_from`` words or more are also sought by halves."""
+    """What counts as a leak. Items of ``halves_from`` words or more are also sought by halves.
+
+    Any ``piece_words`` words in a row of an item count too. Words that several items share weigh
+    less, and a run of them must be longer in proportion.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
     radius: int = 15
     halves_from: int = 26
+    piece_words: int = 13
 
     def shingles(self, text: str) -> np.ndarray:
         """The shingles of a text, in order, whatever its case and punctuation."""
@@ -73,6 +81,14 @@ def simhashes(
     return np.packbits(votes[starts + sizes] > votes[starts]).view(np.uint64)
 
 
+def _entries(starts: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of lists laid end to end: for each entry of the chosen ones, which that is, and its place."""
+    firsts = starts[lists]
+    counts = starts[lists + 1] - firsts
+    chosen = np.repeat(np.arange(len(lists)), counts)
+    return chosen, firsts[chosen] + np.arange(len(chosen)) - (np.cumsum(counts) - counts)[chosen]
+
+
 class PassageIndex:
     """The passages of some benchmark items, by their size and each block of their fingerprint."""
 
@@ -102,6 +118,13 @@ class PassageIndex:
         changed_bits = np.bitwise_count(np.arange(BLOCK_VALUES))
         self.flips = np.flatnonzero(changed_bits <= rule.radius // BLOCKS)
 
+        every = np.concatenate([np.empty(0, np.int64), *[shingles for _, shingles in self.items]])
+        lengths = [len(shingles) for _, shingles in self.items]
+        self.holders = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[every.argsort()]
+        ends = np.sort(every).searchsorted(self.vocabulary, "right")
+        self.holder_starts = np.r_[0, ends].astype(np.int32)
+        self.piece_weight = max(rule.piece_words - rule.shingle_words + 1, 1) * FULL_WEIGHT
+
     def _look_up(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self.vocabulary[:-1].searchsorted(shingles)
         return self.vocabulary[places] == shingles, places
@@ -117,21 +140,15 @@ class PassageIndex:
     def within_radius(self, fingerprints: np.ndarray, sizes: np.ndarray) -> list[tuple[int, int]]:
         """Every window and passage of equal size within the radius, by number, nearest first."""
         slots = (self._slots(fingerprints, sizes)[:, :, None] ^ self.flips).ravel()
-        firsts = self.slot_starts[slots]
-        counts = self.slot_starts[slots + 1] - firsts
-        probes = np.repeat(np.arange(len(slots)), counts)
-        within_slot = np.arange(len(probes)) - (np.cumsum(counts) - counts)[probes]
-        passages = self.by_slot[firsts[probes] + within_slot]
+        probes, entries = _entries(self.slot_starts, slots)
+        passages = self.by_slot[entries]
         windows = probes // (BLOCKS * len(self.flips))
         distances = np.bitwise_count(fingerprints[windows] ^ self.fingerprints[passages])
         near = np.column_stack([distances, windows, passages])[distances <= self.rule.radius]
         return [pair[1:] for pair in sorted(set(map(tuple, near.tolist())))]
 
-    def _candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _candidates(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int]]:
         """The first shingle of each window that is near a passage, and that passage."""
-        known = self._look_up(shingles)[0]
-        if not known.any():
-            return
         for offset in range(0, len(shingles), STRETCH):
             stretch = slice(offset, offset + STRETCH + self.sizes[-1])
             hits = np.concatenate([[0], np.cumsum(known[stretch])])
@@ -154,12 +171,42 @@ class PassageIndex:
         both, of_left, of_right = (int(self._weigh(bag).sum()) for bag in (common, left, right))
         return both / (of_left + of_right - both)
 
+    def _suspects(self, known_shingles: np.ndarray) -> list[int]:
+        """The numbers of the items that have enough weight among these shingles for a leak."""
+        places = np.unique(self.vocabulary.searchsorted(known_shingles))
+        chosen, entries = _entries(self.holder_starts, places)
+        numbers, holder = np.unique(self.holders[entries], return_inverse=True)
+        shared = np.bincount(holder, self.weights[places[chosen]])
+        return numbers[shared >= self.piece_weight].tolist()
+
+    def _pieces(
+        self, shingles: np.ndarray, hits: np.ndarray, item: np.ndarray
+    ) -> Iterator[tuple[int, float, int]]:
+        """The size, similarity and start of each weighty run that a text shares with an item.
+
+        ``hits`` are the places of the text that hold one of the item's shingles.
+        """
+        before, places, runs = [0, *self._weigh(item).cumsum().tolist()], defaultdict(list), {}
+        for place, shingle in enumerate(item.tolist()):
+            places[shingle].append(place)
+        for at, shingle in zip(hits.tolist(), shingles[hits].tolist(), strict=True):
+            runs = {(at + 1, place + 1): runs.get((at, place), 0) + 1 for place in places[shingle]}
+            for (text_end, item_end), size in runs.items():
+                if before[item_end] - before[item_end - size] >= self.piece_weight:
+                    yield size, 1.0, text_end - size
+
     def leaks(self, text: str) -> tuple[list[tuple]]:
-        """For each item in a text, its best window: the longest, then the most similar."""
+        """For each item in a text, its best window: the longest, then the most similar.
+
+        An item that no window matches is given by its longest piece, if it has one.
+        """
         if not self.items:
             return ([],)
         shingles, best = self.rule.shingles(text), {}
-        for start, passage in self._candidates(shingles):
+        known = self._look_up(shingles)[0]
+        if not known.any():
+            return ([],)
+        for start, passage in self._candidates(shingles, known):
             number, first, size = self.passages[passage].tolist()
             item_id, item = self.items[number]
             standing = best.get(item_id, (0, 0.0))[:2]
@@ -168,6 +215,13 @@ class PassageIndex:
             similarity = self.similarity(shingles[start : start + size], item[first : first + size])
             if similarity >= self.rule.min_similarity and (size, similarity) > standing:
                 best[item_id] = size, similarity, start
+        places, known_shingles = np.flatnonzero(known), shingles[known]
+        for number in self._suspects(known_shingles):
+            item_id, item = self.items[number]
+            if item_id not in best:
+                pieces = self._pieces(shingles, places[np.isin(known_shingles, item)], item)
+                if longest := max(pieces, key=lambda piece: piece[0], default=None):
+                    best[item_id] = longest
         extra = self.rule.shingle_words - 1
         return ([(item, alike, at, size + extra) for item, (size, alike, at) in best.items()],)
 

@@ -56,6 +56,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert abs(sum(len(text.split()) for _, text in pieces) - all_words) <= 1
 
 
+def test_a_document_goes_if_cutting_repeats_leaves_a_piece_of_an_item(spark, tmp_path):
+    # A made-up benchmark item, whose last sentence each document carries on in its own way.
+    ending = " ".join(words("ending", 14))
+    item, folder = f"{prose('opening', 4)} {ending}", str(tmp_path)
+    items = from_records(spark, [(1, item)], "item_id bigint, text string")
+    store(items, folder, "benchmark.parquet")
+    rows = [(1, f"{item} {prose(1, 3)}"), (2, f"{item} {prose(2, 3)}"), (3, prose(3, 3))]
+    docs = from_records(spark, rows, "doc_id bigint, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert rows_of(cut)[1] == (2, f"{ending} {prose(2, 3)}")
+    assert rows_of(corpus_pipeline.drop_benchmark_leaks(spark, cut, folder)) == [rows[2]]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_corpus(spark, str(tmp_path), [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
