@@ -1,7 +1,8 @@
 """Removing passages that the corpus has already seen, by sliding spans of sentences.
 
-A span starts at every sentence. Its hash is looked up over the whole corpus, and wherever it is
-not the first of its kind, by document id and then position, the sentences under it are removed.
+A span starts at every sentence, and one ends at every sentence, so that spans cover a repeated run
+to both its ends. A span's hash is looked up over the whole corpus, and wherever it is not the first
+of its kind, by document id and then position, the sentences under it are removed.
 
 A passage that begins and ends inside sentences may hold no whole span. So a few *windows* of words
 are looked up in the same join, chosen by content such that every long passage holds one
@@ -122,12 +123,21 @@ class SpanRule:
         """Each span's hash, first sentence and end. Only the amount of white space is ignored."""
         wordings = [" ".join(sentence.split()).encode() for sentence in sentences]
         before = [0, *accumulate([each.count(b" ") + 1 if each else 0 for each in wordings])]
+        places = set()
         for start in range(len(sentences)):
             shortest = bisect_left(before, before[start] + self.min_words, start + 1)
             longest = bisect_left(before, before[start] + self.enough_words, start + 1)
             end = max(shortest, min(start + self.sentences, longest))
             if end <= len(sentences) and wordings[start]:
-                yield xxhash.xxh3_64_intdigest(b" ".join(wordings[start:end])) - 2**63, start, end
+                places.add((start, end))
+        for end in range(1, len(sentences) + 1):
+            shortest = bisect_right(before, before[end] - self.min_words, 0, end) - 1
+            longest = bisect_right(before, before[end] - self.enough_words, 0, end) - 1
+            start = min(shortest, max(end - self.sentences, longest))
+            if start >= 0 and wordings[start]:
+                places.add((start, end))
+        for start, end in sorted(places):
+            yield xxhash.xxh3_64_intdigest(b" ".join(wordings[start:end])) - 2**63, start, end
 
     def windows(self, text: str) -> Iterable[Span]:
         """The hash, first word and end of each window that has the least hash of some passage."""

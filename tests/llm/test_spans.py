@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import accumulate
+from itertools import accumulate, combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -36,13 +36,16 @@ def brute_force(texts):
     seen, results = set(), []
     for number, text in enumerate(texts):
         sentences, removed = split_sentences(text), set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
+        long_enough = [
+            (start, end)
+            for start, end in combinations(range(len(sentences) + 1), 2)
+            if len(" ".join(sentences[start:end]).split()) >= (16 if end - start >= 3 else 24)
+        ]
+        for start, end in long_enough:
+            if (start, end - 1) not in long_enough or (start + 1, end) not in long_enough:
                 span = tuple(" ".join(sentences[start:end]).split())
-                if len(span) >= 24 or (len(span) >= 16 and end - start >= 3):
-                    removed |= set(range(start, end)) if span in seen else set()
-                    seen.add(span)
-                    break
+                removed |= set(range(start, end)) if span in seen else set()
+                seen.add(span)
         borders = [0, *accumulate(map(len, sentences))]
         gone = {at for place in removed for at in range(borders[place], borders[place + 1])}
         gone.update(under_repeated_windows(text, borders, seen))
@@ -106,6 +109,14 @@ def test_fifty_repeated_words_are_cut_wherever_their_sentences_end(gaps, seed):
     assert rest.count("copied") <= len(gaps) - 26
 
 
+def test_every_sentence_of_a_repeated_run_goes_however_short_its_last_ones():
+    for sizes in [(13, 36, 10), *product([1, 5, 13, 36], repeat=4)]:
+        if sum(sizes) >= 16:
+            run = "".join(f"{' '.join(words(n, size))}. " for n, size in enumerate(sizes))
+            assert after(run, run) == ""
+            assert after(f"Here. {run}And on.", f"There. {run}No more.") == "There. No more."
+
+
 def test_a_passage_is_found_when_its_lines_are_wrapped_anew():
     def wrapped(width):
         return "".join(f"w{n}" + " \n"[n % width == 0] for n in range(1, 301))
