@@ -9,8 +9,11 @@ of the shingles then decides.
 A window is fingerprinted only if enough of its shingles occur in the benchmark for it to pass that
 last test, which saves most of the work and changes no result.
 
-A short piece of an item, such as the sentence that stays when repeats are cut, fills no window. So
-each shingle also lists the items that hold it, and those are searched for runs of equal words.
+Fingerprints settle the items that are quoted in full. But an edited window may by chance lie beyond
+the radius, and a short piece of an item, such as the sentence that stays when repeats are cut,
+fills no window. So each shingle also lists the items that hold it. For those not yet settled,
+shared shingles are counted in every window, and runs of equal words are sought. The radius thus
+loses no leak.
 """
 
 import math
@@ -102,11 +105,12 @@ class PassageIndex:
         )
         self.weights = np.maximum(FULL_WEIGHT // holders, 1).astype(np.int8)
 
-        passages, fingerprints = [], [np.empty(0, np.uint64)]
+        passages, fingerprints, lightest = [], [np.empty(0, np.uint64)], []
         for number, (_, shingles) in enumerate(self.items):
-            places = rule.passages(len(shingles))
+            places, weights = rule.passages(len(shingles)), self._weigh(shingles)
             passages += [(number, start, size) for start, size in places]
-            fingerprints.append(simhashes(shingles, self._weigh(shingles), *np.array(places).T))
+            fingerprints.append(simhashes(shingles, weights, *np.array(places).T))
+            lightest.append(min(weights[start : start + size].sum() for start, size in places))
         self.passages = np.array(passages, np.int64).reshape(-1, 3)
         self.fingerprints = np.concatenate(fingerprints)
         self.sizes = np.unique(self.passages[:, 2])
@@ -124,6 +128,8 @@ class PassageIndex:
         ends = np.sort(every).searchsorted(self.vocabulary, "right")
         self.holder_starts = np.r_[0, ends].astype(np.int32)
         self.piece_weight = max(rule.piece_words - rule.shingle_words + 1, 1) * FULL_WEIGHT
+        for_a_window = np.floor(np.array(lightest) * rule.min_similarity)
+        self.least_shared = np.minimum(for_a_window, self.piece_weight)
 
     def _look_up(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self.vocabulary[:-1].searchsorted(shingles)
@@ -177,7 +183,23 @@ class PassageIndex:
         chosen, entries = _entries(self.holder_starts, places)
         numbers, holder = np.unique(self.holders[entries], return_inverse=True)
         shared = np.bincount(holder, self.weights[places[chosen]])
-        return numbers[shared >= self.piece_weight].tolist()
+        return numbers[shared >= self.least_shared[numbers]].tolist()
+
+    def _overlapping(
+        self, shingles: np.ndarray, hits: np.ndarray, passage: np.ndarray
+    ) -> list[int]:
+        """The start of each window that holds enough of a passage's weight to be similar to it.
+
+        ``hits`` include every place of the text that holds one of the passage's shingles.
+        """
+        hits, size = hits[np.isin(shingles[hits], passage)], len(passage)
+        before = np.r_[0, self._weigh(shingles[hits]).cumsum()]
+        needed = max(math.floor(self._weigh(passage).sum() * self.rule.min_similarity), 1)
+        if before[-1] < needed:
+            return []
+        starts = np.arange(max(hits[0] - size + 1, 0), min(hits[-1], len(shingles) - size) + 1)
+        held = before[hits.searchsorted(starts + size)] - before[hits.searchsorted(starts)]
+        return starts[held >= needed].tolist()
 
     def _pieces(
         self, shingles: np.ndarray, hits: np.ndarray, item: np.ndarray
@@ -206,20 +228,29 @@ class PassageIndex:
         known = self._look_up(shingles)[0]
         if not known.any():
             return ([],)
-        for start, passage in self._candidates(shingles, known):
-            number, first, size = self.passages[passage].tolist()
+
+        def verify(start: int, number: int, first: int, size: int) -> None:
             item_id, item = self.items[number]
             standing = best.get(item_id, (0, 0.0))[:2]
             if standing >= (size, 1.0):
-                continue
+                return
             similarity = self.similarity(shingles[start : start + size], item[first : first + size])
             if similarity >= self.rule.min_similarity and (size, similarity) > standing:
                 best[item_id] = size, similarity, start
+
+        for start, passage in self._candidates(shingles, known):
+            verify(start, *self.passages[passage].tolist())
         places, known_shingles = np.flatnonzero(known), shingles[known]
         for number in self._suspects(known_shingles):
             item_id, item = self.items[number]
+            if best.get(item_id, (0, 0.0))[:2] >= (len(item), 1.0):
+                continue
+            hits = places[np.isin(known_shingles, item)]
+            for first, size in self.rule.passages(len(item)):
+                for start in self._overlapping(shingles, hits, item[first : first + size]):
+                    verify(start, number, first, size)
             if item_id not in best:
-                pieces = self._pieces(shingles, places[np.isin(known_shingles, item)], item)
+                pieces = self._pieces(shingles, hits, item)
                 if longest := max(pieces, key=lambda piece: piece[0], default=None):
                     best[item_id] = longest
         extra = self.rule.shingle_words - 1
