@@ -7,6 +7,7 @@ from proofbox.functions.columns import labels_that_apply
 from proofbox.models.lineage import FACT, GOLD, MODELS, read_model, read_models, resolve, sources_of
 from proofbox.models.star import CUSTOMER_COLUMNS, FRANCHISE_COLUMNS, with_franchise
 from proofbox.operators.frames import union_all
+from proofbox.operators.tasks import small_tasks
 from proofbox.quality import audits, report, violations
 from proofbox.quality.suite import ALL_CHECKS, RELATIONSHIPS, SILVER_CHECKS, UNIQUE
 from proofbox.session import in_parallel
@@ -102,7 +103,8 @@ def quality_report(spark: SparkSession, location: str) -> DataFrame:
     names = dict.fromkeys([*CUSTOMER_COLUMNS[1:], *FRANCHISE_COLUMNS[1:]], F.lit(""))
     with interim_tables(spark) as keep:
         tables[FACT] = keep(sales.select(*MEASURED_FACT_COLUMNS)).withColumns(names)
-        models = in_parallel(spark, lambda name: resolve(name, tables), MODELS)
+        with small_tasks(tables[FACT]):
+            models = in_parallel(spark, lambda name: resolve(name, tables), MODELS)
         return report.quality_report(dict(zip(MODELS, models, strict=True)), ALL_CHECKS)
 
 

@@ -1,5 +1,6 @@
 """The models on rows whose results were worked out by hand."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from proofbox.models import lineage, marts
 from tests.examples import AS_OF, BLOCKED_TABLES, FRANCHISES, SALES, as_sources, sale
 from tests.support import at, rows_of
+from tests.test_query_plans import plan_of
 
 
 @pytest.fixture
@@ -76,6 +78,18 @@ def test_customer_lifetime_value(model):
     assert rows_of(marts.customer_ltv_from_silver(*silver, AS_OF)) == rows_of(mart)
 
 
+def test_only_dominant_customers_lines_are_spread_by_order(stored, large_data):
+    buyers = [1] * 500 + list(range(2, 1_502))
+    sales = [sale(n, buyer, 10, "2024-01-01", "Bun", 1, 2, 2) for n, buyer in enumerate(buyers)]
+    sources = stored(BLOCKED_TABLES | {"sales_transactions": sales * 2})
+    mart = lineage.resolve("gold_customer_ltv", sources, AS_OF)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, \d+\), REPARTITION", plan_of(mart))
+    assert rows_of(mart, "customer_id", "total_orders", "lifetime_value") == [
+        (1, 500, 2_000),
+        *[(buyer, 1, 4) for buyer in range(2, 1_502)],
+    ]
+
+
 def test_recency_is_measured_from_today_by_default(model):
     before = datetime.now(UTC).date()
     mart = model("gold_customer_ltv", as_of=None).where("customer_id = 1")
