@@ -57,6 +57,22 @@ def files_in(folder: os.PathLike | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute ``frame``, and count the rows that its plan wrote to shuffles."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def data_folder(scale: str) -> str:
     """The sample tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
