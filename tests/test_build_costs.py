@@ -10,7 +10,7 @@ from proofbox.plans.build import build_layers, publish_models
 from proofbox.plans.scratch import build_in_scratch
 from proofbox.sinks.warehouse import CI, Warehouse
 from tests.examples import BLOCKED_TABLES, CLEAN_TABLES
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -41,6 +41,24 @@ def test_gold_reuses_the_checked_customers(stored, warehouse, large_data, files_
     assert "sales_customers" in built.published["silver_customers"].inputFiles()[0]
 
 
+def test_only_repeated_customer_records_are_shuffled(stored, warehouse, monkeypatch):
+    first = CLEAN_TABLES["sales_customers"][0]
+    ids = [*range(5_000), *range(20), None, None]
+    records = [first | {"customerid": key, "city": f"City {-n}"} for n, key in enumerate(ids)]
+    sources = stored(CLEAN_TABLES | {"sales_customers": records})
+    shuffled, publish = {}, Warehouse.publish_table
+
+    def note_shuffle(warehouse, rows, name, *args):
+        shuffled[name] = shuffled_rows(rows)
+        return publish(warehouse, rows, name, *args)
+
+    monkeypatch.setattr(Warehouse, "publish_table", note_shuffle)
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        built = publish_models([MODELS[FACT], MODELS[CUSTOMER_DIMENSION]], sources, warehouse)
+    assert shuffled[CUSTOMER_DIMENSION] == 20
+    assert rows_of(built[CUSTOMER_DIMENSION]) == rows_of(resolve(CUSTOMER_DIMENSION, sources))
+
+
 @pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
 def test_tables_are_packed_tightly_unless_the_session_names_a_codec(warehouse, chosen, codec):
     spark = warehouse.spark
