@@ -4,11 +4,13 @@ import pytest
 
 from proofbox.models import marts
 from proofbox.models.lineage import FACT, GOLD, MODELS, resolve
+from proofbox.operators.distinct import distinct_counts
 from proofbox.operators.frames import from_records, is_gathered_by
 from proofbox.operators.joins import LOOKUP_JOIN_TYPES, lookup_join
 from proofbox.plans.build import publish_models
 from tests.examples import CLEAN_TABLES
 from tests.support import rows_of, shuffled_rows
+from tests.test_query_plans import plan_of
 
 LINES, BUYERS = 20_000, 10_000
 
@@ -36,6 +38,14 @@ def test_lifetime_values_do_not_shuffle_the_lines_again(spark, stored, warehouse
     assert [table.tableName for table in listed.collect()] == [FACT]
 
 
+def test_customers_are_counted_within_their_buckets(stored, warehouse, large_data):
+    fact = publish_models([MODELS[FACT]], stored(many_sales(400)), warehouse)[FACT]
+    counts = distinct_counts(fact, ["product"], marts.ID_COUNTS)
+    assert "collect_set(customer_id" not in plan_of(counts, "simple")
+    assert shuffled_rows(counts) < BUYERS / 10
+    assert rows_of(counts.drop("product")) == [(15_000, BUYERS)]
+
+
 def test_a_dominant_customer_is_not_read_by_one_task(stored, warehouse, large_data):
     fact = publish_models([MODELS[FACT]], stored(many_sales(3 * LINES)), warehouse)[FACT]
     assert fact.count() == 4 * LINES
