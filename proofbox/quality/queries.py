@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from proofbox.functions.columns import labels_that_apply
 from proofbox.models.lineage import FACT, GOLD, MODELS, read_model, read_models, resolve, sources_of
+from proofbox.models.silver import silver_customers
 from proofbox.models.star import CUSTOMER_COLUMNS, FRANCHISE_COLUMNS, with_franchise
-from proofbox.operators.frames import union_all
+from proofbox.operators.frames import is_small, union_all
 from proofbox.operators.tasks import small_tasks
 from proofbox.quality import audits, report, violations
 from proofbox.quality.suite import ALL_CHECKS, RELATIONSHIPS, SILVER_CHECKS, UNIQUE
@@ -102,7 +103,12 @@ def quality_report(spark: SparkSession, location: str) -> DataFrame:
     # No check looks at the names of customers and shops, so they are neither joined nor stored.
     names = dict.fromkeys([*CUSTOMER_COLUMNS[1:], *FRANCHISE_COLUMNS[1:]], F.lit(""))
     with interim_tables(spark) as keep:
-        tables[FACT] = keep(sales.select(*MEASURED_FACT_COLUMNS)).withColumns(names)
+        if not is_small(records := tables["sales_customers"]):
+            # Bare ids pack so tightly in a shuffle that one task would get millions to check.
+            with small_tasks(records):
+                tables["silver_customers"] = keep(silver_customers(records, for_storing=True))
+        with small_tasks(sales):
+            tables[FACT] = keep(sales.select(*MEASURED_FACT_COLUMNS)).withColumns(names)
         with small_tasks(tables[FACT]):
             models = in_parallel(spark, lambda name: resolve(name, tables), MODELS)
         return report.quality_report(dict(zip(MODELS, models, strict=True)), ALL_CHECKS)

@@ -1,11 +1,16 @@
 """Checks run in tasks whose size does not follow that of the tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from proofbox.models.lineage import FACT
 from proofbox.operators import tasks
 from proofbox.operators.frames import input_bytes
+from proofbox.quality import queries, report
 from proofbox.quality.report import run_checks
 from proofbox.quality.suite import primary_key
+from tests.examples import CLEAN_TABLES
+from tests.support import write_tables
 
 
 def test_more_keys_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
@@ -32,6 +37,18 @@ def test_more_keys_are_counted_by_more_tasks(spark, tmp_path, monkeypatch):
     assert counting_tasks(200_000) >= 3 * counting_tasks(50_000)
 
 
+def test_the_previewed_fact_can_be_read_back_by_small_tasks(spark, tmp_path, monkeypatch):
+    def row_groups(tables, checks):
+        files = [pq.read_metadata(path) for path in tables[FACT].inputFiles()]
+        return [each.row_group(n).num_rows for each in files for n in range(each.num_row_groups)]
+
+    monkeypatch.setattr(tasks, "FILE_ROWS", 100, raising=False)
+    monkeypatch.setattr(report, "quality_report", row_groups)
+    sales = [CLEAN_TABLES["sales_transactions"][0] | {"transactionid": n} for n in range(1_000)]
+    location = write_tables(tmp_path, CLEAN_TABLES | {"sales_transactions": sales})
+    assert queries.quality_report(spark, location) == [100] * 10
+
+
 def test_settings_return_when_the_last_block_ends_even_by_an_error(spark):
     session = spark.newSession()
     session.conf.set(tasks.SCAN_SETTING, "1m")
